@@ -78,14 +78,18 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the tree ensembles are grown. One boosting round adds one tree."""
+    """How the tree ensembles are grown. One boosting round adds one tree.
 
-    round_limit: int = 100
+    The defaults favour few passes over the data. A higher `round_limit` buys a little accuracy, and
+    `patience` then ends the training once it stops paying.
+    """
+
+    round_limit: int = 60
     patience: int = 50
     learning_rate: float = 0.05
-    max_depth: int = 6
+    max_depth: int = 5
     min_leaf_rows: int = 20
-    features_per_split: str = "sqrt"
+    feature_share_per_split: float = 0.2
     trees_per_step: int = 20
     positive_weight: float = 3.0
     seed: int = 42

@@ -36,7 +36,7 @@ RUN_LOG_SCHEMA = (
 )
 
 # Learners go over the examples many times: partitions should fill the cores but fit in memory.
-_FEWEST_ROWS_PER_TASK = 1_000
+_FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 200_000
 
 

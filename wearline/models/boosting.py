@@ -10,22 +10,23 @@ textbook boosting. The result is an ordinary MLlib boosted-trees model.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.config import BoostingSettings
 from wearline.frames import extend, project
 from wearline.functions.numbers import double
 from wearline.functions.readings import failure_label
-
-Ensemble = GBTRegressionModel | GBTClassificationModel
+from wearline.models.ensembles import (
+    ClassificationEnsemble,
+    Ensemble,
+    ForestLearner,
+    RegressionEnsemble,
+)
 
 
 class SquaredError:
@@ -34,8 +35,7 @@ class SquaredError:
     output = "predicted_rul"
     label = "double(rul)"
     untrained = "0D"
-    ensemble_class = GBTRegressionModel
-    java_class = "org.apache.spark.ml.regression.GBTRegressionModel"
+    ensemble_class = RegressionEnsemble
 
     def estimate(self) -> Column:
         return F.col("prediction")
@@ -53,8 +53,7 @@ class LogLoss:
     output = "failure_probability"
     label = f"double({failure_label('rul')})"
     untrained = "0.5D"
-    ensemble_class = GBTClassificationModel
-    java_class = "org.apache.spark.ml.classification.GBTClassificationModel"
+    ensemble_class = ClassificationEnsemble
 
     def estimate(self) -> Column:
         return vector_to_array("probability")[1]
@@ -116,7 +115,7 @@ def predict_all(
 
 @dataclass(frozen=True)
 class Fit:
-    """The outcome of boosting: the ensemble as of the best round, and all rounds until the stop."""
+    """The ensemble as of the best round, all trees grown, and the errors until the stop."""
 
     best: Ensemble
     grown: Ensemble
@@ -147,60 +146,24 @@ def boost(task: str, train: DataFrame, val: DataFrame, settings: BoostingSetting
     A step depends only on the examples and the ensemble so far, so lineage does not grow.
     """
     objective = OBJECTIVES[task]
-    trees = _Trees(train.sparkSession, task, settings)
+    forests = []
     estimated = extend(train, **{objective.output: objective.untrained})
-    while True:
-        learner = RandomForestRegressor(
-            numTrees=min(settings.trees_per_step, settings.round_limit - trees.count),
+    for grown in range(0, settings.round_limit, settings.trees_per_step):
+        rounds = min(grown + settings.trees_per_step, settings.round_limit)
+        learner = ForestLearner(
+            numTrees=rounds - grown,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=settings.features_per_split,
+            featureSubsetStrategy=str(float(settings.feature_share_per_split)),
             bootstrap=False,
             weightCol="weight",
-            seed=settings.seed + trees.count,
+            seed=settings.seed + grown,
         )
-        trees.add(learner.fit(project(estimated, "features", **objective.step_target(settings))))
-        ensemble = trees.ensemble(trees.count)
+        forests.append(learner.fit(project(estimated, "features", **objective.step_target(settings))))
+        ensemble = objective.ensemble_class.of(forests, rounds, settings)
         errors = error_curve(task, ensemble, val)
         best, last = stopping_point(errors, settings.patience)
-        if last - best >= settings.patience or last >= settings.round_limit:
-            return Fit(trees.ensemble(best), trees.ensemble(last), errors[:last], best)
+        if last - best >= settings.patience:
+            break
         estimated = apply_model(task, ensemble, train)
-
-
-class _Trees:
-    """The trees grown so far. Only the JVM has the constructor that makes a model of them."""
-
-    def __init__(self, spark: SparkSession, task: str, settings: BoostingSettings) -> None:
-        self._gateway = spark.sparkContext._gateway
-        self._arrays = getattr(self._gateway.jvm, "java.util.Arrays")
-        self._objective = OBJECTIVES[task]
-        self._settings = settings
-        self._trees = None
-        self._ensembles: dict[int, Ensemble] = {}
-        self.count = 0
-
-    def add(self, forest) -> None:
-        new = forest._java_obj.trees()
-        added = len(new)
-        self._trees = self._arrays.copyOf(self._trees if self.count else new, self.count + added)
-        self._gateway.jvm.System.arraycopy(new, 0, self._trees, self.count, added)
-        self.count += added
-
-    def ensemble(self, rounds: int) -> Ensemble:
-        """The first `rounds` trees as a model."""
-        if rounds not in self._ensembles:
-            weights = self._gateway.new_array(self._gateway.jvm.double, rounds)
-            self._arrays.fill(weights, float(self._settings.learning_rate))
-            construct = getattr(self._gateway.jvm, self._objective.java_class)
-            trees = self._arrays.copyOf(self._trees, rounds)
-            model = self._objective.ensemble_class(
-                construct(f"boosted_{uuid.uuid4().hex}", trees, weights)
-            )
-            model.set(model.maxIter, self._settings.round_limit)
-            model.set(model.stepSize, self._settings.learning_rate)
-            model.set(model.maxDepth, self._settings.max_depth)
-            model.set(model.minInstancesPerNode, self._settings.min_leaf_rows)
-            model.set(model.seed, self._settings.seed)
-            self._ensembles[rounds] = model
-        return self._ensembles[rounds]
+    return Fit(objective.ensemble_class.of(forests, best, settings), ensemble, errors[:last], best)

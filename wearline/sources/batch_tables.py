@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wearline.frames import extend, latest_per_key, literal_frame
-from wearline.sources.warehouse import COMMIT_MARKER, WRITE_OPTIONS, Warehouse
+from wearline.sources.warehouse import COMMIT_MARKER, Warehouse, write_parquet
 
 BATCH = "_batch"
 
@@ -88,7 +88,7 @@ class BatchTable:
 
     def _store(self, rows: DataFrame, first: int, last: int, tier: int) -> _Folder:
         path = f"{self.path}/batches-{first:08d}-{last:08d}-tier{tier}-{uuid.uuid4().hex}"
-        rows.write.options(**WRITE_OPTIONS).parquet(path)
+        write_parquet(rows, path)
         return _Folder(first, last, tier, path)
 
     def _merge_small_folders(self, before: int) -> None:

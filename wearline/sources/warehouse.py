@@ -15,6 +15,14 @@ WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _PLAIN_IDENTIFIER = re.compile(r"[a-zA-Z_][a-zA-Z0-9_]*")
 
+# Derived features hardly repeat, so trying a dictionary for each doubles the time to write them.
+_MOST_DICTIONARY_COLUMNS = 64
+
+
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    dictionaries = {"parquet.enable.dictionary": len(rows.columns) <= _MOST_DICTIONARY_COLUMNS}
+    rows.write.options(**WRITE_OPTIONS, **dictionaries).parquet(path, mode)
+
 
 class MissingTableError(LookupError):
     """The table has never been written completely."""
@@ -44,7 +52,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table, whatever columns it had, and return it as stored."""
-        rows.write.mode("overwrite").options(**WRITE_OPTIONS).parquet(self.path(name))
+        write_parquet(rows, self.path(name), "overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
