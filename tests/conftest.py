@@ -1,9 +1,13 @@
 import os
+import shutil
 from contextlib import contextmanager
 
 import pytest
 
+from tests.builders import fleet, frame
 from tests.odd_tables import write_odd_tables
+from wearline.config import BoostingSettings, TrainingSettings
+from wearline.jobs import training
 from wearline.operators.series import SEGMENT_ROWS_SETTING
 from wearline.session import build_session
 from wearline.sources.warehouse import Warehouse
@@ -52,6 +56,29 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def worn_fleet(spark):
+    """Training data from made-up engines with plain wear, and small models to suit it."""
+    lives = {engine: 130 + 9 * engine for engine in range(1, 11)}
+    boosting = BoostingSettings(round_limit=40, max_depth=4)
+    settings = TrainingSettings(boosting=boosting, use_cycle_norm=False)
+    return training.prepare_readings(frame(spark, "readings", fleet(lives)), settings)
+
+
+@pytest.fixture(scope="session")
+def trained(spark, worn_fleet, tmp_path_factory):
+    """The folder of a warehouse with both models in use, and what training them returned."""
+    folder = tmp_path_factory.mktemp("trained")
+    return folder, training.train_models(worn_fleet, Warehouse(spark, str(folder)))
+
+
+@pytest.fixture
+def serving(trained, warehouse):
+    """A warehouse of the test's own with both models in use."""
+    shutil.copytree(trained[0], warehouse.root)
+    return warehouse
+
+
 @contextmanager
 def setting(spark, name, value):
     before = spark.conf.get(name, None)

@@ -30,8 +30,8 @@ def total(terms: Sequence[str]) -> str:
 
 
 def all_finite(values: Sequence[str]) -> str:
-    """True if every value is finite, else false, never null. Only finite numbers times 0 give 0."""
-    return f"({total([f'{value} * 0D' for value in values])} <=> 0D)"
+    """True if every value is finite; otherwise false or null."""
+    return f"({' AND '.join(map(finite, values))})"
 
 
 def share(part: str, whole: str) -> str:

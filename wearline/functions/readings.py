@@ -12,9 +12,11 @@ def positive(key: str) -> str:
 
 
 def sound_reading(prefix: str = "") -> str:
-    """A positive cycle and finite measurements. `prefix` addresses a struct, as in `'r.'`."""
-    measured = all_finite([prefix + name for name in MEASUREMENTS])
-    return f"({positive(prefix + 'cycle')} AND {measured})"
+    """True for a positive cycle and finite measurements; otherwise false or null.
+
+    `prefix` addresses the fields of a struct, as in `"r."`.
+    """
+    return f"({prefix}cycle > 0 AND {all_finite([prefix + name for name in MEASUREMENTS])})"
 
 
 def capped_rul(cycles_left: str, cap: int = RUL_CAP) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wearline.config import FAILURE_HORIZON, STAGES, Thresholds
 from wearline.frames import aggregate, extend, padded, project
 from wearline.functions import alert_rules as rules
-from wearline.functions.numbers import double, finite, finite_or
+from wearline.functions.numbers import all_finite, double, finite_or
 from wearline.operators.anomaly import TOLERANCE, rolling_volatility
 from wearline.operators.series import SeriesLayout
 
@@ -18,7 +18,7 @@ SCORE_NUMBERS = ("forecast", "failure_probability", "anomaly_score")
 
 def successful_scores(score_log: DataFrame) -> DataFrame:
     """The rows of calls that produced all their numbers, repeats included."""
-    return score_log.where(" AND ".join(map(finite, SCORE_NUMBERS)))
+    return score_log.where(all_finite(SCORE_NUMBERS))
 
 
 def distinct_scores(score_log: DataFrame, *columns: str) -> DataFrame:

@@ -12,14 +12,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from wearline.config import MEASUREMENTS, FeatureSpec
-from wearline.frames import aggregate, extend, padded, project
-from wearline.functions.readings import positive, sound_reading
+from wearline.frames import aggregate, extend, extend_once, padded, project
+from wearline.functions.readings import sound_reading
 from wearline.operators.series import SeriesLayout
 
 READING_KEY = ("engine_id", "cycle")
 
 _KEYED = "engine_id > 0 AND cycle > 0"
-_VALID = f"({positive('engine_id')} AND {sound_reading()})"
+_VALID = f"(engine_id > 0 AND {sound_reading()})"
 _SKETCH_BITS = 14
 
 
@@ -29,13 +29,15 @@ def engine_layout(readings: DataFrame) -> SeriesLayout:
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
-    # The plain key comparisons are repeated because only they can be pushed into the scan.
-    return raw.where(f"{_KEYED} AND {_VALID}")
+    return raw.where(_VALID)
 
 
 def invalid_readings(raw: DataFrame) -> DataFrame:
     """The other rows, unchanged, with a `reason`."""
-    return extend(raw.where(f"NOT {_VALID}"), reason=f"if({_KEYED}, 'bad_number', 'bad_key')")
+    # Not a plain filter: from one condition on so many columns, if they are computed or renamed,
+    # Catalyst derives exponentially many constraints.
+    reason = f"CASE WHEN {_VALID} THEN NULL WHEN {_KEYED} THEN 'bad_number' ELSE 'bad_key' END"
+    return extend_once(raw, reason=reason).where("reason IS NOT NULL")
 
 
 def last_loaded(

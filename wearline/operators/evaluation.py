@@ -202,7 +202,7 @@ def compare_roles(scorecards: DataFrame) -> DataFrame:
     return extend(
         values,
         winner=f"""CASE
-            WHEN NOT {all_finite(["baseline_value", "challenger_value"])} THEN NULL
+            WHEN {all_finite(["baseline_value", "challenger_value"])} IS NOT TRUE THEN NULL
             WHEN {lead} > 0 OR {lead} = 0 AND metric = 'training_seconds' THEN 'challenger'
             ELSE 'baseline' END""",
     )

@@ -150,20 +150,20 @@ class SeriesLayout:
             **{name: f"sum({amount})" for name, amount in amounts.items()},
         )
         across = SeriesLayout(self.keys, (SEGMENT,))
-        summed = across.with_running_sums(per_segment, **{f"_{name}": name for name in amounts})
-        place = f"struct({', '.join(self.partition)})"
+        summed = across.with_running_sums(per_segment, **{f"{name}_so_far": name for name in amounts})
+        segment_key = f"struct({', '.join(self.partition)})"
         # What the other segments add: a row per segment of a long series, so bounded by the cuts.
         elsewhere = project(
             summed,
-            _place=place,
-            **{f"_{name}": f"_{name} - {name}" for name in amounts},
-            **{f"_{name}_total": f"_{name}_total - {name}" for name in amounts},
-        )
-        joined = extend(segmented, _place=place, **sums).join(
-            F.broadcast(elsewhere), "_place", "left"
+            _segment_key=segment_key,
+            **{f"{name}_elsewhere": f"{name}_so_far - {name}" for name in amounts},
+            **{f"{name}_total_elsewhere": f"{name}_so_far_total - {name}" for name in amounts},
         )
+        within = extend(segmented, _segment_key=segment_key, **sums)
         return project(
-            joined, *rows.columns, **{name: f"{name} + coalesce(_{name}, 0)" for name in sums}
+            within.join(F.broadcast(elsewhere), "_segment_key", "left"),
+            *rows.columns,
+            **{name: f"{name} + coalesce({name}_elsewhere, 0)" for name in sums},
         )
 
     def attach(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:

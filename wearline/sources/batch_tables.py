@@ -97,7 +97,7 @@ class BatchTable:
             newest = self._folders(before)[-self.merge_after :]
             if len(newest) < self.merge_after or newest[0].tier != newest[-1].tier:
                 return
-            merged = self._resolve(self._scan(newest))
+            merged = self._resolve(self._scan(newest)).hint("rebalance")
             self._store(merged, newest[0].first, newest[-1].last, newest[0].tier + 1)
 
 
