@@ -47,7 +47,10 @@ def reading(cycle, value=1.0, **fields) -> dict:
 def worn_reading(chance: random.Random, cycle: int, cycles_left: int) -> dict:
     """A noisy reading whose model sensors rise as the end of life comes near."""
     wear = 3 * max(0.0, 1 - cycles_left / 130)
-    sensors = {s: round(500 + 100 * n + wear + chance.gauss(0, 0.2), 3) for n, s in enumerate(MODEL_SENSORS)}
+    sensors = {
+        s: round(500 + 100 * n + wear + chance.gauss(0, 0.2), 3)
+        for n, s in enumerate(MODEL_SENSORS)
+    }
     return reading(cycle, 14.62, **sensors)
 
 

@@ -23,7 +23,9 @@ def _sometimes(chance, usual, *odd):
 
 def _moment(chance):
     anywhere = timedelta(seconds=chance.uniform(0, 1500))
-    return START + chance.choice([anywhere, timedelta(minutes=chance.randrange(20)), timedelta(minutes=5)])
+    return START + chance.choice(
+        [anywhere, timedelta(minutes=chance.randrange(20)), timedelta(minutes=5)]
+    )
 
 
 def readings(chance):
@@ -40,7 +42,10 @@ def readings(chance):
     faults += [{key: value} for key in ("engine_id", "cycle") for value in (None, 0, -3)]
     stragglers = late + corrected + [chance.choice(rows) | fault for fault in faults]
     chance.shuffle(stragglers)
-    timed = [row | {"recorded_at": _sometimes(chance, _moment(chance), None)} for row in on_time + stragglers]
+    timed = [
+        row | {"recorded_at": _sometimes(chance, _moment(chance), None)}
+        for row in on_time + stragglers
+    ]
     return numbered(timed, start=2**60)
 
 
@@ -51,18 +56,28 @@ def train_lines(chance):
     def with_field(place, text):
         return " ".join([*fields[:place], text, *fields[place + 1 :]])
 
-    numbers = "NaN n/a 1e999 -1e999 7.5f 1d 1,5 0x10 Infinity 1e . +-1 ٣ 1_0 +1.5 1E-2 .5 5. 007 1e-999"
+    numbers = "NaN n/a 1e999 -1e999 7.5f 1d 1,5 0x10 Infinity 1e . +-1 ٣ 1_0"
+    numbers += " +1.5 1E-2 .5 5. 007 1e-999"
     keys = f"0 -1 +3 3.0 0003 {2**63} {'0' * 30}12 ٣"
-    odd = ["", " \t\r", "engine cycle op1", good[0][:40], good[1] + good[2], "x" * 5000, "1 " * 3000]
-    odd += [f"\t {good[5]}  \r", good[6].replace(" ", " \t\x0b\x0c"), good[7].replace(" ", "\xa0", 1)]
-    odd += [good[8] + "\x85", good[9] + " ", good[10] + "\x00"]
+    odd = [
+        "", " \t\r", "engine cycle op1", good[0][:40], good[1] + good[2], "x" * 5000, "1 " * 3000
+    ]
+    odd += [
+        f"\t {good[5]}  \r", good[6].replace(" ", " \t\x0b\x0c"), good[7].replace(" ", "\xa0", 1)
+    ]
+    odd += [good[8] + "\x85", good[9] + "\u2028", good[10] + "\x00"]
     odd += [with_field(chance.randrange(2, 26), text) for text in numbers.split()]
     odd += [with_field(place, text) for place in (0, 1) for text in keys.split()]
-    return numbered([{"line": line, "file_name": f"run {n // 40}.txt"} for n, line in enumerate(good + odd)], "line_id")
+    return numbered(
+        [{"line": line, "file_name": f"run {n // 40}.txt"} for n, line in enumerate(good + odd)],
+        "line_id",
+    )
 
 
 def final_rul(_):
-    lines = {1: "112 \r", 2: "\t7", 3: "-4", 4: "3.5", 5: "", 6: "1234567890", 7: "000000030", 99: "5"}
+    lines = {
+        1: "112 \r", 2: "\t7", 3: "-4", 4: "3.5", 5: "", 6: "1234567890", 7: "000000030", 99: "5"
+    }
     return [{"line_no": number, "line": line} for number, line in lines.items()]
 
 
@@ -73,17 +88,25 @@ def _window(chance, length, cycles_left=60):
 def score_requests(chance):
     shuffled = chance.sample(_window(chance, 15) * 2, 30)
     windows = [_window(chance, length) for length in (0, 1, 9, 10, 11, 12, 14, 15, 30, 50, 51)]
-    windows += [None, shuffled, [reading(4, 2388.06)] * 20, [None], [*shuffled, reading(0)], [reading(None)]]
+    windows += [
+        None, shuffled, [reading(4, 2388.06)] * 20, [None], [*shuffled, reading(0)], [reading(None)]
+    ]
     windows += [[*shuffled, reading(31, s7=value)] for value in NOT_NUMBERS]
     rows = [{"engine_id": 1, "posted": window} for window in windows]
-    rows += [{"engine_id": engine, "posted": posted} for engine in (None, 0, -1, 9) for posted in ([], shuffled)]
+    rows += [
+        {"engine_id": engine, "posted": posted}
+        for engine in (None, 0, -1, 9)
+        for posted in ([], shuffled)
+    ]
     return numbered([row | {"received_at": _moment(chance)} for row in rows], "request_id")
 
 
 def request_bodies(chance):
     texts = [
         json.dumps({"engine_id": engine, "window": _window(chance, length, cycles_left)})
-        for engine, length, cycles_left in [(1, 30, 0), (1, 30, 120), (2, 12, 2), (3, 10, 9), (0, 30, 9), (4, 51, 9)]
+        for engine, length, cycles_left in [
+            (1, 30, 0), (1, 30, 120), (2, 12, 2), (3, 10, 9), (0, 30, 9), (4, 51, 9)
+        ]
     ]
     bodies = [*texts, None, "", texts[0][:500], f"[{texts[0]}]"]
     return numbered([{"body": body, "received_at": _moment(chance)} for body in bodies], "body_id")
@@ -109,7 +132,9 @@ def holdout_predictions(chance):
             if rul > 30:
                 guesses[8] = (NAN, 0.1)
             rows += [
-                key | {"model_id": model, "predicted_rul": forecast, "failure_probability": probability}
+                key | {
+                    "model_id": model, "predicted_rul": forecast, "failure_probability": probability
+                }
                 for model, (forecast, probability) in guesses.items()
             ]
     return rows
@@ -134,9 +159,13 @@ def score_log(chance):
             "engine_id": chance.choice([1, 1, 2, 3, -4]),
             "model_id": chance.choice([1, 2, 3, 4, 5, 77, None]),
             "degradation": chance.choice(["healthy", "healthy", "critical", "Mid", None]),
-            "forecast": _sometimes(chance, chance.choice([8.0, 15.0, chance.uniform(0, 30)]), *NOT_NUMBERS),
+            "forecast": _sometimes(
+                chance, chance.choice([8.0, 15.0, chance.uniform(0, 30)]), *NOT_NUMBERS
+            ),
             "anomaly_score": _sometimes(chance, chance.randrange(20) / 2, *NOT_NUMBERS),
-            "failure_probability": _sometimes(chance, chance.choice([0.5, 0.7, chance.random()]), NAN, 1.0),
+            "failure_probability": _sometimes(
+                chance, chance.choice([0.5, 0.7, chance.random()]), NAN, 1.0
+            ),
         }
 
     return [score() | {"score_id": number} for number in chance.sample(range(-200, 400), 240)]
@@ -158,7 +187,12 @@ def alerts(chance):
     ]
     fixed = {"anomaly_score": 3.5, "failure_probability": 0.85, "recommended_action": "Inspect."}
     return [
-        fixed | {"id": 3 * n, "engine_id": n % 3, "created_at": time, "alert_level": chance.choice(["WARNING", "warning"])}
+        fixed | {
+            "id": 3 * n,
+            "engine_id": n % 3,
+            "created_at": time,
+            "alert_level": chance.choice(["WARNING", "warning"]),
+        }
         for n, time in enumerate(times)
     ]
 
@@ -181,24 +215,40 @@ def request_log(chance):
 def metric_samples(chance):
     latency = "api_request_latency_seconds"
     series = [(f"{latency}_bucket", le) for le in (0.1, 0.5, 2.5, INF, 0.0, NAN, None)]
-    series += [(name, None) for name in (f"{latency}_sum", f"{latency}_count", "anomaly_rate", "xtotal")]
+    series += [
+        (name, None) for name in (f"{latency}_sum", f"{latency}_count", "anomaly_rate", "xtotal")
+    ]
     series += [("scoring_request_total", None), ("alert_total", None), ("alert_total", 1.0)]
     rows = []
     for instance, scrapes in (("busy", 60), ("brief", 5), ("once", 1)):
         for metric, le in series:
             value = 0.0
             for scrape in range(scrapes):
-                value = _sometimes(chance, value + chance.choice([0, 0, 1, 20]) * (scrape // 20 != 1), 0.0)
+                value = _sometimes(
+                    chance, value + chance.choice([0, 0, 1, 20]) * (scrape // 20 != 1), 0.0
+                )
                 moment = START + timedelta(seconds=15 * scrape + 600 * (scrape > 50))
                 sample = {"scraped_at": moment, "sample_value": _sometimes(chance, value, NAN, INF)}
-                rows.append({"instance": instance, "metric": metric, "labels": "", "le": le} | sample)
+                rows.append(
+                    {"instance": instance, "metric": metric, "labels": "", "le": le} | sample
+                )
     return rows
 
 
-UNIQUE_TABLES = {table.__name__: table for table in (train_lines, final_rul, model_registry, alerts)}
+UNIQUE_TABLES = {
+    table.__name__: table for table in (train_lines, final_rul, model_registry, alerts)
+}
 REPEATING_TABLES = {"field_readings": readings} | {
     table.__name__: table
-    for table in (readings, score_requests, request_bodies, holdout_predictions, score_log, request_log, metric_samples)
+    for table in (
+        readings,
+        score_requests,
+        request_bodies,
+        holdout_predictions,
+        score_log,
+        request_log,
+        metric_samples,
+    )
 }
 
 
@@ -207,7 +257,9 @@ def write_odd_tables(folder) -> None:
         chance = random.Random(name)
         rows = make_rows(chance)
         if name in REPEATING_TABLES:
-            rows = rows + chance.sample(rows, len(rows) // 8) + [rows[len(rows) // 3]] * (len(rows) // 2)
+            rows = rows + chance.sample(
+                rows, len(rows) // 8
+            ) + [rows[len(rows) // 3]] * (len(rows) // 2)
         chance.shuffle(rows)
         for part in range(3):
             add_file(folder, name, rows[part::3])

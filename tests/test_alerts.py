@@ -19,7 +19,9 @@ SCORES = (
 def graded(spark, cases, start=1):
     names = ("anomaly_score", "failure_probability", "forecast")
     fixed = {"engine_id": 42, "scored_at": datetime(2025, 1, 31, 8, 0, 0, 250000, UTC)}
-    rows = numbered([dict(zip(names, map(float, case))) | fixed for case in cases], "score_id", start)
+    rows = numbered(
+        [dict(zip(names, map(float, case))) | fixed for case in cases], "score_id", start
+    )
     thresholds = ("2D AS warning_threshold", "3D AS critical_threshold")
     return grade_scores(frame(spark, SCORES, rows).selectExpr("*", *thresholds))
 
@@ -45,9 +47,17 @@ def test_the_decision_matrix_at_its_boundaries(spark):
 
 def test_only_departures_from_a_straight_line_count_as_volatility(spark):
     series = [[42], [3, 90], [10] * 4, [100, 90, 80, 70, 60, 50], [100, 50, 95, 45, 90, 40]]
-    rows = [{"id": n, "x": x, "y": float(y)} for n, values in enumerate(series) for x, y in enumerate(values)]
-    scatter = aggregate(frame(spark, "id int, x int, y double", rows), ["id"], v=scatter_around_trend("y", "x"))
-    assert [row["v"] for row in records(scatter, "id")] == pytest.approx([0, 0, 0, 0, 22.709344], abs=1e-6)
+    rows = [
+        {"id": n, "x": x, "y": float(y)}
+        for n, values in enumerate(series)
+        for x, y in enumerate(values)
+    ]
+    scatter = aggregate(
+        frame(spark, "id int, x int, y double", rows), ["id"], v=scatter_around_trend("y", "x")
+    )
+    assert [row["v"] for row in records(scatter, "id")] == pytest.approx(
+        [0, 0, 0, 0, 22.709344], abs=1e-6
+    )
 
 
 def test_the_log_numbers_alerts_without_gaps_and_takes_none_twice(spark, warehouse):

@@ -15,7 +15,9 @@ def run(capsys, *arguments):
 def test_from_text_files_to_alerts(spark, tmp_path, warehouse, capsys):
     lines = ["made-up header", *map(text_line, fleet({1: 150, 2: 140, 3: 160}))]
     (tmp_path / "runs.txt").write_text("\n".join(lines))
-    settings = {"features": {"sensors": ["s2", "s3"]}, "boosting": {"round_limit": 20, "max_depth": 4}}
+    settings = {
+        "features": {"sensors": ["s2", "s3"]}, "boosting": {"round_limit": 20, "max_depth": 4}
+    }
     (tmp_path / "settings.json").write_text(json.dumps(settings))
     add_file(tmp_path, "field_readings", fleet({77: 40}))
     place = ("--warehouse", warehouse.root)
@@ -25,7 +27,9 @@ def test_from_text_files_to_alerts(spark, tmp_path, warehouse, capsys):
     figures = json.loads(run(capsys, "train", "--files", tmp_path / "runs.txt", *options, *place))
     assert figures == warehouse.load_document("training_output")
     assert figures["forecast"]["r2"] > 0.9
-    assert all(map(warehouse.exists, ["rejected_lines", "train_features", "train_split", "val_split"]))
+    assert all(
+        map(warehouse.exists, ["rejected_lines", "train_features", "train_split", "val_split"])
+    )
     assert {"alerts", "training_runs"} & set(warehouse.files.names(warehouse.root)) == {"alerts"}
     assert json.loads(run(capsys, "status", *place))["models_loaded"] is True
 
@@ -39,7 +43,9 @@ def test_a_query_can_be_written_out(spark, small_data, tmp_path, capsys):
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, small_data, warehouse, capsys):
-    assert "scored_total" in run(capsys, "stream", "totals", "--data", small_data, "--warehouse", warehouse.root)
+    assert "scored_total" in run(
+        capsys, "stream", "totals", "--data", small_data, "--warehouse", warehouse.root
+    )
 
 
 def test_strict_validation_fails_the_run(spark, odd_data, capsys):

@@ -35,14 +35,17 @@ def test_estimated_thresholds(spark, data_dir):
     assert [row["model_id"] for row in estimates] == sorted(scores)
     for row in estimates:
         own = scores[row["model_id"]]
-        assert (row["score_count"], row["mean"], row["std"]) == pytest.approx((len(own), np.mean(own), np.std(own)))
+        assert (row["score_count"], row["mean"], row["std"]) == pytest.approx(
+            (len(own), np.mean(own), np.std(own))
+        )
         assert_near_rank(row["warning"], own, 0.9)
         assert_near_rank(row["critical"], own, 0.98)
 
 
 def test_estimated_latency_percentile(spark, data_dir):
     latencies = defaultdict(list)
-    calls = f"SELECT epoch_ms(requested_at) // 3600000 AS hour, method, endpoint, latency_seconds FROM {TIMED_CALLS}"
+    calls = f"""SELECT epoch_ms(requested_at) // 3600000 AS hour, method, endpoint, latency_seconds
+        FROM {TIMED_CALLS}"""
     for *group, latency in map(dict.values, run_sql(calls, data_dir).to_pylist()):
         latencies[tuple(group)].append(latency)
     estimates = records(monitoring.latency_p95_approx(spark, data_dir))
@@ -61,7 +64,8 @@ def test_estimated_roc_area(spark, data_dir):
 
 def test_the_roc_estimate_holds_when_probabilities_crowd(spark):
     crowded = spark.range(100_000).selectExpr(
-        "id % 500 AS actual_rul", "pow(10, -8 - 30 * rand(1) - if(id % 500 > 30, 9, 0)) AS failure_probability"
+        "id % 500 AS actual_rul",
+        "pow(10, -8 - 30 * rand(1) - if(id % 500 > 30, 9, 0)) AS failure_probability",
     )
     exact = curve_areas(crowded, probability_layout(crowded)).first().auc_roc
     assert 0.7 < exact < 0.8
@@ -82,9 +86,13 @@ def least_rmse(forecasts, targets):
 def noisy_forecasts(seed, rows=60):
     chance = np.random.default_rng(seed)
     targets = chance.integers(0, 126, rows).astype(float)
-    errors = chance.normal(size=(rows, 3)) @ chance.normal(size=(3, 5)) * 8 + chance.normal(size=(rows, 5))
+    errors = chance.normal(
+        size=(rows, 3)
+    ) @ chance.normal(size=(3, 5)) * 8 + chance.normal(size=(rows, 5))
     forecasts = targets[:, None] + errors
-    return np.column_stack([forecasts, forecasts[:, 0], np.full(rows, 62.5), -forecasts[:, 1]]), targets
+    return np.column_stack(
+        [forecasts, forecasts[:, 0], np.full(rows, 62.5), -forecasts[:, 1]]
+    ), targets
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -92,22 +100,34 @@ def test_the_least_squares_solver_finds_the_optimum(seed):
     forecasts, targets = noisy_forecasts(seed)
     weights = nonnegative_least_squares(forecasts.T @ forecasts, forecasts.T @ targets)
     assert weights.min() >= 0
-    assert np.sqrt(np.mean((forecasts @ weights - targets) ** 2)) == pytest.approx(least_rmse(forecasts, targets))
+    assert np.sqrt(np.mean((forecasts @ weights - targets) ** 2)) == pytest.approx(
+        least_rmse(forecasts, targets)
+    )
 
 
 def test_the_blend_uses_readings_that_all_models_cover_once_each(spark):
     forecasts, targets = noisy_forecasts(0)
     forecasts[0, 2] = NAN
     rows = [
-        {"model_id": model, "engine_id": 1, "cycle": cycle, "actual_rul": int(targets[cycle]), "predicted_rul": value}
+        {
+            "model_id": model,
+            "engine_id": 1,
+            "cycle": cycle,
+            "actual_rul": int(targets[cycle]),
+            "predicted_rul": value,
+        }
         for (cycle, model), value in np.ndenumerate(forecasts)
     ]
-    blend = records(blend_weights(frame(spark, "holdout_predictions", rows[:-1] + rows[:99])), "model_id")
+    blend = records(
+        blend_weights(frame(spark, "holdout_predictions", rows[:-1] + rows[:99])), "model_id"
+    )
 
     forecasts, targets = forecasts[1:-1], targets[1:-1]
     achieved = np.sqrt(np.mean((forecasts @ [row["weight"] for row in blend] - targets) ** 2))
     assert {row["pair_count"] for row in blend} == {58}
-    assert [row["model_rmse"] for row in blend] == pytest.approx(np.sqrt(np.mean((forecasts.T - targets) ** 2, axis=1)))
+    assert [row["model_rmse"] for row in blend] == pytest.approx(
+        np.sqrt(np.mean((forecasts.T - targets) ** 2, axis=1))
+    )
     assert blend[0]["blend_rmse"] == pytest.approx(achieved) == least_rmse(forecasts, targets)
 
 

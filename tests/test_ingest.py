@@ -27,8 +27,10 @@ def test_each_rejected_line_gets_the_first_reason_that_applies(spark):
         f"1 2 7.5f{NUMBERS}": "bad_number",
         f"1 2 -1e999{NUMBERS}": "bad_number",
     }
-    lines = frame(spark, "train_lines", [{"line": line} for line in expected])
-    assert {row["line"]: row["reason"] for row in records(parse_lines(lines))} == expected
+    lines = frame(spark, "train_lines", numbered([{"line": line} for line in expected], "line_id"))
+    parsed = records(parse_lines(lines), "line_id")
+    assert [row["reason"] for row in parsed] == list(expected.values())
+    assert [row["line"] for row in parsed[1:]] == list(expected)[1:]
 
 
 def test_the_line_read_last_wins_across_files_and_their_blocks(spark, tmp_path, warehouse):
@@ -47,7 +49,9 @@ def test_the_line_read_last_wins_across_files_and_their_blocks(spark, tmp_path,
     assert [row["rul"] for row in loaded] == [125] * 14 + list(range(125, -1, -1)) + [2, 1, 0]
     assert warehouse.load_document("train_readings_report") == {"rows": 143, "engines": 2}
     rejected = records(warehouse.read("rejected_lines"), "line")
-    assert [(row["line"], row["file_name"][-5:]) for row in rejected] == [("", "b.txt"), ("header", "a.txt")]
+    assert [(row["line"], row["file_name"][-5:]) for row in rejected] == [
+        ("", "b.txt"), ("header", "a.txt")
+    ]
 
 
 def test_line_n_of_the_final_lives_belongs_to_engine_n(spark, tmp_path, warehouse):
@@ -55,7 +59,9 @@ def test_line_n_of_the_final_lives_belongs_to_engine_n(spark, tmp_path, warehous
     (tmp_path / "lives.txt").write_text("30 \n\n125\r\n4\n")
     with setting(spark, "spark.sql.files.maxPartitionBytes", "4"):
         lives = read_numbered_lines(spark, str(tmp_path / "lives.txt"))
-    stored = ingest.load_test_lines(read_lines(spark, str(tmp_path / "series.txt")), lives, warehouse)
+    stored = ingest.load_test_lines(
+        read_lines(spark, str(tmp_path / "series.txt")), lives, warehouse
+    )
     labels = [(row["rul"], row["failure"]) for row in records(stored, "engine_id", "cycle")]
     assert labels == [(31, 0), (30, 1), (None, None), (125, 0), (125, 0), (None, None)]
 
@@ -63,7 +69,9 @@ def test_line_n_of_the_final_lives_belongs_to_engine_n(spark, tmp_path, warehous
 def test_requests_are_stored_by_verdict(spark, odd_data, warehouse):
     requests = read_table(spark, odd_data, "score_requests")
     ingest.sort_requests(requests, warehouse)
-    accepted, rejected = (records(warehouse.read(f"{side}_requests")) for side in ("accepted", "rejected"))
+    accepted, rejected = (
+        records(warehouse.read(f"{side}_requests")) for side in ("accepted", "rejected")
+    )
     assert {row["status"] for row in accepted} == {"ok", "insufficient_data"}
     assert {row["reason"] for row in rejected} == {"bad_engine", "empty", "too_long", "bad_reading"}
     assert len(accepted) + len(rejected) == requests.select("request_id").distinct().count()
@@ -79,7 +87,9 @@ def test_validation_needs_every_column_but_lets_others_pass(spark):
 
 def test_readings_with_computed_columns_are_sorted_like_stored_ones(spark):
     stored = frame(spark, "readings", numbered([*fleet({1: 2}), reading(3, engine_id=1, s2=None)]))
-    computed = conform_readings(stored.repartition(2).selectExpr(*(f"string({c}) AS {c}" for c in stored.columns)))
+    computed = conform_readings(
+        stored.repartition(2).selectExpr(*(f"string({c}) AS {c}" for c in stored.columns))
+    )
     assert (valid_readings(computed).count(), invalid_readings(computed).count()) == (2, 1)
 
 
@@ -96,7 +106,11 @@ def test_the_estimated_summary_is_near_the_true_counts(spark, request, data):
     assert [row["source"] for row in estimates] == ["field_readings", "readings"]
     for estimate in estimates:
         stored = run_sql(f"SELECT engine_id, cycle FROM {estimate['source']}", data_dir).to_pylist()
-        pairs = {tuple(row.values()) for row in stored if (row["engine_id"] or 0) > 0 < (row["cycle"] or 0)}
+        pairs = {
+            tuple(row.values())
+            for row in stored
+            if (row["engine_id"] or 0) > 0 < (row["cycle"] or 0)
+        }
         assert estimate["stored_rows"] == len(stored)
         assert estimate["engine_cycles"] == pytest.approx(len(pairs), rel=0.03)
         assert estimate["engines"] == len({engine for engine, _ in pairs})
@@ -104,7 +118,11 @@ def test_the_estimated_summary_is_near_the_true_counts(spark, request, data):
 
 def test_estimates_do_not_depend_on_repeats_order_or_partitions(spark):
     once = spark.range(1, 60_000, 1, 1).selectExpr("id DIV 3 AS engine_id", "id AS cycle")
-    loads = {"a": once, "b": once.union(once).repartition(5), "c": once.orderBy("cycle", ascending=False).coalesce(1)}
+    loads = {
+        "a": once,
+        "b": once.union(once).repartition(5),
+        "c": once.orderBy("cycle", ascending=False).coalesce(1),
+    }
     *summaries, empty = records(load_summary_estimate(loads | {"d": once.limit(0)}), "source")
     assert len({(row["engines"], row["engine_cycles"]) for row in summaries}) == 1
     assert empty == {"source": "d", "stored_rows": 0, "engines": 0, "engine_cycles": 0}

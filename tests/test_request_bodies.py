@@ -1,4 +1,4 @@
-"""JSON requests are judged as Python's own parser judges them. All bodies are made up for the test."""
+"""JSON requests are judged as Python's own parser judges them. The bodies are made up."""
 
 import json
 import math
@@ -21,7 +21,9 @@ UNFILLED = dict.fromkeys(["engine_id", "reading_count", "cycles", "measurements"
 
 
 def number(value):
-    if isinstance(value, str) and re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", value, re.ASCII):
+    if isinstance(value, str) and re.fullmatch(
+        r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", value, re.ASCII
+    ):
         value = Decimal(value)
     if not isinstance(value, Decimal) or not math.isfinite(value):
         raise ValueError(value)
@@ -50,14 +52,17 @@ def by_python(body):
             "engine_id": whole(request["engine_id"]),
             "reading_count": len(window),
             "cycles": [whole(entry["cycle"]) for entry in window],
-            "measurements": [[float(number(entry[name])) for name in MEASUREMENTS] for entry in window],
+            "measurements": [
+                [float(number(entry[name])) for name in MEASUREMENTS] for entry in window
+            ],
         }
     except (KeyError, TypeError, ValueError):
         return {"status": "invalid"} | UNFILLED
 
 
 def odd_bodies():
-    values = f"""12.0 1.2e1 12E0 12.5 0 -0 -1 1e999 1e-999 1e30 {2**63 - 1} {2**63} {2**53 + 1} null true [] [1] {{}}
+    values = f"""12.0 1.2e1 12E0 12.5 0 -0 -1 1e999 1e-999 1e30 {2**63 - 1} {2**63} {2**53 + 1}
+        null true [] [1] {{}}
         "12" "12.0" "1e1" "012" "+12" "12f" "" "NaN" "Infinity" "0x1" "{2**63 - 1}" "\\u0031" "1\\n"
         NaN Infinity -Infinity 012 +12 .5 5. '12' tru""".split() + ['" 12"', '{"s1": 1}']
     for value in values:
@@ -68,26 +73,50 @@ def odd_bodies():
         yield BODY.replace('"s7": 0.25', f'"s7": 3, "s7": {value}', 1)
         yield BODY.replace("{", f'{{"note": {value}, ', 1)
     lengths = [f"[{', '.join([READING] * n)}]" for n in (1, 50, 51)]
-    for window in [*lengths, "[]", "null", "5", READING, f"[{WINDOW}]", f"[{READING}, null]", f"[{READING}, 1]",
-                   f"[1, {READING}]", json.dumps(WINDOW), json.dumps([READING])]:
+    not_lists = ["null", "5", READING, json.dumps(WINDOW)]
+    wrong_items = [f"[{WINDOW}]", f"[{READING}, null]", f"[{READING}, 1]", f"[1, {READING}]"]
+    for window in [*lengths, "[]", *not_lists, *wrong_items, json.dumps([READING])]:
         yield BODY.replace(WINDOW, window)
         yield BODY.replace(WINDOW, f'{window}, "window": {WINDOW}')
         yield BODY.replace(WINDOW, f'{WINDOW}, "window": {window}')
-    yield from [None, "", " ", "null", "7", "{}", f"[{BODY}]", json.dumps(BODY), f"\r\n\t {BODY} \n", f"﻿{BODY}"]
-    yield from (BODY + ending for ending in [BODY, f", {BODY}", " x", "}", "]", "]}", ",", " // note", ', "a": 1'])
-    yield from [BODY.replace("s21", "S21"), BODY.replace("window", "Window"), BODY.replace('"', "'")]
-    yield BODY.replace("{", '{"Engine_ID": 0, "WINDOW": 1, "ü": "日本語 😀", "_error": 1, "_end": 2, ', 1)
+    yield from [
+        None,
+        "",
+        " ",
+        "null",
+        "7",
+        "{}",
+        f"[{BODY}]",
+        json.dumps(BODY),
+        f"\r\n\t {BODY} \n",
+        f"\ufeff{BODY}",
+    ]
+    yield from (
+        BODY + ending
+        for ending in [BODY, f", {BODY}", " x", "}", "]", "]}", ",", " // note", ', "a": 1']
+    )
+    yield from [
+        BODY.replace("s21", "S21"), BODY.replace("window", "Window"), BODY.replace('"', "'")
+    ]
+    yield BODY.replace(
+        "{", '{"Engine_ID": 0, "WINDOW": 1, "ü": "日本語 😀", "_error": 1, "_end": 2, ', 1
+    )
     yield BODY.replace("{", '{"note": "two\nlines", ', 1)
     yield BODY.replace("engine_id", "engine\\u005fid")
     yield json.dumps({"window": [dict(reversed(reading(3).items()))], "engine_id": 1}, indent=2)
     chance = random.Random(5)
     for _ in range(400):
         place = chance.randrange(len(BODY))
-        yield BODY[:place] + chance.choice(['', *'{}[]",:0e-. \\']) + BODY[place + chance.randrange(3) :]
+        yield BODY[:place] + chance.choice(['', *'{}[]",:0e-. \\']) + BODY[
+            place + chance.randrange(3) :
+        ]
 
 
 def assert_parsed_as_by_python(spark, data_dir):
-    bodies = {row["body_id"]: row["body"] for row in pq.read_table(table_path(data_dir, "request_bodies")).to_pylist()}
+    bodies = {
+        row["body_id"]: row["body"]
+        for row in pq.read_table(table_path(data_dir, "request_bodies")).to_pylist()
+    }
     parsed = records(request_json_parse(spark, data_dir), "body_id")
     assert [row["body_id"] for row in parsed] == sorted(bodies)
     wrong = [
@@ -112,5 +141,11 @@ def test_odd_bodies(spark, tmp_path):
 def test_rejected_bodies_are_quarantined_unchanged(spark, odd_data, warehouse):
     bodies = read_table(spark, odd_data, "request_bodies")
     sort_bodies(bodies, warehouse)
-    expected = {row["body_id"]: row["body"] for row in records(bodies) if by_python(row["body"])["status"] != "valid"}
-    assert {row["body_id"]: row["body"] for row in records(warehouse.read("rejected_bodies"))} == expected
+    expected = {
+        row["body_id"]: row["body"]
+        for row in records(bodies)
+        if by_python(row["body"])["status"] != "valid"
+    }
+    assert {
+        row["body_id"]: row["body"] for row in records(warehouse.read("rejected_bodies"))
+    } == expected

@@ -24,9 +24,13 @@ def feature_vectors(window):
     for n in range(10, len(values)):
         five, ten = values[n - 4 : n + 1], values[n - 9 : n + 1]
         lags = np.column_stack([values[n - lag] for lag in (1, 3, 5, 10)])
-        rolling = np.column_stack([five.mean(0), five.std(0, ddof=1), ten.mean(0), ten.std(0, ddof=1)])
+        rolling = np.column_stack(
+            [five.mean(0), five.std(0, ddof=1), ten.mean(0), ten.std(0, ddof=1)]
+        )
         trend = np.polyfit(range(10), ten, 1)[0]
-        yield Vectors.dense(*values[n], *lags.ravel(), *rolling.ravel(), *(values[n] - values[n - 1]), *trend)
+        yield Vectors.dense(
+            *values[n], *lags.ravel(), *rolling.ravel(), *(values[n] - values[n - 1]), *trend
+        )
 
 
 def score_by_hand(window, release):
@@ -60,9 +64,13 @@ def test_posted_windows_score_as_they_would_one_by_one(spark, odd_data, serving)
 
 
 def test_worn_engines_raise_alerts_once_however_often_they_are_scored(spark, serving):
-    rows = numbered(fleet({1: 40}, cycles_left=150) + fleet({2: 40}, cycles_left=11) + fleet({3: 40, 4: 10}))
+    rows = numbered(
+        fleet({1: 40}, cycles_left=150) + fleet({2: 40}, cycles_left=11) + fleet({3: 40, 4: 10})
+    )
     for _ in range(2):
-        scores = records(scoring.score_fleet(frame(spark, "field_readings", rows), serving), "engine_id")
+        scores = records(
+            scoring.score_fleet(frame(spark, "field_readings", rows), serving), "engine_id"
+        )
     assert [row["alert_level"] for row in scores] == ["NORMAL", "WARNING", "CRITICAL", None]
     assert scores[3]["status"] == "insufficient_data"
     logged = records(AlertLog(serving).read(), "id")
@@ -71,21 +79,33 @@ def test_worn_engines_raise_alerts_once_however_often_they_are_scored(spark, ser
 
 def test_every_engine_in_service_is_scored_on_its_latest_window(spark, odd_data, serving):
     scores = scoring.score_fleet(read_table(spark, odd_data, "field_readings"), serving)
-    windows = run_sql(f"SELECT engine_id, window_size, last_cycle FROM ({LATEST_WINDOWS})", odd_data)
+    windows = run_sql(
+        f"SELECT engine_id, window_size, last_cycle FROM ({LATEST_WINDOWS})", odd_data
+    )
     assert_same_rows(scores.select(*windows.column_names), windows)
     assert all((row["forecast"] is None) == (row["window_size"] <= 10) for row in records(scores))
 
 
 @pytest.mark.parametrize("uses_cycle_norm", [False, True])
-def test_the_history_holds_what_each_window_would_have_scored(spark, serving, short_segments, uses_cycle_norm):
+def test_the_history_holds_what_each_window_would_have_scored(
+    spark, serving, short_segments, uses_cycle_norm
+):
     release = ModelStore(serving).current()
     if uses_cycle_norm:
         model = release.model("forecast")
-        columns = tuple("cycle_norm" if name.endswith("rstd_5") else name for name in model.feature_columns)
-        release = replace(release, models=release.models | {"forecast": replace(model, feature_columns=columns)})
+        columns = tuple(
+            "cycle_norm" if name.endswith("rstd_5") else name for name in model.feature_columns
+        )
+        release = replace(
+            release, models=release.models | {"forecast": replace(model, feature_columns=columns)}
+        )
     rows = fleet({1: 75, 2: 12, 3: 10})
     requests = [
-        {"request_id": row["cycle"], "engine_id": row["engine_id"], "posted": rows[n - min(row["cycle"], 30) : n]}
+        {
+            "request_id": row["cycle"],
+            "engine_id": row["engine_id"],
+            "posted": rows[n - min(row["cycle"], 30) : n],
+        }
         for n, row in enumerate(rows, start=1)
         if row["cycle"] > 10
     ]
@@ -103,21 +123,31 @@ def test_loaded_models_predict_as_before_in_any_column_order(spark, serving, tra
     unsaved = {f"{task}_before": outcome.model for task, outcome in trained[1].items()}
     predicted = scoring.predict_readings(readings, serving, unsaved)
     for row in records(predicted):
-        assert (row["predicted_rul"], row["failure_probability"]) == (row["forecast_before"], row["failure_before"])
+        assert (row["predicted_rul"], row["failure_probability"]) == (
+            row["forecast_before"], row["failure_before"]
+        )
         assert row["predicted_class"] == (row["failure_probability"] >= 0.5)
 
     features = feature_table(readings, engine_layout(readings))
-    backwards = ModelStore(serving).current().predict(features.selectExpr(*features.columns[::-1]), *READING_KEY)
+    backwards = ModelStore(serving).current().predict(
+        features.selectExpr(*features.columns[::-1]), *READING_KEY
+    )
     assert_same_rows(backwards, predicted.select(*backwards.columns))
 
 
 def test_forecasts_are_tested_against_usable_final_lives_only(spark, serving):
     readings = frame(spark, "field_readings", fleet({1: 30, 2: 30, 3: 30, 4: 10}, cycles_left=50))
-    lives = frame(spark, "final_rul", numbered([{"line": line} for line in ("50 ", "900", "?", "50")], "line_no"))
+    lives = frame(
+        spark,
+        "final_rul",
+        numbered([{"line": line} for line in ("50 ", "900", "?", "50")], "line_no"),
+    )
     errors = records(scoring.evaluate_on_test_set(readings, lives, serving), "engine_id")
     assert [(row["engine_id"], row["actual_rul"]) for row in errors] == [(1, 50), (2, 125)]
     assert [row["error"] for row in errors] == pytest.approx([0, -75], abs=5)
-    assert serving.load_document("test_metrics")["mae"] == pytest.approx(np.mean([abs(r["error"]) for r in errors]))
+    assert serving.load_document("test_metrics")["mae"] == pytest.approx(
+        np.mean([abs(r["error"]) for r in errors])
+    )
 
 
 def test_scoring_without_a_model_says_so(spark, warehouse):

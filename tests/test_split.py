@@ -19,7 +19,9 @@ def engines(spark, count):
     return spark.range(1, count + 1).toDF("engine_id")
 
 
-@pytest.mark.parametrize(("count", "share", "drawn"), [(1, 0.2, 1), (9, 0.2, 1), (15, 0.2, 3), (100, 0.29, 29)])
+@pytest.mark.parametrize(
+    ("count", "share", "drawn"), [(1, 0.2, 1), (9, 0.2, 1), (15, 0.2, 3), (100, 0.29, 29)]
+)
 def test_exactly_the_share_is_held_out_and_at_least_one(spark, count, share, drawn):
     assert len(held_out(draw_split(engines(spark, count), share))) == drawn
 
@@ -34,13 +36,17 @@ def test_the_draw_depends_on_the_seed_alone_and_favours_no_ids(spark):
 
 def test_every_engine_with_features_gets_a_side(spark, odd_data):
     split = engine_split(spark, odd_data)
-    expected = run_sql(f"SELECT engine_id, feature_rows FROM ({ENGINE_LIFETIMES}) WHERE feature_rows > 0", odd_data)
+    expected = run_sql(
+        f"SELECT engine_id, feature_rows FROM ({ENGINE_LIFETIMES}) WHERE feature_rows > 0", odd_data
+    )
     assert_same_rows(split.drop("split"), expected)
     assert len(held_out(split)) == 1
 
 
 def test_the_stored_parts_hold_whole_engines(spark, warehouse, short_segments):
-    rows = frame(spark, "readings", fleet({1: 90} | dict.fromkeys(range(2, 11), 20))).select("engine_id", "cycle")
+    rows = frame(
+        spark, "readings", fleet({1: 90} | dict.fromkeys(range(2, 11), 20))
+    ).select("engine_id", "cycle")
     split = store_split(rows, engine_layout(rows), warehouse)
     train, val = warehouse.read("train_split"), warehouse.read("val_split")
     assert {row["engine_id"] for row in records(val)} == held_out(split)

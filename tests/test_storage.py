@@ -9,7 +9,8 @@ from wearline.session import CHECKPOINT_SETTING, shared_folder
 from wearline.sources import thresholds
 from wearline.sources.batch_tables import BatchTable, KeyedTable
 from wearline.sources.files import BusyError
-from wearline.sources.warehouse import COMMIT_MARKER, MissingTableError
+from wearline.sources.table_folders import COMMIT_MARKER
+from wearline.sources.warehouse import MissingTableError
 
 PAIRS = "key bigint, value bigint"
 
@@ -27,7 +28,9 @@ def test_plain_identifiers_are_table_names(warehouse, name):
     assert warehouse.path(name) == f"{warehouse.root}/{name}"
 
 
-@pytest.mark.parametrize("name", ["DROP TABLE--", "table; DELETE", "", "123start", "../up", "name\n"])
+@pytest.mark.parametrize(
+    "name", ["DROP TABLE--", "table; DELETE", "", "123start", "../up", "name\n"]
+)
 def test_other_names_are_refused(spark, warehouse, name):
     with pytest.raises(ValueError, match="plain identifiers"):
         warehouse.replace(name, spark.range(1))
@@ -42,11 +45,32 @@ def test_a_table_is_replaced_even_if_its_columns_change(spark, warehouse):
     assert contents(warehouse.read("things")) == [(1, 2)]
 
 
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, warehouse):
+    warehouse.replace("things", pairs(spark, (1, 2)))
+    first = warehouse.location("things")
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace(
+            "things", spark.range(1).selectExpr("int(raise_error('made-up failure')) AS x")
+        )
+    assert warehouse.location("things") == first and warehouse.expired_folders() == []
+
+    warehouse.replace("things", warehouse.read("things").selectExpr("value AS key", "key AS value"))
+    assert contents(warehouse.read("things")) == [(2, 1)]
+    assert warehouse.expired_folders() == [first]
+
+
 def test_thresholds_have_defaults_and_come_back_as_saved(spark, warehouse):
     (default,) = records(thresholds.load_thresholds(warehouse))
     assert (default["warning"], default["critical"], default["std"]) == (2, 3, None)
     for model in (1, 2):
-        saved = {"model_id": model, "score_count": 9, "warning": 1 / 3, "critical": 12.5, "mean": 1e-30, "std": 0.0}
+        saved = {
+            "model_id": model,
+            "score_count": 9,
+            "warning": 1 / 3,
+            "critical": 12.5,
+            "mean": 1e-30,
+            "std": 0.0,
+        }
         thresholds.save_thresholds(warehouse, frame(spark, thresholds.SCHEMA, [saved]))
         assert records(thresholds.load_thresholds(warehouse)) == [saved]
 
@@ -72,7 +96,9 @@ def test_merging_old_batches_changes_no_rows(spark, warehouse):
         for row in written:
             table.append(pairs(spark, row))
 
-    assert len(log.read().inputFiles()) == 2
+    needed = {file.removeprefix("file://").rsplit("/", 1)[0] for file in log.read().inputFiles()}
+    assert len(needed) == 2
+    assert needed == set(map(str, Path(log.path).iterdir())) - set(warehouse.expired_folders())
     assert contents(log.read()) == sorted(written)
     assert contents(latest.read()) == [(0, 6), (1, 7)]
     assert contents(latest.lookup(pairs(spark, (0, 0)), before=4)) == [(0, 8)]
@@ -96,7 +122,9 @@ def test_a_claim_keeps_others_out_until_it_ends_or_expires(warehouse):
 def cluster_session(settings):
     """A stand-in for a session on a cluster, which the tests do not have."""
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings), chosen
 
 

@@ -67,54 +67,105 @@ def files_of(data_dir, table):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_shuffled_and_repeated_rows_across_a_crash(spark, odd_data, tmp_path, warehouse, make_job, table, statement):
+def test_shuffled_and_repeated_rows_across_a_crash(
+    spark, odd_data, tmp_path, warehouse, make_job, table, statement
+):
     registry = [read_table(spark, odd_data, "model_registry")] if table == "score_log" else []
-    result = replay(spark, tmp_path, table, files_of(odd_data, table), lambda rows: make_job(rows, *registry, warehouse))
+    result = replay(
+        spark,
+        tmp_path,
+        table,
+        files_of(odd_data, table),
+        lambda rows: make_job(rows, *registry, warehouse),
+    )
     assert_same_rows(result, run_sql(statement, odd_data))
 
 
 def test_late_readings_in_arrival_order(spark, odd_data, tmp_path, warehouse, short_segments):
     ordered = pq.read_table(table_path(odd_data, "field_readings")).sort_by("reading_id")
     deliveries = [ordered[:100], ordered[90:-40], ordered[-40:]]
-    result = replay(spark, tmp_path, "field_readings", deliveries, lambda rows: ingest.record_late_readings(rows, warehouse))
+    result = replay(
+        spark,
+        tmp_path,
+        "field_readings",
+        deliveries,
+        lambda rows: ingest.record_late_readings(rows, warehouse),
+    )
     assert_same_rows(result, run_sql(streams_sql.LATE_READINGS, odd_data))
 
 
 def test_current_features_across_a_crash(spark, odd_data, tmp_path, warehouse):
     deliveries = files_of(odd_data, "field_readings")
-    result = replay(spark, tmp_path, "field_readings", deliveries, lambda rows: scoring.current_features(rows, warehouse))
+    result = replay(
+        spark,
+        tmp_path,
+        "field_readings",
+        deliveries,
+        lambda rows: scoring.current_features(rows, warehouse),
+    )
     wanted = "engine_id, cycle, window_size, lag_10[1] AS s2_lag_10, trend[1] AS s2_trend"
     expected = run_sql(f"SELECT {wanted} FROM ({streams_sql.CURRENT_FEATURES})", odd_data)
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
 def test_invalid_readings_are_quarantined_once(spark, odd_data, warehouse):
-    ingest.deduplicate_readings(stream_table(spark, odd_data, "field_readings", 2), warehouse).drain()
+    ingest.deduplicate_readings(
+        stream_table(spark, odd_data, "field_readings", 2), warehouse
+    ).drain()
     raw = read_table(spark, odd_data, "field_readings")
-    assert_same_rows(ingest.rejected_readings(warehouse, schema_text(raw)).read(), invalid_readings(raw).distinct())
+    assert_same_rows(
+        ingest.rejected_readings(warehouse, schema_text(raw)).read(),
+        invalid_readings(raw).distinct(),
+    )
 
 
 def test_streamed_scores_equal_batch_scores_and_alert_once_per_window_end(spark, tmp_path, serving):
     rows = numbered(fleet({1: 45}) + fleet({2: 40, 3: 5}, cycles_left=200))
     correction = numbered([rows[43] | {"s3": rows[43]["s3"] + 0.1}], start=999)
     deliveries = [rows[:42] + rows[50:], rows[42:50], rows[:3] + correction]
-    streamed = replay(spark, tmp_path, "field_readings", deliveries, lambda raw: scoring.current_scores(raw, serving))
-    assert_same_rows(streamed, score_fleet(read_table(spark, str(tmp_path), "field_readings"), serving))
-    assert [(row["id"], row["engine_id"]) for row in records(AlertLog(serving).read(), "id")] == [(1, 1), (2, 1)]
+    streamed = replay(
+        spark,
+        tmp_path,
+        "field_readings",
+        deliveries,
+        lambda raw: scoring.current_scores(raw, serving),
+    )
+    assert_same_rows(
+        streamed, score_fleet(read_table(spark, str(tmp_path), "field_readings"), serving)
+    )
+    assert [
+        (row["id"], row["engine_id"]) for row in records(AlertLog(serving).read(), "id")
+    ] == [(1, 1), (2, 1)]
 
 
 def test_the_scoring_service_as_a_stream(spark, odd_data, tmp_path, serving):
     deliveries = files_of(odd_data, "request_bodies")
-    streamed = replay(spark, tmp_path, "request_bodies", deliveries, lambda rows: scoring.score_bodies(rows, serving))
+    streamed = replay(
+        spark,
+        tmp_path,
+        "request_bodies",
+        deliveries,
+        lambda rows: scoring.score_bodies(rows, serving),
+    )
     scores = records(streamed, "body_id")
-    assert [row["status"] for row in scores] == ["ok"] * 3 + ["insufficient_data"] + ["rejected"] * 6
-    assert [row["body_id"] for row in records(scoring.rejected_bodies(serving).read(), "body_id")] == [*range(5, 11)]
+    assert [
+        row["status"] for row in scores
+    ] == ["ok"] * 3 + ["insufficient_data"] + ["rejected"] * 6
+    assert [
+        row["body_id"] for row in records(scoring.rejected_bodies(serving).read(), "body_id")
+    ] == [*range(5, 11)]
     assert AlertLog(serving).read().count() == 2
-    counters = {row["label"]: row["total"] for row in records(scoring.service_counters(serving).read())}
-    assert counters == Counter(row[name] for row in scores for name in ("status", "alert_level") if row[name])
+    counters = {
+        row["label"]: row["total"] for row in records(scoring.service_counters(serving).read())
+    }
+    assert counters == Counter(
+        row[name] for row in scores for name in ("status", "alert_level") if row[name]
+    )
 
     parsed = parse_bodies(read_table(spark, odd_data, "request_bodies"))
-    batch = score_requests(parsed.selectExpr("body_id AS request_id", "engine_id", "posted"), serving)
+    batch = score_requests(
+        parsed.selectExpr("body_id AS request_id", "engine_id", "posted"), serving
+    )
     assert_same_rows(streamed, batch.withColumnRenamed("request_id", "body_id"))
 
 
@@ -142,9 +193,14 @@ def test_with_a_horizon_repeats_count_once_and_older_rows_not_at_all(spark, tmp_
         labels = dict.fromkeys(["method", "endpoint", "status"], "x")
         return labels | {"log_id": log_id, "requested_at": START + timedelta(minutes=minutes)}
 
-    for delivery in ([call(1, 0), call(2, 100)], [call(2, 100), call(3, 100), call(4, 95), call(5, 0)]):
+    for delivery in (
+        [call(1, 0), call(2, 100)], [call(2, 100), call(3, 100), call(4, 95), call(5, 0)]
+    ):
         add_file(tmp_path, "request_log", delivery)
         log = stream_table(spark, str(tmp_path), "request_log")
         rates = monitoring.request_rates(log, warehouse, horizon="10 minutes").drain()
-    counted = [((row["window_start"] - START).seconds // 60, row["requests"]) for row in records(rates, "window_start")]
+    counted = [
+        ((row["window_start"] - START).seconds // 60, row["requests"])
+        for row in records(rates, "window_start")
+    ]
     assert counted == [(0, 1), (95, 1), (100, 2)]

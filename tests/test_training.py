@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.builders import fleet, frame, records
 from wearline.config import BoostingSettings, FeatureSpec
@@ -61,7 +63,9 @@ def test_forecast_metrics_and_thresholds_are_those_of_the_held_out_engines(worn_
     assert min(outcome.fit.val_errors) == pytest.approx(mse**0.5)
     assert mse**0.5 < 3
 
-    spreads = [np.std(errors[max(0, n - 9) : n + 1], ddof=1) if n else 0 for n in range(len(errors))]
+    spreads = [
+        np.std(errors[max(0, n - 9) : n + 1], ddof=1) if n else 0 for n in range(len(errors))
+    ]
     scores = errors.abs() / [spread if spread >= 1e-9 else 1 for spread in spreads]
     expected = (*np.percentile(scores, [90, 98]), scores.mean(), scores.std(ddof=0))
     assert tuple(vars(outcome.thresholds).values()) == pytest.approx(expected)
@@ -75,7 +79,9 @@ def test_failure_metrics_are_those_of_the_held_out_engines(worn_fleet, trained):
     precision, recall = failing[flagged].mean(), flagged[failing].mean()
     auc = (np.sign(probability[failing, None] - probability[~failing]).mean() + 1) / 2
     f1 = 2 * precision * recall / (precision + recall)
-    assert outcome.metrics == pytest.approx({"auc_roc": auc, "f1": f1, "precision": precision, "recall": recall})
+    assert outcome.metrics == pytest.approx(
+        {"auc_roc": auc, "f1": f1, "precision": precision, "recall": recall}
+    )
     log_loss = -np.log(np.where(failing, probability, 1 - probability)).mean()
     assert min(outcome.fit.val_errors) == pytest.approx(log_loss)
     assert auc > 0.99 and recall > 0.9
@@ -87,16 +93,24 @@ def test_without_any_signal_the_probability_is_the_weighted_share_of_failures(wo
     fit = boost("failure", worn_fleet.train, sound, settings)
     failures = worn_fleet.train.where("rul <= 30").count()
     weighted = 3 * failures / (2 * failures + worn_fleet.train.count())
-    assert apply_model("failure", fit.grown, sound).first().failure_probability == pytest.approx(weighted)
+    assert apply_model(
+        "failure", fit.grown, sound
+    ).first().failure_probability == pytest.approx(weighted)
 
 
 def test_a_saved_model_is_a_plain_mllib_model_whose_splits_can_be_counted(serving, trained):
     store, model = ModelStore(serving), trained[1]["forecast"].model
-    loaded = GBTRegressionModel.load(f"{serving.root}/models/runs/{store.manifest()['runs']['forecast']}/forecast/trees")
+    loaded = GBTRegressionModel.load(
+        f"{serving.root}/models/runs/{store.manifest()['runs']['forecast']}/forecast/trees"
+    )
     description = loaded.toDebugString
-    counted = records(split_counts(store.tree_nodes("forecast"), model.feature_columns), "feature_no")
+    counted = records(
+        split_counts(store.tree_nodes("forecast"), model.feature_columns), "feature_no"
+    )
     assert tuple(row["feature"] for row in counted) == model.feature_columns
-    assert [row["split_count"] for row in counted] == [description.count(f"If (feature {n} ") for n in range(154)]
+    assert [row["split_count"] for row in counted] == [
+        description.count(f"If (feature {n} ") for n in range(154)
+    ]
 
 
 def test_retraining_one_model_keeps_the_other_and_its_thresholds(serving, worn_fleet, trained):
@@ -106,7 +120,9 @@ def test_retraining_one_model_keeps_the_other_and_its_thresholds(serving, worn_f
     outcomes = training.train_models(quick(worn_fleet), serving, ["failure"], log_run=False)
 
     after = store.manifest()
-    assert list(training.sections(outcomes)) == list(serving.load_document("training_output")) == ["failure"]
+    assert list(training.sections(outcomes)) == list(
+        serving.load_document("training_output")
+    ) == ["failure"]
     assert after["runs"]["forecast"] == before["runs"]["forecast"] != after["runs"]["failure"]
     assert store.current().thresholds == trained[1]["forecast"].thresholds
     assert len(store.current().model("failure").ensemble.treeWeights) == 4
@@ -115,7 +131,9 @@ def test_retraining_one_model_keeps_the_other_and_its_thresholds(serving, worn_f
     assert dict(logged[1]["metrics"])["rmse"] == trained[1]["forecast"].metrics["rmse"]
 
 
-def test_a_failed_run_leaves_the_models_in_use_and_frees_the_claim(serving, worn_fleet, monkeypatch):
+def test_a_failed_run_leaves_the_models_in_use_and_frees_the_claim(
+    serving, worn_fleet, monkeypatch
+):
     def fail(_):
         raise OSError("storage went away")
 
@@ -133,18 +151,32 @@ def test_runs_that_cannot_work_are_refused(spark, serving, worn_fleet):
     with pytest.raises(ValueError, match="Choose the models"):
         training.train_models(worn_fleet, serving, ["weather"])
     with pytest.raises(ValueError, match="train both models together"):
-        training.train_models(with_settings(worn_fleet, features=FeatureSpec(lags=(2,))), serving, ["failure"])
+        training.train_models(
+            with_settings(worn_fleet, features=FeatureSpec(lags=(2,))), serving, ["failure"]
+        )
     with pytest.raises(ValueError, match="at least two engines"):
         training.prepare_readings(frame(spark, "readings", fleet({1: 40, 2: 10})))
 
 
-def test_a_spent_budget_leaves_two_challengers(worn_fleet, warehouse):
-    ranked = records(benchmark_models(quick(worn_fleet), warehouse, budget_seconds=0), "task", "place")
+def test_a_spent_budget_leaves_two_challengers(spark, worn_fleet, warehouse):
+    # From its first observation on a session cannot be serialised, which must not matter.
+    spark.range(1).observe(Observation(), F.count("id")).collect()
+    ranked = records(
+        benchmark_models(quick(worn_fleet), warehouse, budget_seconds=0), "task", "place"
+    )
     saved = warehouse.load_document("benchmark_results")
     for task, sign in [("forecast", 1), ("failure", -1)]:
         board = [row for row in ranked if row["task"] == task]
         (baseline,) = [row for row in board if row["model_role"] == "baseline"]
         assert [row["place"] for row in board] == [1, 2, 3]
         assert board == sorted(board, key=lambda row: (sign * row["value"], row["model_name"]))
-        assert all(row["beats_baseline"] == (sign * row["value"] < sign * baseline["value"]) for row in board)
-        assert [entry["training_seconds"] for entry in saved[task]] == [row["training_seconds"] for row in board]
+        assert all(
+            row["beats_baseline"] == (sign * row["value"] < sign * baseline["value"])
+            for row in board
+        )
+        assert [entry["training_seconds"] for entry in saved["leaderboards"][task]] == [
+            row["training_seconds"] for row in board
+        ]
+        (verdict,) = [row for row in saved["comparison"] if row["metric"] == baseline["metric"]]
+        assert verdict["baseline_value"] == baseline["value"]
+        assert (verdict["winner"] == "challenger") == board[0]["beats_baseline"]

@@ -35,6 +35,7 @@ from wearline.streaming import scoring as scoring_streams
 # Each scoring job and each stream, with the table that it reads.
 SCORING_JOBS = {
     "requests": (scoring.score_requests, "score_requests"),
+    "distribution": (scoring.score_distribution, "score_requests"),
     "fleet": (scoring.score_fleet, "field_readings"),
     "history": (scoring.backfill_scores, "field_readings"),
     "readings": (scoring.predict_readings, "field_readings"),
@@ -63,14 +64,18 @@ def _settings(options: Namespace) -> TrainingSettings:
 
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check a Parquet table of readings against the schema."""
-    return raw_violations(spark.read.parquet(options.readings), options.strict).where("violations > 0")
+    return raw_violations(
+        spark.read.parquet(options.readings), options.strict
+    ).where("violations > 0")
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load text files of failed engines or, with --final-lives, of unfinished series."""
     lines, warehouse = read_lines(spark, options.files), Warehouse(spark, options.warehouse)
     if options.final_lives:
-        return ingest.load_test_lines(lines, read_numbered_lines(spark, options.final_lives), warehouse)
+        return ingest.load_test_lines(
+            lines, read_numbered_lines(spark, options.final_lives), warehouse
+        )
     return ingest.load_training_lines(lines, warehouse)
 
 
@@ -94,7 +99,9 @@ def _train(spark: SparkSession, options: Namespace) -> dict:
 
 def _benchmark(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rank the baseline models among challengers."""
-    data = training.prepare_readings(read_table(spark, options.data, "readings"), _settings(options))
+    data = training.prepare_readings(
+        read_table(spark, options.data, "readings"), _settings(options)
+    )
     return benchmark_models(data, Warehouse(spark, options.warehouse), options.budget_seconds)
 
 
@@ -142,6 +149,11 @@ def _status(spark: SparkSession, options: Namespace) -> dict:
     return {"models_loaded": ready, "release": manifest["release"], "runs": manifest["runs"]}
 
 
+def _expired(spark: SparkSession, options: Namespace) -> list[str]:
+    """List the folders that no table needs any more."""
+    return Warehouse(spark, options.warehouse).expired_folders()
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query."""
     result = all_queries()[options.name](spark, options.data)
@@ -181,7 +193,9 @@ def _parser() -> ArgumentParser:
     train.add_argument("--models", nargs="+", choices=TASKS, default=TASKS)
     train.add_argument("--skip-run-log", action="store_true")
     benchmark = command("benchmark", _benchmark, "--data", "--warehouse")
-    benchmark.add_argument("--budget-seconds", type=float, default=120, help="for each task's challengers")
+    benchmark.add_argument(
+        "--budget-seconds", type=float, default=120, help="for each task's challengers"
+    )
     for sub in (train, benchmark):
         sub.add_argument("--settings", help="JSON file of TrainingSettings to change")
         sub.add_argument("--without-cycle-norm", action="store_true", help="for engines in service")
@@ -197,6 +211,7 @@ def _parser() -> ArgumentParser:
 
     command("alerts", _alerts, "--warehouse")
     command("status", _status, "--warehouse")
+    command("expired", _expired, "--warehouse")
     query = command("query", _query, "--data")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")

@@ -48,6 +48,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in columns))
 
 
+def within_span(rows: DataFrame, column: str) -> str:
+    """A condition that a whole-number column lies between its least and greatest value in `rows`.
+
+    On another table it lets Parquet skip the files and row groups that cannot match `rows`.
+    """
+    least, greatest = aggregate(rows, [], least=f"min({column})", greatest=f"max({column})").first()
+    return "false" if least is None else f"{column} BETWEEN {least} AND {greatest}"
+
+
 def literal_frame(spark: SparkSession, schema: str, records: Sequence[dict] = ()) -> DataFrame:
     """A handful of records, such as the labels of a report, as a DataFrame made in the JVM."""
     parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")

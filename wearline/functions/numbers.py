@@ -39,11 +39,7 @@ def share(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
-def scatter_around_trend(value: str, position: str, over: str = "") -> str:
-    """Aggregate: population standard deviation of the values around their least-squares line.
-
-    With `over`, an OVER clause, it is a window function. A line fits two values exactly.
-    """
-    explained = f"pow(covar_pop({value}, {position}) {over}, 2) / var_pop({position}) {over}"
-    unexplained = f"greatest(var_pop({value}) {over} - {explained}, 0D)"
-    return f"if(count({value}) {over} > 2, sqrt({unexplained}), 0D)"
+def scatter_around_trend(value: str, position: str) -> str:
+    """Aggregate: population standard deviation of the values around their least-squares line."""
+    explained = f"pow(covar_pop({value}, {position}), 2) / var_pop({position})"
+    return f"if(count({value}) > 2, sqrt(greatest(var_pop({value}) - {explained}, 0D)), 0D)"

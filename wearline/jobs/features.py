@@ -34,7 +34,10 @@ def store_features(
 
 
 def build_feature_table(
-    raw: DataFrame, warehouse: Warehouse, spec: FeatureSpec = FeatureSpec(), name: str = FEATURE_TABLE
+    raw: DataFrame,
+    warehouse: Warehouse,
+    spec: FeatureSpec = FeatureSpec(),
+    name: str = FEATURE_TABLE,
 ) -> DataFrame:
     """Quarantine the invalid readings and store the features of the clean ones."""
     clean = clean_readings(raw, spec.sensors)
@@ -110,7 +113,9 @@ class LiveFeatureTable:
         applied = self._features.last_batch()
         if applied is not None and load_no <= applied:
             return
-        news = extend(clean_readings(raw, ["reading_id", *self._spec.sensors]), load_no=str(load_no))
+        news = extend(
+            clean_readings(raw, ["reading_id", *self._spec.sensors]), load_no=str(load_no)
+        )
         if applied is None:
             readings = self._readings.write(load_no, news)
             layout = engine_layout(readings)
@@ -118,7 +123,7 @@ class LiveFeatureTable:
             changes = self._readings.write(load_no, self._not_outdated(news, load_no))
             versions = self._readings.versions(before=load_no + 1)
             layout = engine_layout(versions)
-            readings = self._around(changes, versions, layout)
+            readings = checkpointed(self._around(changes, versions, layout))
 
         recent = f"OVER ({layout.window} ROWS {self._spec.look_back} PRECEDING)"
         rows = extend(

@@ -1,11 +1,10 @@
-"""Loading raw data into typed, labelled tables. What cannot be loaded goes to a quarantine table."""
+"""Loading raw data into typed, labelled tables. What cannot be loaded goes to quarantine."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wearline.config import MEASUREMENTS, FeatureSpec
 from wearline.operators import cleaning, labels, lines
@@ -31,22 +30,19 @@ def load_training_lines(raw_lines: DataFrame, warehouse: Warehouse) -> DataFrame
     Of several lines for one engine and cycle, the one read last counts. The numbers of rows and
     engines are logged and saved as `train_readings_report`.
     """
-    report = Observation()
     with cached(lines.parse_lines(raw_lines)) as parsed:
 
         def load() -> DataFrame:
             valid = lines.loaded_lines(parsed)
             clean = cleaning.last_loaded(valid, MEASUREMENTS, load_order="line_id")
             labelled = labels.label_failed_engines(clean, cleaning.engine_layout(valid))
-            # Every engine has exactly one reading with no life left.
-            counted = labelled.drop("cycle_norm", "failure").observe(
-                report, F.expr("count(*) AS rows"), F.expr("count_if(rul = 0) AS engines")
-            )
-            return warehouse.replace("train_readings", counted)
+            return warehouse.replace("train_readings", labelled.drop("cycle_norm", "failure"))
 
         stored, _ = run_together(warehouse.spark, load, lambda: quarantine_lines(parsed, warehouse))
-    warehouse.save_document("train_readings_report", report.get)
-    log.info("Loaded %(rows)s readings of %(engines)s engines", report.get)
+    # Every engine has exactly one reading with no life left.
+    report = aggregate(stored, [], rows="count(*)", engines="count_if(rul = 0)").first().asDict()
+    warehouse.save_document("train_readings_report", report)
+    log.info("Loaded %(rows)s readings of %(engines)s engines", report)
     return stored
 
 
@@ -67,7 +63,9 @@ def load_test_set(raw: DataFrame, final_life_lines: DataFrame, warehouse: Wareho
     return run_together(warehouse.spark, load, quarantine)[0]
 
 
-def load_test_lines(raw_lines: DataFrame, final_life_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_test_lines(
+    raw_lines: DataFrame, final_life_lines: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """As `load_test_set`, for series that come as text lines."""
     with cached(lines.parse_lines(raw_lines)) as parsed:
         warehouse.replace("rejected_test_lines", lines.rejected_lines(parsed))

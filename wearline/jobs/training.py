@@ -36,7 +36,7 @@ RUN_LOG_SCHEMA = (
 )
 
 # Learners go over the examples many times: partitions should fill the cores but fit in memory.
-_FEWEST_ROWS_PER_TASK = 4_000
+_FEWEST_ROWS_PER_TASK = 3_000
 _MOST_ROWS_PER_TASK = 200_000
 
 
@@ -71,21 +71,22 @@ def split_engines(raw: DataFrame, settings: TrainingSettings, longer_than: int)
     """The stored split of the engines that have more than so many clean readings."""
     lives = engine_lifetimes(clean_readings(raw, []), settings.features)
     engines = lives.where(f"clean_readings > {longer_than}").select("engine_id", "feature_rows")
-    return checkpointed(draw_split(checkpointed(engines), settings.validation_share, settings.split_seed))
+    return checkpointed(
+        draw_split(checkpointed(engines), settings.validation_share, settings.split_seed)
+    )
 
 
 def store_examples(rows: DataFrame, split: DataFrame, layout: SeriesLayout) -> DataFrame:
     """Mark rows with their engine's `split` and checkpoint them, evenly mixed, in a fixed order."""
-    size = aggregate(split, [], rows="sum(feature_rows)", training="count_if(split = 'train')").first()
-    if not size.training:
+    (size,) = aggregate(split.where("split = 'train'"), [], rows="sum(feature_rows)").first()
+    if not size:
         raise ValueError("Training needs at least two engines with enough readings")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, math.ceil(size.rows / _FEWEST_ROWS_PER_TASK)),
-        math.ceil(size.rows / _MOST_ROWS_PER_TASK),
-    )
+    tasks = math.ceil(max(min(cores, size / _FEWEST_ROWS_PER_TASK), size / _MOST_ROWS_PER_TASK))
     marked = layout.attach(rows, split.select("engine_id", "split"))
-    mixed = extend(marked, _place=f"xxhash64({', '.join(READING_KEY)})").repartition(tasks, "_place")
+    mixed = extend(
+        marked, _place=f"xxhash64({', '.join(READING_KEY)})"
+    ).repartition(tasks, "_place")
     return checkpointed(mixed.sortWithinPartitions("_place").drop("_place"))
 
 
@@ -96,7 +97,9 @@ def _training_data(
     return TrainingData(store_examples(rows, split, layout), settings)
 
 
-def prepare_readings(raw: DataFrame, settings: TrainingSettings = TrainingSettings()) -> TrainingData:
+def prepare_readings(
+    raw: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> TrainingData:
     """Examples from the raw readings of failed engines."""
     spec = settings.features
 
@@ -117,7 +120,9 @@ def prepare_lines(
     labelled = load_training_lines(raw_lines, warehouse)
     layout = engine_layout(labelled)
     features = store_features(labelled, layout, warehouse, settings.features)
-    return _training_data(features, store_split(features, layout, warehouse, settings), layout, settings)
+    return _training_data(
+        features, store_split(features, layout, warehouse, settings), layout, settings
+    )
 
 
 def held_out_predictions(task: str, model, data: TrainingData) -> DataFrame:
@@ -128,7 +133,9 @@ def held_out_predictions(task: str, model, data: TrainingData) -> DataFrame:
 
 def validation_metrics(task: str, predictions: DataFrame) -> dict[str, float]:
     if task == "forecast":
-        return evaluation.regression_metrics(predictions).select("rmse", "mae", "r2").first().asDict()
+        return evaluation.regression_metrics(predictions).select(
+            "rmse", "mae", "r2"
+        ).first().asDict()
     areas = evaluation.curve_areas(predictions, evaluation.probability_layout(predictions))
     decisions = evaluation.classification_metrics(predictions).select("f1", "precision", "recall")
     return areas.select("auc_roc").first().asDict() | decisions.first().asDict()
@@ -148,7 +155,8 @@ def run_log(warehouse: Warehouse) -> BatchTable:
 
 def run_log_entries(warehouse: Warehouse) -> DataFrame:
     """The run log with one row per parameter, metric and tag."""
-    kinds = "stack(3, 'parameter', parameters, 'metric', cast(metrics AS map<string, string>), 'tag', tags)"
+    kinds = """stack(3, 'parameter', parameters,
+        'metric', cast(metrics AS map<string, string>), 'tag', tags)"""
     sorted_by_kind = run_log(warehouse).read().selectExpr("*", f"{kinds} AS (kind, entries)")
     return sorted_by_kind.selectExpr("run_id", "run_name", "logged_at", "kind", "explode(entries)")
 
@@ -161,9 +169,13 @@ def train_models(
         return _train(data, warehouse, tasks, log_run)
 
 
-def train_for_service(raw: DataFrame, warehouse: Warehouse, tasks: Sequence[str] = TASKS) -> dict[str, Outcome]:
+def train_for_service(
+    raw: DataFrame, warehouse: Warehouse, tasks: Sequence[str] = TASKS
+) -> dict[str, Outcome]:
     """Train on raw readings for engines whose life is not known yet, so without `cycle_norm`."""
-    return train_models(prepare_readings(raw, TrainingSettings(use_cycle_norm=False)), warehouse, tasks)
+    return train_models(
+        prepare_readings(raw, TrainingSettings(use_cycle_norm=False)), warehouse, tasks
+    )
 
 
 def train_from_lines(
@@ -175,7 +187,7 @@ def train_from_lines(
 ) -> dict[str, Outcome]:
     """The whole job, from raw text lines to a warehouse that is ready for scoring."""
     with ModelStore(warehouse).training_claim():
-        AlertLog(warehouse)
+        AlertLog(warehouse).create()
         return _train(prepare_lines(raw_lines, warehouse, settings), warehouse, tasks, log_run)
 
 

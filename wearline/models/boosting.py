@@ -159,7 +159,9 @@ def boost(task: str, train: DataFrame, val: DataFrame, settings: BoostingSetting
             weightCol="weight",
             seed=settings.seed + grown,
         )
-        forests.append(learner.fit(project(estimated, "features", **objective.step_target(settings))))
+        forests.append(
+            learner.fit(project(estimated, "features", **objective.step_target(settings)))
+        )
         ensemble = objective.ensemble_class.of(forests, rounds, settings)
         errors = error_curve(task, ensemble, val)
         best, last = stopping_point(errors, settings.patience)

@@ -1,4 +1,4 @@
-"""MLlib tree ensembles: putting trees together into a boosted model, and loading one.
+"""What MLlib offers only in the JVM, above all putting trees together into a boosted model.
 
 PySpark wraps each tree of a model in Python as soon as it lists the model's parameters, which takes
 longer than growing the trees. The subclasses here wrap trees only when asked for them.
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark import SparkContext
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -18,6 +19,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
+from pyspark.ml.util import HasTrainingSummary
 
 from wearline.config import BoostingSettings
 
@@ -26,6 +28,13 @@ def _java(name: str):
     return getattr(SparkContext._gateway.jvm, name)
 
 
+def without_summary(model: Model) -> Model:
+    """Drop a model's training summary. It holds the session, which tasks cannot always be sent."""
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(_java("scala.Option").empty())
+    return model
+
+
 class _TreesOnDemand:
     @property
     def trees(self) -> list[DecisionTreeRegressionModel]:

@@ -23,7 +23,7 @@ def split_counts(tree_nodes: DataFrame, feature_columns: Sequence[str]) -> DataF
     )
     return project(
         counted,
-        *("feature", "feature_no", "split_count"),
+        "feature", "feature_no", "split_count",
         share=share("split_count", "sum(split_count) OVER ()"),
         place="bigint(row_number() OVER (ORDER BY split_count DESC, feature_no))",
     )

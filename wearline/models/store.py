@@ -107,9 +107,18 @@ class ModelStore:
             self._loaded = (manifest["release"], release)
         return self._loaded[1]
 
+    def serving(self) -> Release:
+        """The release in use, or `ModelNotLoadedError` unless it has both models."""
+        release = self.current()
+        for task in TASKS:
+            release.model(task)
+        return release
+
     def tree_nodes(self, task: str) -> DataFrame:
         """The saved nodes of the model in use: `tree_no` and, for a split, its `feature_index`."""
-        nodes = self._spark.read.parquet(f"{self._folder(self.manifest()['runs'][task], task)}/trees/data")
+        nodes = self._spark.read.parquet(
+            f"{self._folder(self.manifest()['runs'][task], task)}/trees/data"
+        )
         feature = "if(nodeData.leftChild >= 0, nodeData.split.featureIndex, NULL)"
         return nodes.selectExpr("treeID AS tree_no", f"{feature} AS feature_index")
 

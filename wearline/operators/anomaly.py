@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wearline.config import SCORING_WINDOW, FeatureSpec
-from wearline.frames import aggregate, extend
+from wearline.frames import aggregate, extend, project
 from wearline.functions.alert_rules import ANOMALY_LEVELS, anomaly_level
-from wearline.functions.numbers import double, finite, scatter_around_trend
+from wearline.functions.numbers import double, finite, total
 from wearline.operators.percentiles import exact_percentiles
 from wearline.operators.series import SeriesLayout
 from wearline.session import checkpointed
@@ -81,7 +81,9 @@ def estimate_thresholds(scores: DataFrame, keys: Sequence[str], accuracy: int =
     return aggregate(scores, keys, **_SCORE_SUMMARY, **estimates).select(*keys, *_THRESHOLD_COLUMNS)
 
 
-def count_anomaly_levels(scores: DataFrame, thresholds: DataFrame, layout: SeriesLayout) -> DataFrame:
+def count_anomaly_levels(
+    scores: DataFrame, thresholds: DataFrame, layout: SeriesLayout
+) -> DataFrame:
     """Per series and engine: how many scores are low, medium and high, and the greatest score."""
     graded = extend(
         layout.attach(scores, thresholds.select(*layout.keys, *THRESHOLD_PERCENTILES)),
@@ -91,19 +93,36 @@ def count_anomaly_levels(scores: DataFrame, thresholds: DataFrame, layout: Serie
     return aggregate(graded, [*layout.keys, "engine_id"], **counts, max_score="max(score)")
 
 
-def rolling_volatility(
-    forecasts: DataFrame, layout: SeriesLayout, window: int = VOLATILITY_WINDOW
-) -> DataFrame:
-    """Add `volatility`, the scatter of the last `window_size` forecasts around their own trend.
+def add_volatility(forecasts: DataFrame, window: str, size: int) -> DataFrame:
+    """Add `volatility`: how the last `forecast_count` forecasts scatter around their own trend.
 
-    A sound engine's forecast falls steadily, so only departures from a straight line count.
+    A sound engine's forecast falls steadily, so only departures from a straight line count. This is
+    `scatter_around_trend` over a sliding frame, from differences as the sensor features are.
     """
-    rows = layout.with_context(forecasts, window - 1)
-    numbered = extend(rows, _step=f"row_number() OVER ({layout.window})")
-    recent = f"OVER ({layout.window} ROWS {window - 1} PRECEDING)"
-    measured = extend(
-        numbered,
-        window_size=f"bigint(least(_step, {window}))",
-        volatility=scatter_around_trend("predicted_rul", "_step", recent),
+    gaps = {
+        f"_gap{rows}": f"lag(predicted_rul, {rows}, predicted_rul) OVER ({window}) - predicted_rul"
+        for rows in range(1, size)
+    }
+    summed = extend(
+        extend(forecasts, _n=f"double(least(row_number() OVER ({window}), {size}))", **gaps),
+        _sum=total(list(gaps)),
+        _squares=total([f"{gap} * {gap}" for gap in gaps]),
+        _moment=total([f"{rows}D * {gap}" for rows, gap in enumerate(gaps, start=1)]),
+    )
+    explained = "pow(_moment - (_n - 1D) * 0.5D * _sum, 2) / (_n * (_n * _n - 1D) / 12D)"
+    unexplained = f"greatest(_squares - _sum * _sum / _n - {explained}, 0D)"
+    return project(
+        summed,
+        *forecasts.columns,
+        forecast_count="bigint(_n)",
+        volatility=f"if(_n > 2D, sqrt({unexplained} / _n), 0D)",
+    )
+
+
+def rolling_volatility(
+    forecasts: DataFrame, layout: SeriesLayout, size: int = VOLATILITY_WINDOW
+) -> DataFrame:
+    """`add_volatility` along each series of the layout."""
+    return layout.own_rows(
+        add_volatility(layout.with_context(forecasts, size - 1), layout.window, size)
     )
-    return layout.own_rows(measured).drop("_step")

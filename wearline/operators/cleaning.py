@@ -58,7 +58,7 @@ def clean_readings(raw: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> Dat
 
 
 def engine_lifetimes(clean: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
-    """Per engine: the span of its cycles, how many are missing, and how many feature rows result."""
+    """Per engine: the span of its cycles, how many are missing, and its feature rows."""
     return aggregate(
         clean,
         ["engine_id"],
@@ -78,7 +78,9 @@ def load_summary(loads: Mapping[str, DataFrame]) -> DataFrame:
     keyed = reduce(
         DataFrame.unionByName,
         (
-            project(raw, "reading_id", source=f"'{name}'", key=f"if({_VALID}, (engine_id, cycle), NULL)")
+            project(
+                raw, "reading_id", source=f"'{name}'", key=f"if({_VALID}, (engine_id, cycle), NULL)"
+            )
             for name, raw in loads.items()
         ),
     )

@@ -43,7 +43,9 @@ def predicted_class(probability: str) -> str:
 def usable_probabilities(predictions: DataFrame) -> DataFrame:
     """Each model's probabilities from 0 to 1, once each, with their label."""
     columns = ["model_id", "engine_id", "cycle", "actual_rul", "failure_probability"]
-    return predictions.where("failure_probability BETWEEN 0D AND 1D").selectExpr(*columns).distinct()
+    return predictions.where(
+        "failure_probability BETWEEN 0D AND 1D"
+    ).selectExpr(*columns).distinct()
 
 
 def regression_metrics(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +73,7 @@ def classification_metrics(probabilities: DataFrame, keys: Sequence[str] = ()) -
     return project(
         counts,
         *keys,
-        *("tp", "fp", "fn", "tn"),
+        "tp", "fp", "fn", "tn",
         precision=share("tp", "tp + fp"),
         recall=share("tp", "tp + fn"),
         f1=share("2 * tp", "2 * tp + fp + fn"),
@@ -117,13 +119,14 @@ def estimate_roc_area(
 ) -> DataFrame:
     """The ROC area from one pass, off by at most `1 / points + 2 / accuracy`.
 
-    Each class is summarised by evenly spaced quantiles, which follow the probabilities wherever they
-    crowd. The area between the two summaries is then taken exactly.
+    Each class is summarised by evenly spaced quantiles, which follow the probabilities wherever
+    they crowd. The area between the two summaries is then taken exactly.
     """
     fractions = f"array({', '.join(f'{(n + 0.5) / points}D' for n in range(points))})"
 
     def quantiles(wanted: str) -> str:
-        return f"percentile_approx(if({wanted}, failure_probability, NULL), {fractions}, {accuracy})"
+        of_class = f"if({wanted}, failure_probability, NULL)"
+        return f"percentile_approx({of_class}, {fractions}, {accuracy})"
 
     def as_rows(summary: str, rul: int) -> str:
         row = f"struct({rul} AS actual_rul, p AS failure_probability)"
@@ -154,7 +157,7 @@ def model_scorecards(forecasts: DataFrame, areas: DataFrame, registry: DataFrame
     ranking = " ".join(f"WHEN '{task}' THEN '{name}'" for task, name in RANKING_METRIC.items())
     cards = project(
         measured.join(registry, "model_id", "left"),
-        *("task", "model_id", "model_name", "model_role"),
+        "task", "model_id", "model_name", "model_role",
         metric=f"CASE task {ranking} END",
         metrics=f"map({', '.join(f'{name!r}, {name}' for name in names)})",
     )
@@ -189,10 +192,12 @@ def compare_roles(scorecards: DataFrame) -> DataFrame:
             for role in ("baseline", "challenger")
         },
     )
-    compared = " ".join(f"WHEN '{task}' THEN array{names}" for task, names in COMPARED_METRICS.items())
+    compared = " ".join(
+        f"WHEN '{task}' THEN array{names}" for task, names in COMPARED_METRICS.items()
+    )
     values = project(
         extend(picks, metric=f"explode(CASE task {compared} END)"),
-        *("task", "metric"),
+        "task", "metric",
         baseline_id="baseline.model_id",
         challenger_id="challenger.model_id",
         baseline_value="baseline.metrics[metric]",

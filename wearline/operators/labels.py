@@ -21,7 +21,7 @@ def add_life_columns(readings: DataFrame, window: str, cap: int = RUL_CAP) -> Da
 
 
 def label_failed_engines(clean: DataFrame, layout: SeriesLayout, cap: int = RUL_CAP) -> DataFrame:
-    """Add `rul`, `cycle_norm` and `failure` to the readings of engines that ran until they failed."""
+    """Add `rul`, `cycle_norm` and `failure` to the readings of engines that ran to failure."""
     rows = layout.with_context(clean, depth=0, with_last=True)
     labelled = layout.own_rows(add_life_columns(rows, layout.window, cap))
     return extend(labelled, failure=failure_label("rul"))

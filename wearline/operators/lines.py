@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearline.config import MEASUREMENTS
 from wearline.frames import extend, extend_once, project
@@ -22,7 +23,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each `line` at ASCII white space into engine, cycle and measurements.
 
     Adds `field_count`, `engine_id`, `cycle`, `numbers` and the `reason` why the line cannot be
-    loaded, which is null if it can.
+    loaded. If it can, the reason is null and so is `line`, whose text is no longer needed.
     """
     split = extend(lines, fields=r"regexp_extract_all(line, r'\S+', 0)")
     typed = extend_once(
@@ -34,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             THEN cast(slice(fields, 3, {len(MEASUREMENTS)}) AS array<double>) END""",
     )
     good_keys = f"line RLIKE r'{_DIGIT_KEYS}' AND {positive('engine_id')} AND {positive('cycle')}"
-    return extend(
+    judged = extend(
         typed.drop("fields"),
         reason=f"""CASE
             WHEN field_count = 0 THEN 'blank'
@@ -43,6 +44,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             WHEN {finite("array_min(numbers)")} AND {finite("array_max(numbers)")} THEN NULL
             ELSE 'bad_number' END""",
     )
+    return judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
 def loaded_lines(parsed: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from wearline.operators.percentiles import exact_percentiles
 from wearline.operators.series import SeriesLayout
 
 ROUTE = ("method", "endpoint")
+LATENCY = "api_request_latency_seconds"
 P95 = 0.95
 TIMED = finite("latency_seconds")
 
@@ -81,7 +82,9 @@ def mean_latency(request_log: DataFrame, seconds: int = MINUTE) -> DataFrame:
     )
 
 
-def latency_histogram(request_log: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS) -> DataFrame:
+def latency_histogram(
+    request_log: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS
+) -> DataFrame:
     """One row per route and bucket bound `le`, with the route's count and sum of latencies."""
     counted = aggregate(
         distinct_requests(request_log.where(TIMED), *ROUTE, "latency_seconds"),
@@ -166,10 +169,8 @@ def service_metrics(request_log: DataFrame, graded: DataFrame) -> DataFrame:
     requests = listed(
         aggregate(calls, [*ROUTE, "status"], **REQUEST_TALLY),
         metric("api_request_total", "requests", **route, status="status"),
-        metric("api_request_latency_seconds_count", "nullif(timed_requests, 0)", **route),
-        metric(
-            "api_request_latency_seconds_sum", "if(timed_requests > 0, total_seconds, NULL)", **route
-        ),
+        metric(f"{LATENCY}_count", "nullif(timed_requests, 0)", **route),
+        metric(f"{LATENCY}_sum", "if(timed_requests > 0, total_seconds, NULL)", **route),
     )
     levels = {level: f"nullif(count_if(alert_level = '{level}'), 0)" for level in ALERT_LEVELS}
     scores = listed(

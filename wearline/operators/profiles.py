@@ -66,6 +66,6 @@ def sensor_variation(
     return project(
         spread,
         f"{_sensor_name(sensors)} AS sensor",
-        *("mean", "std", "try_divide(std, abs(mean)) AS relative_std", "min_value", "max_value"),
+        "mean", "std", "try_divide(std, abs(mean)) AS relative_std", "min_value", "max_value",
         near_constant=f"std < {constant_below}D",
     )

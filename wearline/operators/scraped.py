@@ -8,10 +8,9 @@ from wearline.frames import aggregate, extend, project
 from wearline.functions.histograms import bucket_quantile
 from wearline.functions.numbers import INFINITY, finite
 from wearline.functions.times import FIVE_MINUTES, MINUTE, window_start
-from wearline.operators.monitoring import P95
+from wearline.operators.monitoring import LATENCY, P95
 from wearline.operators.series import SeriesLayout
 
-LATENCY = "api_request_latency_seconds"
 TILES = ("anomaly_rate", "failure_rate", "scoring_request_total")
 
 _SERIES = ("instance", "metric", "labels")

@@ -85,8 +85,10 @@ class SeriesLayout:
         return _window(self.partition if self.cuts else self.keys, self.order)
 
     def segmented(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the number of their segment."""
-        return extend(rows, **{SEGMENT: self._segment_number()})
+        """`rows` with the number of their segment. Steps that are handed it share one shuffle."""
+        return rows if SEGMENT in rows.columns else extend(
+            rows, **{SEGMENT: self._segment_number()}
+        )
 
     def with_context(self, rows: DataFrame, depth: int, with_last: bool = False) -> DataFrame:
         """Prepare `rows` for functions over `window` that look back up to `depth` rows.
@@ -100,7 +102,9 @@ class SeriesLayout:
 
         # Both the segments and their tails are read from this one shuffle.
         own = own.repartition(*self.partition)
-        payload = [*self.order, *(c for c in rows.columns if c not in self.keys + self.order)]
+        payload = [
+            *self.order, *(c for c in rows.columns if c not in (*self.partition, *self.order))
+        ]
         backwards = _window(self.partition, [f"{name} DESC" for name in self.order])
         ends = extend(own, _from_end=f"row_number() OVER ({backwards})").where(
             f"_from_end <= if({SEGMENT} > 0, {max(depth, 1)}, 0)"
@@ -144,13 +148,17 @@ class SeriesLayout:
             return extend(rows, **sums)
 
         segmented = self.segmented(rows)
+        # A condition on an aggregate is not pushed down, so both branches share the earlier stages.
         per_segment = aggregate(
-            segmented.where(f"{SEGMENT} > 0"),
+            segmented,
             self.partition,
+            _is_cut=f"max({SEGMENT}) > 0",
             **{name: f"sum({amount})" for name, amount in amounts.items()},
-        )
+        ).where("_is_cut")
         across = SeriesLayout(self.keys, (SEGMENT,))
-        summed = across.with_running_sums(per_segment, **{f"{name}_so_far": name for name in amounts})
+        summed = across.with_running_sums(
+            per_segment, **{f"{name}_so_far": name for name in amounts}
+        )
         segment_key = f"struct({', '.join(self.partition)})"
         # What the other segments add: a row per segment of a long series, so bounded by the cuts.
         elsewhere = project(
@@ -198,9 +206,9 @@ class SeriesLayout:
         cuts = f"from_json('{listed}', 'array<{point_type}>')"
         point = f"cast(struct({self._series_hash}, {', '.join(self.order)}) AS {point_type})"
         leaps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        advance = f"passed + if(get({cuts}, passed + leap - 1) <= {point}, leap, 0)"
+        advance = f"passed + if(get({cuts}, passed + leap - 1) <= point, leap, 0)"
         search = f"aggregate(array({leaps}), 0, (passed, leap) -> {advance})"
-        return f"if({self._is_cut}, 1 + {search}, 0)"
+        return f"if({self._is_cut}, 1 + transform(array({point}), point -> {search})[0], 0)"
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:

@@ -56,12 +56,8 @@ def require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
 def conform_readings(raw: DataFrame) -> DataFrame:
     """Cast readings to their declared types; what will not cast is null. Extra columns pass."""
     require_columns(raw, list(_RAW_TYPES))
-    return raw.selectExpr(
-        *(
-            f"try_cast({name} AS {_RAW_TYPES[name]}) AS {name}" if name in _RAW_TYPES else f"`{name}`"
-            for name in raw.columns
-        )
-    )
+    casts = {name: f"try_cast({name} AS {kind}) AS {name}" for name, kind in _RAW_TYPES.items()}
+    return raw.selectExpr(*(casts.get(name, f"`{name}`") for name in raw.columns))
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule], locator: str) -> DataFrame:

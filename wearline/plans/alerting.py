@@ -19,8 +19,8 @@ def _graded_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 def alert_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly level, alert level and action for every score, by its model's thresholds."""
     return _graded_scores(spark, data_dir, "engine_id").select(
-        *("score_id", "engine_id", "anomaly_level", "alert_level", "recommended_action"),
-        *("is_anomaly", "is_failure"),
+        "score_id", "engine_id", "anomaly_level", "alert_level", "recommended_action",
+        "is_anomaly", "is_failure",
     )
 
 

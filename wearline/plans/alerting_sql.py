@@ -12,7 +12,8 @@ FROM {GRADED_SCORES}"""
 CONTINUED_ALERT_LOG = f"""
 SELECT * FROM alerts UNION ALL
 SELECT (SELECT coalesce(max(id), 0) FROM alerts) + row_number() OVER (ORDER BY score_id), engine_id,
-    replace(strftime(make_timestamp(epoch_us(scored_at)), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', ''),
+    replace(strftime(make_timestamp(epoch_us(scored_at)), '%Y-%m-%dT%H:%M:%S.%f+00:00'),
+        '.000000', ''),
     anomaly_score, failure_probability, alert_level, recommended_action
 FROM {GRADED_SCORES} WHERE alert_level <> 'NORMAL'"""
 
@@ -24,12 +25,14 @@ _STATISTICS = "avg($) AS $_mean, min($) AS $_min, max($) AS $_max, stddev_samp($
 SCORE_DISTRIBUTION = f"""
 SELECT degradation, count(score_id) AS samples,
     {each(_STATISTICS, ["forecast", "failure_probability", "anomaly_score"])},
-    {each("count(*) FILTER (lower(alert_level) = '$') AS alert_$", ["normal", "warning", "critical"])},
+    {each("count(*) FILTER (lower(alert_level) = '$') AS alert_$",
+          ["normal", "warning", "critical"])},
     {each("count(*) FILTER (anomaly_level = '$') AS anomaly_$", ["low", "medium", "high"])}
 FROM {_STAGES} LEFT JOIN {GRADED_SCORES} USING (degradation) GROUP BY degradation"""
 
 _TRIALS = f"""(SELECT *, 1.5::double * warning AS critical FROM (
-    SELECT *, unnest(range(2, 9))::int AS warning FROM {_STAGES} LEFT JOIN {SCORES} USING (degradation)))"""
+    SELECT *, unnest(range(2, 9))::int AS warning
+    FROM {_STAGES} LEFT JOIN {SCORES} USING (degradation)))"""
 
 THRESHOLD_SWEEP = f"""
 SELECT warning AS warning_threshold, degradation, critical AS critical_threshold,

@@ -24,7 +24,9 @@ def _sequence_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Ser
 def residual_scores_per_engine(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each forecast error is against the recent errors for the same engine."""
     predictions = read_table(spark, data_dir, "holdout_predictions")
-    scores = anomaly.residual_scores(anomaly.usable_forecasts(predictions), anomaly.life_layout(predictions))
+    scores = anomaly.residual_scores(
+        anomaly.usable_forecasts(predictions), anomaly.life_layout(predictions)
+    )
     return scores.select(*_FORECAST_KEY, "residual", "score")
 
 
@@ -58,11 +60,13 @@ def residual_anomaly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly score at every cycle: how erratically the latest forecasts move."""
     predictions = read_table(spark, data_dir, "holdout_predictions")
-    measured = anomaly.rolling_volatility(anomaly.usable_forecasts(predictions), anomaly.life_layout(predictions))
+    measured = anomaly.rolling_volatility(
+        anomaly.usable_forecasts(predictions), anomaly.life_layout(predictions)
+    )
     return project(
         with_model_thresholds(measured, read_table(spark, data_dir, "model_registry")),
         *_FORECAST_KEY,
-        "window_size",
+        window_size="forecast_count",
         forecast="greatest(predicted_rul, 0D)",
         volatility="volatility",
         anomaly_score="volatility / score_scale",

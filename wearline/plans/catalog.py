@@ -20,7 +20,18 @@ from wearline.plans import (
     windows,
 )
 
-MODULES = (ingestion, windows, features, training, scoring, evaluation, anomalies, alerting, monitoring, streams)
+MODULES = (
+    ingestion,
+    windows,
+    features,
+    training,
+    scoring,
+    evaluation,
+    anomalies,
+    alerting,
+    monitoring,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -23,7 +23,9 @@ def _areas(predictions: DataFrame) -> DataFrame:
 
 
 def _scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    predictions, registry = _predictions(spark, data_dir), read_table(spark, data_dir, "model_registry")
+    predictions, registry = _predictions(spark, data_dir), read_table(
+        spark, data_dir, "model_registry"
+    )
     return evaluation.model_scorecards(usable_forecasts(predictions), _areas(predictions), registry)
 
 
@@ -34,12 +36,16 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision, recall, F1 and losses of each model's failure probabilities."""
-    return evaluation.classification_metrics(usable_probabilities(_predictions(spark, data_dir)), _MODEL)
+    return evaluation.classification_metrics(
+        usable_probabilities(_predictions(spark, data_dir)), _MODEL
+    )
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each model's ROC curve; ties count half."""
-    return _areas(_predictions(spark, data_dir)).select("model_id", "positives", "negatives", "auc_roc")
+    return _areas(_predictions(spark, data_dir)).select(
+        "model_id", "positives", "negatives", "auc_roc"
+    )
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +55,9 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area under each model's precision-recall curve, which matters when failures are rare."""
-    return _areas(_predictions(spark, data_dir)).select("model_id", "positives", "cut_count", "auc_pr")
+    return _areas(_predictions(spark, data_dir)).select(
+        "model_id", "positives", "cut_count", "auc_pr"
+    )
 
 
 def model_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:

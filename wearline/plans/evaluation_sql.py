@@ -24,7 +24,8 @@ SELECT model_id, count(*) FILTER (p >= 0.5 AND positive) AS tp,
 FROM {_PROBABILITIES} GROUP BY model_id"""
 
 ROC_AREA = f"""
-SELECT model_id, count(*) FILTER (positive) AS positives, count(*) FILTER (NOT positive) AS negatives,
+SELECT model_id, count(*) FILTER (positive) AS positives,
+    count(*) FILTER (NOT positive) AS negatives,
     (sum(mid_rank) FILTER (positive) - positives * (positives + 1) / 2)
         / nullif(positives * negatives, 0) AS auc_roc
 FROM (SELECT *, rank() OVER (PARTITION BY model_id ORDER BY p)

@@ -51,9 +51,11 @@ def feature_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fleet's features from the first nine tenths of the feed, then refresh with the rest."""
+    """Build the fleet's features from nine tenths of the feed, then refresh with the rest."""
     raw = read_table(spark, data_dir, "field_readings")
-    least, greatest = aggregate(raw, [], least="min(reading_id)", greatest="max(reading_id)").first()
+    least, greatest = aggregate(
+        raw, [], least="min(reading_id)", greatest="max(reading_id)"
+    ).first()
     last_of_first_load = 0 if least is None else least + 9 * (greatest - least) // 10
     table = jobs.LiveFeatureTable(Warehouse.for_run(spark, "feature_table_refresh"))
     table.apply_load(raw.where(f"reading_id <= {last_of_first_load}"), load_no=1)
@@ -65,14 +67,18 @@ def sensor_lags_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier values and row-to-row changes of the model sensors, from the first reading on."""
     arrays = feature_arrays()
     lags = {
-        kind: f"if({POSITION} > {lag}, {arrays[kind]}, NULL)" for lag, kind in zip(SPEC.lags, SPEC.lag_kinds)
+        kind: f"if({POSITION} > {lag}, {arrays[kind]}, NULL)" for lag, kind in zip(
+            SPEC.lags, SPEC.lag_kinds
+        )
     }
     return project(_field_history(spark, data_dir), *READING_KEY, **lags, delta=arrays["delta"])
 
 
 def sensor_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means and deviations of the model sensors, from the first reading on."""
-    return _field_history(spark, data_dir).selectExpr(*READING_KEY, *SPEC.columns_of(*SPEC.rolling_kinds))
+    return _field_history(spark, data_dir).selectExpr(
+        *READING_KEY, *SPEC.columns_of(*SPEC.rolling_kinds)
+    )
 
 
 def sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:

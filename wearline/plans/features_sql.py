@@ -5,7 +5,8 @@ from wearline.plans.shared_sql import FEATURE_ARRAYS, each, frames, numbered
 _FIELD = f"{numbered('field_readings')} {frames('engine_id')}"
 
 FEATURE_TABLE = f"""
-SELECT engine_id, cycle, least(life - cycle, 125) AS rul, cycle / life AS cycle_norm, {FEATURE_ARRAYS}
+SELECT engine_id, cycle, least(life - cycle, 125) AS rul, cycle / life AS cycle_norm,
+    {FEATURE_ARRAYS}
 FROM {numbered("readings")} {frames("engine_id")} QUALIFY n > 10"""
 
 FEATURE_PROFILE = f"""
@@ -29,9 +30,10 @@ SELECT column_name, rule, count(*) FILTER (broken) AS violations,
     min(engine_id) FILTER (broken) AS first_engine_id, count(*) AS rows_checked
 FROM (SELECT engine_id,
           unnest(['engine_id', 'engine_id', 'cycle', 'cycle', 'rul', 'rul']) AS column_name,
-          unnest(['missing', 'not_positive', 'missing', 'not_positive', 'missing', 'negative']) AS rule,
-          unnest([engine_id IS NULL, engine_id <= 0, cycle IS NULL, cycle <= 0, rul IS NULL, rul < 0])
-              AS broken
+          unnest(['missing', 'not_positive', 'missing', 'not_positive', 'missing', 'negative'])
+              AS rule,
+          unnest([engine_id IS NULL, engine_id <= 0, cycle IS NULL, cycle <= 0,
+              rul IS NULL, rul < 0]) AS broken
       FROM ({FEATURE_TABLE}))
 GROUP BY ALL"""
 
@@ -54,7 +56,8 @@ _ROLLING = """avg($) OVER w5 AS $_rmean_5, coalesce(stddev_samp($) OVER w5, 0) A
 ROLLING_STATISTICS = f"SELECT engine_id, cycle, {each(_ROLLING)} FROM {_FIELD}"
 
 TRENDS = f"""
-SELECT engine_id, cycle, {each("if(n = 1, 0, regr_slope($, n) OVER w10) AS $_trend")} FROM {_FIELD}"""
+SELECT engine_id, cycle, {each("if(n = 1, 0, regr_slope($, n) OVER w10) AS $_trend")}
+FROM {_FIELD}"""
 
 SLIDING_SEQUENCES = f"""
 SELECT engine_id, cycle AS end_cycle, min(cycle) OVER w AS start_cycle,

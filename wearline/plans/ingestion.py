@@ -20,7 +20,7 @@ def _loads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def ingest_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true remaining life at every cycle of the engines in service, to test forecasts against."""
+    """The true remaining life at every cycle of the engines in service, for testing forecasts."""
     labelled = ingest.load_test_set(
         read_table(spark, data_dir, "field_readings"),
         read_table(spark, data_dir, "final_rul"),
@@ -32,7 +32,9 @@ def ingest_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training line that cannot be loaded, with the reason; the lines go to quarantine."""
     parsed = parse_lines(read_table(spark, data_dir, "train_lines"))
-    return ingest.quarantine_lines(parsed, Warehouse.for_run(spark, "raw_line_rejects")).drop("line")
+    return ingest.quarantine_lines(
+        parsed, Warehouse.for_run(spark, "raw_line_rejects")
+    ).drop("line")
 
 
 def raw_schema_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -57,7 +59,7 @@ def engine_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels of each reading of a failed engine: remaining life, failure flag, share of life."""
+    """Remaining life, failure flag and share of life for each reading of a failed engine."""
     raw = read_table(spark, data_dir, "readings")
     labelled = label_failed_engines(clean_readings(raw, []), engine_layout(raw))
     return labelled.select("engine_id", "cycle", "rul", "failure", "cycle_norm")
@@ -72,4 +74,6 @@ def sensor_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_constant_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each sensor varies, marking those not worth modelling."""
-    return profiles.sensor_variation(clean_readings(read_table(spark, data_dir, "readings"), SENSORS))
+    return profiles.sensor_variation(
+        clean_readings(read_table(spark, data_dir, "readings"), SENSORS)
+    )

@@ -8,7 +8,8 @@ SELECT engine_id, cycle, cycles_left_at_end,
     if(cycles_left_at_end IS NULL, NULL, least(cycles_left_at_end + life - cycle, 125)) AS rul,
     (rul <= 30)::int AS failure
 FROM {numbered("field_readings")} LEFT JOIN (
-    SELECT line_no AS engine_id, try_cast(regexp_extract(line, '[0-9]+') AS bigint) AS cycles_left_at_end
+    SELECT line_no AS engine_id,
+        try_cast(regexp_extract(line, '[0-9]+') AS bigint) AS cycles_left_at_end
     FROM final_rul WHERE regexp_full_match(line, '[ \t\n\v\f\r]*[0-9]{{1,9}}[ \t\n\v\f\r]*')
 ) USING (engine_id)"""
 
@@ -19,7 +20,8 @@ SELECT line_id, file_name, field_count, reason FROM {PARSED_LINES} WHERE reason
 def _violations(columns, rule: str, broken: str) -> str:
     template = f"""SELECT '$' AS column_name, '{rule}' AS rule,
         count(*) FILTER ({broken}) AS violations,
-        min(reading_id) FILTER ({broken}) AS first_reading_id, count(*) AS rows_checked FROM readings"""
+        min(reading_id) FILTER ({broken}) AS first_reading_id, count(*) AS rows_checked
+        FROM readings"""
     return each(template, columns, " UNION ALL ")
 
 

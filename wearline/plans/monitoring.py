@@ -32,7 +32,7 @@ def mean_latency_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_p95_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 95th-percentile latency per five minutes as a dashboard shows it, beside the exact one."""
+    """The 95th-percentile latency per five minutes as dashboards show it, and exactly."""
     return monitoring.latency_p95(read_table(spark, data_dir, "request_log"))
 
 
@@ -49,7 +49,9 @@ def alerts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly-rate and failure-rate gauges as they stood after each score."""
     score_log, registry = (read_table(spark, data_dir, t) for t in ("score_log", "model_registry"))
-    return monitoring.running_rates(graded_score_log(score_log, registry, "scored_at"), guide=score_log)
+    return monitoring.running_rates(
+        graded_score_log(score_log, registry, "scored_at"), guide=score_log
+    )
 
 
 def scraped_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def numbered(table: str) -> str:
 def frames(series: str) -> str:
     """The windows that `FEATURE_ARRAYS` needs, over rows numbered by `n`."""
     order = f"PARTITION BY {series} ORDER BY n"
-    return f"WINDOW w AS ({order}), w5 AS ({order} ROWS 4 PRECEDING), w10 AS ({order} ROWS 9 PRECEDING)"
+    return f"WINDOW w AS ({order}), w5 AS (w ROWS 4 PRECEDING), w10 AS (w ROWS 9 PRECEDING)"
 
 
 FEATURE_ARRAYS = f"""[{each("$")}] AS sensor_values,
@@ -52,7 +52,10 @@ PARSED_LINES = r"""(SELECT *, len(f) AS field_count, CASE
 
 LINE_VALUES = ", ".join(
     ["try_cast(f[1] AS bigint) AS engine_id", "try_cast(f[2] AS bigint) AS cycle"]
-    + [f"try_cast(f[{place}] AS double) AS {name}" for place, name in enumerate(MEASUREMENTS, start=3)]
+    + [
+        f"try_cast(f[{place}] AS double) AS {name}"
+        for place, name in enumerate(MEASUREMENTS, start=3)
+    ]
 )
 
 MODEL_THRESHOLDS = """if(isfinite(thresholds.warning), thresholds.warning, 2) AS warning,
@@ -115,8 +118,8 @@ def bucket(time: str, seconds: int) -> str:
 def interpolated_p95(buckets: str, group: str) -> str:
     """Per group of rows (`bound`, `reached`, `n`): `n` and the interpolated `p95_seconds`."""
     return f"""(SELECT {group}, n,
-            if(isinf(bound), lower, lower + (bound - lower) * (0.95 * n - below) / (reached - below))
-                AS p95_seconds
+            if(isinf(bound), lower,
+               lower + (bound - lower) * (0.95 * n - below) / (reached - below)) AS p95_seconds
         FROM (SELECT *, lag(bound, 1, 0) OVER w AS lower, lag(reached, 1, 0) OVER w AS below
               FROM {buckets} WINDOW w AS (PARTITION BY {group} ORDER BY bound))
         WHERE n > 0 AND reached >= 0.95 * n
@@ -129,4 +132,5 @@ def bucket_p95(calls: str) -> str:
     buckets = f"""(SELECT {group}, bound, count(*) AS n,
             count(*) FILTER (latency_seconds <= bound) AS reached
         FROM (SELECT *, unnest({BOUND_LABELS})::double AS bound FROM {calls}) GROUP BY ALL)"""
-    return f"(SELECT {group}, n AS timed_requests, p95_seconds FROM {interpolated_p95(buckets, group)})"
+    return f"""(SELECT {group}, n AS timed_requests, p95_seconds
+        FROM {interpolated_p95(buckets, group)})"""

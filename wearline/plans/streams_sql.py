@@ -18,7 +18,8 @@ SELECT engine_id, cycle, * EXCLUDE (engine_id, cycle) FROM {clean("field_reading
 
 LATE_READINGS = f"""
 WITH arrivals AS (SELECT DISTINCT reading_id, engine_id, cycle FROM field_readings WHERE {VALID})
-SELECT late.reading_id, late.engine_id, late.cycle, max(earlier.cycle) - late.cycle AS cycles_behind,
+SELECT late.reading_id, late.engine_id, late.cycle,
+    max(earlier.cycle) - late.cycle AS cycles_behind,
     count(DISTINCT earlier.cycle) >= 30 AS missed_window
 FROM arrivals late JOIN arrivals earlier ON earlier.engine_id = late.engine_id
     AND earlier.reading_id < late.reading_id AND earlier.cycle > late.cycle

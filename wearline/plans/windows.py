@@ -34,7 +34,7 @@ def request_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         ingest.sort_bodies(bodies, Warehouse.for_run(spark, "request_json_parse")),
         "body_id",
-        status="CASE WHEN reason IS NULL THEN 'valid' WHEN reason = 'malformed' THEN reason ELSE 'invalid' END",
+        status="if(reason IS NULL, 'valid', if(reason = 'malformed', reason, 'invalid'))",
         engine_id="engine_id",
         reading_count="bigint(array_size(posted))",
         **windows.WINDOW_ARRAYS,
@@ -56,7 +56,9 @@ def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest readings of each engine in service, packed as a window ready to be scored."""
     latest = windows.latest_windows(clean_readings(read_table(spark, data_dir, "field_readings")))
-    return project(latest, "engine_id", "window_size", "first_cycle", "last_cycle", **windows.WINDOW_ARRAYS)
+    return project(
+        latest, "engine_id", "window_size", "first_cycle", "last_cycle", **windows.WINDOW_ARRAYS
+    )
 
 
 def sequence_patches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,120 +1,84 @@
-"""Parquet tables that grow batch by batch, for sinks that must not lose or double a row.
-
-Every attempt to write a batch gets a folder of its own, and readers take one committed folder per
-batch number. A batch that is written again after a crash therefore counts once, and a half-written
-one not at all. Old folders are merged into larger ones from time to time, but never removed.
-"""
+"""Parquet tables that grow batch by batch, for sinks that must not lose or double a row."""
 
 from __future__ import annotations
 
 import math
-import re
-import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wearline.frames import extend, latest_per_key, literal_frame
-from wearline.sources.warehouse import COMMIT_MARKER, Warehouse, write_parquet
+from wearline.sources.table_folders import Folder
+from wearline.sources.warehouse import Warehouse
 
 BATCH = "_batch"
 
-_FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-tier(\d+)-\w+")
-
-
-class _Folder(NamedTuple):
-    first: int
-    last: int
-    tier: int
-    path: str
-
 
 class BatchTable:
-    """An append-only table. Batches must be written in rising order of their numbers."""
+    """An append-only table. Batches come in rising order, and one written again counts once."""
 
     merge_after = 16
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str) -> None:
         self.path = warehouse.path(name)
-        self._spark = warehouse.spark
-        self._files = warehouse.files
+        self._warehouse = warehouse
+        self._folders = warehouse.folders(name)
         self._schema = f"{schema}, {BATCH} bigint"
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        self._files.make_folder(self.path)
+        self._warehouse.files.make_folder(self.path)
 
     def last_batch(self, before: float = math.inf) -> int | None:
-        folders = self._folders(before)
+        folders = self._folders.current(before)
         return folders[-1].last if folders else None
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        return self._resolve(self._scan(self._folders(before))).drop(BATCH)
+        return self._scan(self._folders.current(before)).drop(BATCH)
+
+    def newest(self) -> DataFrame:
+        """The rows of the last batch, and of any that it has been merged with."""
+        return self._scan(self._folders.current()[-1:]).drop(BATCH)
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch and return them as stored."""
-        self._merge_small_folders(batch_no)
-        folder = self._store(extend(rows, **{BATCH: f"{batch_no}L"}), batch_no, batch_no, tier=0)
+        if batch_no >= self.merge_after:
+            self._merge_small_folders(before=batch_no)
+        folder = self._folders.write(extend(rows, **{BATCH: f"{batch_no}L"}), batch_no, batch_no)
         return self._scan([folder]).drop(BATCH)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the next batch."""
-        last = self.last_batch()
-        return self.write(0 if last is None else last + 1, rows)
+        return self.write(self._folders.next_number(), rows)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _folders(self, before: float) -> list[_Folder]:
-        """The fewest committed folders that hold each earlier batch once, oldest first."""
-        found = [
-            _Folder(*map(int, match.groups()), f"{self.path}/{name}")
-            for name in self._files.names(self.path)
-            if (match := _FOLDER_NAME.fullmatch(name))
-        ]
-        chosen = []
-        for folder in sorted(found, key=lambda folder: (-folder.last, folder.first)):
-            if folder.last < before and self._files.exists(f"{folder.path}/{COMMIT_MARKER}"):
-                chosen.append(folder)
-                before = folder.first
-        return chosen[::-1]
-
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        spark = self._warehouse.spark
         if not folders:
-            return literal_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(f.path for f in folders))
-
-    def _store(self, rows: DataFrame, first: int, last: int, tier: int) -> _Folder:
-        path = f"{self.path}/batches-{first:08d}-{last:08d}-tier{tier}-{uuid.uuid4().hex}"
-        write_parquet(rows, path)
-        return _Folder(first, last, tier, path)
+            return literal_frame(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
     def _merge_small_folders(self, before: int) -> None:
         """Keep the number of folders that a reader opens logarithmic in the number of batches."""
-        while before >= self.merge_after:
-            newest = self._folders(before)[-self.merge_after :]
-            if len(newest) < self.merge_after or newest[0].tier != newest[-1].tier:
-                return
+        newest = self._folders.current(before)[-self.merge_after :]
+        if len(newest) == self.merge_after and newest[0].tier == newest[-1].tier:
             merged = self._resolve(self._scan(newest)).hint("rebalance")
-            self._store(merged, newest[0].first, newest[-1].last, newest[0].tier + 1)
+            self._folders.write(merged, newest[0].first, newest[-1].last, newest[0].tier + 1)
+            self._merge_small_folders(before)
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, in which writing a batch is an upsert.
 
-    A batch holds each key at most once and costs only its own size. Of the rows written for a key,
-    the one with the greatest `version` counts; by default that is the one written last.
+    Keys are never null. A batch holds each at most once and costs only its own size. Of the rows
+    written for a key, the one with the greatest `version` counts; by default, the one written last.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        schema: str,
-        key: Sequence[str],
-        version: str = BATCH,
+        self, warehouse: Warehouse, name: str, schema: str, key: Sequence[str], version: str = BATCH
     ) -> None:
         super().__init__(warehouse, name, schema)
         self._key = list(key)
@@ -124,16 +88,33 @@ class KeyedTable(BatchTable):
         return self.lookup(None, before)
 
     def lookup(self, wanted: DataFrame | None, before: float = math.inf) -> DataFrame:
-        """The current rows for the keys in `wanted`; other keys drop out before the merge."""
-        folders = self._folders(before)
-        rows = self._scan(folders)
-        if wanted is not None and self._key:
-            rows = rows.join(wanted.select(*self._key).distinct(), self._key, "left_semi")
-        return (self._resolve(rows) if len(folders) > 1 else rows).drop(BATCH)
+        """The current rows for the keys in `wanted`, or for all keys.
+
+        The oldest folder usually holds most of the table, so its rows bypass the merge unless a
+        later batch has written their key.
+        """
+
+        def scan(folders: Sequence[Folder]) -> DataFrame:
+            rows = self._scan(folders)
+            if wanted is None or not self._key:
+                return rows
+            return rows.join(wanted.select(*self._key).distinct(), self._key, "left_semi")
+
+        folders = self._folders.current(before)
+        if len(folders) <= 1:
+            return scan(folders).drop(BATCH)
+        if not self._key:
+            return self._resolve(scan(folders)).drop(BATCH)
+        oldest, later = scan(folders[:1]), scan(folders[1:])
+        rewritten = later.select(*self._key)
+        if self._version != BATCH:
+            later = later.unionByName(oldest.join(rewritten, self._key, "left_semi"))
+        untouched = oldest.join(rewritten, self._key, "left_anti")
+        return self._resolve(later).unionByName(untouched).drop(BATCH)
 
     def versions(self, before: float = math.inf) -> DataFrame:
         """Every stored row, replaced or not, for callers that narrow them before they merge."""
-        return self._scan(self._folders(before)).drop(BATCH)
+        return super().read(before)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, self._version)

@@ -9,6 +9,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm_class = partial(getattr, context._jvm)
+        self._path = self._jvm_class("org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -39,7 +41,15 @@ class Files:
         path = self._path(folder)
         if not self._fs.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
+        # The paths leave the JVM as one string, because fetching each would cost several calls.
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._fs.listStatus(path)
+        )
+        entries = self._jvm_class(
+            "org.apache.commons.collections4.IteratorUtils"
+        ).arrayIterator(paths)
+        listing = self._jvm_class("org.apache.commons.lang3.StringUtils").join(entries, "\r\n")
+        return sorted(entry.rsplit("/", 1)[-1] for entry in listing.splitlines())
 
     def read_json(self, path: str):
         stream = self._fs.open(self._path(path))

@@ -14,7 +14,9 @@ LINE_POSITION = "struct<file string, block bigint, line bigint>"
 def _lines(reader, path: str) -> DataFrame:
     # Only a line feed ends a line, so that a stray carriage return stays plain white space.
     text = reader.schema("line string").option("lineSep", "\n").text(path)
-    return project(text, "line", file_name="_metadata.file_path", block="_metadata.file_block_start")
+    return project(
+        text, "line", file_name="_metadata.file_path", block="_metadata.file_block_start"
+    )
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:

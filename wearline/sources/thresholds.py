@@ -1,4 +1,4 @@
-"""The anomaly thresholds of many models, kept as JSON lines that operators can read and edit."""
+"""The anomaly thresholds of many models, kept as JSON lines."""
 
 from __future__ import annotations
 
@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame
 
 from wearline.config import Thresholds
 from wearline.frames import literal_frame
-from wearline.sources.warehouse import WRITE_OPTIONS, Warehouse
+from wearline.sources.warehouse import Warehouse
 
 TABLE = "anomaly_thresholds"
-SCHEMA = "model_id bigint, score_count bigint, warning double, critical double, mean double, std double"
+SCHEMA = (
+    "model_id bigint, score_count bigint, warning double, critical double, mean double, std double"
+)
 
 
 def save_thresholds(warehouse: Warehouse, thresholds: DataFrame) -> None:
     """Replace the saved thresholds."""
-    thresholds.write.mode("overwrite").options(**WRITE_OPTIONS).json(warehouse.path(TABLE))
+    warehouse.replace(TABLE, thresholds, kind="json")
 
 
 def load_thresholds(warehouse: Warehouse) -> DataFrame:
     """The saved thresholds; if there are none, one row of defaults that names no model."""
     if not warehouse.exists(TABLE):
         return literal_frame(warehouse.spark, SCHEMA, [asdict(Thresholds())])
-    return warehouse.spark.read.schema(SCHEMA).json(warehouse.path(TABLE))
+    return warehouse.spark.read.schema(SCHEMA).json(warehouse.location(TABLE))

@@ -1,4 +1,4 @@
-"""A folder of named Parquet tables and JSON documents, where the jobs keep their results."""
+"""A folder of named tables and JSON documents, where the jobs keep their results."""
 
 from __future__ import annotations
 
@@ -9,20 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.session import shared_folder
 from wearline.sources.files import Files
-
-COMMIT_MARKER = "_SUCCESS"
-WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from wearline.sources.table_folders import TableFolders
 
 _PLAIN_IDENTIFIER = re.compile(r"[a-zA-Z_][a-zA-Z0-9_]*")
 
-# Derived features hardly repeat, so trying a dictionary for each doubles the time to write them.
-_MOST_DICTIONARY_COLUMNS = 64
-
-
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    dictionaries = {"parquet.enable.dictionary": len(rows.columns) <= _MOST_DICTIONARY_COLUMNS}
-    rows.write.options(**WRITE_OPTIONS, **dictionaries).parquet(path, mode)
-
 
 class MissingTableError(LookupError):
     """The table has never been written completely."""
@@ -47,18 +37,35 @@ class Warehouse:
             raise ValueError(f"Table names must be plain identifiers, not {name!r}")
         return f"{self.root}/{name}"
 
+    def folders(self, name: str) -> TableFolders:
+        return TableFolders(self.files, self.path(name))
+
     def exists(self, name: str) -> bool:
-        return self.files.exists(f"{self.path(name)}/{COMMIT_MARKER}")
+        return bool(self.folders(name).current())
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table, whatever columns it had, and return it as stored."""
-        write_parquet(rows, self.path(name), "overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+    def replace(self, name: str, rows: DataFrame, kind: str = "parquet") -> DataFrame:
+        """Replace the table, whatever columns it had, and return it as stored.
 
-    def read(self, name: str) -> DataFrame:
-        if not self.exists(name):
+        Readers get the old table until the new one is complete, so a failed write does no harm.
+        """
+        folders = self.folders(name)
+        written = folders.write(rows, first=0, last=folders.next_number(), kind=kind)
+        return self.spark.read.load(written.path, kind, rows.schema)
+
+    def location(self, name: str) -> str:
+        """The plain folder of files that `replace` wrote last, for any tool to read."""
+        current = self.folders(name).current()
+        if not current:
             raise MissingTableError(f"There is no table {name} in {self.root}")
-        return self.spark.read.parquet(self.path(name))
+        return current[-1].path
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.location(name))
+
+    def expired_folders(self) -> list[str]:
+        """What no table needs any more. Whoever runs the storage may remove it after a while."""
+        tables = filter(_PLAIN_IDENTIFIER.fullmatch, self.files.names(self.root))
+        return [folder.path for name in tables for folder in self.folders(name).expired()]
 
     def save_document(self, name: str, value) -> None:
         self.files.write_json(f"{self.path(name)}.json", value)

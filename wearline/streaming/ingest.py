@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wearline.frames import aggregate, latest_per_key, schema_text
+from wearline.frames import aggregate, latest_per_key, schema_text, within_span
 from wearline.operators import lines
 from wearline.operators.arrivals import LATE_SCHEMA, highest_cycles, late_readings
 from wearline.operators.cleaning import READING_KEY, invalid_readings, valid_readings
@@ -16,7 +16,9 @@ from wearline.sources.warehouse import Warehouse
 from wearline.streaming.job import StreamJob
 
 
-def line_tables(warehouse: Warehouse, id_type: str = LINE_POSITION) -> tuple[BatchTable, BatchTable]:
+def line_tables(
+    warehouse: Warehouse, id_type: str = LINE_POSITION
+) -> tuple[BatchTable, BatchTable]:
     """The tables of loaded and of rejected lines that `ingest_lines` appends to."""
     origin = f"line_id {id_type}, file_name string"
     rejection = "field_count bigint, reason string, line string"
@@ -47,7 +49,9 @@ def ingest_lines(raw_lines: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def rejected_readings(warehouse: Warehouse, schema: str) -> KeyedTable:
     """The quarantine of `deduplicate_readings`, for readings with this schema."""
-    return KeyedTable(warehouse, "rejected_live_readings", f"{schema}, reason string", ["reading_id"])
+    return KeyedTable(
+        warehouse, "rejected_live_readings", f"{schema}, reason string", ["reading_id"]
+    )
 
 
 def deduplicate_readings(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -87,7 +91,9 @@ class _LateReadings:
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         resumed = self._arrivals.last_batch(before=batch_no) is not None
-        new = self._arrivals.write(batch_no, self._unseen(batch, batch_no) if resumed else batch.distinct())
+        new = self._arrivals.write(
+            batch_no, self._unseen(batch, batch_no) if resumed else batch.distinct()
+        )
         judged, known, reached = new, None, new
         if resumed:
             firsts = aggregate(new, ["engine_id"], first_id="min(reading_id)")
@@ -109,8 +115,7 @@ class _LateReadings:
         )
 
     def _unseen(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        lowest = aggregate(batch, [], id="coalesce(min(reading_id), 0)").first().id
-        recent = self._arrivals.read(before=batch_no).where(f"reading_id >= {lowest}")
+        recent = self._arrivals.read(before=batch_no).where(within_span(batch, "reading_id"))
         return batch.distinct().join(recent, "reading_id", "left_anti")
 
 

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearline.sources.warehouse import Warehouse
 
+Handler = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -22,7 +24,7 @@ class StreamJob:
     name: str
     warehouse: Warehouse
     source: DataFrame
-    handle: Callable[[DataFrame, int], object]
+    handle: Handler
     result: Callable[[], DataFrame]
     output_mode: str = "append"
 

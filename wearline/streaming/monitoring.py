@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wearline.frames import aggregate, extend, latest_per_key, project, schema_text
+from wearline.frames import aggregate, extend, latest_per_key, schema_text
 from wearline.functions.histograms import LATENCY_BOUNDS, bucket_counts
 from wearline.functions.times import FIVE_MINUTES, MINUTE
 from wearline.operators import alerts, monitoring
@@ -12,78 +12,111 @@ from wearline.operators.monitoring import ROUTE
 from wearline.sources.batch_tables import BatchTable, KeyedTable
 from wearline.sources.warehouse import Warehouse
 from wearline.streaming.job import StreamJob
-from wearline.streaming.seen import SeenIds
+from wearline.streaming.seen import without_repeats
 from wearline.streaming.tallies import Tally
 
 
+def _rates(sums: DataFrame) -> DataFrame:
+    return extend(
+        sums,
+        per_second=f"requests / {MINUTE}",
+        mean_seconds="try_divide(total_seconds, timed_requests)",
+    ).drop("total_seconds", "timed_requests")
+
+
+def _p95(sums: DataFrame) -> DataFrame:
+    estimated = monitoring.with_bucket_p95(sums)
+    return estimated.select("window_start", *ROUTE, "timed_requests", "p95_seconds")
+
+
+def _totals_and_rates(sums: DataFrame) -> DataFrame:
+    totals = {name: f"coalesce(sum({name}), 0)" for name in monitoring.SCORE_TALLY}
+    return extend(aggregate(sums, [], **totals), **monitoring.SCORE_RATES)
+
+
+REQUEST_RATES = Tally(
+    "request_rates",
+    id_column="log_id",
+    time_column="requested_at",
+    sums=monitoring.REQUEST_TALLY,
+    labels=(*ROUTE, "status"),
+    seconds=MINUTE,
+    present=_rates,
+)
+LATENCY_BUCKETS = Tally(
+    "latency_buckets",
+    id_column="log_id",
+    time_column="requested_at",
+    sums=bucket_counts("latency_seconds", LATENCY_BOUNDS),
+    labels=ROUTE,
+    seconds=FIVE_MINUTES,
+    slide_seconds=MINUTE,
+    present=_p95,
+)
+ALERT_COUNTS = Tally(
+    "alert_counts",
+    id_column="score_id",
+    time_column="scored_at",
+    sums={"score_count": "count(*)"},
+    labels=("alert_level",),
+    seconds=FIVE_MINUTES,
+)
+RUNNING_TOTALS = Tally(
+    "running_totals",
+    id_column="score_id",
+    time_column="scored_at",
+    sums=monitoring.SCORE_TALLY,
+    present=_totals_and_rates,
+)
+
+
 def _graded(score_log: DataFrame, registry: DataFrame) -> DataFrame:
-    return alerts.grade_scores(alerts.with_model_thresholds(alerts.successful_scores(score_log), registry))
+    scores = alerts.successful_scores(score_log)
+    return alerts.grade_scores(alerts.with_model_thresholds(scores, registry))
 
 
-def request_rates(request_log: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> StreamJob:
+def request_rates(
+    request_log: DataFrame, warehouse: Warehouse, horizon: str | None = None
+) -> StreamJob:
     """Calls, calls per second and mean latency by minute, route and status."""
-    labels = (*ROUTE, "status")
-
-    def present(sums: DataFrame) -> DataFrame:
-        return project(
-            sums,
-            *("window_start", *labels, "requests"),
-            per_second=f"requests / {MINUTE}",
-            mean_seconds="try_divide(total_seconds, timed_requests)",
-        )
-
-    tally = Tally(
-        "request_rates", "log_id", "requested_at", monitoring.REQUEST_TALLY, labels, MINUTE, present=present
-    )
-    return tally.job(request_log, warehouse, horizon)
+    return REQUEST_RATES.job(request_log, warehouse, horizon)
 
 
-def sliding_latency_p95(request_log: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> StreamJob:
+def sliding_latency_p95(
+    request_log: DataFrame, warehouse: Warehouse, horizon: str | None = None
+) -> StreamJob:
     """The 95th percentile of the last five minutes by route, from buckets, for every minute."""
-
-    def present(sums: DataFrame) -> DataFrame:
-        return monitoring.with_bucket_p95(sums).select("window_start", *ROUTE, "timed_requests", "p95_seconds")
-
-    buckets = bucket_counts("latency_seconds", LATENCY_BOUNDS)
-    tally = Tally("latency_buckets", "log_id", "requested_at", buckets, ROUTE, FIVE_MINUTES, MINUTE, present)
-    return tally.job(request_log.where(monitoring.TIMED).drop("status"), warehouse, horizon)
+    timed = request_log.where(monitoring.TIMED).drop("status")
+    return LATENCY_BUCKETS.job(timed, warehouse, horizon)
 
 
 def alert_counts(
     score_log: DataFrame, registry: DataFrame, warehouse: Warehouse, horizon: str | None = None
 ) -> StreamJob:
     """Scores by five minutes and alert level, NORMAL included."""
-    tally = Tally(
-        "alert_counts", "score_id", "scored_at", {"score_count": "count(*)"}, ("alert_level",), FIVE_MINUTES
-    )
     levels = _graded(score_log, registry).select("score_id", "scored_at", "alert_level")
-    return tally.job(levels, warehouse, horizon)
+    return ALERT_COUNTS.job(levels, warehouse, horizon)
 
 
 def running_totals(score_log: DataFrame, registry: DataFrame, warehouse: Warehouse) -> StreamJob:
     """One row: the number of scores so far, and their anomaly and failure totals and rates."""
-
-    def present(sums: DataFrame) -> DataFrame:
-        totals = {name: f"coalesce(sum({name}), 0)" for name in monitoring.SCORE_TALLY}
-        return extend(aggregate(sums, [], **totals), **monitoring.SCORE_RATES)
-
-    tally = Tally("running_totals", "score_id", "scored_at", monitoring.SCORE_TALLY, present=present)
-    return tally.job(_graded(score_log, registry).select("score_id", "is_anomaly", "is_failure"), warehouse)
+    flags = _graded(score_log, registry).select("score_id", "is_anomaly", "is_failure")
+    return RUNNING_TOTALS.job(flags, warehouse)
 
 
 def score_alerts(score_log: DataFrame, registry: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each score that is not NORMAL to `score_alerts`, exactly once."""
     raised = alerts.raised_alerts(_graded(score_log, registry)).select(
-        *("score_id", "engine_id", "scored_at", "anomaly_score", "failure_probability"),
-        *("alert_level", "recommended_action"),
+        "score_id", "engine_id", "scored_at", "anomaly_score", "failure_probability",
+        "alert_level", "recommended_action",
     )
     table = BatchTable(warehouse, "score_alerts", schema_text(raised))
     table.create()
-    seen = SeenIds(warehouse, "score_alerts", "score_id")
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        table.write(batch_no, seen.first_sightings(batch, batch_no))
+    def append(batch: DataFrame, batch_no: int) -> None:
+        table.write(batch_no, batch)
 
+    handle = without_repeats(append, "score_id", warehouse, "score_alerts")
     return StreamJob("score_alerts", warehouse, raised, handle, table.read)
 
 
@@ -91,8 +124,8 @@ def engine_status(score_log: DataFrame, registry: DataFrame, warehouse: Warehous
     """Keep each engine's most recent score and its levels in `engine_status`."""
     recency = "struct(scored_at, score_id)"
     scores = _graded(score_log, registry).select(
-        *("engine_id", "score_id", "scored_at", "forecast", "anomaly_score", "failure_probability"),
-        *("anomaly_level", "alert_level"),
+        "engine_id", "score_id", "scored_at", "forecast", "anomaly_score", "failure_probability",
+        "anomaly_level", "alert_level",
     )
     table = KeyedTable(warehouse, "engine_status", schema_text(scores), ["engine_id"], recency)
 

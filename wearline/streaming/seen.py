@@ -1,36 +1,40 @@
-"""Dropping repeats from a stream, however late they come."""
+"""Dropping repeats from a stream, however late they come.
+
+Spark's own streaming deduplication needs a watermark, or else keeps every id in executor state for
+ever. Here the ids seen so far are a bitmap in a table. Ids rise as rows arrive, so up to 64 share a
+word, and a micro-batch reads only the range of words that its own ids span.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wearline.frames import aggregate, extend
+from wearline.frames import aggregate, extend, within_span
+from wearline.session import run_together
 from wearline.sources.batch_tables import BatchTable
 from wearline.sources.warehouse import Warehouse
-
-
-class SeenIds:
-    """The ids that earlier micro-batches held, as a bitmap table on shared storage.
-
-    Spark's own streaming deduplication needs a watermark, or else keeps every id in executor state
-    for ever. Ids rise as rows arrive, so 64 of them fit in one word here, and a micro-batch reads
-    only the range of words that its own ids span.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, id_column: str) -> None:
-        self._id = id_column
-        self._table = BatchTable(warehouse, f"{name}_seen_ids", "_word bigint, _bits bigint")
-
-    def first_sightings(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Note the batch's ids, and return one row for each that no earlier batch held."""
-        rows = extend(batch, _word=f"shiftright({self._id}, 6)")
-        bit = f"shiftleft(1L, int({self._id} & 63))"
-        noted = self._table.write(batch_no, aggregate(rows, ["_word"], _bits=f"bit_or({bit})"))
-        if self._table.last_batch(before=batch_no) is None:
-            return batch.dropDuplicates([self._id])
-
-        span = aggregate(noted, [], low="coalesce(min(_word), 0)", high="coalesce(max(_word), 0)").first()
-        earlier = self._table.read(before=batch_no).where(f"_word BETWEEN {span.low} AND {span.high}")
-        seen = aggregate(earlier, ["_word"], _bits="bit_or(_bits)")
-        checked = rows.dropDuplicates([self._id]).join(seen, "_word", "left")
-        return checked.where(f"coalesce(_bits & {bit}, 0) = 0").drop("_word", "_bits")
+from wearline.streaming.job import Handler
+
+
+def without_repeats(handle: Handler, id_column: str, warehouse: Warehouse, name: str) -> Handler:
+    """A handler that passes on to `handle` one row for each id that no earlier batch held."""
+    seen = BatchTable(warehouse, f"{name}_seen_ids", "_word bigint, _bits bigint")
+    word, bit = f"shiftright({id_column}, 6)", f"shiftleft(1L, int({id_column} & 63))"
+
+    def first_sightings(rows: DataFrame, batch_no: int) -> DataFrame:
+        once = rows.dropDuplicates([id_column])
+        if seen.last_batch(before=batch_no) is not None:
+            earlier = seen.read(before=batch_no).where(within_span(rows, "_word"))
+            words = aggregate(earlier, ["_word"], _bits="bit_or(_bits)")
+            once = once.join(words, "_word", "left").where(f"coalesce(_bits & {bit}, 0) = 0")
+        return once.drop("_word", "_bits")
+
+    def handle_new(batch: DataFrame, batch_no: int) -> None:
+        rows = extend(batch, _word=word)
+        run_together(
+            batch.sparkSession,
+            lambda: handle(first_sightings(rows, batch_no), batch_no),
+            lambda: seen.write(batch_no, aggregate(rows, ["_word"], _bits=f"bit_or({bit})")),
+        )
+
+    return handle_new

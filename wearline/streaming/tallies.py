@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.frames import aggregate, schema_text
+from wearline.session import cached
 from wearline.sources.batch_tables import KeyedTable
 from wearline.sources.warehouse import Warehouse
 from wearline.streaming.job import StreamJob
-from wearline.streaming.seen import SeenIds
+from wearline.streaming.seen import without_repeats
 
 
 @dataclass(frozen=True)
@@ -55,20 +56,21 @@ class Tally:
         def result() -> DataFrame:
             return self.present(table.read())
 
-        if horizon:
-            watermarked = log.withWatermark(self.time_column, horizon)
-            updates = self.count(watermarked.dropDuplicatesWithinWatermark([self.id_column]))
-            return StreamJob(
-                self.name, warehouse, updates, lambda rows, no: table.write(no, rows), result, "update"
-            )
-
-        seen = SeenIds(warehouse, self.name, self.id_column)
+        def upsert(sums: DataFrame, batch_no: int) -> None:
+            table.write(batch_no, sums)
 
-        def handle(batch: DataFrame, batch_no: int) -> None:
-            sums = self.count(seen.first_sightings(batch, batch_no))
-            if table.last_batch(before=batch_no) is not None:
+        def add(rows: DataFrame, batch_no: int) -> None:
+            sums = self.count(rows)
+            if table.last_batch(before=batch_no) is None:
+                return upsert(sums, batch_no)
+            with cached(sums):
                 both = sums.unionByName(table.lookup(sums, before=batch_no))
-                sums = aggregate(both, self.key, **{name: f"sum({name})" for name in self.sums})
-            table.write(batch_no, sums)
+                totals = {name: f"sum({name})" for name in self.sums}
+                return upsert(aggregate(both, self.key, **totals), batch_no)
 
+        if horizon:
+            watermarked = log.withWatermark(self.time_column, horizon)
+            updates = self.count(watermarked.dropDuplicatesWithinWatermark([self.id_column]))
+            return StreamJob(self.name, warehouse, updates, upsert, result, output_mode="update")
+        handle = without_repeats(add, self.id_column, warehouse, self.name)
         return StreamJob(self.name, warehouse, log, handle, result)
