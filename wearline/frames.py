@@ -48,6 +48,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in columns))
 
 
+def only_row(rows: DataFrame, *columns: str) -> dict:
+    """The result of an aggregate over everything as a dict: all of it, or just `columns`."""
+    return (rows.select(*columns) if columns else rows).first().asDict()
+
+
 def within_span(rows: DataFrame, column: str) -> str:
     """A condition that a whole-number column lies between its least and greatest value in `rows`.
 

@@ -8,7 +8,13 @@ from wearline.config import FeatureSpec, TrainingSettings
 from wearline.frames import aggregate, extend
 from wearline.jobs.ingest import quarantine_readings
 from wearline.operators import validation
-from wearline.operators.cleaning import READING_KEY, clean_readings, engine_layout, last_loaded
+from wearline.operators.cleaning import (
+    READING_KEY,
+    clean_readings,
+    clean_series,
+    engine_layout,
+    last_loaded,
+)
 from wearline.operators.features import add_features, feature_table, warmed_up
 from wearline.operators.series import SeriesLayout
 from wearline.operators.split import check_split, draw_split, side_of_split
@@ -40,10 +46,9 @@ def build_feature_table(
     name: str = FEATURE_TABLE,
 ) -> DataFrame:
     """Quarantine the invalid readings and store the features of the clean ones."""
-    clean = clean_readings(raw, spec.sensors)
     stored, _ = run_together(
         warehouse.spark,
-        lambda: store_features(clean, engine_layout(raw), warehouse, spec, name),
+        lambda: store_features(*clean_series(raw, spec.sensors), warehouse, spec, name),
         lambda: quarantine_readings(raw, warehouse, "readings"),
     )
     return stored
@@ -113,9 +118,8 @@ class LiveFeatureTable:
         applied = self._features.last_batch()
         if applied is not None and load_no <= applied:
             return
-        news = extend(
-            clean_readings(raw, ["reading_id", *self._spec.sensors]), load_no=str(load_no)
-        )
+        clean = clean_readings(raw, ["reading_id", *self._spec.sensors])
+        news = extend(clean, load_no=str(load_no))
         if applied is None:
             readings = self._readings.write(load_no, news)
             layout = engine_layout(readings)

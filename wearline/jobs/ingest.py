@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from wearline.config import MEASUREMENTS, FeatureSpec
-from wearline.frames import aggregate
+from wearline.frames import aggregate, only_row
 from wearline.operators import cleaning, labels, lines
 from wearline.operators.request_bodies import parse_bodies
 from wearline.operators.windows import check_requests
@@ -35,13 +35,14 @@ def load_training_lines(raw_lines: DataFrame, warehouse: Warehouse) -> DataFrame
 
         def load() -> DataFrame:
             valid = lines.loaded_lines(parsed)
-            clean = cleaning.last_loaded(valid, MEASUREMENTS, load_order="line_id")
-            labelled = labels.label_failed_engines(clean, cleaning.engine_layout(valid))
+            layout = cleaning.engine_layout(valid)
+            clean = cleaning.last_loaded(layout.gathered(valid), MEASUREMENTS, load_order="line_id")
+            labelled = labels.label_failed_engines(clean, layout)
             return warehouse.replace("train_readings", labelled.drop("cycle_norm", "failure"))
 
         stored, _ = run_together(warehouse.spark, load, lambda: quarantine_lines(parsed, warehouse))
     # Every engine has exactly one reading with no life left.
-    report = aggregate(stored, [], rows="count(*)", engines="count_if(rul = 0)").first().asDict()
+    report = only_row(aggregate(stored, [], rows="count(*)", engines="count_if(rul = 0)"))
     warehouse.save_document("train_readings_report", report)
     log.info("Loaded %(rows)s readings of %(engines)s engines", report)
     return stored
@@ -51,11 +52,8 @@ def load_test_set(raw: DataFrame, final_life_lines: DataFrame, warehouse: Wareho
     """Replace `test_readings` with the clean readings of unfinished series and their true lives."""
 
     def load() -> DataFrame:
-        labelled = labels.label_test_engines(
-            cleaning.clean_readings(raw),
-            lines.final_lives(final_life_lines),
-            cleaning.engine_layout(raw),
-        )
+        clean, layout = cleaning.clean_series(raw, MEASUREMENTS)
+        labelled = labels.label_test_engines(clean, lines.final_lives(final_life_lines), layout)
         return warehouse.replace("test_readings", labelled)
 
     def quarantine() -> DataFrame:

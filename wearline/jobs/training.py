@@ -13,13 +13,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.config import TASKS, Thresholds, TrainingSettings
-from wearline.frames import aggregate, extend, literal_frame
+from wearline.frames import aggregate, extend, literal_frame, only_row
 from wearline.jobs.features import store_features, store_split
 from wearline.jobs.ingest import load_training_lines
 from wearline.models.boosting import BoostedModel, Fit, apply_model, boost, feature_vector
 from wearline.models.store import ModelStore
 from wearline.operators import anomaly, evaluation
-from wearline.operators.cleaning import READING_KEY, clean_readings, engine_layout, engine_lifetimes
+from wearline.operators.cleaning import (
+    READING_KEY,
+    clean_readings,
+    clean_series,
+    engine_layout,
+    engine_lifetimes,
+)
 from wearline.operators.features import feature_table
 from wearline.operators.series import SeriesLayout
 from wearline.operators.split import draw_split
@@ -71,9 +77,8 @@ def split_engines(raw: DataFrame, settings: TrainingSettings, longer_than: int)
     """The stored split of the engines that have more than so many clean readings."""
     lives = engine_lifetimes(clean_readings(raw, []), settings.features)
     engines = lives.where(f"clean_readings > {longer_than}").select("engine_id", "feature_rows")
-    return checkpointed(
-        draw_split(checkpointed(engines), settings.validation_share, settings.split_seed)
-    )
+    split = draw_split(checkpointed(engines), settings.validation_share, settings.split_seed)
+    return checkpointed(split)
 
 
 def store_examples(rows: DataFrame, split: DataFrame, layout: SeriesLayout) -> DataFrame:
@@ -84,9 +89,8 @@ def store_examples(rows: DataFrame, split: DataFrame, layout: SeriesLayout) -> D
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(max(min(cores, size / _FEWEST_ROWS_PER_TASK), size / _MOST_ROWS_PER_TASK))
     marked = layout.attach(rows, split.select("engine_id", "split"))
-    mixed = extend(
-        marked, _place=f"xxhash64({', '.join(READING_KEY)})"
-    ).repartition(tasks, "_place")
+    placed = extend(marked, _place=f"xxhash64({', '.join(READING_KEY)})")
+    mixed = placed.repartition(tasks, "_place")
     return checkpointed(mixed.sortWithinPartitions("_place").drop("_place"))
 
 
@@ -104,8 +108,8 @@ def prepare_readings(
     spec = settings.features
 
     def derive_features() -> tuple[DataFrame, SeriesLayout]:
-        layout = engine_layout(raw)
-        return feature_table(clean_readings(raw, spec.sensors), layout, spec), layout
+        clean, layout = clean_series(raw, spec.sensors)
+        return feature_table(clean, layout, spec), layout
 
     (features, layout), split = run_together(
         raw.sparkSession, derive_features, lambda: split_engines(raw, settings, spec.warm_up)
@@ -120,9 +124,8 @@ def prepare_lines(
     labelled = load_training_lines(raw_lines, warehouse)
     layout = engine_layout(labelled)
     features = store_features(labelled, layout, warehouse, settings.features)
-    return _training_data(
-        features, store_split(features, layout, warehouse, settings), layout, settings
-    )
+    split = store_split(features, layout, warehouse, settings)
+    return _training_data(features, split, layout, settings)
 
 
 def held_out_predictions(task: str, model, data: TrainingData) -> DataFrame:
@@ -132,20 +135,19 @@ def held_out_predictions(task: str, model, data: TrainingData) -> DataFrame:
 
 
 def validation_metrics(task: str, predictions: DataFrame) -> dict[str, float]:
+    """The figures that are reported for a model of this task."""
     if task == "forecast":
-        return evaluation.regression_metrics(predictions).select(
-            "rmse", "mae", "r2"
-        ).first().asDict()
+        return only_row(evaluation.regression_metrics(predictions), "rmse", "mae", "r2")
     areas = evaluation.curve_areas(predictions, evaluation.probability_layout(predictions))
-    decisions = evaluation.classification_metrics(predictions).select("f1", "precision", "recall")
-    return areas.select("auc_roc").first().asDict() | decisions.first().asDict()
+    decisions = evaluation.classification_metrics(predictions)
+    return only_row(areas, "auc_roc") | only_row(decisions, "f1", "precision", "recall")
 
 
 def learn_thresholds(forecasts: DataFrame) -> Thresholds:
     """The thresholds of one forecast model, from its validation residuals."""
     layout = anomaly.sequence_layout(forecasts, [])
     learned = anomaly.learn_thresholds(anomaly.sequence_scores(forecasts, layout), layout)
-    return Thresholds(**learned.drop("score_count").first().asDict())
+    return Thresholds(**only_row(learned.drop("score_count")))
 
 
 def run_log(warehouse: Warehouse) -> BatchTable:
@@ -173,9 +175,8 @@ def train_for_service(
     raw: DataFrame, warehouse: Warehouse, tasks: Sequence[str] = TASKS
 ) -> dict[str, Outcome]:
     """Train on raw readings for engines whose life is not known yet, so without `cycle_norm`."""
-    return train_models(
-        prepare_readings(raw, TrainingSettings(use_cycle_norm=False)), warehouse, tasks
-    )
+    data = prepare_readings(raw, TrainingSettings(use_cycle_norm=False))
+    return train_models(data, warehouse, tasks)
 
 
 def train_from_lines(
@@ -213,9 +214,13 @@ def _train_task(task: str, data: TrainingData, store: ModelStore, run_id: str) -
     seconds = time.perf_counter() - started
     model = BoostedModel(task, fit.best, tuple(data.settings.feature_columns))
     predictions = held_out_predictions(task, fit.best, data)
-    metrics = validation_metrics(task, predictions)
-    thresholds = learn_thresholds(predictions) if task == "forecast" else None
-    store.save(run_id, model, metrics, thresholds)
+    metrics, thresholds, _ = run_together(
+        predictions.sparkSession,
+        lambda: validation_metrics(task, predictions),
+        lambda: learn_thresholds(predictions) if task == "forecast" else None,
+        lambda: store.save_model(run_id, model),
+    )
+    store.save_figures(run_id, task, metrics, thresholds)
     log.info("Trained the %s model in %.1f s: %d trees, %s", task, seconds, fit.best_round, metrics)
     return Outcome(model, fit, seconds, metrics, thresholds)
 

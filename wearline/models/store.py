@@ -41,7 +41,12 @@ class Release:
 
     def predict(self, features: DataFrame, *kept: str) -> DataFrame:
         """The `kept` columns, `predicted_rul` and `failure_probability` for each feature row."""
-        return predict_all(features, {OBJECTIVES[t].output: self.model(t) for t in TASKS}, kept)
+        return predict_all(features, self.outputs, kept)
+
+    @property
+    def outputs(self) -> dict[str, BoostedModel]:
+        """Both models, by the column that each fills."""
+        return {OBJECTIVES[task].output: self.model(task) for task in TASKS}
 
     @property
     def uses_cycle_norm(self) -> bool:
@@ -59,12 +64,15 @@ class ModelStore:
         """Hold this while training. A second run meanwhile is refused with `BusyError`."""
         return self._files.claim(f"{self._root}/active")
 
-    def save(
-        self, run_id: str, model: BoostedModel, metrics: dict, thresholds: Thresholds | None = None
-    ) -> None:
+    def save_model(self, run_id: str, model: BoostedModel) -> None:
         folder = self._folder(run_id, model.task)
         model.ensemble.save(f"{folder}/trees")
         self._files.write_json(f"{folder}/feature_columns.json", model.feature_columns)
+
+    def save_figures(
+        self, run_id: str, task: str, metrics: dict, thresholds: Thresholds | None
+    ) -> None:
+        folder = self._folder(run_id, task)
         self._files.write_json(f"{folder}/metrics.json", metrics)
         if thresholds:
             self._files.write_json(f"{folder}/thresholds.json", asdict(thresholds))
@@ -116,9 +124,8 @@ class ModelStore:
 
     def tree_nodes(self, task: str) -> DataFrame:
         """The saved nodes of the model in use: `tree_no` and, for a split, its `feature_index`."""
-        nodes = self._spark.read.parquet(
-            f"{self._folder(self.manifest()['runs'][task], task)}/trees/data"
-        )
+        folder = self._folder(self.manifest()["runs"][task], task)
+        nodes = self._spark.read.parquet(f"{folder}/trees/data")
         feature = "if(nodeData.leftChild >= 0, nodeData.split.featureIndex, NULL)"
         return nodes.selectExpr("treeID AS tree_no", f"{feature} AS feature_index")
 

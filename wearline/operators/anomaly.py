@@ -27,10 +27,16 @@ _SCORE_SUMMARY = {"score_count": "count(*)", "mean": "avg(score)", "std": "stdde
 _THRESHOLD_COLUMNS = ("score_count", *THRESHOLD_PERCENTILES, "mean", "std")
 
 
-def usable_forecasts(predictions: DataFrame, *also: str) -> DataFrame:
-    """Each model's finite forecasts, once each, with their label and the columns in `also`."""
+def usable_forecasts(
+    predictions: DataFrame, layout: SeriesLayout | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """Each model's finite forecasts, once each, with their label and the columns in `also`.
+
+    Given a layout of the predictions, they come shuffled as its window functions need them.
+    """
     columns = ["model_id", "engine_id", "cycle", "actual_rul", "predicted_rul", *also]
-    return predictions.where(finite("predicted_rul")).selectExpr(*columns).distinct()
+    forecasts = predictions.where(finite("predicted_rul")).selectExpr(*columns)
+    return (layout.gathered(forecasts) if layout else forecasts).distinct()
 
 
 def residual_scores(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from wearline.config import MEASUREMENTS, FeatureSpec
 from wearline.frames import aggregate, extend, extend_once, padded, project
 from wearline.functions.readings import sound_reading
-from wearline.operators.series import SeriesLayout
+from wearline.operators.series import SeriesLayout, segment_column
 
 READING_KEY = ("engine_id", "cycle")
 
@@ -44,12 +44,11 @@ def last_loaded(
     valid: DataFrame, columns: Sequence[str], load_order: str = "reading_id"
 ) -> DataFrame:
     """The key and `columns` of the last row loaded for each engine and cycle."""
+    key = [*READING_KEY, *segment_column(valid)]
     if not columns:
-        return valid.select(*READING_KEY).distinct()
-    latest = aggregate(
-        valid, READING_KEY, latest=f"max_by(struct({', '.join(columns)}), {load_order})"
-    )
-    return latest.selectExpr(*READING_KEY, "latest.*")
+        return valid.select(*key).distinct()
+    latest = aggregate(valid, key, latest=f"max_by(struct({', '.join(columns)}), {load_order})")
+    return latest.selectExpr(*key, "latest.*")
 
 
 def clean_readings(raw: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> DataFrame:
@@ -57,6 +56,12 @@ def clean_readings(raw: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> Dat
     return last_loaded(valid_readings(raw), columns)
 
 
+def clean_series(raw: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, SeriesLayout]:
+    """The clean readings and their layout, already shuffled as its window functions need them."""
+    layout = engine_layout(raw)
+    return last_loaded(layout.gathered(valid_readings(raw)), columns), layout
+
+
 def engine_lifetimes(clean: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Per engine: the span of its cycles, how many are missing, and its feature rows."""
     return aggregate(

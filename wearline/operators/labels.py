@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wearline.config import RUL_CAP
-from wearline.frames import aggregate, extend
+from wearline.frames import extend
 from wearline.functions.readings import capped_rul, failure_label
 from wearline.operators.series import SeriesLayout
 
@@ -34,7 +34,8 @@ def label_test_engines(
 
     All three are null for an engine that is not in `final_lives`.
     """
-    ends = aggregate(clean, ["engine_id"], _last_cycle="max(cycle)").join(final_lives, "engine_id")
-    rul = capped_rul(f"cycles_left_at_end + least(_last_cycle - cycle, {cap})", cap)
-    labelled = extend(layout.attach(clean, ends, "left"), rul=rul)
-    return extend(labelled, failure=failure_label("rul")).drop("_last_cycle")
+    rows = layout.with_context(clean, depth=0, with_last=True)
+    until_end = add_life_columns(rows, layout.window, cap).withColumnRenamed("rul", "_until_end")
+    known = layout.own_rows(layout.attach(until_end, final_lives, "left"))
+    labelled = extend(known, rul=capped_rul("cycles_left_at_end + _until_end", cap))
+    return extend(labelled, failure=failure_label("rul")).drop("_until_end", "cycle_norm")

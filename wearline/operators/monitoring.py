@@ -105,7 +105,7 @@ def latency_p95(
     latencies = _latencies(request_log, seconds)
     layout = SeriesLayout.fit(latencies, ["window_start", *ROUTE], ["latency_seconds", "log_id"])
     counted = exact_percentiles(
-        latencies.distinct(),
+        layout.gathered(latencies).distinct(),
         layout,
         {"exact_p95_seconds": P95},
         **histograms.bucket_counts("latency_seconds", bounds),

@@ -28,7 +28,7 @@ def counter_steps(samples: DataFrame, series: tuple[str, ...], seconds: int) ->
     points = project(usable, *series, "sample_value", micros="unix_micros(scraped_at)")
     layout = SeriesLayout.fit(points, series, ["micros"])
     changes = extend(
-        layout.with_context(points.distinct(), depth=1),
+        layout.with_context(layout.gathered(points).distinct(), depth=1),
         change=f"sample_value - lag(sample_value) OVER ({layout.window})",
         elapsed=f"(micros - lag(micros) OVER ({layout.window})) / 1000000",
     )

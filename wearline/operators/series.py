@@ -19,7 +19,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.frames import aggregate, extend, project
+from wearline.frames import aggregate, extend, extend_once, project
 from wearline.functions.numbers import finite
 
 SEGMENT = "_segment"
@@ -39,12 +39,14 @@ class SeriesLayout:
     """Series named by `keys`, each ordered by the numeric `order` columns, and their cuts.
 
     A cut is the hash of a series' keys followed by the order values at which a new segment begins.
-    Segment 0 stands for a series that is not cut. The order must be unique inside a series.
+    Segment 0 stands for a series that is not cut. The order must be unique inside a series, at
+    least once repeats are dropped; `crowded` says that the repeats of one row could fill a segment.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[tuple, ...] = ()
+    crowded: bool = False
 
     @classmethod
     def fit(cls, guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SeriesLayout:
@@ -64,10 +66,10 @@ class SeriesLayout:
         if len(probes) > budget:
             probes = points.sample(budget / points.count(), seed=0).take(2 * budget)
 
-        cuts = set()
-        for _, series in groupby(sorted(map(tuple, probes)), key=lambda probe: probe[0]):
-            cuts.update(list(series)[stride::stride])
-        return cls(whole.keys, whole.order, tuple(sorted(cuts)))
+        by_series = groupby(sorted(map(tuple, probes)), key=lambda probe: probe[0])
+        found = [cut for _, series in by_series for cut in list(series)[stride::stride]]
+        cuts = tuple(dict.fromkeys(found))
+        return cls(whole.keys, whole.order, cuts, crowded=len(cuts) < len(found))
 
     def reordered(self, guide: DataFrame, order: Sequence[str]) -> SeriesLayout:
         """The same series in another order. `guide` is read only if some series is long."""
@@ -86,9 +88,19 @@ class SeriesLayout:
 
     def segmented(self, rows: DataFrame) -> DataFrame:
         """`rows` with the number of their segment. Steps that are handed it share one shuffle."""
-        return rows if SEGMENT in rows.columns else extend(
-            rows, **{SEGMENT: self._segment_number()}
-        )
+        if SEGMENT in rows.columns:
+            return rows
+        return extend(rows, **{SEGMENT: self._segment_number()})
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows of the guide, still with their repeats, shuffled into their segments.
+
+        Dropping the repeats and all window functions then need no further shuffle. Crowded rows
+        stay where they are, because their repeats must collapse before they move.
+        """
+        segmented = self.segmented(rows)
+        partition = self.partition if self.cuts else self.keys
+        return segmented.repartition(*partition) if partition and not self.crowded else segmented
 
     def with_context(self, rows: DataFrame, depth: int, with_last: bool = False) -> DataFrame:
         """Prepare `rows` for functions over `window` that look back up to `depth` rows.
@@ -102,16 +114,12 @@ class SeriesLayout:
 
         # Both the segments and their tails are read from this one shuffle.
         own = own.repartition(*self.partition)
-        payload = [
-            *self.order, *(c for c in rows.columns if c not in (*self.partition, *self.order))
-        ]
+        carried = [name for name in rows.columns if name not in (*self.partition, *self.order)]
+        row = f"struct({', '.join([*self.order, *carried])})"
         backwards = _window(self.partition, [f"{name} DESC" for name in self.order])
-        ends = extend(own, _from_end=f"row_number() OVER ({backwards})").where(
-            f"_from_end <= if({SEGMENT} > 0, {max(depth, 1)}, 0)"
-        )
-        tails = aggregate(
-            ends, self.partition, _tail=f"sort_array(collect_list(struct({', '.join(payload)})))"
-        )
+        ranked = extend(_of_cut_series(own), _from_end=f"row_number() OVER ({backwards})")
+        ends = ranked.where(f"_from_end <= {max(depth, 1)}")
+        tails = aggregate(ends, self.partition, _tail=f"sort_array(collect_list({row}))")
 
         # A segment has at least one row, so `depth` segments always reach back far enough.
         across = _window(self.keys, [SEGMENT])
@@ -148,16 +156,10 @@ class SeriesLayout:
             return extend(rows, **sums)
 
         segmented = self.segmented(rows)
-        # A condition on an aggregate is not pushed down, so both branches share the earlier stages.
-        per_segment = aggregate(
-            segmented,
-            self.partition,
-            _is_cut=f"max({SEGMENT}) > 0",
-            **{name: f"sum({amount})" for name, amount in amounts.items()},
-        ).where("_is_cut")
-        across = SeriesLayout(self.keys, (SEGMENT,))
-        summed = across.with_running_sums(
-            per_segment, **{f"{name}_so_far": name for name in amounts}
+        totals = {name: f"sum({amount})" for name, amount in amounts.items()}
+        summed = SeriesLayout(self.keys, (SEGMENT,)).with_running_sums(
+            aggregate(_of_cut_series(segmented), self.partition, **totals),
+            **{f"{name}_so_far": name for name in amounts},
         )
         segment_key = f"struct({', '.join(self.partition)})"
         # What the other segments add: a row per segment of a long series, so bounded by the cuts.
@@ -177,7 +179,7 @@ class SeriesLayout:
     def attach(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join one row of `facts` per series to `rows`, spreading long series over many tasks."""
         if not self.cuts:
-            return rows.join(facts, list(self.keys), how)
+            return rows.drop(SEGMENT).join(facts, list(self.keys), how)
         spans: dict[str, list[int]] = {}
         for number, cut in enumerate(self.cuts, start=1):
             spans.setdefault(str(cut[0]), [number]).append(number + 1)
@@ -211,6 +213,16 @@ class SeriesLayout:
         return f"if({self._is_cut}, 1 + transform(array({point}), point -> {search})[0], 0)"
 
 
+def segment_column(rows: DataFrame) -> list[str]:
+    """The segment number if `rows` has it, to be kept so that their shuffle stays of use."""
+    return [SEGMENT] if SEGMENT in rows.columns else []
+
+
+def _of_cut_series(segmented: DataFrame) -> DataFrame:
+    # Pushed down, this filter would keep its branch from sharing the scan and shuffles before it.
+    return extend_once(segmented, _is_cut=f"{SEGMENT} > 0").where("_is_cut")
+
+
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     grouping = f"PARTITION BY {', '.join(partition)} " if partition else ""
     return f"{grouping}ORDER BY {', '.join(order)}"

@@ -53,8 +53,6 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how early each model would have raised the alarm for each held-out engine."""
     predictions = read_table(spark, data_dir, "holdout_predictions")
     complete = predictions.where(finite("failure_probability"))
-    return alerts.backtest(
-        anomaly.usable_forecasts(complete, "failure_probability"),
-        read_table(spark, data_dir, "model_registry"),
-        anomaly.life_layout(predictions),
-    )
+    layout = anomaly.life_layout(predictions)
+    forecasts = anomaly.usable_forecasts(complete, layout, also=["failure_probability"])
+    return alerts.backtest(forecasts, read_table(spark, data_dir, "model_registry"), layout)

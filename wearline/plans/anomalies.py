@@ -15,27 +15,34 @@ from wearline.sources.warehouse import Warehouse
 _FORECAST_KEY = ("model_id", "engine_id", "cycle")
 
 
-def _sequence_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesLayout]:
+def _per_engine(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesLayout]:
+    predictions = read_table(spark, data_dir, "holdout_predictions")
+    layout = anomaly.life_layout(predictions)
+    return anomaly.usable_forecasts(predictions, layout), layout
+
+
+def _per_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesLayout]:
     predictions = read_table(spark, data_dir, "holdout_predictions")
     layout = anomaly.sequence_layout(predictions, ["model_id"])
-    return anomaly.sequence_scores(anomaly.usable_forecasts(predictions), layout), layout
+    return anomaly.usable_forecasts(predictions, layout), layout
+
+
+def _sequence_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesLayout]:
+    forecasts, layout = _per_model(spark, data_dir)
+    return anomaly.sequence_scores(forecasts, layout), layout
 
 
 def residual_scores_per_engine(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each forecast error is against the recent errors for the same engine."""
-    predictions = read_table(spark, data_dir, "holdout_predictions")
-    scores = anomaly.residual_scores(
-        anomaly.usable_forecasts(predictions), anomaly.life_layout(predictions)
-    )
+    scores = anomaly.residual_scores(*_per_engine(spark, data_dir))
     return scores.select(*_FORECAST_KEY, "residual", "score")
 
 
 def residual_scores_across_engines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual scores as thresholds are learned from them: one sequence per model."""
-    predictions = read_table(spark, data_dir, "holdout_predictions")
-    layout = anomaly.sequence_layout(predictions, ["model_id"])
-    numbered = layout.with_running_sums(anomaly.usable_forecasts(predictions), row_no="1")
-    scores = anomaly.residual_scores(numbered.drop("row_no_total"), layout)
+    forecasts, layout = _per_model(spark, data_dir)
+    numbered = layout.with_running_sums(forecasts, row_no="1").drop("row_no_total")
+    scores = anomaly.residual_scores(numbered, layout)
     return scores.select(*_FORECAST_KEY, "row_no", "residual", "score")
 
 
@@ -59,10 +66,7 @@ def residual_anomaly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly score at every cycle: how erratically the latest forecasts move."""
-    predictions = read_table(spark, data_dir, "holdout_predictions")
-    measured = anomaly.rolling_volatility(
-        anomaly.usable_forecasts(predictions), anomaly.life_layout(predictions)
-    )
+    measured = anomaly.rolling_volatility(*_per_engine(spark, data_dir))
     return project(
         with_model_thresholds(measured, read_table(spark, data_dir, "model_registry")),
         *_FORECAST_KEY,

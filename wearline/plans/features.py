@@ -8,7 +8,7 @@ from wearline.config import FeatureSpec
 from wearline.frames import aggregate, project
 from wearline.jobs import features as jobs
 from wearline.operators import sequences
-from wearline.operators.cleaning import READING_KEY, clean_readings, engine_layout
+from wearline.operators.cleaning import READING_KEY, clean_series, engine_layout
 from wearline.operators.features import POSITION, feature_arrays, sensor_history
 from wearline.sources.tables import read_table
 from wearline.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def _stored_features(spark: SparkSession, data_dir: str, job: str) -> tuple[Data
 
 def _field_history(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "field_readings")
-    return sensor_history(clean_readings(raw, SPEC.sensors), engine_layout(raw))
+    return sensor_history(*clean_series(raw, SPEC.sensors))
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +89,4 @@ def sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed engine's history as overlapping sequences with a remaining-life target."""
     raw = read_table(spark, data_dir, "readings")
-    return sequences.sliding_sequences(clean_readings(raw, SPEC.sensors), engine_layout(raw))
+    return sequences.sliding_sequences(*clean_series(raw, SPEC.sensors))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.config import MODEL_SENSORS, SENSORS
 from wearline.jobs import ingest
 from wearline.operators import cleaning, profiles
-from wearline.operators.cleaning import clean_readings, engine_layout
+from wearline.operators.cleaning import clean_readings, clean_series
 from wearline.operators.labels import label_failed_engines
 from wearline.operators.lines import parse_lines
 from wearline.operators.validation import raw_violations
@@ -61,19 +61,18 @@ def engine_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remaining life, failure flag and share of life for each reading of a failed engine."""
     raw = read_table(spark, data_dir, "readings")
-    labelled = label_failed_engines(clean_readings(raw, []), engine_layout(raw))
+    labelled = label_failed_engines(*clean_series(raw, []))
     return labelled.select("engine_id", "cycle", "rul", "failure", "cycle_norm")
 
 
 def sensor_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level, noise and drift of each model sensor early, midway and late in life."""
     raw = read_table(spark, data_dir, "readings")
-    labelled = label_failed_engines(clean_readings(raw, MODEL_SENSORS), engine_layout(raw))
+    labelled = label_failed_engines(*clean_series(raw, MODEL_SENSORS))
     return profiles.stage_profile(labelled)
 
 
 def near_constant_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each sensor varies, marking those not worth modelling."""
-    return profiles.sensor_variation(
-        clean_readings(read_table(spark, data_dir, "readings"), SENSORS)
-    )
+    raw = read_table(spark, data_dir, "readings")
+    return profiles.sensor_variation(clean_readings(raw, SENSORS))

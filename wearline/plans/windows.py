@@ -8,7 +8,6 @@ from wearline.config import MEASUREMENTS
 from wearline.frames import project
 from wearline.jobs import ingest
 from wearline.operators import windows
-from wearline.operators.cleaning import clean_readings
 from wearline.operators.features import feature_arrays
 from wearline.operators.sequences import window_patches
 from wearline.sources.tables import read_table
@@ -55,7 +54,8 @@ def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest readings of each engine in service, packed as a window ready to be scored."""
-    latest = windows.latest_windows(clean_readings(read_table(spark, data_dir, "field_readings")))
+    raw = read_table(spark, data_dir, "field_readings")
+    latest = windows.latest_clean_windows(raw, MEASUREMENTS)
     return project(
         latest, "engine_id", "window_size", "first_cycle", "last_cycle", **windows.WINDOW_ARRAYS
     )
