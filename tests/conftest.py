@@ -12,6 +12,9 @@ from wearline.operators.series import SEGMENT_ROWS_SETTING
 from wearline.session import build_session
 from wearline.sources.warehouse import Warehouse
 
+# Cuts even small series, into segments shorter than most functions look back.
+SHORT_SEGMENT_ROWS = "7"
+
 # The tests run many small queries once each, for which the optimising compiler never pays off.
 JVM_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
@@ -91,12 +94,5 @@ def setting(spark, name, value):
 
 @pytest.fixture
 def short_segments(spark):
-    """Cut even small series, into segments shorter than most functions look back."""
-    with setting(spark, SEGMENT_ROWS_SETTING, "7"):
-        yield
-
-
-@pytest.fixture
-def odd_time_zone(spark):
-    with setting(spark, "spark.sql.session.timeZone", "Pacific/Chatham"):
+    with setting(spark, SEGMENT_ROWS_SETTING, SHORT_SEGMENT_ROWS):
         yield

@@ -257,9 +257,8 @@ def write_odd_tables(folder) -> None:
         chance = random.Random(name)
         rows = make_rows(chance)
         if name in REPEATING_TABLES:
-            rows = rows + chance.sample(
-                rows, len(rows) // 8
-            ) + [rows[len(rows) // 3]] * (len(rows) // 2)
+            many_copies = [rows[len(rows) // 3]] * (len(rows) // 2)
+            rows = rows + chance.sample(rows, len(rows) // 8) + many_copies
         chance.shuffle(rows)
         for part in range(3):
             add_file(folder, name, rows[part::3])

@@ -90,9 +90,8 @@ def noisy_forecasts(seed, rows=60):
         size=(rows, 3)
     ) @ chance.normal(size=(3, 5)) * 8 + chance.normal(size=(rows, 5))
     forecasts = targets[:, None] + errors
-    return np.column_stack(
-        [forecasts, forecasts[:, 0], np.full(rows, 62.5), -forecasts[:, 1]]
-    ), targets
+    twin, constant, contrary = forecasts[:, 0], np.full(rows, 62.5), -forecasts[:, 1]
+    return np.column_stack([forecasts, twin, constant, contrary]), targets
 
 
 @pytest.mark.parametrize("seed", range(20))

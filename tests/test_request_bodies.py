@@ -146,6 +146,5 @@ def test_rejected_bodies_are_quarantined_unchanged(spark, odd_data, warehouse):
         for row in records(bodies)
         if by_python(row["body"])["status"] != "valid"
     }
-    assert {
-        row["body_id"]: row["body"] for row in records(warehouse.read("rejected_bodies"))
-    } == expected
+    quarantined = records(warehouse.read("rejected_bodies"))
+    assert {row["body_id"]: row["body"] for row in quarantined} == expected

@@ -89,9 +89,8 @@ def one_third_in_one_engine(spark):
 
 
 def largest_segment(layout, rows):
-    return layout.segmented(rows).groupBy(
-        "engine_id", SEGMENT
-    ).count().agg({"count": "max"}).first()[0]
+    sizes = layout.segmented(rows).groupBy("engine_id", SEGMENT).count()
+    return sizes.agg({"count": "max"}).first()[0]
 
 
 def test_a_long_series_is_cut_evenly_whatever_its_gaps(one_third_in_one_engine):

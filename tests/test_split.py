@@ -44,9 +44,8 @@ def test_every_engine_with_features_gets_a_side(spark, odd_data):
 
 
 def test_the_stored_parts_hold_whole_engines(spark, warehouse, short_segments):
-    rows = frame(
-        spark, "readings", fleet({1: 90} | dict.fromkeys(range(2, 11), 20))
-    ).select("engine_id", "cycle")
+    lives = {1: 90} | dict.fromkeys(range(2, 11), 20)
+    rows = frame(spark, "readings", fleet(lives)).select("engine_id", "cycle")
     split = store_split(rows, engine_layout(rows), warehouse)
     train, val = warehouse.read("train_split"), warehouse.read("val_split")
     assert {row["engine_id"] for row in records(val)} == held_out(split)

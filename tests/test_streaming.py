@@ -109,9 +109,8 @@ def test_current_features_across_a_crash(spark, odd_data, tmp_path, warehouse):
 
 
 def test_invalid_readings_are_quarantined_once(spark, odd_data, warehouse):
-    ingest.deduplicate_readings(
-        stream_table(spark, odd_data, "field_readings", 2), warehouse
-    ).drain()
+    stream = stream_table(spark, odd_data, "field_readings", files_per_batch=2)
+    ingest.deduplicate_readings(stream, warehouse).drain()
     raw = read_table(spark, odd_data, "field_readings")
     assert_same_rows(
         ingest.rejected_readings(warehouse, schema_text(raw)).read(),
@@ -133,9 +132,8 @@ def test_streamed_scores_equal_batch_scores_and_alert_once_per_window_end(spark,
     assert_same_rows(
         streamed, score_fleet(read_table(spark, str(tmp_path), "field_readings"), serving)
     )
-    assert [
-        (row["id"], row["engine_id"]) for row in records(AlertLog(serving).read(), "id")
-    ] == [(1, 1), (2, 1)]
+    logged = records(AlertLog(serving).read(), "id")
+    assert [(row["id"], row["engine_id"]) for row in logged] == [(1, 1), (2, 1)]
 
 
 def test_the_scoring_service_as_a_stream(spark, odd_data, tmp_path, serving):
@@ -148,12 +146,10 @@ def test_the_scoring_service_as_a_stream(spark, odd_data, tmp_path, serving):
         lambda rows: scoring.score_bodies(rows, serving),
     )
     scores = records(streamed, "body_id")
-    assert [
-        row["status"] for row in scores
-    ] == ["ok"] * 3 + ["insufficient_data"] + ["rejected"] * 6
-    assert [
-        row["body_id"] for row in records(scoring.rejected_bodies(serving).read(), "body_id")
-    ] == [*range(5, 11)]
+    statuses = [row["status"] for row in scores]
+    assert statuses == ["ok"] * 3 + ["insufficient_data"] + ["rejected"] * 6
+    quarantined = records(scoring.rejected_bodies(serving).read(), "body_id")
+    assert [row["body_id"] for row in quarantined] == [*range(5, 11)]
     assert AlertLog(serving).read().count() == 2
     counters = {
         row["label"]: row["total"] for row in records(scoring.service_counters(serving).read())

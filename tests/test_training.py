@@ -93,9 +93,8 @@ def test_without_any_signal_the_probability_is_the_weighted_share_of_failures(wo
     fit = boost("failure", worn_fleet.train, sound, settings)
     failures = worn_fleet.train.where("rul <= 30").count()
     weighted = 3 * failures / (2 * failures + worn_fleet.train.count())
-    assert apply_model(
-        "failure", fit.grown, sound
-    ).first().failure_probability == pytest.approx(weighted)
+    predicted = apply_model("failure", fit.grown, sound).first()
+    assert predicted.failure_probability == pytest.approx(weighted)
 
 
 def test_a_saved_model_is_a_plain_mllib_model_whose_splits_can_be_counted(serving, trained):
@@ -120,9 +119,8 @@ def test_retraining_one_model_keeps_the_other_and_its_thresholds(serving, worn_f
     outcomes = training.train_models(quick(worn_fleet), serving, ["failure"], log_run=False)
 
     after = store.manifest()
-    assert list(training.sections(outcomes)) == list(
-        serving.load_document("training_output")
-    ) == ["failure"]
+    assert list(training.sections(outcomes)) == ["failure"]
+    assert serving.load_document("training_output") == training.sections(outcomes)
     assert after["runs"]["forecast"] == before["runs"]["forecast"] != after["runs"]["failure"]
     assert store.current().thresholds == trained[1]["forecast"].thresholds
     assert len(store.current().model("failure").ensemble.treeWeights) == 4

@@ -64,9 +64,8 @@ def _settings(options: Namespace) -> TrainingSettings:
 
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check a Parquet table of readings against the schema."""
-    return raw_violations(
-        spark.read.parquet(options.readings), options.strict
-    ).where("violations > 0")
+    violations = raw_violations(spark.read.parquet(options.readings), options.strict)
+    return violations.where("violations > 0")
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -47,17 +47,13 @@ def late_readings(
 
     if layout.cuts:
         tops = highest_cycles(rows.where(f"{SEGMENT} > 0"), layout.partition, window)
-        inherited = tops.groupBy("engine_id").applyInPandas(
-            lambda segments: _inherit(
-                segments, window
-            ), f"engine_id bigint, {SEGMENT} int, cycle bigint"
-        )
+        schema = f"engine_id bigint, {SEGMENT} int, cycle bigint"
+        inherited = tops.groupBy("engine_id").applyInPandas(lambda t: _inherit(t, window), schema)
         rows = rows.unionByName(inherited, allowMissingColumns=True)
 
     # Rows without a reading_id only set the scene: they sort first and are never reported.
-    ordered = rows.repartition(*layout.partition).sortWithinPartitions(
-        *layout.partition, "reading_id"
-    )
+    gathered = rows.repartition(*layout.partition)
+    ordered = gathered.sortWithinPartitions(*layout.partition, "reading_id")
     flagged = ordered.selectExpr(
         *layout.partition,
         "cycle",

@@ -43,9 +43,8 @@ def predicted_class(probability: str) -> str:
 def usable_probabilities(predictions: DataFrame) -> DataFrame:
     """Each model's probabilities from 0 to 1, once each, with their label."""
     columns = ["model_id", "engine_id", "cycle", "actual_rul", "failure_probability"]
-    return predictions.where(
-        "failure_probability BETWEEN 0D AND 1D"
-    ).selectExpr(*columns).distinct()
+    usable = predictions.where("failure_probability BETWEEN 0D AND 1D")
+    return usable.selectExpr(*columns).distinct()
 
 
 def regression_metrics(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.config import FeatureSpec
-from wearline.frames import aggregate, project
+from wearline.frames import project
 from wearline.jobs import features as jobs
 from wearline.operators import sequences
 from wearline.operators.cleaning import READING_KEY, clean_series, engine_layout
@@ -53,9 +53,7 @@ def feature_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fleet's features from nine tenths of the feed, then refresh with the rest."""
     raw = read_table(spark, data_dir, "field_readings")
-    least, greatest = aggregate(
-        raw, [], least="min(reading_id)", greatest="max(reading_id)"
-    ).first()
+    least, greatest = raw.selectExpr("min(reading_id)", "max(reading_id)").first()
     last_of_first_load = 0 if least is None else least + 9 * (greatest - least) // 10
     table = jobs.LiveFeatureTable(Warehouse.for_run(spark, "feature_table_refresh"))
     table.apply_load(raw.where(f"reading_id <= {last_of_first_load}"), load_no=1)

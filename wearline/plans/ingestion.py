@@ -32,9 +32,8 @@ def ingest_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training line that cannot be loaded, with the reason; the lines go to quarantine."""
     parsed = parse_lines(read_table(spark, data_dir, "train_lines"))
-    return ingest.quarantine_lines(
-        parsed, Warehouse.for_run(spark, "raw_line_rejects")
-    ).drop("line")
+    warehouse = Warehouse.for_run(spark, "raw_line_rejects")
+    return ingest.quarantine_lines(parsed, warehouse).drop("line")
 
 
 def raw_schema_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

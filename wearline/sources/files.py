@@ -42,12 +42,10 @@ class Files:
         if not self._fs.exists(path):
             return []
         # The paths leave the JVM as one string, because fetching each would cost several calls.
-        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._fs.listStatus(path)
-        )
-        entries = self._jvm_class(
-            "org.apache.commons.collections4.IteratorUtils"
-        ).arrayIterator(paths)
+        statuses = self._fs.listStatus(path)
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        iterators = self._jvm_class("org.apache.commons.collections4.IteratorUtils")
+        entries = iterators.arrayIterator(paths)
         listing = self._jvm_class("org.apache.commons.lang3.StringUtils").join(entries, "\r\n")
         return sorted(entry.rsplit("/", 1)[-1] for entry in listing.splitlines())
 

@@ -8,6 +8,7 @@ from wearline.frames import aggregate, latest_per_key, schema_text, within_span
 from wearline.operators import lines
 from wearline.operators.arrivals import LATE_SCHEMA, highest_cycles, late_readings
 from wearline.operators.cleaning import READING_KEY, invalid_readings, valid_readings
+from wearline.operators.series import SeriesLayout
 from wearline.session import cached, run_together
 from wearline.sources.batch_tables import BatchTable, KeyedTable
 from wearline.sources.tables import READING
@@ -91,9 +92,8 @@ class _LateReadings:
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         resumed = self._arrivals.last_batch(before=batch_no) is not None
-        new = self._arrivals.write(
-            batch_no, self._unseen(batch, batch_no) if resumed else batch.distinct()
-        )
+        unseen = self._unseen(batch, batch_no) if resumed else batch.distinct()
+        new = self._arrivals.write(batch_no, unseen)
         judged, known, reached = new, None, new
         if resumed:
             firsts = aggregate(new, ["engine_id"], first_id="min(reading_id)")
@@ -104,7 +104,8 @@ class _LateReadings:
             overtaken = frontiers.where("first_id < last_id")
             if not overtaken.isEmpty():
                 earlier = self._arrivals.read(before=batch_no)
-                judged = new.unionByName(earlier.join(overtaken, "engine_id", "left_semi"))
+                layout = SeriesLayout.fit(earlier, ["engine_id"], ["reading_id"])
+                judged = new.unionByName(layout.attach(earlier, overtaken, "left_semi"))
 
         last_ids = aggregate(reached, ["engine_id"], last_id="max(reading_id)")
         advanced = highest_cycles(reached, ["engine_id"]).join(last_ids, "engine_id")
