@@ -1,6 +1,6 @@
 import os
 import shutil
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 
 import pytest
 
@@ -23,16 +23,16 @@ JVM_OPTIONS = (
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # Started in another folder, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

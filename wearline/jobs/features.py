@@ -49,7 +49,7 @@ def build_feature_table(
     stored, _ = run_together(
         warehouse.spark,
         lambda: store_features(*clean_series(raw, spec.sensors), warehouse, spec, name),
-        lambda: quarantine_readings(raw, warehouse, "readings"),
+        lambda: quarantine_readings(raw, warehouse),
     )
     return stored
 

@@ -17,12 +17,19 @@ from wearline.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def quarantine_lines(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace("rejected_lines", lines.rejected_lines(parsed))
+def _quarantine(rejected: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    # A few rows from every input partition would otherwise make as many tiny files.
+    return warehouse.replace(f"rejected_{name}", rejected.hint("rebalance"))
 
 
-def quarantine_readings(raw: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.replace(f"rejected_{name}", cleaning.invalid_readings(raw))
+def quarantine_lines(parsed: DataFrame, warehouse: Warehouse, name: str = "lines") -> DataFrame:
+    """Replace `rejected_<name>` with the lines that cannot be loaded."""
+    return _quarantine(lines.rejected_lines(parsed), warehouse, name)
+
+
+def quarantine_readings(raw: DataFrame, warehouse: Warehouse, name: str = "readings") -> DataFrame:
+    """Replace `rejected_<name>` with the invalid readings."""
+    return _quarantine(cleaning.invalid_readings(raw), warehouse, name)
 
 
 def load_training_lines(raw_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -67,33 +74,33 @@ def load_test_lines(
 ) -> DataFrame:
     """As `load_test_set`, for series that come as text lines."""
     with cached(lines.parse_lines(raw_lines)) as parsed:
-        warehouse.replace("rejected_test_lines", lines.rejected_lines(parsed))
+        quarantine_lines(parsed, warehouse, "test_lines")
         readings = lines.loaded_lines(parsed).withColumnRenamed("line_id", "reading_id")
         return load_test_set(readings, final_life_lines, warehouse)
 
 
+def _store_by_verdict(judged: DataFrame, key: str, warehouse: Warehouse, name: str) -> DataFrame:
+    """Replace `accepted_<name>` and `rejected_<name>`, and return the two together."""
+
+    def store(verdict: str, condition: str) -> DataFrame:
+        return warehouse.replace(f"{verdict}_{name}", judged.where(condition).dropDuplicates([key]))
+
+    accepted, rejected = run_together(
+        warehouse.spark,
+        lambda: store("accepted", "reason IS NULL"),
+        lambda: store("rejected", "reason IS NOT NULL"),
+    )
+    return accepted.unionByName(rejected)
+
+
 def sort_requests(
     requests: DataFrame, warehouse: Warehouse, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
-    """Replace `accepted_requests` and `rejected_requests`, and return the two together."""
-    with cached(check_requests(requests, spec)) as checked:
-        accepted, rejected = run_together(
-            warehouse.spark,
-            lambda: warehouse.replace("accepted_requests", checked.where("reason IS NULL")),
-            lambda: warehouse.replace("rejected_requests", checked.where("reason IS NOT NULL")),
-        )
-    return accepted.unionByName(rejected)
+    """Store each posted window once, judged, in `accepted_requests` or `rejected_requests`."""
+    return _store_by_verdict(check_requests(requests, spec), "request_id", warehouse, "requests")
 
 
 def sort_bodies(bodies: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace `parsed_bodies` and `rejected_bodies`, and return the two together.
-
-    Only rejected requests keep their `body`.
-    """
-    with cached(parse_bodies(bodies.dropDuplicates(["body_id"]))) as parsed:
-        valid, rejected = run_together(
-            warehouse.spark,
-            lambda: warehouse.replace("parsed_bodies", parsed.where("reason IS NULL").drop("body")),
-            lambda: warehouse.replace("rejected_bodies", parsed.where("reason IS NOT NULL")),
-        )
-    return valid.unionByName(rejected, allowMissingColumns=True)
+    """Store each JSON request once, parsed, in `accepted_bodies` or `rejected_bodies`."""
+    with cached(parse_bodies(bodies)) as parsed:
+        return _store_by_verdict(parsed, "body_id", warehouse, "bodies")

@@ -51,6 +51,7 @@ class TrainingData:
     """Stored examples (key, `split`, `rul`, `features` vector) and the settings that made them."""
 
     examples: DataFrame
+    training_rows: int
     settings: TrainingSettings
 
     @property
@@ -81,11 +82,19 @@ def split_engines(raw: DataFrame, settings: TrainingSettings, longer_than: int)
     return checkpointed(split)
 
 
-def store_examples(rows: DataFrame, split: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Mark rows with their engine's `split` and checkpoint them, evenly mixed, in a fixed order."""
+def count_training_rows(split: DataFrame) -> int:
+    """The feature rows of the engines that are not held out. There must be some."""
     (size,) = aggregate(split.where("split = 'train'"), [], rows="sum(feature_rows)").first()
     if not size:
         raise ValueError("Training needs at least two engines with enough readings")
+    return size
+
+
+def store_examples(rows: DataFrame, split: DataFrame, layout: SeriesLayout, size: int) -> DataFrame:
+    """Mark rows with their engine's `split` and checkpoint them, evenly mixed, in a fixed order.
+
+    `size`, the number of training rows, decides how many partitions they get.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(max(min(cores, size / _FEWEST_ROWS_PER_TASK), size / _MOST_ROWS_PER_TASK))
     marked = layout.attach(rows, split.select("engine_id", "split"))
@@ -98,7 +107,8 @@ def _training_data(
     features: DataFrame, split: DataFrame, layout: SeriesLayout, settings: TrainingSettings
 ) -> TrainingData:
     rows = features.select(*READING_KEY, "rul", feature_vector(settings.feature_columns))
-    return TrainingData(store_examples(rows, split, layout), settings)
+    size = count_training_rows(split)
+    return TrainingData(store_examples(rows, split, layout, size), size, settings)
 
 
 def prepare_readings(
@@ -202,7 +212,7 @@ def _train(
     trainers = [partial(_train_task, task, data, store, run_id) for task in tasks]
     outcomes = dict(zip(tasks, run_together(warehouse.spark, *trainers)))
     if log_run:
-        _log_run(run_id, outcomes, data.settings, warehouse)
+        _log_run(run_id, outcomes, data, warehouse)
     store.publish(run_id, tasks, data.settings.features)
     warehouse.save_document("training_output", sections(outcomes))
     return outcomes
@@ -226,9 +236,11 @@ def _train_task(task: str, data: TrainingData, store: ModelStore, run_id: str) -
 
 
 def _log_run(
-    run_id: str, outcomes: Mapping[str, Outcome], settings: TrainingSettings, warehouse: Warehouse
+    run_id: str, outcomes: Mapping[str, Outcome], data: TrainingData, warehouse: Warehouse
 ) -> None:
+    settings = data.settings
     parameters = asdict(settings.boosting) | {
+        "training_rows": data.training_rows,
         "features": len(settings.feature_columns),
         "validation_share": settings.validation_share,
         "split_seed": settings.split_seed,

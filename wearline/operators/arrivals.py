@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame
 from wearline.config import SCORING_WINDOW
 from wearline.frames import aggregate, extend
 from wearline.operators.series import SEGMENT, SeriesLayout
-from wearline.session import ship_with_tasks
 
 LATE_SCHEMA = (
     "reading_id bigint, engine_id bigint, cycle bigint, cycles_behind bigint, missed_window boolean"
 )
 
-ship_with_tasks(__name__)
-
 
 def highest_cycles(readings: DataFrame, keys: list[str], window: int = SCORING_WINDOW) -> DataFrame:
     """Per group, its `window` highest distinct `cycles`. The limit applies before the shuffle."""

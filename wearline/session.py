@@ -5,19 +5,20 @@ from __future__ import annotations
 import atexit
 import re
 import shutil
-import sys
 import tempfile
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
+    # Lets Spark drop a checkpoint of this session once nothing uses it, which long streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -75,8 +76,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
