@@ -51,3 +51,21 @@ def test_a_stream_runs_until_it_has_caught_up(spark, small_data, warehouse, caps
 def test_strict_validation_fails_the_run(spark, odd_data, capsys):
     with pytest.raises(SchemaError):
         run(capsys, "validate", "--readings", f"{odd_data}/readings.parquet", "--strict")
+
+
+def test_unfinished_series_are_ingested_with_their_final_lives(spark, tmp_path, warehouse, capsys):
+    (tmp_path / "series.txt").write_text("\n".join(map(text_line, fleet({1: 3}))))
+    (tmp_path / "lives.txt").write_text("40\n")
+    files = ("--files", tmp_path / "series.txt", "--final-lives", tmp_path / "lives.txt")
+    run(capsys, "ingest", *files, "--warehouse", warehouse.root)
+    assert sorted(row.rul for row in warehouse.read("test_readings").collect()) == [40, 41, 42]
+    assert json.loads(run(capsys, "expired", "--warehouse", warehouse.root)) == []
+
+
+def test_features_are_refreshed_and_forecasts_evaluated(spark, tmp_path, serving, capsys):
+    add_file(tmp_path, "field_readings", fleet({1: 25}, cycles_left=60))
+    add_file(tmp_path, "final_rul", [{"line_no": 1, "line": "60"}])
+    place = ("--warehouse", serving.root)
+    load = ("--readings", tmp_path / "field_readings.parquet", "--load-no", 1)
+    assert " 15|" in run(capsys, "refresh", *load, *place)
+    assert json.loads(run(capsys, "evaluate", "--data", tmp_path, *place))["rmse"] < 5

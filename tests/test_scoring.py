@@ -12,7 +12,7 @@ from wearline.config import MODEL_SENSORS, Thresholds
 from wearline.jobs import scoring
 from wearline.models.scoring import score_history, score_windows
 from wearline.models.store import ModelNotLoadedError, ModelStore
-from wearline.operators.cleaning import READING_KEY, engine_layout
+from wearline.operators.cleaning import READING_KEY, clean_series, engine_layout
 from wearline.operators.features import feature_table
 from wearline.plans.windows_sql import LATEST_WINDOWS, WINDOW_VERDICTS
 from wearline.sources.alert_log import AlertLog
@@ -113,7 +113,7 @@ def test_the_history_holds_what_each_window_would_have_scored(
         "engine_id", "request_id", "bigint(size(posted)) AS window_size", "'ok' AS status", "posted"
     )
     readings = frame(spark, "field_readings", rows)
-    history = score_history(readings, engine_layout(readings), release)
+    history = score_history(*clean_series(readings, MODEL_SENSORS), release)
     one_by_one = score_windows(windows, ["engine_id", "request_id"], release)
     assert_same_rows(history, one_by_one.drop("status").withColumnRenamed("request_id", "cycle"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from wearline.config import MEASUREMENTS, FeatureSpec
 from wearline.frames import aggregate, extend, extend_once, padded, project
 from wearline.functions.readings import sound_reading
-from wearline.operators.series import SeriesLayout, segment_column
+from wearline.operators.series import SeriesLayout, segment_columns
 
 READING_KEY = ("engine_id", "cycle")
 
@@ -44,7 +44,7 @@ def last_loaded(
     valid: DataFrame, columns: Sequence[str], load_order: str = "reading_id"
 ) -> DataFrame:
     """The key and `columns` of the last row loaded for each engine and cycle."""
-    key = [*READING_KEY, *segment_column(valid)]
+    key = [*READING_KEY, *segment_columns(valid)]
     if not columns:
         return valid.select(*key).distinct()
     latest = aggregate(valid, key, latest=f"max_by(struct({', '.join(columns)}), {load_order})")

@@ -15,7 +15,7 @@ from wearline.frames import extend, project
 from wearline.functions.numbers import total
 from wearline.operators.cleaning import READING_KEY
 from wearline.operators.labels import add_life_columns
-from wearline.operators.series import SeriesLayout, segment_column
+from wearline.operators.series import SeriesLayout, segment_columns
 
 POSITION = "_position"
 
@@ -86,7 +86,7 @@ def feature_table(
     clean: DataFrame, layout: SeriesLayout, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """The key, the `rul` label and all features of each reading that has a full history."""
-    readings = clean.selectExpr(*READING_KEY, *segment_column(clean), *spec.sensors)
+    readings = clean.selectExpr(*READING_KEY, *segment_columns(clean), *spec.sensors)
     rows = layout.with_context(readings, spec.look_back, with_last=True)
     featured = add_features(add_life_columns(rows, layout.window), layout.window, spec)
     complete = layout.own_rows(warmed_up(featured, spec))

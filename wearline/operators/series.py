@@ -24,6 +24,7 @@ from wearline.functions.numbers import finite
 
 SEGMENT = "_segment"
 BORROWED = "_borrowed"
+_OF_CUT_SERIES = "_of_cut_series"
 
 SEGMENT_ROWS_SETTING = "spark.wearline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 20_000
@@ -99,8 +100,11 @@ class SeriesLayout:
         stay where they are, because their repeats must collapse before they move.
         """
         segmented = self.segmented(rows)
-        partition = self.partition if self.cuts else self.keys
-        return segmented.repartition(*partition) if partition and not self.crowded else segmented
+        if self.crowded or not (self.cuts or self.keys):
+            return segmented
+        if not self.cuts:
+            return segmented.repartition(*self.keys)
+        return _marked(segmented.repartition(*self.partition))
 
     def with_context(self, rows: DataFrame, depth: int, with_last: bool = False) -> DataFrame:
         """Prepare `rows` for functions over `window` that look back up to `depth` rows.
@@ -142,7 +146,7 @@ class SeriesLayout:
     @staticmethod
     def own_rows(rows: DataFrame) -> DataFrame:
         """Undo `with_context`."""
-        return rows.where(f"NOT {BORROWED}").drop(BORROWED, SEGMENT)
+        return rows.where(f"NOT {BORROWED}").drop(BORROWED, SEGMENT, _OF_CUT_SERIES)
 
     def with_running_sums(self, rows: DataFrame, /, **amounts: str) -> DataFrame:
         """For each named amount, add its sum up to and including the row, and as `<name>_total`
@@ -213,14 +217,22 @@ class SeriesLayout:
         return f"if({self._is_cut}, 1 + transform(array({point}), point -> {search})[0], 0)"
 
 
-def segment_column(rows: DataFrame) -> list[str]:
-    """The segment number if `rows` has it, to be kept so that their shuffle stays of use."""
-    return [SEGMENT] if SEGMENT in rows.columns else []
+def segment_columns(rows: DataFrame) -> list[str]:
+    """The columns that `gathered` added to `rows`. Keep them, and its shuffle stays of use."""
+    return [name for name in (SEGMENT, _OF_CUT_SERIES) if name in rows.columns]
+
+
+def _marked(segmented: DataFrame) -> DataFrame:
+    """Mark the rows of cut series. A filter on the mark is pushed down to here but no further, so
+    its branch still shares the scan and shuffles before this point with the other branches.
+    """
+    if _OF_CUT_SERIES in segmented.columns:
+        return segmented
+    return extend_once(segmented, **{_OF_CUT_SERIES: f"{SEGMENT} > 0"})
 
 
 def _of_cut_series(segmented: DataFrame) -> DataFrame:
-    # Pushed down, this filter would keep its branch from sharing the scan and shuffles before it.
-    return extend_once(segmented, _is_cut=f"{SEGMENT} > 0").where("_is_cut")
+    return _marked(segmented).where(_OF_CUT_SERIES)
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
