@@ -84,6 +84,8 @@ def test_a_batch_counts_once_if_written_twice_and_not_at_all_if_unfinished(spark
 
     assert contents(table.read()) == [(0, 0), (1, 0)]
     assert contents(table.read(before=1)) == [(0, 0)]
+    with pytest.raises(ValueError, match="grows by batches"):
+        warehouse.read("log")
 
 
 def test_merging_old_batches_changes_no_rows(spark, warehouse):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from wearline.config import FeatureSpec, TrainingSettings
@@ -23,6 +25,8 @@ from wearline.sources.batch_tables import KeyedTable
 from wearline.sources.tables import doubles
 from wearline.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FEATURE_TABLE = "train_features"
 
 
@@ -114,9 +118,10 @@ class LiveFeatureTable:
         return self._features.read()
 
     def apply_load(self, raw: DataFrame, load_no: int) -> None:
-        """Apply the next load. One that was applied before is passed over."""
+        """Apply a load. Numbers must rise: one that does not counts as applied before."""
         applied = self._features.last_batch()
         if applied is not None and load_no <= applied:
+            log.warning("Passing over load %d, as load %d is already applied", load_no, applied)
             return
         clean = clean_readings(raw, ["reading_id", *self._spec.sensors])
         news = extend(clean, load_no=str(load_no))

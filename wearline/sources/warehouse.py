@@ -57,7 +57,9 @@ class Warehouse:
         current = self.folders(name).current()
         if not current:
             raise MissingTableError(f"There is no table {name} in {self.root}")
-        return current[-1].path
+        if len(current) > 1:
+            raise ValueError(f"{name} grows by batches; read it through its BatchTable")
+        return current[0].path
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
