@@ -66,13 +66,14 @@ def references(docs):
 
 @pytest.fixture(scope="module")
 def judged(docs, references):
-    return judge_quality(docs, references=references).collect()
+    return judge_quality(docs.withColumn("given", docs.text), references=references).collect()
 
 
 def test_the_base_counts_of_every_row(judged):
     assert len(judged) == len(ROWS)
     for row in judged:
-        assert (*(row[name] for name in BASE_COUNTS), row.base_failed) == counted_plainly(row.text)
+        counts = (row[name] for name in BASE_COUNTS)
+        assert (*counts, row.base_failed) == counted_plainly(row.given)
         assert not (row.kept and row.base_failed)
     corpora.assert_columns_passed_on(judged[0], "kept", "n_words")
 
@@ -87,7 +88,7 @@ def test_the_word_distance_is_jensen_shannons(judged, references):
     reference = references.where("lang = 'de'").first()
     assert set(GERMAN) <= set(reference.common_words)
     row = next(row for row in judged if row.doc_id == 70)
-    shares = [corpora.words(row.text).count(word) / row.n_words for word in reference.common_words]
+    shares = [corpora.words(row.given).count(word) / row.n_words for word in reference.common_words]
     p, q = [*shares, 1 - sum(shares)], reference.word_shares
 
     def entropy(distribution):
@@ -114,7 +115,7 @@ def test_dropping_leaves_the_kept_rows_unchanged(docs, judged):
     left = drop_low_quality(docs)
     assert left.dtypes == docs.dtypes
     got = left.collect()
-    kept = [(row.doc_id, row.text) for row in judged if row.kept]
+    kept = [(row.doc_id, row.given) for row in judged if row.kept]
     assert corpora.in_any_order(row[:2] for row in got) == corpora.in_any_order(kept)
     corpora.assert_columns_passed_on(got[0])
 

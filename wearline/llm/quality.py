@@ -40,70 +40,71 @@ class QualityRules:
     min_judged_words: int = 50
     """Texts of fewer words get no word distance."""
     common_words: int = 12
+    common_word_letters: int = 5
+    """Common words are function words, and those are short."""
     min_reference_documents: int = 10
-    """A language with fewer texts of `min_words` has no reference."""
+    """A language with fewer texts that pass the base rules has no reference."""
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """`body` with `name` bound to `value`. Catalyst would copy a column into a lambda instead."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _blanked(text: str) -> str:
-    """The text with each ASCII white space character turned into a blank."""
-    for code in range(0x09, 0x0E):
-        text = f"replace({text}, chr({code}), ' ')"
-    return text
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
+) -> DataFrame:
+    """Each row without its text, with counts, `base_failed`, `kept` and the two distances.
 
+    Words are runs of anything but ASCII white space. The counts are `n_words`, `word_chars`,
+    `n_symbols` (any of `#*$%&|<>`), `n_dup_lines` (lines with a word that equal an earlier line)
+    and `n_repeat_words` (words in a window of three that the text has twice or more). A text fails
+    the base rules with too few or too many repeated words. It is kept if it passes them and does
+    not diverge from `references`, by default those that `fit_references` finds in `docs`.
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    parts = extend(extend(rows, blanked=_blanked("text")), parts="split(blanked, ' ')")
-    return extend_once(
-        parts,
-        words="array_remove(parts, '')",
-        n_blanks="size(parts) - 1L",
-        n_chars="CAST(length(blanked) AS bigint)",
-        unusual="regexp_replace(blanked, '[a-z ]+', '')",
-    )
+    It diverges if one distance is over its limit or both are near theirs: the squared distances,
+    less what chance gives a text of that length, together use up more than the squared limits.
 
+    A distance is null, and rejects nothing, if the text is too short for it or `lang` is null or
+    has no reference. A null text counts as empty and fails. Rows are judged one by one and whole,
+    so ids may be null or repeated.
+    """
+    if references is None:
+        measured = checkpointed(_measure(docs, _common_words(docs, rules), rules))
+        references = _median_shares(measured, rules)
+    else:
+        measured = _measure(docs, references, rules)
 
-def _with_histograms(rows: DataFrame) -> DataFrame:
-    """Counts by character class and by common word; the last bin of each holds the rest."""
+    def distance(kind: str, total: str, least: int) -> str:
+        between = jensen_shannon_distance(f"{kind}_counts", total, f"{kind}_shares")
+        return f"IF({total} >= {max(least, 1)}, {between}, NULL)"
 
-    def with_rest(counts: str, total: str) -> str:
-        rest = f"{total} - aggregate(counts, 0L, (so_far, count) -> so_far + count)"
-        return _let("counts", counts, f"array_append(CAST(counts AS array<bigint>), {rest})")
+    def limit_used(kind: str, total: str, limit: float) -> str:
+        by_chance = f"try_divide(size({kind}_counts) - 1, 8 * ln(2) * {total})"
+        return f"greatest(pow({kind}_distance, 2) - {by_chance}, 0) / {limit**2}"
 
-    classes = ", ".join(f"regexp_count(unusual, r'{p}')" for p in CHARACTER_CLASSES.values())
-    common = _let(
-        "found",
-        "filter(words, word -> array_contains(common_words, word))",
-        "transform(common_words, word -> size(found) - size(array_remove(found, word)))",
+    rows = extend(
+        attach(measured.drop("group_size", "common_words"), references, "lang", spread_by="part"),
+        character_distance=distance("character", "n_chars", rules.min_judged_characters),
+        word_distance=distance("word", "n_words", rules.min_judged_words),
     )
-    return extend_once(
-        rows,
-        character_counts=with_rest(f"array(n_blanks, {classes})", "n_chars"),
-        word_counts=with_rest(common, "size(words)"),
+    by_characters = limit_used("character", "n_chars", rules.max_character_distance)
+    by_words = limit_used("word", "n_words", rules.max_word_distance)
+    rows = extend(rows, kept=f"NOT base_failed AND {by_characters} + {by_words} <= 1")
+    return unshelve(
+        rows, *BASE_COUNTS, "base_failed", "kept", "character_distance", "word_distance"
     )
 
 
-def _repeated_words() -> str:
-    """How many words lie in a window of three that occurs twice or more, in O(n log n)."""
-    windows = """transform(slice(words, 3, size(words)),
-                           (word, at) -> concat_ws(' ', words[at], words[at + 1], word))"""
-    ordered = "sort_array(transform(windows, (gram, at) -> named_struct('gram', gram, 'at', at)))"
-    starts = """sort_array(filter(ordered, (one, at) -> one.gram = get(ordered, at - 1).gram
-                                                     OR one.gram = get(ordered, at + 1).gram).at)"""
-    covered = """aggregate(transform(starts, (start, at) -> least(3, start - get(starts, at - 1))),
-                           0L, (so_far, count) -> so_far + count)"""
-    counted = _let("ordered", ordered, _let("starts", starts, covered))
-    all_distinct = "size(array_distinct(windows)) = size(windows)"
-    return _let("windows", windows, f"IF({all_distinct}, 0L, {counted})")
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The documents, unchanged, that `judge_quality` keeps. No text is shuffled."""
+    rows = shelve(docs, lang="lang", text="text")
+    return unshelve(judge_quality(rows, rules).where("kept"))
 
 
-def _repeated_lines() -> str:
-    lines = r"filter(split(text, chr(10)), line -> line RLIKE r'[^\x20\x09-\x0D]')"
-    return _let("lines", lines, "CAST(size(lines) - size(array_distinct(lines)) AS bigint)")
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """For each `lang`: its `common_words`, `word_shares` and `character_shares`.
+
+    The common words are the short ones that most of its documents have. Each share is the median
+    over all that pass the base rules, scaled so that the shares sum to one. So junk and copies
+    hardly move a reference unless they are the majority.
+    """
+    return _median_shares(_measure(docs, _common_words(docs, rules), rules), rules)
 
 
 def jensen_shannon_distance(counts: str, total: str, reference: str) -> str:
@@ -111,112 +112,115 @@ def jensen_shannon_distance(counts: str, total: str, reference: str) -> str:
     terms = f"""zip_with(transform({counts}, count -> count / {total}), {reference},
                          (p, q) -> IF(p > 0, p * log2(2 * p / (p + q)), 0)
                                  + IF(q > 0, q * log2(2 * q / (p + q)), 0))"""
-    return f"sqrt(abs(aggregate({terms}, 0D, (so_far, term) -> so_far + term)) / 2)"
+    return f"sqrt(abs({_sum(terms, '0D')}) / 2)"
 
 
-def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each `lang`: its `common_words`, `word_shares` and `character_shares`.
+def _sum(array: str, zero: str = "0L") -> str:
+    return f"aggregate({array}, {zero}, (so_far, term) -> so_far + term)"
 
-    They come from all its texts of at least `min_words`. The common words are those, made of
-    letters, that most documents have. Each share is the median over the documents, scaled so that
-    the shares sum to one; so junk and copies hardly move a reference unless they are the majority.
-    """
-    long_enough = f"size(words) >= {max(rules.min_words, 1)}"
-    rows = project(docs.where("lang IS NOT NULL"), "lang", text=TEXT, part="spark_partition_id()")
-    languages = checkpointed(aggregate(docs, ["lang"], group_size="count(*)"))
 
-    used = project(
-        _with_words(rows).where(long_enough), "lang", word="explode(array_distinct(words))"
-    )
+def _let(body: str, **values: str) -> str:
+    """`body` with each name bound in turn. Catalyst would copy a column into a lambda instead."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    short = rf"r'\s([\p{{L}}\p{{M}}]{{1,{rules.common_word_letters}}})(?=\s)'"
+    found = f"array_distinct(regexp_extract_all(concat(' ', {TEXT}, ' '), {short}, 1))"
+    # Every document also has the empty word, which thus comes first and counts the documents.
+    used = project(docs, "lang", word=f"explode(array_append({found}, ''))")
     spread = aggregate(used, ["lang", "word"], documents="count(*)")
-    # Written on the count as well, the test runs once for each distinct word and not for each use.
-    spread = spread.where(r"IF(word RLIKE r'\A[\p{L}\p{M}]+\z', documents, 0) > 1")
     place = "row_number() OVER (PARTITION BY lang ORDER BY documents DESC, word)"
-    ranked = extend(spread, place=place).where(f"place <= {rules.common_words}")
-    common = aggregate(ranked, ["lang"], common_words="sort_array(collect_list(word))")
-    common = project(
-        languages.join(common, "lang", "left"),
-        "lang",
-        "group_size",
-        common_words="coalesce(common_words, array())",
+    ranked = extend(spread, place=place).where(f"place <= {rules.common_words + 1}")
+    words = "sort_array(collect_list(nullif(word, '')))"
+    common = aggregate(ranked, ["lang"], group_size="max(documents)", common_words=words)
+    return checkpointed(common)
+
+
+def _measure(docs: DataFrame, languages: DataFrame, rules: QualityRules) -> DataFrame:
+    """The base counts and both histograms of each document. The last bin of each holds the rest."""
+    rows = shelve(docs, "text", lang="lang", text=TEXT, part="spark_partition_id()")
+    rows = attach(rows, languages.select("lang", "group_size", "common_words"), "lang", "part")
+    blanked = "text"
+    for code in range(0x09, 0x0E):
+        blanked = f"replace({blanked}, chr({code}), ' ')"
+    rows = extend_once(
+        extend(extend(rows, blanked=blanked), parts="split(blanked, ' ')"),
+        words="array_remove(parts, '')",
+        n_blanks="size(parts) - 1L",
+        n_chars="bigint(length(blanked))",
+        unusual="regexp_replace(blanked, '[a-z ]+', '')",
+    )
+
+    classes = ", ".join(f"regexp_count(unusual, r'{p}')" for p in CHARACTER_CLASSES.values())
+    is_short = f"length(word) <= {rules.common_word_letters}"
+    uses = "bigint(size(found) - size(array_remove(found, word)))"
+    rows = extend_once(
+        rows,
+        n_words="bigint(size(words))",
+        word_chars="n_chars - n_blanks",
+        n_symbols="bigint(regexp_count(unusual, '[#*$%&|<>]'))",
+        n_dup_lines=_let(
+            "bigint(size(lines) - size(array_distinct(lines)))",
+            lines=r"filter(split(text, chr(10)), line -> line RLIKE r'\S')",
+        ),
+        n_repeat_words=_repeated_words(),
+        character_counts=_let(
+            f"array_append(counts, n_chars - {_sum('counts')})",
+            counts=f"array(n_blanks, {classes})",
+        ),
+        word_counts=_let(
+            f"array_append(counts, size(words) - {_sum('counts')})",
+            found=f"filter(words, word -> {is_short} AND array_contains(common_words, word))",
+            counts=f"transform(common_words, word -> {uses})",
+        ),
+    ).drop("text", "blanked", "parts", "words", "unusual")
+    repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    return extend(rows, base_failed=f"n_words < {rules.min_words} OR {repetitive}")
+
+
+def _repeated_words() -> str:
+    """How many of `words` lie in a window of three that occurs twice or more, in O(n log n).
+
+    Sorting the windows puts equal ones side by side. Most texts repeat few, so hashes first rule
+    out the windows that need no sorting, unless looking them up would cost more than it saves.
+    """
+    return _let(
+        _sum("transform(starts, (start, at) -> least(3, start - get(starts, at - 1)))"),
+        hashes="""transform(slice(words, 3, size(words)),
+                            (word, at) -> hash(words[at], words[at + 1], word))""",
+        rising="sort_array(hashes)",
+        twice="array_distinct(filter(rising, (one, at) -> one = get(rising, at + 1)))",
+        suspects="""CASE
+            WHEN size(twice) = 0 THEN array()
+            WHEN size(twice) > 400 THEN sequence(1, size(hashes))
+            ELSE filter(sequence(1, size(hashes)), at -> array_contains(twice, hashes[at - 1]))
+        END""",
+        ordered="""sort_array(transform(suspects, at ->
+                       named_struct('gram', concat_ws(' ', slice(words, at, 3)), 'start', at)))""",
+        starts="""sort_array(filter(ordered, (one, at) ->
+                      one.gram IN (get(ordered, at - 1).gram, get(ordered, at + 1).gram)).start)""",
     )
-    common = checkpointed(common)
 
+
+def _median_shares(measured: DataFrame, rules: QualityRules) -> DataFrame:
     def medians(counts: str, total: str, bins: int) -> str:
         # Rounded shares have few distinct values, which bounds the state of an exact median.
         each = (f"median(round(get({counts}, {at}) / {total}, 4))" for at in range(bins))
         return f"array_compact(array({', '.join(each)}))"
 
     def scaled(shares: str) -> str:
-        total = f"aggregate({shares}, 0D, (so_far, share) -> so_far + share)"
-        return f"transform({shares}, share -> try_divide(share, {total}))"
+        return f"transform({shares}, share -> try_divide(share, {_sum(shares, '0D')}))"
 
-    measured = _with_words(attach(rows, common, "lang", spread_by="part")).where(long_enough)
+    language = ["lang", "group_size", "common_words"]
     typical = aggregate(
-        _with_histograms(measured),
-        ["lang", "group_size", "common_words"],
+        measured.where("lang IS NOT NULL AND NOT base_failed AND n_words > 0"),
+        language,
         documents="count(*)",
         by_class=medians("character_counts", "n_chars", len(CHARACTER_CLASSES) + 2),
-        by_word=medians("word_counts", "size(words)", rules.common_words + 1),
+        by_word=medians("word_counts", "n_words", rules.common_words + 1),
     ).where(f"documents >= {rules.min_reference_documents}")
     shares = {"word_shares": scaled("by_word"), "character_shares": scaled("by_class")}
-    return checkpointed(project(typical, "lang", "group_size", "common_words", **shares))
-
-
-def judge_quality(
-    docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
-) -> DataFrame:
-    """Each row with its counts, `base_failed`, `kept`, `character_distance` and `word_distance`.
-
-    Words are runs of anything but ASCII white space. The counts are `n_words`, `word_chars`,
-    `n_symbols` (any of `#*$%&|<>`), `n_dup_lines` (lines with a word that equal an earlier line)
-    and `n_repeat_words` (words in a window of three that the text has twice or more). A text fails
-    the base rules with too few or too many repeated words. It is kept if it passes them and does
-    not diverge from `references`, by default those that `fit_references` finds in `docs`.
-
-    It diverges if one distance is over its limit or both are near theirs: the squared distances,
-    less what chance gives a text of that length, together use up more than the squared limits.
-
-    A distance is null, and rejects nothing, if the text is too short for it or `lang` is null or
-    has no reference. A null text counts as empty and fails. Rows are judged one by one and whole,
-    so ids may be null or repeated.
-    """
-    references = fit_references(docs, rules) if references is None else references
-    rows = shelve(docs, lang="lang", text=TEXT, part="spark_partition_id()")
-    rows = _with_histograms(_with_words(attach(rows, references, "lang", spread_by="part")))
-
-    def distance(kind: str, total: str, least: int) -> str:
-        measured = jensen_shannon_distance(f"{kind}_counts", total, f"{kind}_shares")
-        return f"IF({total} >= {max(least, 1)}, {measured}, NULL)"
-
-    def limit_used(kind: str, total: str, limit: float) -> str:
-        by_chance = f"try_divide(size({kind}_counts) - 1, 8 * ln(2) * {total})"
-        return f"greatest(pow({kind}_distance, 2) - {by_chance}, 0) / {limit**2}"
-
-    rows = extend_once(
-        rows,
-        n_words="CAST(size(words) AS bigint)",
-        word_chars="n_chars - n_blanks",
-        n_symbols="CAST(regexp_count(unusual, '[#*$%&|<>]') AS bigint)",
-        n_dup_lines=_repeated_lines(),
-        n_repeat_words=_repeated_words(),
-        character_distance=distance("character", "n_chars", rules.min_judged_characters),
-        word_distance=distance("word", "size(words)", rules.min_judged_words),
-    )
-    rows = extend(
-        rows,
-        base_failed=f"""n_words < {rules.min_words}
-                        OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words""",
-        diverges=f"""{limit_used("character", "n_chars", rules.max_character_distance)}
-                     + {limit_used("word", "n_words", rules.max_word_distance)} > 1""",
-    )
-    rows = extend(rows, kept="NOT base_failed AND NOT diverges")
-    return unshelve(
-        rows, *BASE_COUNTS, "base_failed", "kept", "character_distance", "word_distance"
-    )
-
-
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents, unchanged, that `judge_quality` keeps. No text is shuffled."""
-    rows = shelve(docs, lang="lang", text="text")
-    return unshelve(judge_quality(rows, rules).where("kept"))
+    return checkpointed(project(typical, *language, **shares))
