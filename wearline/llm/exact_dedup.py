@@ -140,27 +140,28 @@ def _repeated_texts(rows: DataFrame, fan_in: int) -> DataFrame:
 
     def merger(level: int):
         def merge(runs: pa.Table) -> pa.Table:
-            merged = merge_runs(map(_unpack_run, runs["entries"].to_pylist()))
-            return pa.table(hand_up(merged, runs["node"][0].as_py(), level))
+            return pa.table(hand_up(_merged(runs), runs["node"][0].as_py(), level))
 
         return merge
 
     fields = ["digest", "n_bytes", "sha256", "rank IS NULL", "coalesce(rank, 0)", "row", "1"]
     runs = map_batches(rows.selectExpr("leaf", *fields), sort_leaves, _RUNS)
-    for level in range(1, passes + 1):
+    for level in range(1, passes):
         runs = runs.groupBy("node", "digest_range").applyInArrow(merger(level), _RUNS)
-    return map_batches(runs, _groups, _GROUPS)
-
-
-def _groups(batches: Batches) -> Batches:
-    for batch in batches:
-        packed = _unpack_run(b"".join(batch["entries"].to_pylist()))
-        entries = [entry for entry in map(Entry._make, packed) if entry.group_size > 1]
-        ranks = [None if entry.has_no_id else entry.rank for entry in entries]
-        columns = {
-            "sha256": pa.array([entry.sha256 for entry in entries], pa.binary()),
-            "keep_rank": pa.array(ranks, pa.int64()),
-            "keep_row": pa.array([entry.row for entry in entries], pa.int64()),
-            "group_size": pa.array([entry.group_size for entry in entries], pa.int64()),
-        }
-        yield pa.record_batch(columns)
+    return runs.groupBy("digest_range").applyInArrow(_merge_root, _GROUPS)
+
+
+def _merged(runs: pa.Table) -> Iterator[Entry]:
+    return merge_runs(map(_unpack_run, runs["entries"].to_pylist()))
+
+
+def _merge_root(runs: pa.Table) -> pa.Table:
+    entries = [entry for entry in _merged(runs) if entry.group_size > 1]
+    ranks = [None if entry.has_no_id else entry.rank for entry in entries]
+    columns = {
+        "sha256": pa.array([entry.sha256 for entry in entries], pa.binary()),
+        "keep_rank": pa.array(ranks, pa.int64()),
+        "keep_row": pa.array([entry.row for entry in entries], pa.int64()),
+        "group_size": pa.array([entry.group_size for entry in entries], pa.int64()),
+    }
+    return pa.table(columns)
