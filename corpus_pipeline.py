@@ -40,11 +40,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids, with digests of the ids and of their decoding."""
+    """Replace each row's text by its token ids, with digests of the ids and of their decoding.
+
+    What is decoded are the ids as they were stored, so the digests vouch for the storage as well.
+    """
     ranks_path = queries.tokenizer_file(queries.TRAINING_VOCABULARY)
     # The order of the files is the mixture's, and the same whenever they are read.
     encoded = bpe.encode(docs, ranks_path, order_by="monotonically_increasing_id()")
-    return queries.with_round_trip_digests(encoded, ranks_path)
+    return queries.with_round_trip_digests(stored(encoded, "token-ids"), ranks_path)
 
 
 STAGES = [
