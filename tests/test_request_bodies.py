@@ -62,6 +62,7 @@ def by_python(body):
 
 def odd_bodies():
     values = f"""12.0 1.2e1 12E0 12.5 0 -0 -1 1e999 1e-999 1e30 {2**63 - 1} {2**63} {2**53 + 1}
+        11.9999999999999999999 12.0000000000000000001 1200e-2 1201e-2 0.012e+3 1.2{"0" * 40}e1
         null true [] [1] {{}}
         "12" "12.0" "1e1" "012" "+12" "12f" "" "NaN" "Infinity" "0x1" "{2**63 - 1}" "\\u0031" "1\\n"
         NaN Infinity -Infinity 012 +12 .5 5. '12' tru""".split() + ['" 12"', '{"s1": 1}']
@@ -101,6 +102,10 @@ def odd_bodies():
     yield BODY.replace(
         "{", '{"Engine_ID": 0, "WINDOW": 1, "ü": "日本語 😀", "_error": 1, "_end": 2, ', 1
     )
+    for name in ("_end", "_mark"):
+        yield f'{BODY}, {{"{name}": "."}}]}} junk'
+        yield f'{{}}], "_items": [{{"{name}": "."}}, {BODY}'
+    yield f'{{}}], "_items": [{BODY}'
     yield BODY.replace("{", '{"note": "two\nlines", ', 1)
     yield BODY.replace("engine_id", "engine\\u005fid")
     yield json.dumps({"window": [dict(reversed(reading(3).items()))], "engine_id": 1}, indent=2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from wearline.config import FAILURE_HORIZON, MEASUREMENTS, RUL_CAP
 from wearline.functions.numbers import all_finite
 
@@ -11,12 +13,12 @@ def positive(key: str) -> str:
     return f"coalesce({key} > 0, false)"
 
 
-def sound_reading(prefix: str = "") -> str:
+def sound_reading(prefix: str = "", measurements: Sequence[str] = MEASUREMENTS) -> str:
     """True for a positive cycle and finite measurements; otherwise false or null.
 
     `prefix` addresses the fields of a struct, as in `"r."`.
     """
-    return f"({prefix}cycle > 0 AND {all_finite([prefix + name for name in MEASUREMENTS])})"
+    return f"({prefix}cycle > 0 AND {all_finite([prefix + name for name in measurements])})"
 
 
 def capped_rul(cycles_left: str, cap: int = RUL_CAP) -> str:

@@ -19,24 +19,28 @@ from wearline.operators.series import SeriesLayout, segment_columns
 READING_KEY = ("engine_id", "cycle")
 
 _KEYED = "engine_id > 0 AND cycle > 0"
-_VALID = f"(engine_id > 0 AND {sound_reading()})"
 _SKETCH_BITS = 14
 
 
+def _valid(measurements: Sequence[str] = MEASUREMENTS) -> str:
+    return f"(engine_id > 0 AND {sound_reading(measurements=measurements)})"
+
+
 def engine_layout(readings: DataFrame) -> SeriesLayout:
     """The layout of each engine's readings by cycle."""
     return SeriesLayout.fit(readings.where(_KEYED), ["engine_id"], ["cycle"])
 
 
-def valid_readings(raw: DataFrame) -> DataFrame:
-    return raw.where(_VALID)
+def valid_readings(raw: DataFrame, measurements: Sequence[str] = MEASUREMENTS) -> DataFrame:
+    return raw.where(_valid(measurements))
 
 
-def invalid_readings(raw: DataFrame) -> DataFrame:
+def invalid_readings(raw: DataFrame, measurements: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """The other rows, unchanged, with a `reason`."""
     # Not a plain filter: from one condition on so many columns, if they are computed or renamed,
     # Catalyst derives exponentially many constraints.
-    reason = f"CASE WHEN {_VALID} THEN NULL WHEN {_KEYED} THEN 'bad_number' ELSE 'bad_key' END"
+    valid = _valid(measurements)
+    reason = f"CASE WHEN {valid} THEN NULL WHEN {_KEYED} THEN 'bad_number' ELSE 'bad_key' END"
     return extend_once(raw, reason=reason).where("reason IS NOT NULL")
 
 
@@ -51,15 +55,21 @@ def last_loaded(
     return latest.selectExpr(*key, "latest.*")
 
 
-def clean_readings(raw: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> DataFrame:
+def clean_readings(
+    raw: DataFrame,
+    columns: Sequence[str] = MEASUREMENTS,
+    measurements: Sequence[str] = MEASUREMENTS,
+) -> DataFrame:
     """The key and `columns` of every clean reading. Other columns never reach the shuffle."""
-    return last_loaded(valid_readings(raw), columns)
+    return last_loaded(valid_readings(raw, measurements), columns)
 
 
-def clean_series(raw: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, SeriesLayout]:
+def clean_series(
+    raw: DataFrame, columns: Sequence[str], measurements: Sequence[str] = MEASUREMENTS
+) -> tuple[DataFrame, SeriesLayout]:
     """The clean readings and their layout, already shuffled as its window functions need them."""
     layout = engine_layout(raw)
-    return last_loaded(layout.gathered(valid_readings(raw)), columns), layout
+    return last_loaded(layout.gathered(valid_readings(raw, measurements)), columns), layout
 
 
 def engine_lifetimes(clean: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
@@ -84,7 +94,7 @@ def load_summary(loads: Mapping[str, DataFrame]) -> DataFrame:
         DataFrame.unionByName,
         (
             project(
-                raw, "reading_id", source=f"'{name}'", key=f"if({_VALID}, (engine_id, cycle), NULL)"
+                raw, "reading_id", source=f"'{name}'", key=f"if({_valid()}, (engine_id, cycle), NULL)"
             )
             for name, raw in loads.items()
         ),
