@@ -138,3 +138,16 @@ def test_the_blend_beats_every_single_model(spark, medium_data):
 
 def test_there_is_no_blend_without_common_readings(spark, odd_data):
     assert evaluation.stacked_blend_weights(spark, odd_data).count() == 0
+
+
+def test_hundreds_of_models_are_blended(spark):
+    predictions = spark.range(501 * 8).selectExpr(
+        "id % 501 AS model_id",
+        "1L AS engine_id",
+        "id div 501 AS cycle",
+        "10 + cycle AS actual_rul",
+        "actual_rul + if(model_id = 77, 0D, 5 + sin(id)) AS predicted_rul",
+    )
+    blend = records(blend_weights(predictions), "model_id")
+    assert [row["model_id"] for row in blend] == list(range(501))
+    assert blend[77]["model_rmse"] == 0 and blend[0]["blend_rmse"] < 1e-3
