@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from wearline.config import SCORING_WINDOW
-from wearline.frames import aggregate, extend
+from wearline.frames import aggregate, extend, project
 from wearline.operators.series import SEGMENT, SeriesLayout
 
 LATE_SCHEMA = (
@@ -34,7 +34,8 @@ def late_readings(
     different higher cycles had already come, so the reading will never be scored. `known` holds
     `engine_id` and `cycle` of readings that came before all the arrivals.
 
-    No window function gives a running n-th highest distinct value, so this one step is in Python.
+    No window function gives a running n-th highest distinct value. Python finds it, but only in the
+    segments where some arrival is far enough behind to have missed the window.
     """
     layout = SeriesLayout.fit(arrivals, ["engine_id"], ["reading_id"])
     rows = arrivals.selectExpr("reading_id", "engine_id", "cycle")
@@ -49,15 +50,26 @@ def late_readings(
         rows = rows.unionByName(inherited, allowMissingColumns=True)
 
     # Rows without a reading_id only set the scene: they sort first and are never reported.
-    gathered = rows.repartition(*layout.partition)
-    ordered = gathered.sortWithinPartitions(*layout.partition, "reading_id")
+    segment = f"PARTITION BY {', '.join(layout.partition)} ORDER BY reading_id"
+    highest = f"max(cycle) OVER ({segment} ROWS UNBOUNDED PRECEDING)"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    rows = extend(
+        extend(rows, cycles_behind=f"if(reading_id IS NULL, 0, {highest} - cycle)"),
+        _doubtful=f"max(cycles_behind) OVER ({segment} {whole}) >= {window}",
+    )
+    settled = project(
+        rows.where("NOT _doubtful AND cycles_behind > 0"),
+        "reading_id", "engine_id", "cycle", "cycles_behind",
+        missed_window="false",
+    )
+    ordered = rows.where("_doubtful").sortWithinPartitions(*layout.partition, "reading_id")
     flagged = ordered.selectExpr(
         *layout.partition,
         "cycle",
         "reading_id IS NOT NULL AS arrived",
         "coalesce(reading_id, 0) AS reading_id",
     )
-    return flagged.mapInPandas(partial(_scan, window=window), LATE_SCHEMA)
+    return settled.unionByName(flagged.mapInPandas(partial(_scan, window=window), LATE_SCHEMA))
 
 
 def _inherit(segments: pd.DataFrame, window: int) -> pd.DataFrame:
