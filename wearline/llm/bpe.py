@@ -10,29 +10,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wearline.llm.batches import (
-    Batches,
     binary_array,
     bounds_of,
     byte_strings,
-    map_batches,
+    map_rows,
     per_worker,
     raw_bytes,
 )
 from wearline.llm.blocks import CorpusLookup, Requests, look_up
-from wearline.llm.columns import TEXT, shelve, shelved_names, unshelve
+from wearline.llm.columns import TEXT, shelve, unshelve
 from wearline.llm.pretokens import class_table, split_pretokens
 from wearline.llm.words import digests
 
 _SINGLE_BYTES = {bytes([byte]): byte for byte in range(0x100)}
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -145,61 +140,28 @@ def encode(
     return unshelve(look_up(rows, word_ids, ["place", "text"], block_bytes), "token_ids")
 
 
-def token_table(spark: SparkSession, ranks_path: str) -> DataFrame:
+def token_table(ranks_path: str) -> pa.RecordBatch:
     """The `token_bytes` of every `token_id`. Its size is the vocabulary's, whatever the corpus."""
     ranks = read_ranks(ranks_path)
     ids = pa.array(ranks.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"token_id": ids, "token_bytes": list(ranks)}))
+    return pa.record_batch({"token_id": ids, "token_bytes": list(ranks)})
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     """Each row with `decoded`, the bytes that its `token_ids` stand for.
 
-    A null array becomes an empty one, of no bytes. An id that is null or unknown gives U+FFFD.
+    The ids are exploded and joined with the broadcast token table batch by batch, so nothing is
+    shuffled. A null array gives no bytes. An id that is null or unknown gives those of U+FFFD.
     """
+    table = per_worker(rows.sparkSession, token_table(ranks_path))
+
+    def join(batch: pa.RecordBatch) -> dict:
+        lists = batch["token_ids"]
+        matches = pc.index_in(lists.flatten(), table.value["token_id"])
+        pieces = table.value["token_bytes"].take(matches).fill_null("\ufffd".encode())
+        offsets, data = raw_bytes(pieces)
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        return {"token_ids": lists, "decoded": binary_array(offsets[bounds], data)}
+
     rows = shelve(rows, "token_ids", token_ids="CAST(token_ids AS array<int>)")
-    others = rows.select(shelved_names(rows))
-    tokens = rows.select(*others.columns, F.posexplode_outer("token_ids").alias("at", "token_id"))
-    # A broadcast join leaves the tokens of a row together and in order, so nothing is shuffled.
-    # The other columns ride on the first token as one string, so the rest stay narrow.
-    owner = F.to_json(F.struct(*others.columns), _EXACT_TIMES)
-    table = F.broadcast(token_table(rows.sparkSession, ranks_path))
-    joined = tokens.join(table, "token_id", "left").select(
-        F.when(F.expr("coalesce(at, 0) = 0"), owner).alias("owner"),
-        "token_id",
-        F.expr("coalesce(token_bytes, IF(at IS NULL, X'', X'EFBFBD')) AS piece"),
-    )
-    whole = map_batches(joined, _concatenate, "owner string, token_ids array<int>, decoded binary")
-    restored = whole.withColumn("owner", F.from_json("owner", others.schema, _EXACT_TIMES))
-    return unshelve(restored.select("owner.*", "*"), "token_ids", "decoded")
-
-
-def _concatenate(batches: Batches) -> Batches:
-    for batch in _whole_rows(batches):
-        bounds = np.append(_first_tokens(batch), len(batch))
-        offsets, data = raw_bytes(batch["piece"])
-        is_token = np.diff(offsets) > 0
-        ids = batch["token_id"].filter(is_token)
-        columns = {
-            "owner": batch["owner"].drop_null(),
-            "token_ids": pa.ListArray.from_arrays(bounds_of(is_token)[bounds], ids),
-            "decoded": binary_array(offsets[bounds], data),
-        }
-        yield pa.record_batch(columns)
-
-
-def _first_tokens(batch: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(batch["owner"].is_valid())
-
-
-def _whole_rows(batches: Batches) -> Batches:
-    """The same tokens, in batches that never end within a row."""
-    held = []
-    for batch in batches:
-        firsts = _first_tokens(batch)
-        if len(firsts) and (held or firsts[-1]):
-            yield pa.concat_batches([*held, batch[: firsts[-1]]])
-            held, batch = [], batch[firsts[-1] :]
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
+    return map_rows(rows, join, "token_ids array<int>, decoded binary")
