@@ -33,7 +33,8 @@ POSTINGS_PER_SLICE = 1000
 # Verifying a candidate costs about one joined posting for each shingle of the document.
 _VERIFY_COST = 1.0
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_PREFIX_COLUMNS = ("words", "fingerprint", "prefix", "n_unique", "matches", "commonness")
+_SIGNATURE_BITS = 512
+_PREFIX_COLUMNS = "words fingerprint prefix n_unique matches commonness signature".split()
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ class _Prefixes(CorpusLookup):
     answer_type = pa.int32()
     result_schema = (
         "doc_id bigint, n_shingles bigint, words string, fingerprint binary, prefix array<bigint>, "
-        "n_unique bigint, matches int, commonness double"
+        "n_unique bigint, matches int, commonness double, signature array<bigint>"
     )
 
     def __init__(self, similarity: Similarity) -> None:
@@ -154,11 +155,18 @@ class _Prefixes(CorpusLookup):
             commonness = np.log(frequencies[own]).mean()
             words = b" ".join(block["text"][row].as_buffer().to_pybytes().lower().split())
             fingerprint = hashlib.sha256(words).digest()
-            profiles[row] = (words, fingerprint, prefix, n_unique[row], matches, commonness)
+            figures = (n_unique[row], matches, commonness, _signature(hashes[own]))
+            profiles[row] = (words, fingerprint, prefix, *figures)
         prefixes = dict(zip(_PREFIX_COLUMNS, zip(*profiles)))
         return {"doc_id": block["doc_id"], "n_shingles": sizes, **prefixes}
 
 
+def _signature(hashes: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so sets differ in at least as many shingles as these in bits."""
+    flips = np.bincount(hashes % _SIGNATURE_BITS, minlength=_SIGNATURE_BITS)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def _spanning_links(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links, as ids `a` and `b`, to connect whatever all links would connect.
 
@@ -205,12 +213,14 @@ def _overlap_needed(first_size: str, second_size: str, ratio: Fraction) -> str:
 
 
 def _pairs_across_stars(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every two postings of a shingle that belong to different stars, once.
+    """Every two postings of a shingle that belong to different stars and might link, once.
 
     Only the postings outside a list's leading star look for partners, so a star costs nothing in
     its own lists. Long lists are cut into slices, which those postings visit in separate tasks.
+    Variants of one text share their prefixes even where they just fail to link; such pairs are
+    ruled out by their signatures within the join (Sandes et al., 2017), and never become rows.
     """
-    postings = _postings(texts, "coalesce(star, struct(commonness, text_id)) AS star")
+    postings = _postings(texts, "signature", "coalesce(star, struct(commonness, text_id)) AS star")
     lists = aggregate(
         postings,
         ["shingle"],
@@ -230,12 +240,24 @@ def _pairs_across_stars(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "shingle",
         "own",
         "star",
+        "signature",
         slice="explode(sequence(0, slices - 1))",
     )
     residents = project(
-        postings, "shingle", other="own", other_star="star", slice="pmod(hash(own.text), slices)"
+        postings,
+        "shingle",
+        other="own",
+        other_star="star",
+        other_signature="signature",
+        slice="pmod(hash(own.text), slices)",
+    )
+    differing = " + ".join(
+        f"bit_count(signature[{at}] ^ other_signature[{at}])" for at in range(_SIGNATURE_BITS // 64)
+    )
+    overlap = _overlap_needed("own.size", "other.size", similarity.ratio)
+    return visitors.join(residents, ["shingle", "slice"]).where(
+        f"star < other_star AND {differing} <= own.size + other.size - 2 * ({overlap})"
     )
-    return visitors.join(residents, ["shingle", "slice"]).where("star < other_star")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
