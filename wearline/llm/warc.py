@@ -147,7 +147,10 @@ def read_archives(spark: SparkSession, folder: str, where: str = "true") -> Data
 
     wanted = read_index(spark, folder).where(where)
     members = project(wanted, "archive", "offset", "length", split=f"offset div {SPLIT_BYTES}")
-    return members.groupBy("archive", "split").applyInArrow(read_split, _RECORDS)
+    # Left to itself, Spark would size the tasks by the index and not by what it points to.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = members.repartition(tasks, "archive", "split").groupBy("archive", "split")
+    return splits.applyInArrow(read_split, _RECORDS)
 
 
 def _record_id(page: object, digest: str) -> str:
