@@ -56,7 +56,8 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, warehouse):
 
     warehouse.replace("things", warehouse.read("things").selectExpr("value AS key", "key AS value"))
     assert contents(warehouse.read("things")) == [(2, 1)]
-    assert warehouse.expired_folders() == [first]
+    failed = first.replace("version-00000000", "version-00000001")
+    assert warehouse.expired_folders() == [first, failed]
 
 
 def test_thresholds_have_defaults_and_come_back_as_saved(spark, warehouse):
@@ -88,23 +89,34 @@ def test_a_batch_counts_once_if_written_twice_and_not_at_all_if_unfinished(spark
         warehouse.read("log")
 
 
-def test_merging_old_batches_changes_no_rows(spark, warehouse):
+def test_the_first_outcome_of_a_repeated_batch_stands(spark, warehouse):
     log = BatchTable(warehouse, "log", PAIRS)
-    latest = KeyedTable(warehouse, "latest", PAIRS, ["key"])
-    greatest = KeyedTable(warehouse, "greatest", PAIRS, ["key"], version="value")
-    written = [(n % 2, 10 - n) for n in range(5)]
-    for table in (log, latest, greatest):
-        table.merge_after = 2
-        for row in written:
-            table.append(pairs(spark, row))
-
-    needed = {file.removeprefix("file://").rsplit("/", 1)[0] for file in log.read().inputFiles()}
-    assert len(needed) == 2
-    assert needed == set(map(str, Path(log.path).iterdir())) - set(warehouse.expired_folders())
-    assert contents(log.read()) == sorted(written)
-    assert contents(latest.read()) == [(0, 6), (1, 7)]
-    assert contents(latest.lookup(pairs(spark, (0, 0)), before=4)) == [(0, 8)]
-    assert contents(greatest.read()) == [(0, 10), (1, 9)]
+    keyed = KeyedTable(warehouse, "keyed", PAIRS, ["key"], partition="key")
+    for table in (log, keyed):
+        for value in (1, 2):
+            table.write(0, pairs(spark, (0, value)))
+        assert contents(table.read()) == [(0, 1)]
+        assert len(warehouse.files.names(table.path)) == 1
+
+
+def test_the_greatest_version_of_a_key_counts(spark, warehouse):
+    table = KeyedTable(warehouse, "greatest", PAIRS, ["key"], partition="0", version="value")
+    table.write(0, pairs(spark, (0, 5), (1, 5)))
+    table.write(1, pairs(spark, (0, 4), (1, 6)))
+    assert contents(table.read()) == [(0, 5), (1, 6)]
+
+
+def test_after_many_batches_a_small_one_touches_only_its_own_partition(spark, warehouse):
+    table = KeyedTable(warehouse, "latest", PAIRS, ["key"], partition="key % 4")
+    for batch_no in range(20):
+        table.write(batch_no, pairs(spark, (batch_no % 8, batch_no)))
+    assert contents(table.read()) == sorted((value % 8, value) for value in range(12, 20))
+    assert contents(table.lookup(pairs(spark, (3, 0)), before=19)) == [(3, 11)]
+
+    (file,) = table.lookup(pairs(spark, (3, 0))).inputFiles()
+    newest = max(Path(table.path).iterdir())
+    assert [path.as_posix() for path in newest.rglob("part-*")] == [file.removeprefix("file://")]
+    assert warehouse.expired_folders() == sorted(map(str, Path(table.path).iterdir()))[:15]
 
 
 def test_a_claim_keeps_others_out_until_it_ends_or_expires(warehouse):

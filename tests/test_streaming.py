@@ -15,10 +15,13 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import START
 from wearline.frames import schema_text
 from wearline.jobs.scoring import score_fleet, score_requests
+from wearline.operators.alerts import graded_score_log
 from wearline.operators.cleaning import invalid_readings
+from wearline.operators.monitoring import running_rates
 from wearline.operators.request_bodies import parse_bodies
 from wearline.plans import streams_sql
 from wearline.sources.alert_log import AlertLog
+from wearline.sources.score_log import ScoreLog
 from wearline.sources.tables import read_table, stream_table, table_path
 from wearline.sources.text import stream_lines
 from wearline.streaming import ingest, monitoring, scoring
@@ -164,6 +167,17 @@ def test_the_scoring_service_as_a_stream(spark, odd_data, tmp_path, serving):
     )
     assert_same_rows(streamed, batch.withColumnRenamed("request_id", "body_id"))
 
+    # Both ways of scoring have logged each score once, and the log feeds the monitoring reports.
+    score_log = ScoreLog(serving)
+    logged = records(score_log.read(), "source", "source_id")
+    assert [(row["source"], row["source_id"]) for row in logged] == [
+        (source, number) for source in ("request_bodies", "score_requests") for number in (1, 2, 3)
+    ]
+    graded = graded_score_log(score_log.read(), score_log.registry(), "scored_at")
+    last = records(running_rates(graded, score_log.read()), "scored_total")[-1]
+    assert last["anomaly_rate"] == sum(row["anomaly_level"] == "high" for row in logged) / 6
+    assert last["failure_rate"] == sum(row["failure_probability"] > 0.5 for row in logged) / 6 > 0
+
 
 def test_every_line_of_arriving_text_files_is_loaded_or_quarantined(spark, tmp_path, warehouse):
     lines = [text_line(row) for row in fleet({1: 6})]
@@ -184,19 +198,33 @@ def test_every_line_of_arriving_text_files_is_loaded_or_quarantined(spark, tmp_p
     assert reasons == {"field_count": 3, "blank": 1}
 
 
-def test_with_a_horizon_repeats_count_once_and_older_rows_not_at_all(spark, tmp_path, warehouse):
+@pytest.mark.parametrize(
+    ("make_job", "column", "minutes_covered"),
+    [
+        (monitoring.request_rates, "requests", 1),
+        (monitoring.sliding_latency_p95, "timed_requests", 5),
+    ],
+)
+def test_with_a_horizon_repeats_count_once_and_older_rows_are_reported_as_ignored(
+    spark, tmp_path, warehouse, make_job, column, minutes_covered
+):
     def call(log_id, minutes):
-        labels = dict.fromkeys(["method", "endpoint", "status"], "x")
+        labels = dict.fromkeys(["method", "endpoint", "status"], "x") | {"latency_seconds": 0.1}
         return labels | {"log_id": log_id, "requested_at": START + timedelta(minutes=minutes)}
 
     for delivery in (
         [call(1, 0), call(2, 100)], [call(2, 100), call(3, 100), call(4, 95), call(5, 0)]
     ):
         add_file(tmp_path, "request_log", delivery)
-        log = stream_table(spark, str(tmp_path), "request_log")
-        rates = monitoring.request_rates(log, warehouse, horizon="10 minutes").drain()
+        job = make_job(stream_table(spark, str(tmp_path), "request_log"), warehouse, "10 minutes")
+        result = job.drain()
     counted = [
-        ((row["window_start"] - START).seconds // 60, row["requests"])
-        for row in records(rates, "window_start")
+        ((row["window_start"] - START).total_seconds() // 60, row[column])
+        for row in records(result, "window_start")
     ]
-    assert counted == [(0, 1), (95, 1), (100, 2)]
+    assert counted == sorted(
+        (minute - back, count)
+        for minute, count in [(0, 1), (95, 1), (100, 2)]
+        for back in range(minutes_covered)
+    )
+    assert job.ignored_rows() == 1

@@ -10,13 +10,7 @@ from wearline.config import FeatureSpec, TrainingSettings
 from wearline.frames import aggregate, extend
 from wearline.jobs.ingest import quarantine_readings
 from wearline.operators import validation
-from wearline.operators.cleaning import (
-    READING_KEY,
-    clean_readings,
-    clean_series,
-    engine_layout,
-    last_loaded,
-)
+from wearline.operators.cleaning import READING_KEY, clean_readings, clean_series, engine_layout
 from wearline.operators.features import add_features, feature_table, warmed_up
 from wearline.operators.series import SeriesLayout
 from wearline.operators.split import check_split, draw_split, side_of_split
@@ -50,10 +44,11 @@ def build_feature_table(
     name: str = FEATURE_TABLE,
 ) -> DataFrame:
     """Quarantine the invalid readings and store the features of the clean ones."""
+    clean, layout = clean_series(raw, spec.sensors, spec.measurements)
     stored, _ = run_together(
         warehouse.spark,
-        lambda: store_features(*clean_series(raw, spec.sensors), warehouse, spec, name),
-        lambda: quarantine_readings(raw, warehouse),
+        lambda: store_features(clean, layout, warehouse, spec, name),
+        lambda: quarantine_readings(raw, warehouse, measurements=spec.measurements),
     )
     return stored
 
@@ -96,12 +91,13 @@ def audit_feature_table(warehouse: Warehouse, name: str = FEATURE_TABLE) -> Data
 class LiveFeatureTable:
     """The features of engines in service, kept current load by load.
 
-    A load may bring new, late and corrected readings. It rewrites only the feature rows that look
-    back on one of them, and `load_no` tells which load wrote a row last.
+    A load may bring new, late and corrected readings. It recomputes only the feature rows that look
+    back on one of them, and `load_no` is the highest load among the readings of a row.
     """
 
     def __init__(self, warehouse: Warehouse, spec: FeatureSpec = FeatureSpec()) -> None:
         key = "engine_id bigint, cycle bigint, load_no int"
+        self._warehouse = warehouse
         self._spec = spec
         self._columns = spec.columns(cycle_norm=False)
         self._readings = KeyedTable(
@@ -118,45 +114,63 @@ class LiveFeatureTable:
         return self._features.read()
 
     def apply_load(self, raw: DataFrame, load_no: int) -> None:
-        """Apply a load. Numbers must rise: one that does not counts as applied before."""
-        applied = self._features.last_batch()
-        if applied is not None and load_no <= applied:
-            log.warning("Passing over load %d, as load %d is already applied", load_no, applied)
+        """Apply a load, unless one with this number has been. Loads may come in any order.
+
+        A load that was interrupted must be applied again before any other.
+        """
+        batch_no, applied = self._enrol(load_no), self._features.last_batch()
+        if applied is not None and batch_no <= applied:
+            log.info("Load %d is already applied", load_no)
             return
-        clean = clean_readings(raw, ["reading_id", *self._spec.sensors])
+        spec = self._spec
+        clean = clean_readings(raw, ["reading_id", *spec.sensors], spec.measurements)
         news = extend(clean, load_no=str(load_no))
         if applied is None:
-            readings = self._readings.write(load_no, news)
+            self._readings.write(batch_no, news)
+            readings = self._readings.read()
             layout = engine_layout(readings)
         else:
-            changes = self._readings.write(load_no, self._not_outdated(news, load_no))
-            versions = self._readings.versions(before=load_no + 1)
-            layout = engine_layout(versions)
-            readings = checkpointed(self._around(changes, versions, layout))
+            changes = checkpointed(self._not_outdated(news, batch_no))
+            self._readings.write(batch_no, changes)
+            nearby = self._readings.read(near=changes)
+            layout = engine_layout(nearby)
+            readings = checkpointed(self._around(changes, nearby, layout))
 
-        recent = f"OVER ({layout.window} ROWS {self._spec.look_back} PRECEDING)"
+        recent = f"OVER ({layout.window} ROWS {spec.look_back} PRECEDING)"
         rows = extend(
-            layout.with_context(readings.drop("reading_id"), self._spec.look_back),
+            layout.with_context(readings.drop("reading_id"), spec.look_back),
             _newest_load=f"max(load_no) {recent}",
+            _affected=f"bool_or(load_no = {load_no}) {recent}",
         )
-        featured = warmed_up(add_features(rows, layout.window, self._spec), self._spec)
-        affected = layout.own_rows(featured).where(f"_newest_load = {load_no}")
+        featured = warmed_up(add_features(rows, layout.window, spec), spec)
+        affected = layout.own_rows(featured).where("_affected")
         self._features.write(
-            load_no, affected.selectExpr(*READING_KEY, "_newest_load AS load_no", *self._columns)
+            batch_no, affected.selectExpr(*READING_KEY, "_newest_load AS load_no", *self._columns)
         )
 
-    def _not_outdated(self, news: DataFrame, load_no: int) -> DataFrame:
-        stored = self._readings.versions(before=load_no)
+    def _enrol(self, load_no: int) -> int:
+        """The place of a load among all that were begun, in the order of their coming."""
+        files, folder = self._warehouse.files, self._warehouse.path("live_feature_loads")
+        lists = [name for name in files.names(folder) if name.endswith(".json")]
+        begun = files.read_json(f"{folder}/{lists[-1]}") if lists else []
+        if load_no not in begun:
+            if begun and self._features.last_batch() != len(begun) - 1:
+                raise RuntimeError(f"Load {begun[-1]} was interrupted; apply it again first")
+            begun.append(load_no)
+            files.publish_json(f"{folder}/{len(begun):08d}.json", begun)
+        return begun.index(load_no)
+
+    def _not_outdated(self, news: DataFrame, batch_no: int) -> DataFrame:
+        stored = self._readings.read(before=batch_no, near=news)
         outdated = [stored[key] == news[key] for key in READING_KEY]
         return news.join(stored, [*outdated, stored.reading_id >= news.reading_id], "left_anti")
 
-    def _around(self, changes: DataFrame, versions: DataFrame, layout: SeriesLayout) -> DataFrame:
+    def _around(self, changes: DataFrame, stored: DataFrame, layout: SeriesLayout) -> DataFrame:
         """Each changed engine's readings from its first change on, and those they look back on."""
         starts = aggregate(changes, ["engine_id"], _first_change="min(cycle)")
-        touched = layout.attach(versions, starts)
+        touched = layout.attach(stored, starts)
         before = extend(
             touched.where("cycle < _first_change"),
             _distance="dense_rank() OVER (PARTITION BY engine_id ORDER BY cycle DESC)",
         ).where(f"_distance <= {self._spec.look_back}")
-        needed = touched.where("cycle >= _first_change").unionByName(before.drop("_distance"))
-        return last_loaded(needed, ["load_no", *self._spec.sensors])
+        return touched.where("cycle >= _first_change").unionByName(before.drop("_distance"))

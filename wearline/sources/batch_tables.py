@@ -1,120 +1,128 @@
-"""Parquet tables that grow batch by batch, for sinks that must not lose or double a row."""
+"""Parquet tables that change batch by batch, for sinks that must not lose or double a row."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from wearline.frames import extend, latest_per_key, literal_frame
-from wearline.sources.table_folders import Folder
+from wearline.session import checkpointed
+from wearline.sources.table_folders import BATCH, PARTITION, UPSERT
 from wearline.sources.warehouse import Warehouse
 
-BATCH = "_batch"
+# Ways to partition a keyed table. Each gives a bounded number of partitions.
+BY_ENGINE = "pmod(coalesce(engine_id, 0) div 256, 4096)"
+BY_READING = "pmod(coalesce(reading_id, 0) div 1000000, 4096)"
+BY_DAY = "pmod(coalesce(unix_seconds(window_start), 0) div 86400, 4096)"
+UNPARTITIONED = "0"
 
 
-class BatchTable:
-    """An append-only table. Batches come in rising order, and one written again counts once."""
-
-    merge_after = 16
-
+class _Table:
     def __init__(self, warehouse: Warehouse, name: str, schema: str) -> None:
         self.path = warehouse.path(name)
         self._warehouse = warehouse
         self._folders = warehouse.folders(name)
-        self._schema = f"{schema}, {BATCH} bigint"
+        self._schema = schema
 
     def create(self) -> None:
         """Create the table if it is absent."""
         self._warehouse.files.make_folder(self.path)
 
     def last_batch(self, before: float = math.inf) -> int | None:
-        folders = self._folders.current(before)
-        return folders[-1].last if folders else None
+        latest = self._folders.latest(before)
+        return latest.number if latest else None
+
+    def _is_repeat(self, batch_no: int, rows: DataFrame) -> bool:
+        """Whether the batch is stored already, in which case the first outcome stands."""
+        if self.last_batch(before=batch_no + 1) != batch_no:
+            return False
+        # A stream's state advances only as its rows are computed.
+        rows.write.save(format="noop", mode="overwrite")
+        return True
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        spark, paths = self._warehouse.spark, list(paths)
+        if not paths:
+            return literal_frame(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(*paths)
+
+
+class BatchTable(_Table):
+    """An append-only table with a folder per batch. A batch that is written again counts once."""
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        return self._scan(self._folders.current(before)).drop(BATCH)
+        return self._scan(folder.path for folder in self._folders.committed(before))
 
-    def newest(self) -> DataFrame:
-        """The rows of the last batch, and of any that it has been merged with."""
-        return self._scan(self._folders.current()[-1:]).drop(BATCH)
+    def newest(self, before: float = math.inf) -> DataFrame:
+        """The rows of the last batch."""
+        latest = self._folders.latest(before)
+        return self._scan([latest.path] if latest else [])
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch and return them as stored."""
-        if batch_no >= self.merge_after:
-            self._merge_small_folders(before=batch_no)
-        folder = self._folders.write(extend(rows, **{BATCH: f"{batch_no}L"}), batch_no, batch_no)
-        return self._scan([folder]).drop(BATCH)
+        if not self._is_repeat(batch_no, rows):
+            self._folders.write(rows, BATCH, batch_no)
+        return self.newest(before=batch_no + 1)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the next batch."""
         return self.write(self._folders.next_number(), rows)
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        spark = self._warehouse.spark
-        if not folders:
-            return literal_frame(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
-
-    def _merge_small_folders(self, before: int) -> None:
-        """Keep the number of folders that a reader opens logarithmic in the number of batches."""
-        newest = self._folders.current(before)[-self.merge_after :]
-        if len(newest) == self.merge_after and newest[0].tier == newest[-1].tier:
-            merged = self._resolve(self._scan(newest)).hint("rebalance")
-            self._folders.write(merged, newest[0].first, newest[-1].last, newest[0].tier + 1)
-            self._merge_small_folders(before)
 
+class KeyedTable(_Table):
+    """A partitioned table with one row per key. A batch rewrites only the partitions it touches.
 
-class KeyedTable(BatchTable):
-    """A table with one row per key, in which writing a batch is an upsert.
-
-    Keys are never null. A batch holds each at most once and costs only its own size. Of the rows
+    `partition` is a SQL expression on the key. A batch holds each key at most once. Of the rows
     written for a key, the one with the greatest `version` counts; by default, the one written last.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, schema: str, key: Sequence[str], version: str = BATCH
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        partition: str = BY_ENGINE,
+        version: str | None = None,
     ) -> None:
         super().__init__(warehouse, name, schema)
         self._key = list(key)
+        self._partition = partition
         self._version = version
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        return self.lookup(None, before)
-
-    def lookup(self, wanted: DataFrame | None, before: float = math.inf) -> DataFrame:
-        """The current rows for the keys in `wanted`, or for all keys.
-
-        The oldest folder usually holds most of the table, so its rows bypass the merge unless a
-        later batch has written their key.
-        """
-
-        def scan(folders: Sequence[Folder]) -> DataFrame:
-            rows = self._scan(folders)
-            if wanted is None or not self._key:
-                return rows
-            return rows.join(wanted.select(*self._key).distinct(), self._key, "left_semi")
-
-        folders = self._folders.current(before)
-        if len(folders) <= 1:
-            return scan(folders).drop(BATCH)
-        if not self._key:
-            return self._resolve(scan(folders)).drop(BATCH)
-        oldest, later = scan(folders[:1]), scan(folders[1:])
-        rewritten = later.select(*self._key)
-        if self._version != BATCH:
-            later = later.unionByName(oldest.join(rewritten, self._key, "left_semi"))
-        untouched = oldest.join(rewritten, self._key, "left_anti")
-        return self._resolve(later).unionByName(untouched).drop(BATCH)
-
-    def versions(self, before: float = math.inf) -> DataFrame:
-        """Every stored row, replaced or not, for callers that narrow them before they merge."""
-        return super().read(before)
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._key, self._version)
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """The table now or before a batch; or only the partitions of the keys that are `near`."""
+        places = self._folders.partitions(before)
+        if places and near is not None:
+            numbers = near.selectExpr(self._partition).distinct().collect()
+            touched = {f"{PARTITION}={number}" for (number,) in numbers}
+            places = {name: places[name] for name in touched & places.keys()}
+        return self._scan(f"{self.path}/{folder}/{name}" for name, folder in places.items())
+
+    def lookup(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
+        """The rows for the keys in `wanted`."""
+        keys = wanted.select(*self._key).distinct()
+        return self.read(before, near=keys).join(keys, self._key, "left_semi")
+
+    def write(self, batch_no: int, rows: DataFrame) -> None:
+        """Upsert `rows` as this batch."""
+        if self._is_repeat(batch_no, rows):
+            return
+        places, files = self._folders.partitions(before=batch_no), self._warehouse.files
+        if places:
+            rows = checkpointed(rows)
+            stored = extend(self.read(batch_no, near=rows), _is_new="false")
+            both = extend(rows, _is_new="true").unionByName(stored)
+            rows = extend(both, **{PARTITION: self._partition})
+            rows = latest_per_key(rows, [PARTITION, *self._key], self._version or "_is_new")
+        else:
+            rows = extend(rows, **{PARTITION: self._partition})
+        arranged = rows.drop("_is_new").hint("rebalance", PARTITION)
+        folder = self._folders.write(arranged, UPSERT, batch_no)
+        written = [name for name in files.names(folder.path) if name.startswith(PARTITION)]
+        places |= dict.fromkeys(written, posixpath.basename(folder.path))
+        files.publish_json(folder.marker, places)

@@ -4,18 +4,13 @@ from __future__ import annotations
 
 import json
 import random
-import threading
 import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-CLAIM_RENEWAL_SECONDS = 15
-CLAIM_EXPIRY_SECONDS = 120
-
 
 class BusyError(RuntimeError):
     """Another run holds the claim on what this run wants to change."""
@@ -26,8 +21,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         context = spark.sparkContext
-        self._jvm_class = partial(getattr, context._jvm)
-        self._path = self._jvm_class("org.apache.hadoop.fs.Path")
+        self._path = context._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -45,13 +39,7 @@ class Files:
         path = self._path(folder)
         if not self._fs.exists(path):
             return []
-        # The paths leave the JVM as one string, because fetching each would cost several calls.
-        statuses = self._fs.listStatus(path)
-        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        iterators = self._jvm_class("org.apache.commons.collections4.IteratorUtils")
-        entries = iterators.arrayIterator(paths)
-        listing = self._jvm_class("org.apache.commons.lang3.StringUtils").join(entries, "\r\n")
-        return sorted(entry.rsplit("/", 1)[-1] for entry in listing.splitlines())
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
     def read_json(self, path: str):
         stream = self._fs.open(self._path(path))
@@ -75,37 +63,28 @@ class Files:
             raise OSError(f"Could not publish {path}")
 
     @contextmanager
-    def claim(self, folder: str, wait_seconds: float = 0) -> Iterator[None]:
+    def claim(
+        self, folder: str, expiry_seconds: float = 24 * 3600, wait_seconds: float = 0
+    ) -> Iterator[None]:
         """Be the only run inside this block, or raise `BusyError` after `wait_seconds`.
 
         Each run announces itself with a file of its own in `folder` and steps back if it sees
-        another. The file is renewed while the run lasts, so that of a crashed run soon expires.
+        another. That of a crashed run counts until it expires or someone removes it.
         """
         own = f"{folder}/{uuid.uuid4().hex}"
         deadline = time.monotonic() + wait_seconds
-        while not self._announce_alone(own):
+        while not self._announce_alone(own, expiry_seconds):
             self._fs.delete(self._path(own), False)
             if time.monotonic() >= deadline:
-                raise BusyError(f"Another run is active in {folder}")
+                raise BusyError(f"Another run is active, or crashed and left its file in {folder}")
             time.sleep(random.uniform(0.2, 2))
-
-        finished = threading.Event()
-
-        def renew() -> None:
-            while not finished.wait(CLAIM_RENEWAL_SECONDS):
-                self.write_json(own, None)
-
-        renewer = threading.Thread(target=renew, daemon=True)
-        renewer.start()
         try:
             yield
         finally:
-            finished.set()
-            renewer.join()
             self._fs.delete(self._path(own), False)
 
-    def _announce_alone(self, own: str) -> bool:
+    def _announce_alone(self, own: str, expiry_seconds: float) -> bool:
         self.write_json(own, None)
         claims = self._fs.listStatus(self._path(own).getParent())
-        renewed = [claim.getModificationTime() / 1000 for claim in claims]
-        return sum(max(renewed) - moment < CLAIM_EXPIRY_SECONDS for moment in renewed) == 1
+        made = [claim.getModificationTime() / 1000 for claim in claims]
+        return sum(max(made) - moment < expiry_seconds for moment in made) == 1

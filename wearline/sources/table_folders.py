@@ -1,78 +1,90 @@
 """The folders that a stored table consists of.
 
-Every write goes to a new folder, named for the range of numbered writes that it stands for: its own
-number for an appended batch, and all numbers so far for a replacement. Readers take the fewest
-committed folders that cover each number once. So a write takes effect at once or not at all, one
-that is repeated after a crash counts once, and nothing is ever overwritten or removed.
+Every write goes to a new, numbered folder of plain files and counts once that holds its commit
+marker. So a write takes effect at once or not at all, and nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import math
 import re
-import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wearline.sources.files import Files
 
+# A folder holds a whole table, rows added to it, or new contents for some of its partitions.
+VERSION, BATCH, UPSERT = "version", "batch", "upsert"
+PARTITION = "partition_no"
 COMMIT_MARKER = "_SUCCESS"
+PARTITION_LIST = "_partitions.json"
 
-_FOLDER_NAME = re.compile(r"writes-(\d+)-(\d+)-tier(\d+)-\w+")
+_FOLDER_NAME = re.compile(rf"({VERSION}|{BATCH}|{UPSERT})-(\d+)-attempt\d+")
 
 # Derived features hardly repeat, so trying a dictionary for each doubles the time to write them.
 _MOST_DICTIONARY_COLUMNS = 64
 
 
 class Folder(NamedTuple):
-    """`tier` counts how often the rows have been merged into a larger folder."""
-
-    first: int
-    last: int
-    tier: int
+    number: int
+    holds: str
     path: str
 
+    @property
+    def marker(self) -> str:
+        """An upsert is committed by the list of where each partition now lies."""
+        return f"{self.path}/{PARTITION_LIST if self.holds == UPSERT else COMMIT_MARKER}"
+
 
 class TableFolders:
     def __init__(self, files: Files, path: str) -> None:
         self._files = files
         self._path = path
 
-    def current(self, before: float = math.inf) -> list[Folder]:
-        """The folders that make up the table, now or before a given write; oldest first."""
-        chosen = []
-        for folder in sorted(self._all(), key=lambda folder: (-folder.last, folder.first)):
-            if folder.last < before and self._files.exists(f"{folder.path}/{COMMIT_MARKER}"):
-                chosen.append(folder)
-                before = folder.first
-        return chosen[::-1]
+    def committed(self, before: float = math.inf) -> Iterator[Folder]:
+        """The finished writes, or those before a given number; newest first."""
+        newest_first = sorted(self._all(), reverse=True)
+        return (f for f in newest_first if f.number < before and self._files.exists(f.marker))
+
+    def latest(self, before: float = math.inf) -> Folder | None:
+        return next(self.committed(before), None)
 
     def next_number(self) -> int:
-        current = self.current()
-        return current[-1].last + 1 if current else 0
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
 
-    def expired(self) -> list[Folder]:
-        """The folders that a later write has made needless."""
-        current = self.current()
-        return [
-            f for f in self._all() if current and f.last < current[-1].last and f not in current
-        ]
+    def partitions(self, before: float = math.inf) -> dict[str, str]:
+        """For each partition of an upserted table, the name of the folder that last wrote it."""
+        latest = self.latest(before)
+        return self._files.read_json(latest.marker) if latest else {}
 
-    def write(
-        self, rows: DataFrame, first: int, last: int, tier: int = 0, kind: str = "parquet"
-    ) -> Folder:
-        path = f"{self._path}/writes-{first:08d}-{last:08d}-tier{tier}-{uuid.uuid4().hex}"
+    def expired(self) -> list[Folder]:
+        """The folders that neither the table nor a repeat of its last write needs."""
+        latest = self.latest()
+        if not latest:
+            return []
+        needed = {f.path for f in (self.committed() if latest.holds == BATCH else [latest])}
+        if latest.holds == UPSERT:
+            names = [*self.partitions().values(), *self.partitions(latest.number).values()]
+            needed.update(f"{self._path}/{name}" for name in names)
+            needed.add((self.latest(latest.number) or latest).path)
+        return [f for f in self._all() if f.number <= latest.number and f.path not in needed]
+
+    def write(self, rows: DataFrame, holds: str, number: int, kind: str = "parquet") -> Folder:
+        attempt = sum(folder.number == number for folder in self._all()) + 1
+        path = f"{self._path}/{holds}-{number:08d}-attempt{attempt}"
         options = {
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
             "parquet.enable.dictionary": len(rows.columns) <= _MOST_DICTIONARY_COLUMNS,
         }
-        rows.write.options(**options).format(kind).save(path)
-        return Folder(first, last, tier, path)
+        rows.write.save(path, kind, partitionBy=PARTITION if holds == UPSERT else None, **options)
+        return Folder(number, holds, path)
 
     def _all(self) -> list[Folder]:
         return [
-            Folder(*map(int, match.groups()), f"{self._path}/{name}")
+            Folder(int(match[2]), match[1], f"{self._path}/{name}")
             for name in self._files.names(self._path)
             if (match := _FOLDER_NAME.fullmatch(name))
         ]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.session import shared_folder
 from wearline.sources.files import Files
-from wearline.sources.table_folders import TableFolders
+from wearline.sources.table_folders import VERSION, TableFolders
 
 _PLAIN_IDENTIFIER = re.compile(r"[a-zA-Z_][a-zA-Z0-9_]*")
 
@@ -41,7 +41,7 @@ class Warehouse:
         return TableFolders(self.files, self.path(name))
 
     def exists(self, name: str) -> bool:
-        return bool(self.folders(name).current())
+        return bool(self.folders(name).latest())
 
     def replace(self, name: str, rows: DataFrame, kind: str = "parquet") -> DataFrame:
         """Replace the table, whatever columns it had, and return it as stored.
@@ -49,17 +49,17 @@ class Warehouse:
         Readers get the old table until the new one is complete, so a failed write does no harm.
         """
         folders = self.folders(name)
-        written = folders.write(rows, first=0, last=folders.next_number(), kind=kind)
+        written = folders.write(rows, VERSION, folders.next_number(), kind)
         return self.spark.read.load(written.path, kind, rows.schema)
 
     def location(self, name: str) -> str:
         """The plain folder of files that `replace` wrote last, for any tool to read."""
-        current = self.folders(name).current()
-        if not current:
+        latest = self.folders(name).latest()
+        if not latest:
             raise MissingTableError(f"There is no table {name} in {self.root}")
-        if len(current) > 1:
+        if latest.holds != VERSION:
             raise ValueError(f"{name} grows by batches; read it through its BatchTable")
-        return current[0].path
+        return latest.path
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))

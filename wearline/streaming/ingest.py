@@ -10,7 +10,7 @@ from wearline.operators.arrivals import LATE_SCHEMA, highest_cycles, late_readin
 from wearline.operators.cleaning import READING_KEY, invalid_readings, valid_readings
 from wearline.operators.series import SeriesLayout
 from wearline.session import cached, run_together
-from wearline.sources.batch_tables import BatchTable, KeyedTable
+from wearline.sources.batch_tables import BY_READING, BatchTable, KeyedTable
 from wearline.sources.tables import READING
 from wearline.sources.text import LINE_POSITION, with_line_ids
 from wearline.sources.warehouse import Warehouse
@@ -51,7 +51,7 @@ def ingest_lines(raw_lines: DataFrame, warehouse: Warehouse) -> StreamJob:
 def rejected_readings(warehouse: Warehouse, schema: str) -> KeyedTable:
     """The quarantine of `deduplicate_readings`, for readings with this schema."""
     return KeyedTable(
-        warehouse, "rejected_live_readings", f"{schema}, reason string", ["reading_id"]
+        warehouse, "rejected_live_readings", f"{schema}, reason string", ["reading_id"], BY_READING
     )
 
 
@@ -86,7 +86,7 @@ class _LateReadings:
     def __init__(self, warehouse: Warehouse) -> None:
         arrival = "reading_id bigint, engine_id bigint, cycle bigint"
         frontier = "engine_id bigint, cycles array<bigint>, last_id bigint"
-        self.late = KeyedTable(warehouse, "late_readings", LATE_SCHEMA, ["reading_id"])
+        self.late = KeyedTable(warehouse, "late_readings", LATE_SCHEMA, ["reading_id"], BY_READING)
         self._arrivals = BatchTable(warehouse, "reading_arrivals", arrival)
         self._frontiers = KeyedTable(warehouse, "engine_frontiers", frontier, ["engine_id"])
 

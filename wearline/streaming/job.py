@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,8 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearline.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 Handler = Callable[[DataFrame, int], object]
 
+# State lies on the executors' disks and not in their heaps, unless the session says otherwise.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_PROGRESS_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -30,6 +42,9 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch per `interval`, or without one, until the present input is used up."""
+        settings = self.warehouse.spark.conf
+        for name, value in _STATE_STORE.items():
+            settings.set(name, settings.get(name, None) or value)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.source.writeStream.foreachBatch(self.handle)
@@ -39,11 +54,31 @@ class StreamJob:
             .start()
         )
 
-    def drain(self) -> DataFrame:
-        """Process everything that has arrived since the last run and return the result."""
-        self.start().awaitTermination()
+    def drain(self, interval: str | None = None) -> DataFrame:
+        """Process all that has arrived, or with an `interval` go on until stopped; the result."""
+        query, finished = self.start(interval), False
+        while not finished:
+            finished = query.awaitTermination(_PROGRESS_SECONDS)
+            self._record_ignored_rows(query)
         return self.result()
 
+    def ignored_rows(self) -> int:
+        """How many rows have been ignored so far for being behind the watermark."""
+        files = self.warehouse.files
+        return sum(files.read_json(f"{self._ignored}/{n}") for n in files.names(self._ignored))
+
+    def _record_ignored_rows(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            count = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            path = f"{self._ignored}/{progress.batchId:08d}.json"
+            if count and not self.warehouse.files.exists(path):
+                log.warning("%s ignored %d rows behind its watermark", self.name, count)
+                self.warehouse.files.write_json(path, count)
+
+    @property
+    def _ignored(self) -> str:
+        return self.warehouse.path(f"{self.name}_ignored_rows")
+
     @property
     def checkpoint(self) -> str:
         return self.warehouse.path(f"{self.name}_checkpoint")

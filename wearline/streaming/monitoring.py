@@ -12,7 +12,6 @@ from wearline.operators.monitoring import ROUTE
 from wearline.sources.batch_tables import BatchTable, KeyedTable
 from wearline.sources.warehouse import Warehouse
 from wearline.streaming.job import StreamJob
-from wearline.streaming.seen import without_repeats
 from wearline.streaming.tallies import Tally
 
 
@@ -116,8 +115,8 @@ def score_alerts(score_log: DataFrame, registry: DataFrame, warehouse: Warehouse
     def append(batch: DataFrame, batch_no: int) -> None:
         table.write(batch_no, batch)
 
-    handle = without_repeats(append, "score_id", warehouse, "score_alerts")
-    return StreamJob("score_alerts", warehouse, raised, handle, table.read)
+    once = raised.dropDuplicates(["score_id"])
+    return StreamJob("score_alerts", warehouse, once, append, table.read)
 
 
 def engine_status(score_log: DataFrame, registry: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -127,9 +126,10 @@ def engine_status(score_log: DataFrame, registry: DataFrame, warehouse: Warehous
         "engine_id", "score_id", "scored_at", "forecast", "anomaly_score", "failure_probability",
         "anomaly_level", "alert_level",
     )
-    table = KeyedTable(warehouse, "engine_status", schema_text(scores), ["engine_id"], recency)
+    latest = latest_per_key(scores, ["engine_id"], recency)
+    table = KeyedTable(warehouse, "engine_status", schema_text(latest), ["engine_id"])
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        table.write(batch_no, latest_per_key(batch, ["engine_id"], recency))
+    def upsert(changed: DataFrame, batch_no: int) -> None:
+        table.write(batch_no, changed)
 
-    return StreamJob("engine_status", warehouse, scores, handle, table.read)
+    return StreamJob("engine_status", warehouse, latest, upsert, table.read, output_mode="update")

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.frames import aggregate, schema_text
-from wearline.session import cached
-from wearline.sources.batch_tables import KeyedTable
+from wearline.sources.batch_tables import BY_DAY, UNPARTITIONED, KeyedTable
 from wearline.sources.warehouse import Warehouse
 from wearline.streaming.job import StreamJob
-from wearline.streaming.seen import without_repeats
 
 
 @dataclass(frozen=True)
@@ -48,29 +46,22 @@ class Tally:
     def job(self, log: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> StreamJob:
         """Keep the table of this tally up to date.
 
-        Without a `horizon` every row counts, however late, and all state is in tables. With one,
-        such as `"2 hours"`, Spark keeps the state behind a watermark and ignores older rows.
+        Spark's state store holds the ids seen and the sums. Without a `horizon` every row counts,
+        however late, so it keeps every id. With one, such as `"2 hours"`, it keeps only what is
+        within that watermark; older rows are ignored, and `StreamJob.ignored_rows` counts them.
         """
-        table = KeyedTable(warehouse, self.name, schema_text(self.count(log)), self.key)
+        if horizon:
+            watermarked = log.withWatermark(self.time_column, horizon)
+            sums = self.count(watermarked.dropDuplicatesWithinWatermark([self.id_column]))
+        else:
+            sums = self.count(log.dropDuplicates([self.id_column]))
+        partition = BY_DAY if self.seconds else UNPARTITIONED
+        table = KeyedTable(warehouse, self.name, schema_text(sums), self.key, partition)
+
+        def upsert(changed: DataFrame, batch_no: int) -> None:
+            table.write(batch_no, changed)
 
         def result() -> DataFrame:
             return self.present(table.read())
 
-        def upsert(sums: DataFrame, batch_no: int) -> None:
-            table.write(batch_no, sums)
-
-        def add(rows: DataFrame, batch_no: int) -> None:
-            sums = self.count(rows)
-            if table.last_batch(before=batch_no) is None:
-                return upsert(sums, batch_no)
-            with cached(sums):
-                both = sums.unionByName(table.lookup(sums, before=batch_no))
-                totals = {name: f"sum({name})" for name in self.sums}
-                return upsert(aggregate(both, self.key, **totals), batch_no)
-
-        if horizon:
-            watermarked = log.withWatermark(self.time_column, horizon)
-            updates = self.count(watermarked.dropDuplicatesWithinWatermark([self.id_column]))
-            return StreamJob(self.name, warehouse, updates, upsert, result, output_mode="update")
-        handle = without_repeats(add, self.id_column, warehouse, self.name)
-        return StreamJob(self.name, warehouse, log, handle, result)
+        return StreamJob(self.name, warehouse, sums, upsert, result, output_mode="update")
