@@ -37,14 +37,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +69,7 @@ def warehouse(spark, tmp_path):
 def worn_fleet(spark):
     """Training data from made-up engines with plain wear, and small models to suit it."""
     lives = {engine: 130 + 9 * engine for engine in range(1, 11)}
-    boosting = BoostingSettings(round_limit=40, max_depth=4)
+    boosting = BoostingSettings(round_limit=80, max_depth=4)
     settings = TrainingSettings(boosting=boosting, use_cycle_norm=False)
     return training.prepare_readings(frame(spark, "readings", fleet(lives)), settings)
 

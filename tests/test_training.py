@@ -8,10 +8,11 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import fleet, frame, records
-from wearline.config import BoostingSettings, FeatureSpec
+from wearline.config import BoostingSettings, FeatureSpec, TrainingSettings
 from wearline.jobs import training
 from wearline.jobs.benchmark import benchmark_models
-from wearline.models.boosting import apply_model, boost, stopping_point
+from wearline.jobs.scoring import score_fleet
+from wearline.models.boosting import apply_model, boost, error_curve, stopping_point
 from wearline.models.importance import split_counts
 from wearline.models.store import ModelStore
 from wearline.sources.files import BusyError
@@ -38,17 +39,58 @@ def test_training_stops_once_patience_runs_out_and_keeps_the_earliest_best(error
     assert stopping_point(errors, patience=2) == best_and_last
 
 
-def test_no_more_trees_are_grown_after_the_stop(worn_fleet):
-    misleading = worn_fleet.val.withColumn("rul", worn_fleet.val.rul * 0)
-    settings = BoostingSettings(round_limit=500, patience=3, trees_per_step=2, max_depth=2)
-    fit = boost("forecast", worn_fleet.train, misleading, settings)
-    assert (fit.best_round, len(fit.val_errors)) == (1, 4)
-    assert (fit.best.treeWeights, len(fit.grown.trees)) == ([0.05], 4)
+def test_patience_ends_a_run_fifty_rounds_after_the_best(worn_fleet):
+    one_tree = BoostingSettings(round_limit=1, max_depth=1)
+    first = boost("forecast", worn_fleet.train, worn_fleet.val, one_tree).best
+    # Labels that the first tree gets right, so that every later round only does harm.
+    misleading = apply_model("forecast", first, worn_fleet.val.drop("rul"), "rul")
+    fit = boost("forecast", worn_fleet.train, misleading, replace(one_tree, round_limit=60))
+    assert (fit.best_round, len(fit.val_errors)) == (1, 51)
+    assert (fit.best.treeWeights, fit.grown.treeWeights) == ([1], [1] + [0.05] * 50)
 
 
-def test_a_step_must_not_overshoot():
-    with pytest.raises(ValueError, match="at most 1"):
-        BoostingSettings(learning_rate=0.1)
+def test_training_goes_on_with_the_same_trees_while_the_error_falls(worn_fleet):
+    settings = BoostingSettings(round_limit=6, max_depth=2)
+    at_once, in_two_fits = (
+        boost("forecast", worn_fleet.train, worn_fleet.train, replace(settings, patience=patience))
+        for patience in (50, 1)
+    )
+    assert in_two_fits.best_round == 6
+    assert in_two_fits.val_errors == pytest.approx(at_once.val_errors)
+
+
+def test_every_round_after_the_first_takes_a_small_step(worn_fleet, trained):
+    errors = np.array(error_curve("forecast", trained[1]["forecast"].fit.grown, worn_fleet.train))
+    # MLlib's gradient is twice the residual, so a rate of 0.05 removes a tenth at most.
+    assert ((0.9 <= errors[1:] / errors[:-1]) & (errors[1:] < errors[:-1])).all()
+
+
+def test_another_kind_of_fleet_is_ingested_trained_and_scored_by_settings_alone(spark, warehouse):
+    spec = {"measurements": ["heat", "hum"], "sensors": ["heat"], "lags": [1, 2]}
+    settings = TrainingSettings.from_dict(
+        {
+            "features": spec | {"rul_cap": 90, "failure_horizon": 12},
+            "boosting": {"round_limit": 5},
+            "use_cycle_norm": False,
+            "residual_window": 4,
+        }
+    )
+    lines = frame(spark, "readings", fleet({1: 140, 2: 150, 3: 160})).selectExpr(
+        "reading_id AS line_id",
+        "'runs.txt' AS file_name",
+        "concat_ws(' ', engine_id, cycle, s2, s1) AS line",
+    )
+    training.train_from_lines(lines, warehouse, settings)
+    assert TrainingSettings.from_dict(ModelStore(warehouse).manifest()["settings"]) == settings
+    rows = pd.DataFrame(records(training.review_training(warehouse)))
+    assert (len(rows), rows.rul.max(), rows.failure.sum()) == (450 - 3 * 2, 90, 3 * 13)
+    assert rows.critical_threshold[0] == pytest.approx(rows.score.quantile(0.98))
+
+    in_service = frame(spark, "field_readings", fleet({9: 30})).selectExpr(
+        "reading_id", "engine_id", "cycle", "s2 AS heat", "s1 AS hum"
+    )
+    (score,) = records(score_fleet(in_service, warehouse))
+    assert score["status"] == "ok" and score["forecast"] < 20
 
 
 def test_forecast_metrics_and_thresholds_are_those_of_the_held_out_engines(worn_fleet, trained):
@@ -88,7 +130,7 @@ def test_failure_metrics_are_those_of_the_held_out_engines(worn_fleet, trained):
 
 
 def test_without_any_signal_the_probability_is_the_weighted_share_of_failures(worn_fleet):
-    settings = BoostingSettings(round_limit=4, trees_per_step=1, learning_rate=1.0, max_depth=0)
+    settings = BoostingSettings(round_limit=8, learning_rate=0.5, max_depth=0)
     sound = worn_fleet.val.where("rul > 30")
     fit = boost("failure", worn_fleet.train, sound, settings)
     failures = worn_fleet.train.where("rul <= 30").count()
@@ -132,7 +174,7 @@ def test_retraining_one_model_keeps_the_other_and_its_thresholds(serving, worn_f
 def test_a_failed_run_leaves_the_models_in_use_and_frees_the_claim(
     serving, worn_fleet, monkeypatch
 ):
-    def fail(_):
+    def fail(*_):
         raise OSError("storage went away")
 
     monkeypatch.setattr(training, "learn_thresholds", fail)
@@ -163,6 +205,7 @@ def test_a_spent_budget_leaves_two_challengers(spark, worn_fleet, warehouse):
         benchmark_models(quick(worn_fleet), warehouse, budget_seconds=0), "task", "place"
     )
     saved = warehouse.load_document("benchmark_results")
+    assert [entry["model_name"] for entry in saved["skipped"]] == ["random_forest"] * 2
     for task, sign in [("forecast", 1), ("failure", -1)]:
         board = [row for row in ranked if row["task"] == task]
         (baseline,) = [row for row in board if row["model_role"] == "baseline"]

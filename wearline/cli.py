@@ -11,7 +11,6 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,8 +56,8 @@ STREAMS = {
 
 
 def _settings(options: Namespace) -> TrainingSettings:
-    given = json.loads(Path(options.settings).read_text()) if options.settings else {}
-    settings = TrainingSettings.from_dict(given)
+    file = options.settings
+    settings = TrainingSettings.from_file(file) if file else TrainingSettings()
     return replace(settings, use_cycle_norm=False) if options.without_cycle_norm else settings
 
 
@@ -131,8 +130,7 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
         raise SystemExit(f"The {options.name} stream has no time windows, so it takes no --horizon")
     bound = {"horizon": options.horizon} if options.horizon else {}
     job = make_job(*inputs, Warehouse(spark, options.warehouse), **bound)
-    job.start(options.interval).awaitTermination()
-    return job.result()
+    return job.drain(options.interval)
 
 
 def _alerts(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -182,7 +180,7 @@ def _parser() -> ArgumentParser:
         "--final-lives", help="file whose line n holds the cycles that engine n had left"
     )
     command("refresh", _refresh, "--readings", "--warehouse").add_argument(
-        "--load-no", type=int, required=True, help="rises from load to load"
+        "--load-no", type=int, required=True, help="a load is applied once"
     )
 
     train = command("train", _train, "--warehouse")

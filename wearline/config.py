@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from pathlib import Path
 
 OPERATING_SETTINGS = ("op1", "op2", "op3")
 SENSORS = tuple(f"s{number}" for number in range(1, 22))
@@ -16,6 +18,9 @@ MODEL_SENSORS = tuple("s2 s3 s4 s7 s8 s9 s11 s12 s13 s14 s15 s17 s20 s21".split(
 RUL_CAP = 125
 FAILURE_HORIZON = 30
 
+# A forecast error is judged against the spread of this many.
+RESIDUAL_WINDOW = 10
+
 # Readings in a scoring window: the customary number and the most that a caller may post.
 SCORING_WINDOW = 30
 MAX_POSTED_READINGS = 50
@@ -26,16 +31,27 @@ TASKS = ("forecast", "failure")
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Which features are derived from which sensors. All lengths are in rows, not cycles."""
+    """A fleet's columns, and the features and labels that are derived from them.
+
+    `measurements` follow engine and cycle in a text line. Lags and windows count rows, not cycles.
+    """
 
     sensors: tuple[str, ...] = MODEL_SENSORS
     lags: tuple[int, ...] = (1, 3, 5, 10)
     rolling_windows: tuple[int, ...] = (5, 10)
     trend_window: int = 10
+    measurements: tuple[str, ...] = MEASUREMENTS
+    rul_cap: int = RUL_CAP
+    failure_horizon: int = FAILURE_HORIZON
 
     @classmethod
     def from_dict(cls, values: dict) -> FeatureSpec:
-        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
+        spec = cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
+        if not set(spec.sensors) <= set(spec.measurements):
+            raise ValueError("The model sensors must be among the measurements")
+        if spec.failure_horizon >= spec.rul_cap:
+            raise ValueError("The failure horizon must be below the cap on remaining life")
+        return spec
 
     @property
     def warm_up(self) -> int:
@@ -78,25 +94,31 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the tree ensembles are grown. One boosting round adds one tree.
-
-    The defaults favour few passes over the data. A higher `round_limit` buys a little accuracy, and
-    `patience` then ends the training once it stops paying.
-    """
+    """How the tree ensembles are grown. Each round fits one tree to a fresh gradient."""
 
-    round_limit: int = 60
+    round_limit: int = 150
     patience: int = 50
     learning_rate: float = 0.05
-    max_depth: int = 5
+    max_depth: int = 4
     min_leaf_rows: int = 20
-    feature_share_per_split: float = 0.2
-    trees_per_step: int = 20
+    feature_share_per_split: float = 0.3
     positive_weight: float = 3.0
     seed: int = 42
 
-    def __post_init__(self) -> None:
-        if not 0 < self.trees_per_step * self.learning_rate <= 1:
-            raise ValueError("trees_per_step times learning_rate must be above 0 and at most 1")
+
+@dataclass(frozen=True)
+class Thresholds:
+    """Where anomaly scores turn medium and high. The defaults apply until some are learned."""
+
+    warning: float = 2.0
+    critical: float = 3.0
+    mean: float | None = None
+    std: float | None = None
+
+    @property
+    def scale(self) -> float:
+        """What a volatility is divided by to become an anomaly score."""
+        return self.std or 1.0
 
 
 @dataclass(frozen=True)
@@ -112,30 +134,23 @@ class TrainingSettings:
     use_cycle_norm: bool = True
     validation_share: float = 0.2
     split_seed: int = 42
+    residual_window: int = RESIDUAL_WINDOW
+    default_thresholds: Thresholds = Thresholds()
 
     @classmethod
     def from_dict(cls, values: dict) -> TrainingSettings:
         nested = {
             "features": FeatureSpec.from_dict(values.get("features", {})),
             "boosting": BoostingSettings(**values.get("boosting", {})),
+            "default_thresholds": Thresholds(**values.get("default_thresholds", {})),
         }
         return cls(**(values | nested))
 
+    @classmethod
+    def from_file(cls, path: str | Path) -> TrainingSettings:
+        """The defaults, with the changes that a JSON file gives."""
+        return cls.from_dict(json.loads(Path(path).read_text()))
+
     @property
     def feature_columns(self) -> list[str]:
         return self.features.columns(self.use_cycle_norm)
-
-
-@dataclass(frozen=True)
-class Thresholds:
-    """Where anomaly scores turn medium and high. The defaults apply until some are learned."""
-
-    warning: float = 2.0
-    critical: float = 3.0
-    mean: float | None = None
-    std: float | None = None
-
-    @property
-    def scale(self) -> float:
-        """What a volatility is divided by to become an anomaly score."""
-        return self.std or 1.0

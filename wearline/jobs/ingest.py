@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,24 +28,32 @@ def quarantine_lines(parsed: DataFrame, warehouse: Warehouse, name: str = "lines
     return _quarantine(lines.rejected_lines(parsed), warehouse, name)
 
 
-def quarantine_readings(raw: DataFrame, warehouse: Warehouse, name: str = "readings") -> DataFrame:
+def quarantine_readings(
+    raw: DataFrame,
+    warehouse: Warehouse,
+    name: str = "readings",
+    measurements: Sequence[str] = MEASUREMENTS,
+) -> DataFrame:
     """Replace `rejected_<name>` with the invalid readings."""
-    return _quarantine(cleaning.invalid_readings(raw), warehouse, name)
+    return _quarantine(cleaning.invalid_readings(raw, measurements), warehouse, name)
 
 
-def load_training_lines(raw_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_training_lines(
+    raw_lines: DataFrame, warehouse: Warehouse, spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
     """Replace `train_readings` with the labelled readings in run-to-failure lines.
 
     Of several lines for one engine and cycle, the one read last counts. The numbers of rows and
     engines are logged and saved as `train_readings_report`.
     """
-    with cached(lines.parse_lines(raw_lines)) as parsed:
+    columns = spec.measurements
+    with cached(lines.parse_lines(raw_lines, columns)) as parsed:
 
         def load() -> DataFrame:
-            valid = lines.loaded_lines(parsed)
+            valid = lines.loaded_lines(parsed, columns)
             layout = cleaning.engine_layout(valid)
-            clean = cleaning.last_loaded(layout.gathered(valid), MEASUREMENTS, load_order="line_id")
-            labelled = labels.label_failed_engines(clean, layout)
+            clean = cleaning.last_loaded(layout.gathered(valid), columns, load_order="line_id")
+            labelled = labels.label_failed_engines(clean, layout, spec.rul_cap)
             return warehouse.replace("train_readings", labelled.drop("cycle_norm", "failure"))
 
         stored, _ = run_together(warehouse.spark, load, lambda: quarantine_lines(parsed, warehouse))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import time
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearline.config import TASKS, Thresholds, TrainingSettings
-from wearline.frames import aggregate, extend, literal_frame, only_row
+from wearline.frames import aggregate, extend, literal_frame, only_row, project
+from wearline.functions.numbers import double
+from wearline.functions.readings import failure_label
 from wearline.jobs.features import store_features, store_split
 from wearline.jobs.ingest import load_training_lines
 from wearline.models.boosting import BoostedModel, Fit, apply_model, boost, feature_vector
@@ -41,14 +45,18 @@ RUN_LOG_SCHEMA = (
     "metrics map<string, double>, tags map<string, string>"
 )
 
-# Learners go over the examples many times: partitions should fill the cores but fit in memory.
-_FEWEST_ROWS_PER_TASK = 3_000
-_MOST_ROWS_PER_TASK = 200_000
+TRAINING_SETTING = "spark.wearline.training"
+
+# Learners go over the examples many times, so partitions should be several but fit in memory. MLlib
+# samples its split points by partition, so their number must not depend on the cluster.
+_FEW_TASKS = 8
+_FEWEST_ROWS = 3_000
+_MOST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Stored examples (key, `split`, `rul`, `features` vector) and the settings that made them."""
+    """Stored examples (key, `split`, `rul`, `failure`, `features` vector) and their settings."""
 
     examples: DataFrame
     training_rows: int
@@ -76,7 +84,8 @@ class Outcome:
 
 def split_engines(raw: DataFrame, settings: TrainingSettings, longer_than: int) -> DataFrame:
     """The stored split of the engines that have more than so many clean readings."""
-    lives = engine_lifetimes(clean_readings(raw, []), settings.features)
+    spec = settings.features
+    lives = engine_lifetimes(clean_readings(raw, [], spec.measurements), spec)
     engines = lives.where(f"clean_readings > {longer_than}").select("engine_id", "feature_rows")
     split = draw_split(checkpointed(engines), settings.validation_share, settings.split_seed)
     return checkpointed(split)
@@ -90,13 +99,10 @@ def count_training_rows(split: DataFrame) -> int:
     return size
 
 
-def store_examples(rows: DataFrame, split: DataFrame, layout: SeriesLayout, size: int) -> DataFrame:
-    """Mark rows with their engine's `split` and checkpoint them, evenly mixed, in a fixed order.
-
-    `size`, the number of training rows, decides how many partitions they get.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(min(cores, size / _FEWEST_ROWS_PER_TASK), size / _MOST_ROWS_PER_TASK))
+def store_examples(
+    rows: DataFrame, split: DataFrame, layout: SeriesLayout, tasks: int
+) -> DataFrame:
+    """Mark rows with their engine's `split` and checkpoint them, evenly mixed, in a fixed order."""
     marked = layout.attach(rows, split.select("engine_id", "split"))
     placed = extend(marked, _place=f"xxhash64({', '.join(READING_KEY)})")
     mixed = placed.repartition(tasks, "_place")
@@ -106,19 +112,25 @@ def store_examples(rows: DataFrame, split: DataFrame, layout: SeriesLayout, size
 def _training_data(
     features: DataFrame, split: DataFrame, layout: SeriesLayout, settings: TrainingSettings
 ) -> TrainingData:
-    rows = features.select(*READING_KEY, "rul", feature_vector(settings.feature_columns))
+    failure = F.expr(failure_label("rul", settings.features.failure_horizon)).alias("failure")
+    rows = features.select(*READING_KEY, "rul", failure, feature_vector(settings.feature_columns))
     size = count_training_rows(split)
-    return TrainingData(store_examples(rows, split, layout, size), size, settings)
+    tasks = math.ceil(max(min(_FEW_TASKS, size / _FEWEST_ROWS), size / _MOST_ROWS))
+    return TrainingData(store_examples(rows, split, layout, tasks), size, settings)
 
 
-def prepare_readings(
-    raw: DataFrame, settings: TrainingSettings = TrainingSettings()
-) -> TrainingData:
+def session_settings(spark: SparkSession) -> TrainingSettings:
+    """The defaults, with the changes that the session gives as JSON."""
+    return TrainingSettings.from_dict(json.loads(spark.conf.get(TRAINING_SETTING, "{}")))
+
+
+def prepare_readings(raw: DataFrame, settings: TrainingSettings | None = None) -> TrainingData:
     """Examples from the raw readings of failed engines."""
+    settings = settings or session_settings(raw.sparkSession)
     spec = settings.features
 
     def derive_features() -> tuple[DataFrame, SeriesLayout]:
-        clean, layout = clean_series(raw, spec.sensors)
+        clean, layout = clean_series(raw, spec.sensors, spec.measurements)
         return feature_table(clean, layout, spec), layout
 
     (features, layout), split = run_together(
@@ -131,7 +143,7 @@ def prepare_lines(
     raw_lines: DataFrame, warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()
 ) -> TrainingData:
     """Examples from run-to-failure lines, by way of the labelled, feature and split tables."""
-    labelled = load_training_lines(raw_lines, warehouse)
+    labelled = load_training_lines(raw_lines, warehouse, settings.features)
     layout = engine_layout(labelled)
     features = store_features(labelled, layout, warehouse, settings.features)
     split = store_split(features, layout, warehouse, settings)
@@ -148,18 +160,45 @@ def validation_metrics(task: str, predictions: DataFrame) -> dict[str, float]:
     """The figures that are reported for a model of this task."""
     if task == "forecast":
         return only_row(evaluation.regression_metrics(predictions), "rmse", "mae", "r2")
-    areas = evaluation.curve_areas(predictions, evaluation.probability_layout(predictions))
-    decisions = evaluation.classification_metrics(predictions)
+    layout, positive = evaluation.probability_layout(predictions), "(failure = 1)"
+    areas = evaluation.curve_areas(predictions, layout, positive)
+    decisions = evaluation.classification_metrics(predictions, positive=positive)
     return only_row(areas, "auc_roc") | only_row(decisions, "f1", "precision", "recall")
 
 
-def learn_thresholds(forecasts: DataFrame) -> Thresholds:
+def learn_thresholds(forecasts: DataFrame, window: int) -> Thresholds:
     """The thresholds of one forecast model, from its validation residuals."""
     layout = anomaly.sequence_layout(forecasts, [])
-    learned = anomaly.learn_thresholds(anomaly.sequence_scores(forecasts, layout), layout)
+    learned = anomaly.learn_thresholds(anomaly.sequence_scores(forecasts, layout, window), layout)
     return Thresholds(**only_row(learned.drop("score_count")))
 
 
+def review_training(warehouse: Warehouse) -> DataFrame:
+    """Every example of the last run from text lines, with what its saved release makes of it.
+
+    Validation rows also have the residual `score` from which the two thresholds were learned.
+    """
+    store = ModelStore(warehouse)
+    release, settings = store.serving(), TrainingSettings.from_dict(store.manifest()["settings"])
+    train, val = (extend(warehouse.read(f"{s}_split"), split=repr(s)) for s in ("train", "val"))
+    examples = extend(
+        train.unionByName(val),
+        failure=failure_label("rul", release.features.failure_horizon),
+        inputs=f"array({', '.join(settings.feature_columns)})",
+    )
+    predicted = release.predict(examples, *READING_KEY, "split", "rul", "failure", "inputs")
+    predicted = checkpointed(predicted.withColumnRenamed("inputs", "features"))
+    held_out = predicted.where("split = 'val'")
+    forecasts = project(held_out, *READING_KEY, "predicted_rul", actual_rul="rul")
+    layout = anomaly.sequence_layout(forecasts, [])
+    scores = anomaly.sequence_scores(forecasts, layout, settings.residual_window)
+    return extend(
+        predicted.join(scores, list(READING_KEY), "left"),
+        warning_threshold=double(release.thresholds.warning),
+        critical_threshold=double(release.thresholds.critical),
+    )
+
+
 def run_log(warehouse: Warehouse) -> BatchTable:
     """The table with one record per trained model."""
     return BatchTable(warehouse, "training_runs", f"{RUN_LOG_SCHEMA}, logged_at timestamp")
@@ -185,18 +224,19 @@ def train_for_service(
     raw: DataFrame, warehouse: Warehouse, tasks: Sequence[str] = TASKS
 ) -> dict[str, Outcome]:
     """Train on raw readings for engines whose life is not known yet, so without `cycle_norm`."""
-    data = prepare_readings(raw, TrainingSettings(use_cycle_norm=False))
+    data = prepare_readings(raw, replace(session_settings(raw.sparkSession), use_cycle_norm=False))
     return train_models(data, warehouse, tasks)
 
 
 def train_from_lines(
     raw_lines: DataFrame,
     warehouse: Warehouse,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings | None = None,
     tasks: Sequence[str] = TASKS,
     log_run: bool = True,
 ) -> dict[str, Outcome]:
     """The whole job, from raw text lines to a warehouse that is ready for scoring."""
+    settings = settings or session_settings(warehouse.spark)
     with ModelStore(warehouse).training_claim():
         AlertLog(warehouse).create()
         return _train(prepare_lines(raw_lines, warehouse, settings), warehouse, tasks, log_run)
@@ -213,7 +253,7 @@ def _train(
     outcomes = dict(zip(tasks, run_together(warehouse.spark, *trainers)))
     if log_run:
         _log_run(run_id, outcomes, data, warehouse)
-    store.publish(run_id, tasks, data.settings.features)
+    store.publish(run_id, tasks, data.settings)
     warehouse.save_document("training_output", sections(outcomes))
     return outcomes
 
@@ -224,10 +264,11 @@ def _train_task(task: str, data: TrainingData, store: ModelStore, run_id: str) -
     seconds = time.perf_counter() - started
     model = BoostedModel(task, fit.best, tuple(data.settings.feature_columns))
     predictions = held_out_predictions(task, fit.best, data)
+    window = data.settings.residual_window
     metrics, thresholds, _ = run_together(
         predictions.sparkSession,
         lambda: validation_metrics(task, predictions),
-        lambda: learn_thresholds(predictions) if task == "forecast" else None,
+        lambda: learn_thresholds(predictions, window) if task == "forecast" else None,
         lambda: store.save_model(run_id, model),
     )
     store.save_figures(run_id, task, metrics, thresholds)

@@ -1,11 +1,4 @@
-"""Gradient-boosted trees for remaining life and failure, grown by MLlib.
-
-Growing a tree takes one pass over the data per level, so boosting one tree at a time reads the data
-hundreds of times. MLlib's forest learner grows many trees in the same passes. Each step here has it
-fit `trees_per_step` trees, each choosing among different features, to the current gradient; every
-tree joins the ensemble with the learning rate as its weight. With `trees_per_step=1` this is
-textbook boosting. The result is an ordinary MLlib boosted-trees model.
-"""
+"""Gradient-boosted trees for both tasks, by MLlib's learners, kept as of their best round."""
 
 from __future__ import annotations
 
@@ -18,55 +11,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.config import BoostingSettings
-from wearline.frames import extend, project
+from wearline.frames import project
 from wearline.functions.numbers import double
-from wearline.functions.readings import failure_label
 from wearline.models.ensembles import (
     ClassificationEnsemble,
+    ClassificationLearner,
     Ensemble,
-    ForestLearner,
     RegressionEnsemble,
+    RegressionLearner,
 )
 
+_FIRST_TRY_PATIENCES = 4
+
 
 class SquaredError:
     """The forecast task: remaining life, by least squares."""
 
     output = "predicted_rul"
     label = "double(rul)"
-    untrained = "0D"
+    learner_class = RegressionLearner
     ensemble_class = RegressionEnsemble
 
     def estimate(self) -> Column:
         return F.col("prediction")
 
-    def step_target(self, settings: BoostingSettings) -> dict[str, str]:
-        return {"label": f"{self.label} - {self.output}", "weight": "1D"}
+    def weight(self, settings: BoostingSettings) -> str:
+        return "1D"
 
     def error_curve(self, ensemble: Ensemble, labelled: DataFrame) -> list[float]:
         return [math.sqrt(mse) for mse in ensemble.evaluateEachIteration(labelled, "squared")]
 
 
 class LogLoss:
-    """The failure task: the probability of failing within the horizon, by Newton steps."""
+    """The failure task: the probability of failing within the horizon."""
 
     output = "failure_probability"
-    label = f"double({failure_label('rul')})"
-    untrained = "0.5D"
+    label = "double(failure)"
+    learner_class = ClassificationLearner
     ensemble_class = ClassificationEnsemble
 
     def estimate(self) -> Column:
         return vector_to_array("probability")[1]
 
-    def step_target(self, settings: BoostingSettings) -> dict[str, str]:
-        """A leaf's weighted mean of this target is its gradient over its curvature.
-
-        The floor on the curvature keeps a step within 4 logits. MLlib counts in half logits.
-        """
-        gradient = f"({self.label} - {self.output})"
-        curvature = f"greatest({self.output} * (1 - {self.output}), abs({gradient}) / 4, 1e-9)"
-        class_weight = f"if({self.label} = 1, {double(settings.positive_weight)}, 1D)"
-        return {"label": f"{gradient} / {curvature} / 2", "weight": f"{class_weight} * {curvature}"}
+    def weight(self, settings: BoostingSettings) -> str:
+        return f"if(failure = 1, {double(settings.positive_weight)}, 1D)"
 
     def error_curve(self, ensemble: Ensemble, labelled: DataFrame) -> list[float]:
         return [deviance / 2 for deviance in ensemble.evaluateEachIteration(labelled)]
@@ -141,31 +129,26 @@ def error_curve(task: str, ensemble: Ensemble, examples: DataFrame) -> list[floa
 
 
 def boost(task: str, train: DataFrame, val: DataFrame, settings: BoostingSettings) -> Fit:
-    """Boost on examples with `features` and `rul`, until `val` has not gained for a while.
+    """Boost on examples with `features` and the task's label, until `val` has stopped gaining.
 
-    A step depends only on the examples and the ensemble so far, so lineage does not grow.
+    MLlib's own early stopping has no patience, and it cannot carry on from a model. So if patience
+    has not run out within a fit, the same trees are grown again with twice as many rounds.
     """
     objective = OBJECTIVES[task]
-    forests = []
-    estimated = extend(train, **{objective.output: objective.untrained})
-    for grown in range(0, settings.round_limit, settings.trees_per_step):
-        rounds = min(grown + settings.trees_per_step, settings.round_limit)
-        learner = ForestLearner(
-            numTrees=rounds - grown,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=str(float(settings.feature_share_per_split)),
-            bootstrap=False,
-            weightCol="weight",
-            seed=settings.seed + grown,
-        )
-        forests.append(
-            learner.fit(project(estimated, "features", **objective.step_target(settings)))
-        )
-        ensemble = objective.ensemble_class.of(forests, rounds, settings)
-        errors = error_curve(task, ensemble, val)
+    labelled = project(train, "features", label=objective.label, weight=objective.weight(settings))
+    learner = objective.learner_class(
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=str(float(settings.feature_share_per_split)),
+        weightCol="weight",
+        seed=settings.seed,
+    )
+    rounds = min(_FIRST_TRY_PATIENCES * settings.patience, settings.round_limit)
+    while True:
+        grown = learner.setMaxIter(rounds).fit(labelled).first_rounds(rounds)
+        errors = error_curve(task, grown, val)
         best, last = stopping_point(errors, settings.patience)
-        if last - best >= settings.patience:
-            break
-        estimated = apply_model(task, ensemble, train)
-    return Fit(objective.ensemble_class.of(forests, best, settings), ensemble, errors[:last], best)
+        if last - best >= settings.patience or rounds == settings.round_limit:
+            return Fit(grown.first_rounds(best), grown.first_rounds(last), errors[:last], best)
+        rounds = min(2 * rounds, settings.round_limit)

@@ -7,22 +7,20 @@ longer than growing the trees. The subclasses here wrap trees only when asked fo
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from typing import Self
 
 from pyspark import SparkContext
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     GBTRegressionModel,
+    GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.ml.util import HasTrainingSummary
 
-from wearline.config import BoostingSettings
-
 
 def _java(name: str):
     return getattr(SparkContext._gateway.jvm, name)
@@ -55,24 +53,15 @@ class Ensemble(_TreesOnDemand):
 
     java_class: str
 
-    @classmethod
-    def of(cls, forests: Sequence[Forest], rounds: int, settings: BoostingSettings) -> Self:
-        """The first `rounds` trees of the forests, each weighing the learning rate."""
-        gateway = SparkContext._gateway
+    def first_rounds(self, rounds: int) -> Self:
+        """The model as it was after so many rounds. Only the JVM's public class can make one."""
         tree_class = _java("org.apache.spark.ml.regression.DecisionTreeRegressionModel")
-        trees, copy = gateway.new_array(tree_class, rounds), _java("java.lang.System").arraycopy
-        for start, forest in zip(range(0, rounds, settings.trees_per_step), forests):
-            length = min(settings.trees_per_step, rounds - start)
-            copy(forest._java_obj.trees(), 0, trees, start, length)
-        weights = gateway.new_array(gateway.jvm.double, rounds)
-        _java("java.util.Arrays").fill(weights, float(settings.learning_rate))
-
-        model = cls(_java(cls.java_class)(f"boosted_{uuid.uuid4().hex}", trees, weights))
-        model.set(model.maxIter, settings.round_limit)
-        model.set(model.stepSize, settings.learning_rate)
-        model.set(model.maxDepth, settings.max_depth)
-        model.set(model.minInstancesPerNode, settings.min_leaf_rows)
-        model.set(model.seed, settings.seed)
+        trees = SparkContext._gateway.new_array(tree_class, rounds)
+        _java("java.lang.System").arraycopy(self._java_obj.trees(), 0, trees, 0, rounds)
+        weights = _java("java.util.Arrays").copyOf(self._java_obj.treeWeights(), rounds)
+        model = type(self)(_java(self.java_class)(f"boosted_{uuid.uuid4().hex}", trees, weights))
+        for name in ("maxIter", "stepSize", "maxDepth", "minInstancesPerNode", "seed"):
+            model.set(model.getParam(name), self.getOrDefault(name))
         return model
 
     @classmethod
@@ -86,3 +75,13 @@ class RegressionEnsemble(Ensemble, GBTRegressionModel):
 
 class ClassificationEnsemble(Ensemble, GBTClassificationModel):
     java_class = "org.apache.spark.ml.classification.GBTClassificationModel"
+
+
+class RegressionLearner(GBTRegressor):
+    def _create_model(self, java_model) -> RegressionEnsemble:
+        return RegressionEnsemble(java_model)
+
+
+class ClassificationLearner(GBTClassifier):
+    def _create_model(self, java_model) -> ClassificationEnsemble:
+        return ClassificationEnsemble(java_model)

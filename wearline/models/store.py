@@ -16,7 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wearline.config import TASKS, FeatureSpec, Thresholds
+from wearline.config import TASKS, FeatureSpec, Thresholds, TrainingSettings
 from wearline.models.boosting import OBJECTIVES, BoostedModel, predict_all
 from wearline.session import run_together
 from wearline.sources.warehouse import Warehouse
@@ -33,6 +33,7 @@ class Release:
     models: Mapping[str, BoostedModel] = field(default_factory=dict)
     thresholds: Thresholds = Thresholds()
     features: FeatureSpec = FeatureSpec()
+    number: int = 0
 
     def model(self, task: str) -> BoostedModel:
         if task not in self.models:
@@ -81,36 +82,37 @@ class ModelStore:
         """Refuse features that differ from those of a model that would stay in use."""
         manifest = self.manifest()
         kept = sorted(manifest["runs"].keys() - set(tasks))
-        if kept and FeatureSpec.from_dict(manifest["features"]) != features:
+        if kept and TrainingSettings.from_dict(manifest["settings"]).features != features:
             raise ValueError(f"The {kept[0]} model uses other features; train both models together")
 
-    def publish(self, run_id: str, tasks: Sequence[str], features: FeatureSpec) -> None:
-        """Put the run's models into use; a task that it did not train keeps its model."""
+    def publish(self, run_id: str, tasks: Sequence[str], settings: TrainingSettings) -> None:
+        """Put the run's models and settings into use; a task not trained keeps its model."""
         previous = self.manifest()
         number = previous["release"] + 1
         runs = previous["runs"] | dict.fromkeys(tasks, run_id)
         self._files.publish_json(
             f"{self._root}/releases/{number:08d}.json",
-            {"release": number, "runs": runs, "features": asdict(features)},
+            {"release": number, "runs": runs, "settings": asdict(settings)},
         )
 
     def manifest(self) -> dict:
         """What the release in use consists of. Release 0 is the empty one."""
         releases = [n for n in self._files.names(f"{self._root}/releases") if n.endswith(".json")]
         if not releases:
-            return {"release": 0, "runs": {}, "features": {}}
+            return {"release": 0, "runs": {}, "settings": {}}
         return self._files.read_json(f"{self._root}/releases/{releases[-1]}")
 
     def current(self) -> Release:
         """The release in use. It is read from storage again only after another was published."""
         manifest = self.manifest()
         if manifest["release"] != self._loaded[0]:
-            runs = manifest["runs"]
+            runs, settings = manifest["runs"], TrainingSettings.from_dict(manifest["settings"])
             loaders = [partial(self._load_model, run, task) for task, run in runs.items()]
             release = Release(
                 dict(zip(runs, run_together(self._spark, *loaders))),
-                self._load_thresholds(runs.get("forecast")),
-                FeatureSpec.from_dict(manifest["features"]),
+                self._load_thresholds(runs.get("forecast")) or settings.default_thresholds,
+                settings.features,
+                manifest["release"],
             )
             self._loaded = (manifest["release"], release)
         return self._loaded[1]
@@ -138,8 +140,8 @@ class ModelStore:
         columns = self._files.read_json(f"{folder}/feature_columns.json")
         return BoostedModel(task, ensemble, tuple(columns))
 
-    def _load_thresholds(self, run_id: str | None) -> Thresholds:
+    def _load_thresholds(self, run_id: str | None) -> Thresholds | None:
         path = f"{self._folder(run_id, 'forecast')}/thresholds.json"
         if run_id and self._files.exists(path):
             return Thresholds(**self._files.read_json(path))
-        return Thresholds()
+        return None

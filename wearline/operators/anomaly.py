@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wearline.config import SCORING_WINDOW, FeatureSpec
+from wearline.config import RESIDUAL_WINDOW, SCORING_WINDOW, FeatureSpec
 from wearline.frames import aggregate, extend, project
 from wearline.functions.alert_rules import ANOMALY_LEVELS, anomaly_level
 from wearline.functions.numbers import double, finite, total
@@ -14,7 +14,6 @@ from wearline.operators.percentiles import exact_percentiles
 from wearline.operators.series import SeriesLayout
 from wearline.session import checkpointed
 
-RESIDUAL_WINDOW = 10
 THRESHOLD_PERCENTILES = {"warning": 0.9, "critical": 0.98}
 
 # The forecasts that a full scoring window yields.
@@ -66,9 +65,11 @@ def sequence_layout(forecasts: DataFrame, keys: Sequence[str]) -> SeriesLayout:
     return SeriesLayout.fit(forecasts, keys, ["engine_id", "cycle"])
 
 
-def sequence_scores(forecasts: DataFrame, layout: SeriesLayout) -> DataFrame:
+def sequence_scores(
+    forecasts: DataFrame, layout: SeriesLayout, window: int = RESIDUAL_WINDOW
+) -> DataFrame:
     """Just the residual scores; stored if they are many, because ranking reads them repeatedly."""
-    scores = residual_scores(forecasts, layout).select(*layout.keys, *layout.order, "score")
+    scores = residual_scores(forecasts, layout, window).select(*layout.keys, *layout.order, "score")
     return checkpointed(scores) if layout.cuts else scores
 
 

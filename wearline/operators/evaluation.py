@@ -56,17 +56,19 @@ def regression_metrics(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFr
     )
 
 
-def classification_metrics(probabilities: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def classification_metrics(
+    probabilities: DataFrame, keys: Sequence[str] = (), positive: str = _POSITIVE
+) -> DataFrame:
     """Confusion counts at the decision cut, the ratios made of them, and the log loss."""
     flagged = f"({predicted_class('failure_probability')} = 1)"
-    likelihood = f"if({_POSITIVE}, failure_probability, 1 - failure_probability)"
+    likelihood = f"if({positive}, failure_probability, 1 - failure_probability)"
     counts = aggregate(
         probabilities,
         keys,
-        tp=f"count_if({flagged} AND {_POSITIVE})",
-        fp=f"count_if({flagged} AND NOT {_POSITIVE})",
-        fn=f"count_if(NOT {flagged} AND {_POSITIVE})",
-        tn=f"count_if(NOT {flagged} AND NOT {_POSITIVE})",
+        tp=f"count_if({flagged} AND {positive})",
+        fp=f"count_if({flagged} AND NOT {positive})",
+        fn=f"count_if(NOT {flagged} AND {positive})",
+        tn=f"count_if(NOT {flagged} AND NOT {positive})",
         log_loss=f"avg(-ln(greatest(1e-15, {likelihood})))",
     )
     return project(
@@ -85,7 +87,9 @@ def probability_layout(probabilities: DataFrame, keys: Sequence[str] = ()) -> Se
     return SeriesLayout.fit(probabilities, keys, ["failure_probability"])
 
 
-def curve_areas(probabilities: DataFrame, layout: SeriesLayout) -> DataFrame:
+def curve_areas(
+    probabilities: DataFrame, layout: SeriesLayout, positive: str = _POSITIVE
+) -> DataFrame:
     """Exact areas under the ROC and precision-recall curves, per series of `probability_layout`.
 
     Rows collapse to one per distinct probability, and running sums over those replace the
@@ -94,8 +98,8 @@ def curve_areas(probabilities: DataFrame, layout: SeriesLayout) -> DataFrame:
     cuts = aggregate(
         probabilities,
         [*layout.keys, "failure_probability"],
-        hits=f"count_if({_POSITIVE})",
-        misses=f"count_if(NOT {_POSITIVE})",
+        hits=f"count_if({positive})",
+        misses=f"count_if(NOT {positive})",
     )
     summed = layout.with_running_sums(cuts, hits_so_far="hits", misses_so_far="misses")
     flagged_hits = "(hits_so_far_total - hits_so_far + hits)"

@@ -88,7 +88,8 @@ def feature_table(
     """The key, the `rul` label and all features of each reading that has a full history."""
     readings = clean.selectExpr(*READING_KEY, *segment_columns(clean), *spec.sensors)
     rows = layout.with_context(readings, spec.look_back, with_last=True)
-    featured = add_features(add_life_columns(rows, layout.window), layout.window, spec)
+    labelled = add_life_columns(rows, layout.window, spec.rul_cap)
+    featured = add_features(labelled, layout.window, spec)
     complete = layout.own_rows(warmed_up(featured, spec))
     return complete.selectExpr(*READING_KEY, "rul", *spec.columns())
 

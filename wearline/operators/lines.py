@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,36 +12,34 @@ from wearline.frames import extend, extend_once, project
 from wearline.functions.numbers import finite
 from wearline.functions.readings import positive
 
-FIELDS = 2 + len(MEASUREMENTS)
-
 # In Java patterns \s and \d are ASCII only. Possessive quantifiers keep junk from backtracking.
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _DIGIT_KEYS = r"^\s*+\d++\s++\d++\s"
-_DECIMALS_AFTER_KEYS = rf"^\s*+\S++\s++\S++(?:\s++{_DECIMAL}){{{len(MEASUREMENTS)}}}\s*+\z"
 _FINAL_LIFE = r"^\s*(\d{1,9})\s*\z"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, measurements: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """Split each `line` at ASCII white space into engine, cycle and measurements.
 
     Adds `field_count`, `engine_id`, `cycle`, `numbers` and the `reason` why the line cannot be
     loaded. If it can, the reason is null and so is `line`, whose text is no longer needed.
     """
+    decimals_after_keys = rf"^\s*+\S++\s++\S++(?:\s++{_DECIMAL}){{{len(measurements)}}}\s*+\z"
     split = extend(lines, fields=r"regexp_extract_all(line, r'\S+', 0)")
     typed = extend_once(
         split,
         field_count="bigint(coalesce(array_size(fields), 0))",
         engine_id="try_cast(get(fields, 0) AS bigint)",
         cycle="try_cast(get(fields, 1) AS bigint)",
-        numbers=f"""CASE WHEN line RLIKE r'{_DECIMALS_AFTER_KEYS}'
-            THEN cast(slice(fields, 3, {len(MEASUREMENTS)}) AS array<double>) END""",
+        numbers=f"""CASE WHEN line RLIKE r'{decimals_after_keys}'
+            THEN cast(slice(fields, 3, {len(measurements)}) AS array<double>) END""",
     )
     good_keys = f"line RLIKE r'{_DIGIT_KEYS}' AND {positive('engine_id')} AND {positive('cycle')}"
     judged = extend(
         typed.drop("fields"),
         reason=f"""CASE
             WHEN field_count = 0 THEN 'blank'
-            WHEN field_count <> {FIELDS} THEN 'field_count'
+            WHEN field_count <> {2 + len(measurements)} THEN 'field_count'
             WHEN NOT ({good_keys}) THEN 'bad_key'
             WHEN {finite("array_min(numbers)")} AND {finite("array_max(numbers)")} THEN NULL
             ELSE 'bad_number' END""",
@@ -47,9 +47,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
-def loaded_lines(parsed: DataFrame) -> DataFrame:
+def loaded_lines(parsed: DataFrame, measurements: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """The valid lines as typed readings, with their `line_id` and `file_name`."""
-    values = {name: f"get(numbers, {index})" for index, name in enumerate(MEASUREMENTS)}
+    values = {name: f"get(numbers, {index})" for index, name in enumerate(measurements)}
     kept = ["line_id", "file_name", "engine_id", "cycle"]
     return project(parsed.where("reason IS NULL"), *kept, **values)
 
