@@ -162,3 +162,15 @@ def test_without_saved_thresholds_the_defaults_apply(serving):
     thresholds = ModelStore(serving).current().thresholds
     assert (thresholds.warning, thresholds.critical, thresholds.scale) == (2, 3, 1)
     assert Thresholds(std=0.0).scale == 1
+
+
+def test_windows_are_shuffled_once_and_only_their_last_reading_is_classified(
+    spark, small_data, serving
+):
+    requests = read_table(spark, small_data, "score_requests")
+    windows = requests.selectExpr("request_id", "'ok' AS status", "posted")
+    scores = score_windows(windows, ["request_id"], ModelStore(serving).serving())
+    plan = scores.select("failure_probability_next_30_cycles")._jdf.queryExecution().executedPlan()
+    per_window, per_reading = plan.toString().split("partial_", 1)
+    assert "UDF" in per_window and "UDF" not in per_reading
+    assert plan.toString().count("Exchange") == 1

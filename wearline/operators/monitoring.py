@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from wearline.frames import aggregate, extend, project
 from wearline.functions import histograms
-from wearline.functions.alert_rules import ALERT_LEVELS
+from wearline.functions.alert_rules import ALERT_LEVELS, failure_expected
 from wearline.functions.histograms import LATENCY_BOUNDS
 from wearline.functions.numbers import double, finite, share
 from wearline.functions.times import FIVE_MINUTES, HOUR, MINUTE, parse_iso, window_start
@@ -153,6 +153,27 @@ def running_rates(graded: DataFrame, guide: DataFrame) -> DataFrame:
     return project(totals, "score_id", "scored_at", "scored_total", **SCORE_RATES)
 
 
+def running_service_totals(logged: DataFrame) -> DataFrame:
+    """Add the alert counters and both rates, as they stood after each row of a `ScoreLog`.
+
+    Scores of the same instant count by their source's name and then by their id there.
+    """
+    posted = "int(source = 'score_requests')"
+    rows = extend(logged, _micros="unix_micros(scored_at)", _posted=posted)
+    counters = {
+        "scored_total": "1",
+        "warning_total": "int(alert_level = 'WARNING')",
+        "critical_total": "int(alert_level = 'CRITICAL')",
+    }
+    totals = SeriesLayout.fit(rows, [], ["_micros", "_posted", "source_id"]).with_running_sums(
+        rows,
+        **counters,
+        anomaly_total="int(anomaly_level = 'high')",
+        failure_total=f"int({failure_expected('failure_probability')})",
+    )
+    return project(totals, *logged.columns, *counters, **SCORE_RATES)
+
+
 def service_metrics(request_log: DataFrame, graded: DataFrame) -> DataFrame:
     """All counters and gauges in long form. Labels that a metric lacks are empty strings."""
 
