@@ -69,7 +69,7 @@ def warehouse(spark, tmp_path):
 def worn_fleet(spark):
     """Training data from made-up engines with plain wear, and small models to suit it."""
     lives = {engine: 130 + 9 * engine for engine in range(1, 11)}
-    boosting = BoostingSettings(round_limit=80, max_depth=4)
+    boosting = BoostingSettings(round_limit=40, max_depth=5, feature_share_per_split=0.8)
     settings = TrainingSettings(boosting=boosting, use_cycle_norm=False)
     return training.prepare_readings(frame(spark, "readings", fleet(lives)), settings)
 

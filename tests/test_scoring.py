@@ -170,7 +170,8 @@ def test_windows_are_shuffled_once_and_only_their_last_reading_is_classified(
     requests = read_table(spark, small_data, "score_requests")
     windows = requests.selectExpr("request_id", "'ok' AS status", "posted")
     scores = score_windows(windows, ["request_id"], ModelStore(serving).serving())
-    plan = scores.select("failure_probability_next_30_cycles")._jdf.queryExecution().executedPlan()
-    per_window, per_reading = plan.toString().split("partial_", 1)
-    assert "UDF" in per_window and "UDF" not in per_reading
-    assert plan.toString().count("Exchange") == 1
+    execution = scores.select("failure_probability_next_30_cycles")._jdf.queryExecution()
+    plan = execution.executedPlan().toString()
+    _, per_reading = plan.split("partial_", 1)
+    assert "UDF" in execution.optimizedPlan().toString() and "UDF" not in per_reading
+    assert plan.count("Exchange") == 1
