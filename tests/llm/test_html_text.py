@@ -37,7 +37,7 @@ def test_the_first_pass_judges_by_length_stop_words_and_links():
         f"<div>Site</div>{LINKS}<div>{STORY}</div><div>Follow us</div>{LINKS}<p>Imprint",
         f"<table><tr><td>{LINKS}<td>{STORY}<td>{KEYWORDS}</table><div>&copy; Someone</div>",
         f"<header><h1>Site</h1></header><nav>{OTHER}</nav><article>{STORY}</article><p>{OTHER}",
-        f"<main>{STORY}<aside>{OTHER}</aside><form><p>{OTHER}</form><footer>{OTHER}</footer></main>",
+        f"<main>{STORY}<aside>{OTHER}</aside><form><p>{OTHER}</form><footer>{OTHER}</main>",
         f"<article>{STORY}<div class='ad-slot'>{OTHER}</div>{LINKS}</article>",
         f"<article><header><h1>Title</h1></header>{STORY.removeprefix('<h1>Title</h1>')}</article>",
         f"<div id=cookieNotice>{OTHER}</div><div class=post>{STORY}</div><div>{OTHER}</div>",

@@ -92,7 +92,8 @@ def test_prefixes_grow_while_their_lists_are_short():
 def test_components_of_a_path_a_hub_and_random_links(spark):
     chance = random.Random(0)
     path = chance.sample(range(40), 40)
-    links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 199)), (7, 7), (-1, 1 << 62)]
+    links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 199))]
+    links += [(7, 7), (-1, 1 << 62)]
     links += [(chance.randrange(200, 400), chance.randrange(200, 400)) for _ in range(110)]
     got = smallest_reachable(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     expected = corpora.roots({node for link in links for node in link}, links)

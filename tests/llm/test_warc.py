@@ -97,7 +97,7 @@ def test_a_damaged_archive_keeps_its_whole_records_and_is_reported(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "rest", [b"", b"\r\n", b"Content-Length: -1\r\n\r\n", b"Content-Length: 99999999999999\r\n\r\nx"]
+    "rest", [b"", b"\r\n", b"Content-Length: -1\r\n\r\n", b"Content-Length: 999999999999\r\n\r\nx"]
 )
 def test_incomplete_records_are_refused(rest):
     with pytest.raises(DamagedArchive):
