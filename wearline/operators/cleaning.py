@@ -94,7 +94,10 @@ def load_summary(loads: Mapping[str, DataFrame]) -> DataFrame:
         DataFrame.unionByName,
         (
             project(
-                raw, "reading_id", source=f"'{name}'", key=f"if({_valid()}, (engine_id, cycle), NULL)"
+                raw,
+                "reading_id",
+                source=f"'{name}'",
+                key=f"if({_valid()}, (engine_id, cycle), NULL)",
             )
             for name, raw in loads.items()
         ),
