@@ -14,7 +14,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.config import TASKS, TrainingSettings
+from wearline.config import TASKS, FeatureSpec, TrainingSettings
 from wearline.jobs import ingest, scoring, training
 from wearline.jobs.benchmark import benchmark_models
 from wearline.jobs.features import LiveFeatureTable
@@ -61,26 +61,44 @@ def _settings(options: Namespace) -> TrainingSettings:
     return replace(settings, use_cycle_norm=False) if options.without_cycle_norm else settings
 
 
+def _fleet(spark: SparkSession, options: Namespace) -> FeatureSpec:
+    """The fleet's columns and labels: from --settings, the release in use or the defaults."""
+    if options.settings:
+        return TrainingSettings.from_file(options.settings).features
+    if options.warehouse:
+        return ModelStore(Warehouse(spark, options.warehouse)).settings().features
+    return FeatureSpec()
+
+
+def _training_data(spark: SparkSession, options: Namespace) -> training.TrainingData:
+    settings = _settings(options)
+    raw = read_table(spark, options.data, "readings", settings.features.measurements)
+    return training.prepare_readings(raw, settings)
+
+
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check a Parquet table of readings against the schema."""
-    violations = raw_violations(spark.read.parquet(options.readings), options.strict)
-    return violations.where("violations > 0")
+    raw, measurements = spark.read.parquet(options.readings), _fleet(spark, options).measurements
+    return raw_violations(raw, options.strict, measurements=measurements).where("violations > 0")
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load text files of failed engines or, with --final-lives, of unfinished series."""
     lines, warehouse = read_lines(spark, options.files), Warehouse(spark, options.warehouse)
+    spec = _fleet(spark, options)
     if options.final_lives:
         return ingest.load_test_lines(
-            lines, read_numbered_lines(spark, options.final_lives), warehouse
+            lines, read_numbered_lines(spark, options.final_lives), warehouse, spec
         )
-    return ingest.load_training_lines(lines, warehouse)
+    return ingest.load_training_lines(lines, warehouse, spec)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Apply a load of readings to the fleet's feature table."""
-    table = LiveFeatureTable(Warehouse(spark, options.warehouse))
-    table.apply_load(conform_readings(spark.read.parquet(options.readings)), options.load_no)
+    spec = _fleet(spark, options)
+    table = LiveFeatureTable(Warehouse(spark, options.warehouse), spec)
+    raw = conform_readings(spark.read.parquet(options.readings), spec.measurements)
+    table.apply_load(raw, options.load_no)
     return table.read().groupBy("load_no").count()
 
 
@@ -91,44 +109,48 @@ def _train(spark: SparkSession, options: Namespace) -> dict:
     if options.files:
         lines = read_lines(spark, options.files)
         return training.sections(training.train_from_lines(lines, warehouse, settings, **choices))
-    data = training.prepare_readings(read_table(spark, options.data, "readings"), settings)
+    data = _training_data(spark, options)
     return training.sections(training.train_models(data, warehouse, **choices))
 
 
 def _benchmark(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rank the baseline models among challengers."""
-    data = training.prepare_readings(
-        read_table(spark, options.data, "readings"), _settings(options)
-    )
+    data = _training_data(spark, options)
     return benchmark_models(data, Warehouse(spark, options.warehouse), options.budget_seconds)
 
 
 def _evaluate(spark: SparkSession, options: Namespace) -> dict:
     """Test the forecast model in use against the lives that engines really had left."""
     warehouse = Warehouse(spark, options.warehouse)
-    raw, final_lines = (read_table(spark, options.data, t) for t in ("field_readings", "final_rul"))
-    scoring.evaluate_on_test_set(raw, final_lines, warehouse)
+    raw = read_table(spark, options.data, "field_readings", _fleet(spark, options).measurements)
+    scoring.evaluate_on_test_set(raw, read_table(spark, options.data, "final_rul"), warehouse)
     return warehouse.load_document("test_metrics")
 
 
 def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score with the models in use."""
     job, table = SCORING_JOBS[options.subject]
-    return job(read_table(spark, options.data, table), Warehouse(spark, options.warehouse))
+    rows = read_table(spark, options.data, table, _fleet(spark, options).measurements)
+    return job(rows, Warehouse(spark, options.warehouse))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a stream from where it stopped. For `lines`, --data is the folder of text files."""
     make_job, table = STREAMS[options.name]
+    accepted = inspect.signature(make_job).parameters
+    if options.horizon and "horizon" not in accepted:
+        raise SystemExit(f"The {options.name} stream has no time windows, so it takes no --horizon")
+    if options.settings and "spec" not in accepted:
+        raise SystemExit(f"The {options.name} stream takes no --settings")
+    spec, files_per_batch = _fleet(spark, options), options.files_per_batch
     if table:
-        inputs = [stream_table(spark, options.data, table, options.files_per_batch)]
+        inputs = [stream_table(spark, options.data, table, files_per_batch, spec.measurements)]
     else:
-        inputs = [stream_lines(spark, options.data, options.files_per_batch)]
+        inputs = [stream_lines(spark, options.data, files_per_batch)]
     if table == "score_log":
         inputs.append(read_table(spark, options.data, "model_registry"))
-    if options.horizon and "horizon" not in inspect.signature(make_job).parameters:
-        raise SystemExit(f"The {options.name} stream has no time windows, so it takes no --horizon")
-    bound = {"horizon": options.horizon} if options.horizon else {}
+    choices = {"horizon": options.horizon, "spec": spec}
+    bound = {name: value for name, value in choices.items() if value and name in accepted}
     job = make_job(*inputs, Warehouse(spark, options.warehouse), **bound)
     return job.drain(options.interval)
 
@@ -167,7 +189,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable, *required: str) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, settings=None, warehouse=None)
         for flag in required:
             sub.add_argument(flag, required=True)
         sub.add_argument("--rows", type=int, default=100, help="result rows to show")
@@ -194,7 +216,6 @@ def _parser() -> ArgumentParser:
         "--budget-seconds", type=float, default=120, help="for each task's challengers"
     )
     for sub in (train, benchmark):
-        sub.add_argument("--settings", help="JSON file of TrainingSettings to change")
         sub.add_argument("--without-cycle-norm", action="store_true", help="for engines in service")
 
     command("evaluate", _evaluate, "--data", "--warehouse")
@@ -206,6 +227,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--horizon", help="such as '2 hours'; ignore rows that are later than this")
     stream.add_argument("--files-per-batch", type=int)
 
+    for name in ("validate", "ingest", "refresh", "train", "benchmark", "stream"):
+        commands.choices[name].add_argument("--settings", help="JSON file of settings to change")
+
     command("alerts", _alerts, "--warehouse")
     command("status", _status, "--warehouse")
     command("expired", _expired, "--warehouse")

@@ -64,28 +64,40 @@ def load_training_lines(
     return stored
 
 
-def load_test_set(raw: DataFrame, final_life_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_test_set(
+    raw: DataFrame,
+    final_life_lines: DataFrame,
+    warehouse: Warehouse,
+    spec: FeatureSpec = FeatureSpec(),
+) -> DataFrame:
     """Replace `test_readings` with the clean readings of unfinished series and their true lives."""
 
     def load() -> DataFrame:
-        clean, layout = cleaning.clean_series(raw, MEASUREMENTS)
-        labelled = labels.label_test_engines(clean, lines.final_lives(final_life_lines), layout)
+        clean, layout = cleaning.clean_series(raw, spec.measurements, spec.measurements)
+        final_lives = lines.final_lives(final_life_lines)
+        labelled = labels.label_test_engines(
+            clean, final_lives, layout, spec.rul_cap, spec.failure_horizon
+        )
         return warehouse.replace("test_readings", labelled)
 
     def quarantine() -> DataFrame:
-        return quarantine_readings(raw, warehouse, "test_readings")
+        return quarantine_readings(raw, warehouse, "test_readings", spec.measurements)
 
     return run_together(warehouse.spark, load, quarantine)[0]
 
 
 def load_test_lines(
-    raw_lines: DataFrame, final_life_lines: DataFrame, warehouse: Warehouse
+    raw_lines: DataFrame,
+    final_life_lines: DataFrame,
+    warehouse: Warehouse,
+    spec: FeatureSpec = FeatureSpec(),
 ) -> DataFrame:
     """As `load_test_set`, for series that come as text lines."""
-    with cached(lines.parse_lines(raw_lines)) as parsed:
+    with cached(lines.parse_lines(raw_lines, spec.measurements)) as parsed:
         quarantine_lines(parsed, warehouse, "test_lines")
-        readings = lines.loaded_lines(parsed).withColumnRenamed("line_id", "reading_id")
-        return load_test_set(readings, final_life_lines, warehouse)
+        loaded = lines.loaded_lines(parsed, spec.measurements)
+        readings = loaded.withColumnRenamed("line_id", "reading_id")
+        return load_test_set(readings, final_life_lines, warehouse, spec)
 
 
 def _store_by_verdict(judged: DataFrame, key: str, warehouse: Warehouse, name: str) -> DataFrame:
@@ -109,7 +121,9 @@ def sort_requests(
     return _store_by_verdict(check_requests(requests, spec), "request_id", warehouse, "requests")
 
 
-def sort_bodies(bodies: DataFrame, warehouse: Warehouse) -> DataFrame:
+def sort_bodies(
+    bodies: DataFrame, warehouse: Warehouse, spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
     """Store each JSON request once, parsed, in `accepted_bodies` or `rejected_bodies`."""
-    with cached(parse_bodies(bodies)) as parsed:
+    with cached(parse_bodies(bodies, spec.measurements)) as parsed:
         return _store_by_verdict(parsed, "body_id", warehouse, "bodies")

@@ -102,6 +102,10 @@ class ModelStore:
             return {"release": 0, "runs": {}, "settings": {}}
         return self._files.read_json(f"{self._root}/releases/{releases[-1]}")
 
+    def settings(self) -> TrainingSettings:
+        """What the release in use was trained with, or the defaults. No model is loaded."""
+        return TrainingSettings.from_dict(self.manifest()["settings"])
+
     def current(self) -> Release:
         """The release in use. It is read from storage again only after another was published."""
         manifest = self.manifest()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wearline.config import RUL_CAP
+from wearline.config import FAILURE_HORIZON, RUL_CAP
 from wearline.frames import extend
 from wearline.functions.readings import capped_rul, failure_label
 from wearline.operators.series import SeriesLayout
@@ -28,7 +28,11 @@ def label_failed_engines(clean: DataFrame, layout: SeriesLayout, cap: int = RUL_
 
 
 def label_test_engines(
-    clean: DataFrame, final_lives: DataFrame, layout: SeriesLayout, cap: int = RUL_CAP
+    clean: DataFrame,
+    final_lives: DataFrame,
+    layout: SeriesLayout,
+    cap: int = RUL_CAP,
+    horizon: int = FAILURE_HORIZON,
 ) -> DataFrame:
     """Add `cycles_left_at_end`, `rul` and `failure` to series that stop before failure.
 
@@ -38,4 +42,4 @@ def label_test_engines(
     until_end = add_life_columns(rows, layout.window, cap).withColumnRenamed("rul", "_until_end")
     known = layout.own_rows(layout.attach(until_end, final_lives, "left"))
     labelled = extend(known, rul=capped_rul("cycles_left_at_end + _until_end", cap))
-    return extend(labelled, failure=failure_label("rul")).drop("_until_end", "cycle_norm")
+    return extend(labelled, failure=failure_label("rul", horizon)).drop("_until_end", "cycle_norm")

@@ -38,14 +38,11 @@ def _measurement_rules(column: str) -> list[Rule]:
 
 
 KEY_RULES = [rule for column in READING_KEY for rule in _key_rules(column)]
-RAW_RULES = KEY_RULES + [rule for column in MEASUREMENTS for rule in _measurement_rules(column)]
 FEATURE_RULES = KEY_RULES + [
     Rule("rul", "missing", "rul IS NULL"),
     Rule("rul", "negative", "rul < 0"),
 ]
 
-_RAW_TYPES = dict.fromkeys(READING_KEY, "bigint") | dict.fromkeys(MEASUREMENTS, "double")
-
 
 def require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
     absent = sorted(set(columns) - set(rows.columns))
@@ -53,10 +50,11 @@ def require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
         raise SchemaError(f"Required columns are absent: {', '.join(absent)}")
 
 
-def conform_readings(raw: DataFrame) -> DataFrame:
+def conform_readings(raw: DataFrame, measurements: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """Cast readings to their declared types; what will not cast is null. Extra columns pass."""
-    require_columns(raw, list(_RAW_TYPES))
-    casts = {name: f"try_cast({name} AS {kind}) AS {name}" for name, kind in _RAW_TYPES.items()}
+    types = dict.fromkeys(READING_KEY, "bigint") | dict.fromkeys(measurements, "double")
+    require_columns(raw, list(types))
+    casts = {name: f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items()}
     return raw.selectExpr(*(casts.get(name, f"`{name}`") for name in raw.columns))
 
 
@@ -80,9 +78,15 @@ def fail_on_violations(violations: DataFrame) -> None:
         raise SchemaError(f"Rows break the schema ({listed})")
 
 
-def raw_violations(raw: DataFrame, strict: bool = False, locator: str = "reading_id") -> DataFrame:
+def raw_violations(
+    raw: DataFrame,
+    strict: bool = False,
+    locator: str = "reading_id",
+    measurements: Sequence[str] = MEASUREMENTS,
+) -> DataFrame:
     """The violations of the raw schema. With `strict`, any of them fails the run."""
-    violations = count_violations(conform_readings(raw), RAW_RULES, locator)
+    rules = KEY_RULES + [rule for column in measurements for rule in _measurement_rules(column)]
+    violations = count_violations(conform_readings(raw, measurements), rules, locator)
     if strict:
         fail_on_violations(violations)
     return violations

@@ -13,17 +13,27 @@ def doubles(names: Sequence[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
-READING = f"cycle bigint, {doubles(MEASUREMENTS)}"
+def reading_schema(measurements: Sequence[str]) -> str:
+    return f"cycle bigint, {doubles(measurements)}"
+
+
+def fleet_schemas(measurements: Sequence[str]) -> dict[str, str]:
+    """The tables whose columns depend on what a fleet measures."""
+    reading = reading_schema(measurements)
+    return {
+        "readings": f"reading_id bigint, engine_id bigint, {reading}",
+        "field_readings": f"reading_id bigint, recorded_at timestamp, engine_id bigint, {reading}",
+        "score_requests": (
+            "request_id bigint, received_at timestamp, engine_id bigint, degradation string, "
+            f"posted array<struct<{reading}>>"
+        ),
+    }
+
 
 SCHEMAS = {
-    "readings": f"reading_id bigint, engine_id bigint, {READING}",
-    "field_readings": f"reading_id bigint, recorded_at timestamp, engine_id bigint, {READING}",
+    **fleet_schemas(MEASUREMENTS),
     "train_lines": "line_id bigint, file_name string, line string",
     "final_rul": "line_no bigint, line string",
-    "score_requests": (
-        "request_id bigint, received_at timestamp, engine_id bigint, degradation string, "
-        f"posted array<struct<{READING}>>"
-    ),
     "request_bodies": "body_id bigint, received_at timestamp, body string",
     "holdout_predictions": (
         "model_id bigint, engine_id bigint, cycle bigint, actual_rul bigint, "
@@ -57,15 +67,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def _schema(name: str, measurements: Sequence[str]) -> str:
+    return fleet_schemas(measurements).get(name) or SCHEMAS[name]
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, measurements: Sequence[str] = MEASUREMENTS
+) -> DataFrame:
+    return spark.read.schema(_schema(name, measurements)).parquet(table_path(data_dir, name))
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    measurements: Sequence[str] = MEASUREMENTS,
 ) -> DataFrame:
     """The table as a stream of its files, those present and those still to come."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(_schema(name, measurements))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path to be a folder; a pattern matches a single file as well.

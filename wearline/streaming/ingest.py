@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wearline.config import FeatureSpec
 from wearline.frames import aggregate, latest_per_key, schema_text, within_span
 from wearline.operators import lines
 from wearline.operators.arrivals import LATE_SCHEMA, highest_cycles, late_readings
@@ -11,37 +12,41 @@ from wearline.operators.cleaning import READING_KEY, invalid_readings, valid_rea
 from wearline.operators.series import SeriesLayout
 from wearline.session import cached, run_together
 from wearline.sources.batch_tables import BY_READING, BatchTable, KeyedTable
-from wearline.sources.tables import READING
+from wearline.sources.tables import reading_schema
 from wearline.sources.text import LINE_POSITION, with_line_ids
 from wearline.sources.warehouse import Warehouse
 from wearline.streaming.job import StreamJob
 
 
 def line_tables(
-    warehouse: Warehouse, id_type: str = LINE_POSITION
+    warehouse: Warehouse, id_type: str = LINE_POSITION, spec: FeatureSpec = FeatureSpec()
 ) -> tuple[BatchTable, BatchTable]:
     """The tables of loaded and of rejected lines that `ingest_lines` appends to."""
     origin = f"line_id {id_type}, file_name string"
+    reading = reading_schema(spec.measurements)
     rejection = "field_count bigint, reason string, line string"
     return (
-        BatchTable(warehouse, "streamed_lines", f"{origin}, engine_id bigint, {READING}"),
+        BatchTable(warehouse, "streamed_lines", f"{origin}, engine_id bigint, {reading}"),
         BatchTable(warehouse, "rejected_streamed_lines", f"{origin}, {rejection}"),
     )
 
 
-def ingest_lines(raw_lines: DataFrame, warehouse: Warehouse) -> StreamJob:
+def ingest_lines(
+    raw_lines: DataFrame, warehouse: Warehouse, spec: FeatureSpec = FeatureSpec()
+) -> StreamJob:
     """Append valid lines to a typed table and the others to a quarantine.
 
     The lines come from `stream_lines`, or bring a `line_id` and `file_name` of their own.
     """
     own_ids = dict(raw_lines.dtypes).get("line_id")
-    loaded, rejected = line_tables(warehouse, own_ids or LINE_POSITION)
+    loaded, rejected = line_tables(warehouse, own_ids or LINE_POSITION, spec)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(lines.parse_lines(batch if own_ids else with_line_ids(batch))) as parsed:
+        numbered = batch if own_ids else with_line_ids(batch)
+        with cached(lines.parse_lines(numbered, spec.measurements)) as parsed:
             run_together(
                 batch.sparkSession,
-                lambda: loaded.write(batch_no, lines.loaded_lines(parsed)),
+                lambda: loaded.write(batch_no, lines.loaded_lines(parsed, spec.measurements)),
                 lambda: rejected.write(batch_no, lines.rejected_lines(parsed)),
             )
 
@@ -55,15 +60,17 @@ def rejected_readings(warehouse: Warehouse, schema: str) -> KeyedTable:
     )
 
 
-def deduplicate_readings(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
+def deduplicate_readings(
+    raw: DataFrame, warehouse: Warehouse, spec: FeatureSpec = FeatureSpec()
+) -> StreamJob:
     """Keep `live_readings` at one row per engine and cycle: the valid one with the highest id."""
     schema = schema_text(raw)
     table = KeyedTable(warehouse, "live_readings", schema, READING_KEY, version="reading_id")
     quarantine = rejected_readings(warehouse, schema)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        clean = latest_per_key(valid_readings(batch), READING_KEY, "reading_id")
-        invalid = invalid_readings(batch).dropDuplicates(["reading_id"])
+        clean = latest_per_key(valid_readings(batch, spec.measurements), READING_KEY, "reading_id")
+        invalid = invalid_readings(batch, spec.measurements).dropDuplicates(["reading_id"])
         run_together(
             batch.sparkSession,
             lambda: table.write(batch_no, clean),
@@ -120,8 +127,10 @@ class _LateReadings:
         return batch.distinct().join(recent, "reading_id", "left_anti")
 
 
-def record_late_readings(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
+def record_late_readings(
+    raw: DataFrame, warehouse: Warehouse, spec: FeatureSpec = FeatureSpec()
+) -> StreamJob:
     """Record in `late_readings` the valid readings that came after a higher cycle."""
     state = _LateReadings(warehouse)
-    arrivals = valid_readings(raw).select("reading_id", *READING_KEY)
+    arrivals = valid_readings(raw, spec.measurements).select("reading_id", *READING_KEY)
     return StreamJob("late_readings", warehouse, arrivals, state.handle, state.late.read)
