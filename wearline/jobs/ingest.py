@@ -1,4 +1,8 @@
-"""Loading raw data into typed, labelled tables. What cannot be loaded goes to quarantine."""
+"""Loading raw data into typed, labelled tables. What cannot be loaded goes to quarantine.
+
+Text is parsed once, into a `parsed_*` table. The later steps read from it only the columns that
+they need, and no executor has to hold its share of the input meanwhile.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from wearline.frames import aggregate, only_row
 from wearline.operators import cleaning, labels, lines
 from wearline.operators.request_bodies import parse_bodies
 from wearline.operators.windows import check_requests
-from wearline.session import cached, run_together
+from wearline.session import run_together
 from wearline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,16 +51,16 @@ def load_training_lines(
     engines are logged and saved as `train_readings_report`.
     """
     columns = spec.measurements
-    with cached(lines.parse_lines(raw_lines, columns)) as parsed:
+    parsed = warehouse.replace("parsed_lines", lines.parse_lines(raw_lines, columns))
 
-        def load() -> DataFrame:
-            valid = lines.loaded_lines(parsed, columns)
-            layout = cleaning.engine_layout(valid)
-            clean = cleaning.last_loaded(layout.gathered(valid), columns, load_order="line_id")
-            labelled = labels.label_failed_engines(clean, layout, spec.rul_cap)
-            return warehouse.replace("train_readings", labelled.drop("cycle_norm", "failure"))
+    def load() -> DataFrame:
+        valid = lines.loaded_lines(parsed, columns)
+        layout = cleaning.engine_layout(valid)
+        clean = cleaning.last_loaded(layout.gathered(valid), columns, load_order="line_id")
+        labelled = labels.label_failed_engines(clean, layout, spec.rul_cap)
+        return warehouse.replace("train_readings", labelled.drop("cycle_norm", "failure"))
 
-        stored, _ = run_together(warehouse.spark, load, lambda: quarantine_lines(parsed, warehouse))
+    stored, _ = run_together(warehouse.spark, load, lambda: quarantine_lines(parsed, warehouse))
     # Every engine has exactly one reading with no life left.
     report = only_row(aggregate(stored, [], rows="count(*)", engines="count_if(rul = 0)"))
     warehouse.save_document("train_readings_report", report)
@@ -93,11 +97,11 @@ def load_test_lines(
     spec: FeatureSpec = FeatureSpec(),
 ) -> DataFrame:
     """As `load_test_set`, for series that come as text lines."""
-    with cached(lines.parse_lines(raw_lines, spec.measurements)) as parsed:
-        quarantine_lines(parsed, warehouse, "test_lines")
-        loaded = lines.loaded_lines(parsed, spec.measurements)
-        readings = loaded.withColumnRenamed("line_id", "reading_id")
-        return load_test_set(readings, final_life_lines, warehouse, spec)
+    parsed = warehouse.replace("parsed_test_lines", lines.parse_lines(raw_lines, spec.measurements))
+    quarantine_lines(parsed, warehouse, "test_lines")
+    loaded = lines.loaded_lines(parsed, spec.measurements)
+    readings = loaded.withColumnRenamed("line_id", "reading_id")
+    return load_test_set(readings, final_life_lines, warehouse, spec)
 
 
 def _store_by_verdict(judged: DataFrame, key: str, warehouse: Warehouse, name: str) -> DataFrame:
@@ -125,5 +129,5 @@ def sort_bodies(
     bodies: DataFrame, warehouse: Warehouse, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """Store each JSON request once, parsed, in `accepted_bodies` or `rejected_bodies`."""
-    with cached(parse_bodies(bodies, spec.measurements)) as parsed:
-        return _store_by_verdict(parsed, "body_id", warehouse, "bodies")
+    parsed = warehouse.replace("parsed_bodies", parse_bodies(bodies, spec.measurements))
+    return _store_by_verdict(parsed, "body_id", warehouse, "bodies")
