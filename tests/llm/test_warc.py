@@ -104,6 +104,29 @@ def test_incomplete_records_are_refused(rest):
         list(read_records(io.BytesIO(b"WARC/1.1\r\n" + rest)))
 
 
+def test_a_length_of_thousands_of_digits_counts_as_damage():
+    with pytest.raises(DamagedArchive):
+        list(read_records(io.BytesIO(b"WARC/1.1\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\n")))
+
+
+def test_stated_numbers_beyond_64_bits_are_null(spark, tmp_path):
+    # The records and their impossible numbers are made up for the test.
+    largest = (1 << 63) - 1
+    revisit = {"WARC-Type": "revisit", "Content-Type": "application/http"}
+    records = [
+        format_record(
+            revisit | {warc.PAGE_ID: number},
+            f"HTTP/1.1 200 OK\r\nContent-Length: {number}\r\n\r\n".encode(),
+        )
+        for number in (largest, largest + 1, "9" * 5000)
+    ]
+    (tmp_path / "odd.warc").write_bytes(b"".join(records))
+    warc.normalise(spark, f"{tmp_path}/odd.warc", f"{tmp_path}/out")
+    read = warc.read_archives(spark, f"{tmp_path}/out").orderBy("offset")
+    stated = read.select("page_id", "payload_bytes").collect()
+    assert stated == [(largest, largest), (None, None), (None, None)]
+
+
 def test_folded_fields_are_joined():
     (record,) = read_records(io.BytesIO(foreign_records(1)[0]))
     assert record.fields["x-note"] == "one two"

@@ -12,6 +12,7 @@ import hashlib
 import io
 import json
 import posixpath
+import re
 import string
 import uuid
 import zlib
@@ -130,7 +131,8 @@ def read_archives(spark: SparkSession, folder: str, where: str = "true") -> Data
     Only their members are inflated, and a large archive is shared among many tasks. Beside the
     index columns there are `page_id`, `refers_to` (a revisit's original page), `payload`,
     `payload_bytes` and `payload_digest` (SHA-256 in hex). A revisit has a null payload, and the
-    size and digest that it states for the original; those of other records are measured.
+    size and digest that it states for the original; those of other records are measured. A stated
+    size or id that is no 64-bit number is null.
     """
     folder, schema = full_path(spark, folder), to_arrow_schema(StructType.fromDDL(_RECORDS))
 
@@ -213,7 +215,10 @@ def _index_fields(record: Record) -> dict:
 
 
 def _whole_number(text: str | None) -> int | None:
-    return int(text) if text and text.removeprefix("-").isdecimal() else None
+    """A header's value as a 64-bit number, or none if it is anything else."""
+    if text and re.fullmatch("-?[0-9]{1,19}", text) and -(1 << 63) <= int(text) < 1 << 63:
+        return int(text)
+    return None
 
 
 def _payload_fields(record: Record) -> dict:

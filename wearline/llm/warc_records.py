@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
@@ -64,7 +65,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         head = b"".join(lines)
         fields = parse_fields(head)
         length = fields.get("content-length", "")
-        if not lines[-1] or not length.isdecimal():
+        if not lines[-1] or not re.fullmatch("[0-9]{1,40}", length):
             raise DamagedArchive("A record's head is cut off or states no length")
         yield Record(head, fields, _read_exactly(stream, int(length)))
 
