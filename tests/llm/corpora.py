@@ -121,6 +121,29 @@ def similar_groups_by_all_pairs(rows, width: int, percent: int) -> list[tuple]:
     return [(doc_id, len(own), found.get(doc_id)) for doc_id, own in sets]
 
 
+def similar_pairs_by_all_pairs(rows, width: int, percent: int) -> tuple[list, list]:
+    """The links between different texts, and each row with its representative and link count."""
+    ids = {}
+    for doc_id, text in rows:
+        if doc_id is not None and words(text):
+            ids.setdefault(" ".join(words(lowered(text))), []).append(doc_id)
+    sets = {text: shingles(text, width) for text in ids}
+    links, partners = [], {text: len(own) - 1 for text, own in ids.items()}
+    for x, y in combinations(ids, 2):
+        shared, union = len(sets[x] & sets[y]), len(sets[x] | sets[y])
+        if 100 * shared >= percent * union:
+            links.append((*sorted([min(ids[x]), min(ids[y])]), shared, union, shared / union))
+            partners[x] += len(ids[y])
+            partners[y] += len(ids[x])
+
+    def member(doc_id, text) -> tuple:
+        if doc_id is None or not text:
+            return doc_id, len(shingles(text, width)), doc_id, 0
+        return doc_id, len(sets[text]), min(ids[text]), partners[text]
+
+    return links, [member(doc_id, " ".join(words(lowered(text)))) for doc_id, text in rows]
+
+
 @cache
 def library_encoding() -> tiktoken.Encoding:
     lines = Path(tokenizer_file(TRAINING_VOCABULARY)).read_bytes().splitlines()

@@ -6,7 +6,7 @@ import pytest
 from tests.llm import corpora
 from wearline.llm import jaccard_join
 from wearline.llm.components import smallest_reachable
-from wearline.llm.jaccard_join import Similarity, choose_matches, similar_groups
+from wearline.llm.jaccard_join import Similarity, choose_matches, similar_groups, similar_pairs
 
 
 def assert_like_all_pairs(got, rows, width, percent):
@@ -15,10 +15,18 @@ def assert_like_all_pairs(got, rows, width, percent):
     assert corpora.in_any_order(found) == corpora.in_any_order(expected)
 
 
-def test_planted_groups_and_odd_rows(spark):
+def assert_every_link_found(pairs, rows, width, percent):
+    links, members = corpora.similar_pairs_by_all_pairs(rows, width, percent)
+    assert corpora.in_any_order(pairs.links.collect()) == corpora.in_any_order(links)
+    found = pairs.members.select("doc_id", "n_shingles", "representative_id", "n_links")
+    assert corpora.in_any_order(found.collect()) == corpora.in_any_order(members)
+    return links
+
+
+def planted_and_odd_rows():
     base, long_text = corpora.prose(1, 150), corpora.prose(2, 30_000)
     counted = [f"w{number}" for number in range(102)]
-    rows = [
+    return [
         *enumerate(corpora.ODD_TEXTS, 100),
         *enumerate(corpora.ODD_TEXTS, 200),
         (120, "TWO\nWORDS"),
@@ -35,6 +43,22 @@ def test_planted_groups_and_odd_rows(spark):
         *[(32, corpora.prose(3, 40))] * 2,
         (None, base),
     ]
+
+
+def dense_families(seed, edits):
+    chance = random.Random(seed)
+    texts = [corpora.prose(family, chance.randint(1, 90)) for family in range(25)]
+    for _ in range(275):
+        words = chance.choice(texts).split()
+        for _ in range(chance.randint(0, edits)):
+            at = chance.randrange(len(words) + 1)
+            words[at : at + chance.randint(0, 2)] = [f"v{chance.randrange(60)}"]
+        texts.append(" ".join(words))
+    return list(zip(chance.sample(range(1000), len(texts)), texts))
+
+
+def test_planted_groups_and_odd_rows(spark):
+    rows = planted_and_odd_rows()
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
     got = similar_groups(docs, Similarity(3, 0.9)).collect()
     assert_like_all_pairs(got, rows, 3, 90)
@@ -48,21 +72,28 @@ def test_dense_families_near_the_threshold_lose_no_link(
     spark, as_if_large, tiny_batches, monkeypatch, width, percent, edits
 ):
     monkeypatch.setattr(jaccard_join, "POSTINGS_PER_SLICE", 4)
-    chance = random.Random(width)
-    texts = [corpora.prose(seed, chance.randint(1, 90)) for seed in range(25)]
-    for _ in range(275):
-        words = chance.choice(texts).split()
-        for _ in range(chance.randint(0, edits)):
-            at = chance.randrange(len(words) + 1)
-            words[at : at + chance.randint(0, 2)] = [f"v{chance.randrange(60)}"]
-        texts.append(" ".join(words))
-    rows = list(zip(chance.sample(range(1000), len(texts)), texts))
+    rows = dense_families(width, edits)
     docs = corpora.documents(spark, rows)
     got = similar_groups(docs, Similarity(width, percent / 100), block_bytes=8000).collect()
     assert_like_all_pairs(got, rows, width, percent)
     assert 25 < len({row.component_id for row in got}) < 250
 
 
+def test_pairs_of_planted_and_odd_rows(spark):
+    rows = planted_and_odd_rows()
+    docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
+    pairs = similar_pairs(docs, Similarity(3, 0.9))
+    assert (20, 21, 90, 100, 0.9) in assert_every_link_found(pairs, rows, 3, 90)
+    corpora.assert_columns_passed_on(pairs.members.first())
+
+
+def test_pairs_of_dense_families_are_complete(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "POSTINGS_PER_SLICE", 4)
+    rows = dense_families(2, edits=3)
+    pairs = similar_pairs(corpora.documents(spark, rows), Similarity(2, 0.7), block_bytes=8000)
+    assert len(assert_every_link_found(pairs, rows, 2, 70)) > 300
+
+
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
     link_counts = []
 
@@ -82,6 +113,10 @@ def test_an_empty_table_has_no_groups(spark):
     assert similar_groups(corpora.documents(spark, [])).isEmpty()
 
 
+def test_an_empty_table_has_no_pairs(spark):
+    assert all(table.isEmpty() for table in similar_pairs(corpora.documents(spark, [])))
+
+
 def test_prefixes_grow_while_their_lists_are_short():
     assert choose_matches(np.full(100, 5), shortest=11, most_matches=8) == 8
     assert choose_matches(np.array([5] * 13 + [10**6] * 87), shortest=11, most_matches=8) == 3

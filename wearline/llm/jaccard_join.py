@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ _VERIFY_COST = 1.0
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SIGNATURE_BITS = 512
 _PREFIX_COLUMNS = "words fingerprint prefix n_unique matches commonness signature".split()
+_MAY_LINK = "fingerprint IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,37 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+class SimilarPairs(NamedTuple):
+    """The whole join, in which all copies of a text are represented by one of them."""
+
+    links: DataFrame
+    """Every two representatives that link: ids `a <= b`, `n_shared`, `n_union` and `jaccard`."""
+    members: DataFrame
+    """Each row without its text, with `n_shingles`, `representative_id` and `n_links`."""
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> SimilarPairs:
+    """Every link between different texts, and for each row the text that stands for it.
+
+    Rows with the same words, but for the case of A-Z, are copies, and the smallest of their ids
+    represents them. `n_links` counts the other rows that a row links with, its copies included.
+    The links of `n` near copies number `n * (n - 1) / 2`; `similar_groups` connects them without
+    finding them all, and is the better choice where only the groups matter.
+
+    A text without words links with nothing and represents itself. A row without an id links with
+    nothing and has no representative. Different texts under one id are compared like any others.
+    """
+    profiles = _profiles(docs, similarity, block_bytes)
+    texts = _distinct_texts(profiles)
+    apart = extend(texts, star="struct(commonness, text_id)")
+    found = stored(_verified(_pairs_across_stars(apart, similarity), texts, similarity), "links")
+    links = project(found, "least(a, b) AS a", "greatest(a, b) AS b", "n_shared", "n_union")
+    links = extend(links, jaccard="n_shared / n_union")
+    return SimilarPairs(links, _members(profiles, texts, found))
+
+
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -67,10 +100,8 @@ def similar_groups(
     A text without words links with nothing. Nor does a row without an id, whose `component_id` is
     null. Rows with the same id are in the same component.
     """
-    rows = shelve(docs, "text", doc_id=DOC_ID, text=TEXT)
-    profiles = look_up(rows, _Prefixes(similarity), ["doc_id", "text"], block_bytes)
-    profiles = stored(profiles, "prefixes")
-    links = _spanning_links(profiles.where("fingerprint IS NOT NULL"), similarity)
+    profiles = _profiles(docs, similarity, block_bytes)
+    links = _spanning_links(profiles, similarity)
     roots = project(smallest_reachable(links), "root", doc_id="node")
     labelled = attach(profiles, roots, "doc_id")
     labelled = extend(labelled, component_id="coalesce(root, doc_id)")
@@ -167,6 +198,40 @@ def _signature(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(flips & 1).view(np.int64)
 
 
+def _profiles(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """Each row with its number of shingles and, if it may have a link, its prefix."""
+    rows = shelve(docs, "text", doc_id=DOC_ID, text=TEXT)
+    return stored(look_up(rows, _Prefixes(similarity), ["doc_id", "text"], block_bytes), "prefixes")
+
+
+def _distinct_texts(profiles: DataFrame) -> DataFrame:
+    """One profile for all copies of a text that may have a link, with their smallest id as `b`."""
+    shared = {name: f"first({name})" for name in ("n_shingles", *_PREFIX_COLUMNS)}
+    del shared["fingerprint"]
+    texts = aggregate(
+        profiles.where(_MAY_LINK), ["fingerprint"], b="min(doc_id)", group_size="count(*)", **shared
+    )
+    return stored(extend(texts, text_id="monotonically_increasing_id()"), "distinct-texts")
+
+
+def _members(profiles: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each row's representative and its links: its own copies and those of the linked texts."""
+    both_ends = """inline(array(struct(text_id, other_rows AS rows),
+                                struct(other.text_id AS text_id, own_rows AS rows)))"""
+    partners = aggregate(links.selectExpr(both_ends), ["text_id"], rows="sum(rows)")
+    per_text = project(
+        texts.join(partners, "text_id", "left"),
+        "fingerprint",
+        "group_size",
+        representative_id="b",
+        n_links="group_size - 1 + coalesce(rows, 0)",
+    )
+    linked = attach(profiles.where(_MAY_LINK), checkpointed(per_text), "fingerprint", "doc_id")
+    alone = extend(profiles.where(f"NOT ({_MAY_LINK})"), representative_id="doc_id", n_links="0L")
+    members = alone.unionByName(linked.drop("group_size"))
+    return unshelve(members, "n_shingles", "representative_id", "n_links")
+
+
 def _spanning_links(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links, as ids `a` and `b`, to connect whatever all links would connect.
 
@@ -174,12 +239,10 @@ def _spanning_links(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     then tries the hubs of its posting lists, which joins most near copies into stars. What is left
     to search are the pairs from different stars, and all of those are searched.
     """
-    shared = {name: f"first({name})" for name in ("n_shingles", *_PREFIX_COLUMNS)}
-    del shared["fingerprint"]
-    texts = aggregate(profiles, ["fingerprint"], b="min(doc_id)", group_size="count(*)", **shared)
-    texts = stored(extend(texts, text_id="monotonically_increasing_id()"), "distinct-texts")
+    texts = _distinct_texts(profiles)
     copied = texts.where("group_size > 1").select("fingerprint", "b", "group_size")
-    copies = attach(project(profiles, "fingerprint", a="doc_id"), copied, "fingerprint", "a")
+    copies = project(profiles.where(_MAY_LINK), "fingerprint", a="doc_id")
+    copies = attach(copies, copied, "fingerprint", "a")
 
     hub_links = checkpointed(_verified(_hub_pairs(texts), texts, similarity))
     stars = aggregate(hub_links, ["text_id"], star="max(other)")
@@ -275,8 +338,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     pairs = project(pairs, "overlap", "matches", text_id="own.text.text_id", other="other.text")
     candidates = aggregate(pairs, pairs.columns, found="count(*)").where("found >= matches")
 
-    own = project(texts, "text_id", a="b", own_words="words")
-    other = project(texts, "b", other_id="text_id", other_words="words")
+    carried = {"words": "words", "size": "n_shingles", "rows": "group_size"}
+    own = project(texts, "text_id", a="b", **{f"own_{k}": v for k, v in carried.items()})
+    other = project(texts, "b", other_id="text_id", **{f"other_{k}": v for k, v in carried.items()})
     compared = candidates.join(own, "text_id").join(other, F.expr("other.text_id = other_id"))
     compared = extend_once(compared, ours="split(own_words, ' ')", theirs="split(other_words, ' ')")
     ours, theirs = (
@@ -284,5 +348,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
                       start -> concat_ws(' ', slice({words}, start, {width})))"""
         for words in ("ours", "theirs")
     )
-    linked = compared.where(f"size(array_intersect({ours}, {theirs})) >= overlap")
-    return linked.select("text_id", "other", "a", "b")
+    compared = extend_once(compared, n_shared=f"bigint(size(array_intersect({ours}, {theirs})))")
+    return project(
+        compared.where("n_shared >= overlap"),
+        *"text_id other a b own_rows other_rows n_shared".split(),
+        n_union="own_size + other_size - n_shared",
+    )
