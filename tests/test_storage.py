@@ -133,6 +133,14 @@ def test_a_claim_keeps_others_out_until_it_ends_or_expires(warehouse):
     assert warehouse.files.names(folder) == ["crashed"]
 
 
+def test_a_temporary_folder_goes_even_after_an_error_and_its_neighbours_stay(warehouse):
+    warehouse.save_document("neighbour", 1)
+    with pytest.raises(KeyError), warehouse.files.temporary_folder(warehouse.root) as folder:
+        warehouse.files.write_json(f"{folder}/inner/document.json", 2)
+        raise KeyError
+    assert warehouse.files.names(warehouse.root) == ["neighbour.json"]
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster, which the tests do not have."""
     chosen = []

@@ -34,6 +34,16 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name within `parent`, and remove just that after the block."""
+        own = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(own)
+        try:
+            yield own
+        finally:
+            self._fs.delete(self._path(own), True)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         path = self._path(folder)
