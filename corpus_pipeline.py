@@ -12,9 +12,10 @@ from wearline.llm import bpe, queries
 from wearline.llm.columns import shelve, unshelve
 from wearline.llm.exact_dedup import drop_exact_duplicates
 from wearline.llm.jaccard_join import Similarity, drop_near_duplicates
-from wearline.llm.joins import stored
 from wearline.llm.mixing import mix_sources, tempered_weights
 from wearline.llm.quality import drop_low_quality
+from wearline.llm.scratch import scratch_scope, stored
+from wearline.sources.warehouse import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     What is decoded are the ids as they were stored, so the digests vouch for the storage as well.
     """
     ranks_path = queries.tokenizer_file(queries.TRAINING_VOCABULARY)
-    # The order of the files is the mixture's, and the same whenever they are read.
+    # Each file holds its rows in the mixture's order, which is the same whenever it is read.
     encoded = bpe.encode(docs, ranks_path, order_by="monotonically_increasing_id()")
     return queries.with_round_trip_digests(stored(encoded, "token-ids"), ranks_path)
 
@@ -59,9 +60,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each to the Parquet table that the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each to the Parquet table that the one before it wrote.
+
+    The tables are kept under the stages' names in `folder`, by default a new one in the shared
+    folder; a stage's work tables go when it ends. Given the folder of an earlier run over the same
+    `sf_dir`, the pipeline carries on after the last stage that was finished. The folder of a run
+    over another `sf_dir` is refused.
+    """
+    warehouse = Warehouse(spark, folder) if folder else Warehouse.for_run(spark, "corpus")
+    _bind_to_input(warehouse, str(sf_dir))
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        if not warehouse.exists(name):
+            with scratch_scope(spark):
+                warehouse.replace(name, stage(spark, docs, sf_dir))
+        docs = warehouse.read(name)
     return docs
+
+
+def _bind_to_input(warehouse: Warehouse, sf_dir: str) -> None:
+    if not any(warehouse.exists(name) for name, _ in STAGES):
+        warehouse.save_document("corpus_input", sf_dir)
+    elif (earlier := warehouse.load_document("corpus_input")) != sf_dir:
+        raise ValueError(f"{warehouse.root} holds a run over {earlier}, not over {sf_dir}.")

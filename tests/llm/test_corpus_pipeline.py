@@ -1,8 +1,11 @@
 import hashlib
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import corpora
-from wearline.llm.joins import stored
+from wearline.llm.scratch import stored
+from wearline.sources.files import Files
 
 
 def run_stages(spark, docs):
@@ -49,6 +52,31 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     corpora.assert_columns_passed_on(after["bpe_round_trip"][0], "n_tokens")
 
 
+def test_a_broken_run_resumes_after_its_last_stage_and_leaves_no_work_tables(
+    spark, tmp_path, monkeypatch
+):
+    corpora.documents(spark, enumerate("abcd")).write.parquet(str(tmp_path / "documents.parquet"))
+    source, folder, work_files = str(tmp_path), str(tmp_path / "run"), []
+
+    def drop_first(spark, docs, sf_dir):
+        left = stored(docs.where("doc_id > 0"), "left")
+        work_files.append(left.inputFiles())
+        return left
+
+    def run(condition, sf_dir=source):
+        stages = [("first", drop_first), ("second", lambda _, docs, __: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, sf_dir, folder)
+
+    with pytest.raises(Exception, match="broke off"):
+        run("doc_id < 3 OR raise_error('broke off')")
+    assert sorted(row.text for row in run("doc_id < 3").collect()) == ["b", "c"]
+    (only_attempt,) = work_files
+    assert only_attempt and not any(map(Files(spark, source).exists, only_attempt))
+    with pytest.raises(ValueError, match="holds a run over"):
+        run("true", f"{source}/other")
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     corpora.documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

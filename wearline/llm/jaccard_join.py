@@ -25,7 +25,8 @@ from wearline.llm.batches import run_bounds
 from wearline.llm.blocks import BLOCK_BYTES, CorpusLookup, Requests, look_up
 from wearline.llm.columns import DOC_ID, TEXT, shelve, unshelve
 from wearline.llm.components import smallest_reachable
-from wearline.llm.joins import ROWS_PER_SALT, attach, kept_rows, stored
+from wearline.llm.joins import ROWS_PER_SALT, attach, kept_rows
+from wearline.llm.scratch import stored
 from wearline.llm.words import split_words
 from wearline.session import checkpointed
 

@@ -1,16 +1,15 @@
-"""Scratch tables, and joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.frames import aggregate, extend, project
 from wearline.llm.columns import shelve, unshelve
-from wearline.session import checkpointed, shared_folder
+from wearline.session import checkpointed
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20
@@ -20,19 +19,6 @@ SALTED_KEYS = 10_000
 _ROW_KEY = "concat_ws(':', doc_id, xxhash64(text))"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the folder that all executors share."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a shared Parquet table, from which single columns can be read."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def _fits_broadcast(table: DataFrame) -> bool:
     rows, size = aggregate(
         table, [], rows="count(*)", size="sum(octet_length(to_json(struct(*))))"

@@ -12,9 +12,9 @@ from wearline.llm.columns import shelve, unshelve
 from wearline.llm.exact_dedup import mark_exact_duplicates
 from wearline.llm.html_text import extract_main_text
 from wearline.llm.jaccard_join import Similarity, similar_groups
-from wearline.llm.joins import scratch_folder
 from wearline.llm.mixing import mix_sources, tempered_weights
 from wearline.llm.quality import judge_quality
+from wearline.llm.scratch import scratch_folder
 from wearline.llm.substring_dedup import remove_repeated_passages
 from wearline.llm.token_counts import count_tokens
 from wearline.llm.token_shards import read_sequences, write_shards
