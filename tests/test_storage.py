@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.builders import frame, records
+from wearline.frames import within_spans
 from wearline.session import CHECKPOINT_SETTING, shared_folder
 from wearline.sources import thresholds
 from wearline.sources.batch_tables import BatchTable, KeyedTable
@@ -119,6 +120,22 @@ def test_after_many_batches_a_small_one_touches_only_its_own_partition(spark, wa
     assert warehouse.expired_folders() == sorted(map(str, Path(table.path).iterdir()))[:15]
 
 
+def test_an_old_id_in_a_batch_does_not_bring_in_the_history_between(spark, tmp_path, capsys):
+    spark.range(0, 10_000, 1, 4).toDF("key").write.parquet(str(tmp_path / "history"))
+    batch = pairs(spark, (7, 0), (9_990, 0), (9_992, 0), (None, 0))
+    near = spark.read.parquet(str(tmp_path / "history")).where(within_spans(batch, "key"))
+    assert sorted(row.key for row in near.collect()) == [7, 9_990, 9_991, 9_992]
+    near.explain("formatted")
+    assert "GreaterThanOrEqual(key,9990)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("keys", [[], [None], [0], [-(1 << 63), 5, (1 << 63) - 1], range(-70, 70)])
+def test_the_spans_of_a_batch_hold_all_its_ids(spark, keys):
+    batch = pairs(spark, *((key, 0) for key in keys))
+    found = batch.where(within_spans(batch, "key")).collect()
+    assert sorted(row.key for row in found) == [key for key in keys if key is not None]
+
+
 def test_a_claim_keeps_others_out_until_it_ends_or_expires(warehouse):
     folder = warehouse.path("claims")
     with warehouse.files.claim(folder), pytest.raises(BusyError), warehouse.files.claim(folder):

@@ -53,13 +53,21 @@ def only_row(rows: DataFrame, *columns: str) -> dict:
     return (rows.select(*columns) if columns else rows).first().asDict()
 
 
-def within_span(rows: DataFrame, column: str) -> str:
-    """A condition that a whole-number column lies between its least and greatest value in `rows`.
+def within_spans(rows: DataFrame, column: str, stretches: int = 32) -> str:
+    """A condition that holds for every value of a whole-number column in `rows`, nulls aside.
 
-    On another table it lets Parquet skip the files and row groups that cannot match `rows`.
+    On another table it lets Parquet skip the files and row groups that cannot match `rows`. The
+    values' range is cut into `stretches`, and each gives a span from its least value to its
+    greatest. So one old id among new ones does not bring in everything between them.
     """
-    least, greatest = aggregate(rows, [], least=f"min({column})", greatest=f"max({column})").first()
-    return "false" if least is None else f"{column} BETWEEN {least} AND {greatest}"
+    ends = {"least": f"min({column})", "greatest": f"max({column})"}
+    least, greatest = aggregate(rows, [], **ends).first()
+    if least is None:
+        return "false"
+    stretch = F.expr(f"{column} div {(greatest - least) // stretches + 1}")
+    spans = aggregate(rows.where(f"{column} IS NOT NULL"), [stretch], **ends).collect()
+    between = (f"{column} BETWEEN {span.least} AND {span.greatest}" for span in sorted(spans))
+    return f"({' OR '.join(between)})"
 
 
 def literal_frame(spark: SparkSession, schema: str, records: Sequence[dict] = ()) -> DataFrame:

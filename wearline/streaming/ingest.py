@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wearline.config import FeatureSpec
-from wearline.frames import aggregate, latest_per_key, schema_text, within_span
+from wearline.frames import aggregate, latest_per_key, schema_text, within_spans
 from wearline.operators import lines
 from wearline.operators.arrivals import LATE_SCHEMA, highest_cycles, late_readings
 from wearline.operators.cleaning import READING_KEY, invalid_readings, valid_readings
@@ -123,7 +123,7 @@ class _LateReadings:
         )
 
     def _unseen(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        recent = self._arrivals.read(before=batch_no).where(within_span(batch, "reading_id"))
+        recent = self._arrivals.read(before=batch_no).where(within_spans(batch, "reading_id"))
         return batch.distinct().join(recent, "reading_id", "left_anti")
 
 
