@@ -6,6 +6,8 @@ import pytest
 from tests.builders import fleet, frame, records
 from wearline.config import FeatureSpec
 from wearline.jobs import training
+from wearline.jobs.sequence_training import train_patch_forecaster
+from wearline.models.patch_forecaster import PatchForecaster, PatchSettings
 from wearline.operators.cleaning import READING_KEY, clean_series
 from wearline.operators.features import feature_table, stretch_features
 from wearline.operators.stretches import pack_stretches
@@ -51,3 +53,22 @@ def test_the_examples_of_a_large_fleet_take_about_the_room_of_its_readings(spark
     data = training.prepare_readings(frame(spark, "readings", rows))
     assert (data.train.count(), data.val.count()) == (4 * 390, 390)
     assert sum(checkpoint_sizes) < 2 * SENSOR_BYTES * len(rows)
+
+
+def test_stretches_give_exactly_the_sliding_sequences(spark, short_segments):
+    clean, layout = clean_series(gappy_fleet(spark), FeatureSpec().sensors)
+    model = PatchForecaster.untrained(clean, PatchSettings())
+    stretches = model.stretches(clean, layout, spark.range(1, 5).toDF("engine_id"), length=8)
+    expected = records(model.sequences(clean, layout), *READING_KEY)
+    assert len(expected) == 45 + 1
+    assert records(model.unpacked(stretches), *READING_KEY) == expected
+
+
+def test_the_sequences_of_a_large_fleet_take_about_the_room_of_its_readings(
+    spark, warehouse, checkpoint_sizes
+):
+    rows = fleet(dict.fromkeys(range(1, 6), 400))
+    raw = frame(spark, "readings", rows)
+    (metrics,) = records(train_patch_forecaster(raw, warehouse, PatchSettings(epochs=1)))
+    assert metrics["val_sequences"] == 370
+    assert sum(checkpoint_sizes) < 2 * SENSOR_BYTES * len(rows)
