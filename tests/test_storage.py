@@ -8,7 +8,8 @@ from tests.builders import frame, records
 from wearline.frames import within_spans
 from wearline.session import CHECKPOINT_SETTING, shared_folder
 from wearline.sources import thresholds
-from wearline.sources.batch_tables import BatchTable, KeyedTable
+from wearline.sources import batch_tables
+from wearline.sources.batch_tables import BatchTable, KeyedTable, WideTable
 from wearline.sources.files import BusyError
 from wearline.sources.table_folders import COMMIT_MARKER
 from wearline.sources.warehouse import MissingTableError
@@ -107,6 +108,18 @@ def test_the_greatest_version_of_a_key_counts(spark, warehouse):
     assert contents(table.read()) == [(0, 5), (1, 6)]
 
 
+@pytest.mark.parametrize("limit", [None, "_MOST_BROADCAST_KEYS", "_MOST_FILES_PER_PARTITION"])
+def test_a_wide_table_keeps_the_last_row_of_each_key(spark, warehouse, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(batch_tables, limit, 0)
+    table = WideTable(warehouse, "wide", "engine_id bigint, value bigint", ["engine_id"])
+    for batch_no, keys in enumerate([(None, 1, 2, 300), (None, 2, 3), (900,)]):
+        rows = pairs(spark, *((key, batch_no) for key in keys))
+        table.write(batch_no, rows.toDF("engine_id", "value"))
+    stored = [tuple(row) for row in table.read().orderBy("engine_id").collect()]
+    assert stored == [(None, 1), (1, 0), (2, 1), (3, 1), (300, 0), (900, 2)]
+
+
 def test_after_many_batches_a_small_one_touches_only_its_own_partition(spark, warehouse):
     table = KeyedTable(warehouse, "latest", PAIRS, ["key"], partition="key % 4")
     for batch_no in range(20):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +13,11 @@ from wearline.jobs.ingest import quarantine_readings
 from wearline.operators import validation
 from wearline.operators.cleaning import READING_KEY, clean_readings, clean_series, engine_layout
 from wearline.operators.features import add_features, feature_table, warmed_up
-from wearline.operators.series import SeriesLayout
+from wearline.operators.series import SEGMENT, SeriesLayout
 from wearline.operators.split import check_split, draw_split, side_of_split
 from wearline.session import checkpointed, run_together
-from wearline.sources.batch_tables import KeyedTable
+from wearline.sources.batch_tables import KeyedTable, WideTable
+from wearline.sources.table_folders import PARTITION
 from wearline.sources.tables import doubles
 from wearline.sources.warehouse import Warehouse
 
@@ -106,7 +108,7 @@ class LiveFeatureTable:
             f"{key}, reading_id bigint, {doubles(spec.sensors)}",
             READING_KEY,
         )
-        self._features = KeyedTable(
+        self._features = WideTable(
             warehouse, "live_features", f"{key}, {doubles(self._columns)}", READING_KEY
         )
 
@@ -136,17 +138,20 @@ class LiveFeatureTable:
             layout = engine_layout(nearby)
             readings = checkpointed(self._around(changes, nearby, layout))
 
-        recent = f"OVER ({layout.window} ROWS {spec.look_back} PRECEDING)"
+        # The readings move to where their features will be written, so that these need not.
+        history = layout.with_context(readings.drop("reading_id"), spec.look_back)
+        together = [PARTITION, SEGMENT] if layout.cuts else [PARTITION]
+        window = replace(layout, keys=(PARTITION, *layout.keys)).window
+        recent = f"OVER ({window} ROWS {spec.look_back} PRECEDING)"
         rows = extend(
-            layout.with_context(readings.drop("reading_id"), spec.look_back),
+            self._features.placed(history).repartition(*together),
             _newest_load=f"max(load_no) {recent}",
             _affected=f"bool_or(load_no = {load_no}) {recent}",
         )
-        featured = warmed_up(add_features(rows, layout.window, spec), spec)
+        featured = warmed_up(add_features(rows, window, spec), spec)
         affected = layout.own_rows(featured).where("_affected")
-        self._features.write(
-            batch_no, affected.selectExpr(*READING_KEY, "_newest_load AS load_no", *self._columns)
-        )
+        columns = [PARTITION, *READING_KEY, "_newest_load AS load_no", *self._columns]
+        self._features.write(batch_no, affected.selectExpr(*columns))
 
     def _enrol(self, load_no: int) -> int:
         """The place of a load among all that were begun, in the order of their coming."""

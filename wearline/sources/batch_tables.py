@@ -7,6 +7,7 @@ import posixpath
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearline.frames import extend, latest_per_key, literal_frame
 from wearline.session import checkpointed
@@ -19,6 +20,9 @@ BY_READING = "pmod(coalesce(reading_id, 0) div 1000000, 4096)"
 BY_DAY = "pmod(coalesce(unix_seconds(window_start), 0) div 86400, 4096)"
 UNPARTITIONED = "0"
 
+_MOST_BROADCAST_KEYS = 1_000_000
+_MOST_FILES_PER_PARTITION = 8
+
 
 class _Table:
     def __init__(self, warehouse: Warehouse, name: str, schema: str) -> None:
@@ -115,14 +119,49 @@ class KeyedTable(_Table):
         places, files = self._folders.partitions(before=batch_no), self._warehouse.files
         if places:
             rows = checkpointed(rows)
-            stored = extend(self.read(batch_no, near=rows), _is_new="false")
-            both = extend(rows, _is_new="true").unionByName(stored)
-            rows = extend(both, **{PARTITION: self._partition})
-            rows = latest_per_key(rows, [PARTITION, *self._key], self._version or "_is_new")
+            arranged = self._merged(rows, self.read(batch_no, near=rows))
         else:
-            rows = extend(rows, **{PARTITION: self._partition})
-        arranged = rows.drop("_is_new").hint("rebalance", PARTITION)
+            arranged = self._arranged(rows)
         folder = self._folders.write(arranged, UPSERT, batch_no)
         written = [name for name in files.names(folder.path) if name.startswith(PARTITION)]
         places |= dict.fromkeys(written, posixpath.basename(folder.path))
         files.publish_json(folder.marker, places)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the number of their `PARTITION`."""
+        return rows if PARTITION in rows.columns else extend(rows, **{PARTITION: self._partition})
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self.placed(rows).hint("rebalance", PARTITION)
+
+    def _merged(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        both = extend(self.placed(rows), _is_new="true").unionByName(
+            extend(self.placed(stored), _is_new="false")
+        )
+        latest = latest_per_key(both, [PARTITION, *self._key], self._version or "_is_new")
+        return latest.drop("_is_new").hint("rebalance", PARTITION)
+
+
+class WideTable(KeyedTable):
+    """A keyed table whose rows are too wide to shuffle. The row written last for a key counts.
+
+    Bring a batch together by `PARTITION` while its rows are still narrow: it is written as it lies.
+    Stored rows that stay go straight from their old files to the new ones.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(warehouse, name, schema, key)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self.placed(rows)
+
+    def _merged(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Shuffles after all if very many rows are replaced, or to merge files that piled up."""
+        replaced = checkpointed(rows.select(*self._key).intersect(stored.select(*self._key)))
+        files = stored.inputFiles()
+        piled_up = len(files) > _MOST_FILES_PER_PARTITION * len(set(map(posixpath.dirname, files)))
+        if piled_up or replaced.count() > _MOST_BROADCAST_KEYS:
+            return super()._merged(rows, stored)
+        same_key = [stored[name].eqNullSafe(replaced[name]) for name in self._key]
+        kept = stored.join(F.broadcast(replaced), same_key, "left_anti")
+        return self.placed(rows).unionByName(self.placed(kept))
