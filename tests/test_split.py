@@ -1,15 +1,22 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import fleet, frame, records
 from tests.comparing import assert_same_rows, run_sql
 from tests.conftest import setting
-from wearline.jobs.features import store_split
-from wearline.operators.cleaning import engine_layout
+from wearline.config import FeatureSpec, TrainingSettings
+from wearline.jobs.features import build_feature_table, store_split
+from wearline.operators.cleaning import clean_series, engine_layout
+from wearline.operators.features import feature_table
 from wearline.operators.series import SEGMENT_ROWS_SETTING
 from wearline.operators.split import SplitError, check_split, draw_split
 from wearline.plans.features import engine_split
 from wearline.plans.ingestion_sql import ENGINE_LIFETIMES
 
+ONE_SENSOR = FeatureSpec(sensors=("s2",))
+
 
 def held_out(split):
     return {row["engine_id"] for row in records(split) if row["split"] == "val"}
@@ -55,3 +62,33 @@ def test_the_stored_parts_hold_whole_engines(spark, warehouse, short_segments):
         check_split(rows, train.union(val.where("cycle = 1")), val.where("cycle > 1"))
     with pytest.raises(SplitError, match="rows of 2 do not add up"):
         check_split(rows, train, val.where("cycle > 1"))
+
+
+def written_feature_rows(warehouse):
+    footers = map(pq.read_metadata, Path(warehouse.root).rglob("part-*.parquet"))
+    return sum(footer.num_rows for footer in footers if "s2_trend" in footer.schema.names)
+
+
+@pytest.mark.parametrize("lives", [{1: 90} | dict.fromkeys(range(2, 11), 20), {1: 15}, {1: 5}])
+def test_a_table_and_its_sides_are_written_once(spark, warehouse, short_segments, lives):
+    raw = frame(spark, "readings", fleet(lives))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        stored = build_feature_table(raw, warehouse, ONE_SENSOR, split_by=TrainingSettings())
+    key, drawn = ("engine_id", "cycle"), held_out(warehouse.read("engine_split"))
+    rows = records(feature_table(*clean_series(raw, ["s2"]), ONE_SENSOR), *key)
+    assert records(stored, *key) == rows
+    for side, is_drawn in [("train_split", False), ("val_split", True)]:
+        expected = [row for row in rows if (row["engine_id"] in drawn) == is_drawn]
+        assert records(spark.read.parquet(warehouse.location(side)), *key) == expected
+    assert written_feature_rows(warehouse) == len(rows)
+
+
+def test_a_replaced_table_expires_only_after_its_parts(spark, warehouse):
+    rows = spark.range(6).selectExpr("id", "if(id < 2, 'low', 'high') AS side")
+    warehouse.replace_with_parts("whole", rows, "side", {"low": "lows"})
+    first = warehouse.location("whole")
+    warehouse.replace("whole", spark.range(1))
+    assert warehouse.expired_folders() == []
+    assert records(warehouse.read("lows"), "id") == [{"id": 0}, {"id": 1}]
+    warehouse.replace("lows", spark.range(1))
+    assert first in warehouse.expired_folders()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +14,7 @@ from wearline.frames import aggregate, extend
 from wearline.jobs.ingest import quarantine_readings
 from wearline.operators import validation
 from wearline.operators.cleaning import READING_KEY, clean_readings, clean_series, engine_layout
-from wearline.operators.features import add_features, feature_table, warmed_up
+from wearline.operators.features import add_features, feature_keys, feature_table, warmed_up
 from wearline.operators.series import SEGMENT, SeriesLayout
 from wearline.operators.split import check_split, draw_split, side_of_split
 from wearline.session import checkpointed, run_together
@@ -24,6 +26,7 @@ from wearline.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 FEATURE_TABLE = "train_features"
+_SIDE_TABLES = {"train": "train_split", "val": "val_split"}
 
 
 def store_features(
@@ -32,9 +35,22 @@ def store_features(
     warehouse: Warehouse,
     spec: FeatureSpec = FeatureSpec(),
     name: str = FEATURE_TABLE,
+    split_by: TrainingSettings | None = None,
 ) -> DataFrame:
-    """Replace the feature table, and save its ordered feature list as `<name>_columns`."""
-    stored = warehouse.replace(name, feature_table(clean, layout, spec))
+    """Replace the feature table, and save its ordered feature list as `<name>_columns`.
+
+    With `split_by` the split is stored too, and its sides share the table's files.
+    """
+
+    def store_sides(split: DataFrame) -> list[DataFrame]:
+        rows = feature_table(clean, layout, spec, split)
+        return warehouse.replace_with_parts(name, rows, "split", _SIDE_TABLES)
+
+    if split_by:
+        store_split(feature_keys(clean, layout, spec), layout, warehouse, split_by, store_sides)
+        stored = warehouse.read(name)
+    else:
+        stored = warehouse.replace(name, feature_table(clean, layout, spec))
     warehouse.save_document(f"{name}_columns", spec.columns())
     return stored
 
@@ -44,12 +60,13 @@ def build_feature_table(
     warehouse: Warehouse,
     spec: FeatureSpec = FeatureSpec(),
     name: str = FEATURE_TABLE,
+    split_by: TrainingSettings | None = None,
 ) -> DataFrame:
     """Quarantine the invalid readings and store the features of the clean ones."""
     clean, layout = clean_series(raw, spec.sensors, spec.measurements)
     stored, _ = run_together(
         warehouse.spark,
-        lambda: store_features(clean, layout, warehouse, spec, name),
+        lambda: store_features(clean, layout, warehouse, spec, name, split_by),
         lambda: quarantine_readings(raw, warehouse, measurements=spec.measurements),
     )
     return stored
@@ -60,19 +77,26 @@ def store_split(
     layout: SeriesLayout,
     warehouse: Warehouse,
     settings: TrainingSettings = TrainingSettings(),
+    store_sides: Callable[[DataFrame], list[DataFrame]] | None = None,
 ) -> DataFrame:
-    """Replace `train_split` and `val_split` from stored features, and check them.
+    """Replace `train_split` and `val_split`, and check them against `features`.
+
+    The sides are copied from `features`, unless `store_sides` stores them given the drawn split.
+    Then the keys of the feature rows suffice.
 
     Returns the table `engine_split`, which has each engine's side and number of rows.
     """
+
+    def copy(side: str) -> DataFrame:
+        return warehouse.replace(_SIDE_TABLES[side], side_of_split(features, split, side, layout))
+
     engines = checkpointed(aggregate(features, ["engine_id"], feature_rows="count(*)"))
     drawn = draw_split(engines, settings.validation_share, settings.split_seed)
     split = warehouse.replace("engine_split", drawn)
-    train, val = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace("train_split", side_of_split(features, split, "train", layout)),
-        lambda: warehouse.replace("val_split", side_of_split(features, split, "val", layout)),
-    )
+    if store_sides:
+        train, val = store_sides(split)
+    else:
+        train, val = run_together(warehouse.spark, *(partial(copy, side) for side in _SIDE_TABLES))
     check_split(features, train, val)
     return split
 

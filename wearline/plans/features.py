@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.config import FeatureSpec
+from wearline.config import FeatureSpec, TrainingSettings
 from wearline.frames import project
 from wearline.jobs import features as jobs
 from wearline.operators import sequences
-from wearline.operators.cleaning import READING_KEY, clean_series, engine_layout
+from wearline.operators.cleaning import READING_KEY, clean_series
 from wearline.operators.features import POSITION, feature_arrays, sensor_history
 from wearline.sources.tables import read_table
 from wearline.sources.warehouse import Warehouse
@@ -34,8 +34,10 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training and validation parts of the feature table, and list each engine's side."""
-    stored, warehouse = _stored_features(spark, data_dir, "engine_split")
-    return jobs.store_split(stored, engine_layout(stored), warehouse)
+    warehouse = Warehouse.for_run(spark, "engine_split")
+    raw = read_table(spark, data_dir, "readings")
+    jobs.build_feature_table(raw, warehouse, split_by=TrainingSettings())
+    return warehouse.read("engine_split")
 
 
 def feature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
