@@ -4,12 +4,14 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.builders import fleet, frame, records
+from tests.conftest import setting
 from wearline.config import FeatureSpec
 from wearline.jobs import training
 from wearline.jobs.sequence_training import train_patch_forecaster
 from wearline.models.patch_forecaster import PatchForecaster, PatchSettings
 from wearline.operators.cleaning import READING_KEY, clean_series
 from wearline.operators.features import feature_table, stretch_features
+from wearline.operators.series import SEGMENT_ROWS_SETTING
 from wearline.operators.stretches import pack_stretches
 
 SENSOR_BYTES = 14 * 8
@@ -72,3 +74,18 @@ def test_the_sequences_of_a_large_fleet_take_about_the_room_of_its_readings(
     (metrics,) = records(train_patch_forecaster(raw, warehouse, PatchSettings(epochs=1)))
     assert metrics["val_sequences"] == 370
     assert sum(checkpoint_sizes) < 2 * SENSOR_BYTES * len(rows)
+
+
+@pytest.mark.parametrize("copies", [0, 70])
+def test_cut_and_uncut_engines_give_the_feature_table_together(spark, copies):
+    spec, rows = FeatureSpec(sensors=("s2", "s3")), fleet({1: 75, 2: 25, 3: 10, 4: 60, 5: 20})
+    with setting(spark, SEGMENT_ROWS_SETTING, "30"):
+        raw = frame(spark, "readings", rows + copies * rows[:1])
+        clean, layout = clean_series(raw, spec.sensors)
+    assert layout.cuts and layout.crowded == bool(copies)
+    engines = spark.range(1, 4).toDF("engine_id")
+    stretches = pack_stretches(
+        clean, layout, engines, spec.sensors, 8, spec.warm_up, spec.look_back
+    )
+    expected = records(feature_table(clean, layout, spec).where("engine_id < 4"), *READING_KEY)
+    assert records(stretch_features(stretches, spec), *READING_KEY) == expected
