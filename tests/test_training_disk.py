@@ -49,3 +49,7 @@ def shuffled(spark):
 
 def test_one_long_engine_does_not_make_all_readings_move_again(shuffled):
     assert SENSOR_BYTES < shuffled["most"] < 3 * SENSOR_BYTES
+
+
+def test_no_shuffled_readings_stay_on_disk_during_training(shuffled):
+    assert shuffled["left"] < SENSOR_BYTES / 100
