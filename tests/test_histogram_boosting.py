@@ -1,10 +1,13 @@
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark import RDD
 
 from wearline.config import TASKS, BoostingSettings
 from wearline.models import binned, boosting, histogram_boosting
 from wearline.models.boosting import OBJECTIVES, apply_model, boost, feature_vector
+from wearline.models.ensembles import SplitCandidates
 
 SETTINGS = BoostingSettings(round_limit=7, max_depth=3, feature_share_per_split=0.5)
 
@@ -71,3 +74,62 @@ def test_a_large_fit_caches_about_a_byte_per_value_and_frees_it(spark, monkeypat
     boost("forecast", rows, rows, BoostingSettings(round_limit=6, max_depth=1))
     assert 0 < sum(during.values()) < count * width
     assert not during.keys() & caches().keys()
+
+
+def test_below_the_root_at_most_half_of_the_examples_are_summed(spark, monkeypatch):
+    reduce, counts = RDD.treeReduce, []
+
+    def counted(*arguments):
+        sums, squares = reduce(*arguments)
+        counts.append(sums[:, 0, 0].sum())
+        return sums, squares
+
+    monkeypatch.setattr(RDD, "treeReduce", counted)
+    monkeypatch.setattr(boosting, "_MOST_UNPACKED_ROWS", 0)
+    rows = examples(spark, 3_000)
+    boost("forecast", rows, rows, replace(SETTINGS, round_limit=1))
+    assert len(counts) == 3 and counts[0] == 3_000 and max(counts[1:]) <= 1_500
+
+
+def test_cached_margins_are_built_on_and_give_the_model_of_mllib(spark, monkeypatch):
+    margins, applied = histogram_boosting._margins, []
+
+    def counted(state, steps):
+        applied.append(len(steps))
+        return margins(state, steps)
+
+    monkeypatch.setattr(histogram_boosting, "_margins", counted)
+    monkeypatch.setattr(histogram_boosting, "_ROUNDS_PER_CACHING", 2)
+    monkeypatch.setattr(histogram_boosting, "_ROUNDS_PER_LINEAGE", 6, raising=False)
+    settings = replace(SETTINGS, round_limit=9, max_depth=2)
+    plain, packed = fit_both_ways("forecast", examples(spark, 3_000), settings, monkeypatch)
+    assert packed.val_errors == pytest.approx(plain.val_errors, rel=1e-10)
+    assert applied == [2, 2, 6, 2]
+
+
+def test_more_bins_than_asked_for_still_give_the_model_of_mllib(spark, monkeypatch):
+    rows = examples(spark, 12_000)
+    labelled = rows.selectExpr("features", "double(rul) AS label", "1D AS weight")
+
+    def has_extra_bins(settings):
+        thresholds = SplitCandidates(labelled, settings, binned.BINS).thresholds
+        return max(map(len, thresholds)) >= binned.BINS
+
+    seeded = (replace(SETTINGS, round_limit=2, seed=seed) for seed in range(30))
+    settings = next(filter(has_extra_bins, seeded))
+    plain, packed = fit_both_ways("forecast", rows, settings, monkeypatch)
+    assert packed.val_errors == pytest.approx(plain.val_errors, rel=1e-10)
+
+
+@pytest.mark.parametrize("bins", [1, 33, 40, 41])
+def test_no_bin_overflows_into_that_of_another_feature(spark, bins):
+    features = feature_vector([f"double((id + {n}) % {bins})" for n in range(7)])
+    rows = spark.range(0, bins, 1, 1).selectExpr("id", "double(id) AS label", "1D AS weight")
+    thresholds = 7 * [np.arange(bins - 1) + 0.5]
+    (block,) = binned.binned_blocks(rows.select("*", features), thresholds).collect()
+    (sums,), _ = binned.node_sums(block, block[1], {}, [1], counting=True)
+    assert (sums[0, :7] == 1).all()
+    assert (sums[2, :7] == [np.roll(np.arange(bins), n) for n in range(7)]).all()
+    for feature in range(7):
+        for last_left in range(bins - 1):
+            assert (binned.leaves(block, {1: (feature, last_left)}) == 2).sum() == last_left + 1
