@@ -3,12 +3,12 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
 from tests.builders import fleet, frame, records
 from wearline.config import BoostingSettings
-from wearline.jobs import scoring, training
+from wearline.jobs import benchmark, scoring, training
 from wearline.models import boosting
 from wearline.models.store import ModelStore
 
@@ -31,3 +31,10 @@ def test_the_models_are_saved_whole_and_score_as_before_saving(spark, large_flee
     splits = ModelStore(warehouse).tree_nodes("forecast").where("feature_index IS NOT NULL")
     assert splits.count() == unsaved["forecast"].ensemble.toDebugString.count("If (feature ") > 0
     assert [score["status"] for score in records(scoring.score_fleet(raw, warehouse))] == ["ok"]
+
+
+def test_the_challengers_stay_out_of_the_caches_of_mllib(large_fleet, warehouse, monkeypatch):
+    for learner in (DecisionTreeClassifier, DecisionTreeRegressor, LogisticRegression):
+        monkeypatch.setattr(learner, "fit", lambda *_: pytest.fail("MLlib cached the examples"))
+    board = benchmark.benchmark_models(large_fleet, warehouse, budget_seconds=0)
+    assert board.where("if(metric = 'rmse', value < 40, value > 0.9)").count() == 6
