@@ -25,12 +25,19 @@ def shuffle_files(spark):
 
 @pytest.fixture(scope="module")
 def shuffled(spark):
-    """The bytes of shuffle files at their `most`, and `left` at the end, with one long engine."""
+    """With one long engine, shuffle bytes at their `most`, `beside` a checkpoint, and `left`."""
     earlier, sizes, plans, store = shuffle_files(spark), [], [], training.checkpointed
+    peaks, release = [], training.release_earlier_shuffles
 
     def size():
         return sum(n for file, n in shuffle_files(spark).items() if file not in earlier)
 
+    def measured_before_release(rows):
+        # Asking for the partitions runs all the shuffles.
+        rows.rdd.getNumPartitions()
+        peaks.append(size())
+        release(rows)
+
     def measured(rows):
         # While the plan is held, no chance garbage collection can remove its files.
         plans.append(rows)
@@ -41,8 +48,9 @@ def shuffled(spark):
     with pytest.MonkeyPatch.context() as patch, setting(spark, SEGMENT_ROWS_SETTING, "1000"):
         patch.setattr(training, "_MOST_ROWS", 10_000)
         patch.setattr(training, "checkpointed", measured)
+        patch.setattr(training, "release_earlier_shuffles", measured_before_release)
         data = training.prepare_readings(frame(spark, "readings", fleet(LIVES)))
-    figures = {"most": max(sizes), "left": size()}
+    figures = {"most": max(peaks + sizes), "beside": max(sizes), "left": size()}
     assert data.examples.count() == sum(life - 10 for life in LIVES.values())
     return figures
 
@@ -53,3 +61,7 @@ def test_one_long_engine_does_not_make_all_readings_move_again(shuffled):
 
 def test_no_shuffled_readings_stay_on_disk_during_training(shuffled):
     assert shuffled["left"] < SENSOR_BYTES / 100
+
+
+def test_only_one_shuffled_copy_of_the_readings_lies_beside_the_stored_one(shuffled):
+    assert SENSOR_BYTES / 2 < shuffled["beside"] < SENSOR_BYTES
