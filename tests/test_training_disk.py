@@ -1,7 +1,8 @@
-"""The shuffle files that preparing the training examples puts on the executors' disks."""
+"""The shuffle files and checkpoints that training puts on the disks."""
 
 from contextlib import suppress
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.builders import fleet, frame
 from tests.conftest import setting
 from wearline.jobs import training
 from wearline.operators.series import SEGMENT_ROWS_SETTING
+from wearline.sources.warehouse import Warehouse
 
 LIVES = {1: 2_500} | dict.fromkeys(range(2, 82), 250)
 SENSOR_BYTES = 14 * 8 * sum(LIVES.values())
@@ -65,3 +67,27 @@ def test_no_shuffled_readings_stay_on_disk_during_training(shuffled):
 
 def test_only_one_shuffled_copy_of_the_readings_lies_beside_the_stored_one(shuffled):
     assert SENSOR_BYTES / 2 < shuffled["beside"] < SENSOR_BYTES
+
+
+@pytest.fixture(scope="module")
+def still_stored(spark, tmp_path_factory):
+    """The columns of the checkpoints that are on disk after training for service."""
+    folders, store = {}, training.checkpointed
+
+    def noted(rows):
+        stored = store(rows)
+        folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        folders[Path(urlparse(folder).path)] = stored
+        return stored
+
+    raw = frame(spark, "readings", fleet({1: 60, 2: 70, 3: 80}))
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("service")))
+    quick = setting(spark, training.TRAINING_SETTING, '{"boosting": {"round_limit": 1}}')
+    with pytest.MonkeyPatch.context() as patch, quick:
+        patch.setattr(training, "checkpointed", noted)
+        training.train_for_service(raw, warehouse, ["forecast"])
+    return {name: folder.exists() for folder, rows in folders.items() for name in rows.columns}
+
+
+def test_the_training_readings_leave_the_disk_before_scoring(still_stored):
+    assert not still_stored["readings"]
