@@ -91,3 +91,7 @@ def still_stored(spark, tmp_path_factory):
 
 def test_the_training_readings_leave_the_disk_before_scoring(still_stored):
     assert not still_stored["readings"]
+
+
+def test_validation_predictions_leave_the_disk_once_they_are_measured(still_stored):
+    assert not still_stored["predicted_rul"]
