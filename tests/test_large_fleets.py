@@ -7,9 +7,9 @@ from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, Log
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
 from tests.builders import fleet, frame, records
-from wearline.config import BoostingSettings
+from wearline.config import TASKS, BoostingSettings
 from wearline.jobs import benchmark, scoring, training
-from wearline.models import boosting
+from wearline.models import boosting, matrices
 from wearline.models.store import ModelStore
 
 
@@ -38,3 +38,13 @@ def test_the_challengers_stay_out_of_the_caches_of_mllib(large_fleet, warehouse,
         monkeypatch.setattr(learner, "fit", lambda *_: pytest.fail("MLlib cached the examples"))
     board = benchmark.benchmark_models(large_fleet, warehouse, budget_seconds=0)
     assert board.where("if(metric = 'rmse', value < 40, value > 0.9)").count() == 6
+
+
+def test_bins_packed_from_readings_give_the_trees_of_those_from_features(
+    large_fleet, warehouse, monkeypatch
+):
+    examples = large_fleet.train, large_fleet.val, large_fleet.settings.boosting
+    expected = {task: boosting.boost(task, *examples).val_errors for task in TASKS}
+    monkeypatch.setattr(matrices, "vector_to_array", lambda *_: pytest.fail("Features were sent"))
+    for task, outcome in training.train_models(large_fleet, warehouse).items():
+        assert outcome.fit.val_errors == pytest.approx(expected[task], rel=1e-10)
