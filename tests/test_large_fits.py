@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import fleet, frame
 from tests.test_histogram_boosting import estimates, examples
@@ -10,7 +11,7 @@ from wearline.config import TASKS, BoostingSettings, FeatureSpec, TrainingSettin
 from wearline.frames import extend
 from wearline.jobs import benchmark, training
 from wearline.models.boosting import OBJECTIVES, feature_vector
-from wearline.models.ensembles import without_summary
+from wearline.models.ensembles import SplitCandidates, without_summary
 from wearline.models.large_fits import fit_large
 from wearline.models.matrices import Matrices
 
@@ -57,3 +58,12 @@ def test_a_large_forest_is_as_good_as_that_of_mllib(spark, task, monkeypatch):
     monkeypatch.setattr(learner, "fit", lambda *_: pytest.fail("MLlib cached the examples"))
     errors = estimates(task, fit_large(learner, rows, Matrices.of(rows)), rows) - labels
     assert np.linalg.norm(errors) == pytest.approx(expected, rel=0.05)
+
+
+def test_the_cuts_of_mllib_are_found_without_making_every_vector(spark):
+    rows = extend(examples(spark, 30_000), label="double(failure)", weight="1D + 2 * failure")
+    expected = SplitCandidates(rows, BoostingSettings(), 32).thresholds
+    only_first = F.expr("if(id = 0, features, raise_error('Every vector was made'))")
+    guarded = rows.withColumn("features", only_first)
+    found = SplitCandidates(guarded, BoostingSettings(), 32, Matrices.of(rows)).thresholds
+    assert [cuts.tolist() for cuts in found] == [cuts.tolist() for cuts in expected]
