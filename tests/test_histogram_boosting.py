@@ -147,3 +147,20 @@ def test_gradients_are_taken_only_of_the_examples_that_are_summed(spark):
     with closing(histogram_boosting.grow_trees(labelled, targets, SETTINGS)) as trees:
         assert next(trees).depth() == 3
     assert 3_000 < taken.value <= 6_000
+
+
+def test_the_last_level_sums_only_drawn_features_and_gives_the_model_of_mllib(spark, monkeypatch):
+    reduce, summed = RDD.treeReduce, []
+
+    def counted(*arguments):
+        sums, squares = reduce(*arguments)
+        summed.append(sums[:, 0].any(axis=2).sum(axis=1).max())
+        return sums, squares
+
+    monkeypatch.setattr(RDD, "treeReduce", counted)
+    features = feature_vector([f"x0 + pmod(hash(id, {n}), 100) / 100" for n in range(18)])
+    rows = examples(spark, 3_000).select("failure", features)
+    settings = replace(SETTINGS, round_limit=2, feature_share_per_split=0.1)
+    plain, packed = fit_both_ways("failure", rows, settings, monkeypatch)
+    assert packed.val_errors == pytest.approx(plain.val_errors, rel=1e-10)
+    assert summed[-2] == 18 and summed[-1] <= 10
