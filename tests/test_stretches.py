@@ -89,3 +89,9 @@ def test_cut_and_uncut_engines_give_the_feature_table_together(spark, copies):
     )
     expected = records(feature_table(clean, layout, spec).where("engine_id < 4"), *READING_KEY)
     assert records(stretch_features(stretches, spec), *READING_KEY) == expected
+
+
+def test_counting_and_weighing_examples_fetches_no_sensor_history(worn_fleet):
+    weighed = worn_fleet.train.selectExpr("count(*)", "sum(failure)")
+    assert "measured" not in weighed._jdf.queryExecution().optimizedPlan().toString()
+    assert tuple(weighed.first()) == (worn_fleet.training_rows, 8 * 31)
