@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
-from tests.builders import fleet, frame, records
+from tests.builders import fleet, frame, numbered, records, text_line
 from wearline.config import TASKS, BoostingSettings
 from wearline.jobs import benchmark, scoring, training
 from wearline.models import boosting, matrices
@@ -48,3 +48,13 @@ def test_bins_packed_from_readings_give_the_trees_of_those_from_features(
     monkeypatch.setattr(matrices, "vector_to_array", lambda *_: pytest.fail("Features were sent"))
     for task, outcome in training.train_models(large_fleet, warehouse).items():
         assert outcome.fit.val_errors == pytest.approx(expected[task], rel=1e-10)
+
+
+def test_training_from_text_lines_packs_its_bins_from_readings(
+    spark, large_fleet, warehouse, monkeypatch
+):
+    monkeypatch.setattr(matrices, "vector_to_array", lambda *_: pytest.fail("Features were sent"))
+    lines = [{"file_name": "a", "line": text_line(row)} for row in fleet({1: 90, 2: 95, 3: 99})]
+    raw_lines = frame(spark, "train_lines", numbered(lines, "line_id"))
+    outcomes = training.train_from_lines(raw_lines, warehouse, large_fleet.settings, ["forecast"])
+    assert outcomes["forecast"].metrics["r2"] > 0.8
